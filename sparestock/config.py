@@ -12,6 +12,7 @@ WAREHOUSES = {11: "CENTRO", 12: "ONLINE", 13: "NORTE", 14: "ADUANA"}
 # Purchase plan.
 DEMAND_DAYS = 90
 HISTORY_MONTHS = 24
+HORIZON_MONTHS = 12
 VAT_FACTOR = 1.21
 
 # Traffic light: terms of unknown suppliers, extra days to buy for, and cover without demand.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from sparestock.functions import as_column
 
+# A day before any business date. ``date.min`` cannot be passed to Spark.
+LONG_AGO = date(1900, 1, 1)
+
 SECONDS_PER_DAY = 86_400
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 

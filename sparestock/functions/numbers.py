@@ -1,5 +1,6 @@
 """Rounding that does not depend on the order in which Spark adds doubles up."""
 
+import math
 import sys
 
 from pyspark.sql import Column
@@ -7,23 +8,36 @@ from pyspark.sql import functions as F
 
 from sparestock.functions import as_column
 
-SETTLED_PLACES = 6
+# Values are settled to whole millionths before they are compared or rounded further.
+MILLIONTHS = 1e6
+
+JUST_OVER_ONE = math.nextafter(1.0, 2.0)
 JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
+def nearest(value: Column | str) -> Column:
+    """The nearest whole number as a double, halves away from zero.
+
+    ``round`` goes through a decimal for every row. ``rint`` does not, but sends halves to the even
+    side, so the value is first moved outward by its last bit.
+    """
+    return F.rint(as_column(value) * JUST_OVER_ONE)
+
+
 def settled(value: Column | str) -> Column:
     """The value at six decimals, so that floating-point noise cannot tip a comparison."""
-    return F.round(value, SETTLED_PLACES)
+    return nearest(as_column(value) * MILLIONTHS) / MILLIONTHS
 
 
 def cents(value: Column | str) -> Column:
-    """The settled value at two decimals, halves away from zero."""
-    return F.round(settled(value), 2)
+    """The settled value at two decimals, halves away from zero, and never a negative zero."""
+    millionths = nearest(as_column(value) * MILLIONTHS)
+    return nearest(millionths / (MILLIONTHS / 100)) / 100 + 0.0
 
 
 def whole(value: Column | str) -> Column:
     """The settled value as an integer, halves away from zero."""
-    return F.round(settled(value)).try_cast("long")
+    return nearest(settled(value)).try_cast("long")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -34,7 +48,7 @@ def or_zero(value: Column | str) -> Column:
 def not_negative(value: Column | str) -> Column:
     """The value, or 0 if it is negative. Unlike with ``greatest``, null stays null."""
     value = as_column(value)
-    return F.when(value < 0, 0).otherwise(value)
+    return F.when(value <= 0, 0).otherwise(value)
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:

@@ -7,8 +7,8 @@ from sparestock.functions import as_column
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0           "
-    "     　"
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
 )
 
 

@@ -18,6 +18,7 @@ from sparestock.functions.numbers import not_negative, total
 from sparestock.operators.master import with_category
 from sparestock.operators.skew import lookup
 from sparestock.operators.staging import firm_sales
+from sparestock.parallel import spread
 from sparestock.sources.scratch import materialize
 
 TRAINING_MONTHS = 6
@@ -51,7 +52,7 @@ def demand_forecast(sales: DataFrame, products: DataFrame, month: date) -> DataF
     Only earlier sales are learned from. ``actual_units`` and ``flat_units``, a third of the last
     90 days, are returned for comparison.
     """
-    examples = materialize(_with_features(_histories(sales, month), products))
+    examples = materialize(_with_features(materialize(_histories(sales, month)), products))
     blend = _fit(examples.where("months_back > 0"))
     return examples.where("months_back = 0").select(
         "sku_key", not_negative(blend).alias("forecast_units"), "actual_units", "flat_units"
@@ -77,7 +78,7 @@ def _histories(sales: DataFrame, month: date) -> DataFrame:
         for name, (measure, first, last) in {**SPANS, "actual_units": ("units", 0, 0)}.items()
     ]
     return (
-        monthly.repartition("sku_key")
+        spread(monthly, "sku_key")
         .withColumn("months_back", F.expr(f"explode(sequence(0, {TRAINING_MONTHS}))"))
         .groupBy("sku_key", "months_back")
         .agg(*means, F.expr("sum(recent_units) / 3 as flat_units"))

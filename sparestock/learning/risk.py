@@ -16,6 +16,7 @@ from sparestock.functions.dates import in_period
 from sparestock.functions.numbers import settled, total
 from sparestock.operators.keys import with_sku_key
 from sparestock.operators.staging import firm_sales
+from sparestock.parallel import spread
 from sparestock.sources.scratch import materialize
 
 HORIZON_DAYS = 7
@@ -85,7 +86,7 @@ def _stock_around(snapshots: DataFrame, dates: Sequence[date], origins: list[dat
         for origin in origins
     ]
     return (
-        levels.repartition("sku_key")
+        spread(levels, "sku_key")
         .select("*", F.inline(F.array(*views)))
         .withColumn("day", F.datediff("snapshot_date", "origin"))
         .groupBy("sku_key", "origin", "snapshot_days", "coming_days")

@@ -1,9 +1,9 @@
 """SKUs that customers buy together.
 
-The counts are exact, yet the pairs of a large basket are never simply listed. SKUs that are too
-rare to qualify are dropped first. Then a prefix filter, as in set similarity joins, takes each SKU
-out of its few largest baskets: two SKUs that share enough baskets still meet in another one. Only
-pairs that are found this way, and can still qualify, are looked up in the baskets left out.
+The counts are exact, yet only a basket of bounded size is ever held in one place and paired up.
+Larger ones go through a prefix filter, as in set similarity joins, which takes each SKU out of its
+few largest baskets: two SKUs that share enough baskets still meet in another one. Only pairs that
+are found this way, and can still qualify, are looked up in the baskets left out.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from sparestock.operators.bundles import bundle_components
 from sparestock.operators.keys import stack, with_sku_key
 from sparestock.operators.skew import lookup
+from sparestock.parallel import spread
 from sparestock.sources.scratch import materialize
 
 BASKET = ["account", "voucher_id"]
 PAIR = ["sku_a", "sku_b"]
 
-# A basket with more SKUs than this is large, and is worked on in blocks of about this size.
-BLOCK_SKUS = 64
+# A basket with more lines than this is large, and is worked on in blocks of about this size.
+BLOCK_SKUS = 512
 
 
 def bundle_candidates(
@@ -26,88 +27,94 @@ def bundle_candidates(
 ) -> DataFrame:
     """The pairs that share at least so many baskets, their lift, and whether a bundle has both."""
     bought = sales.where("voucher_id is not null and is_quote = false and quantity > 0")
-    items = materialize(with_sku_key(bought).select(*BASKET, "sku_key").distinct())
-    sizes = items.groupBy(BASKET).agg(F.count("*").alias("basket_size"))
-    large = materialize(sizes.where(F.col("basket_size") > block_skus))
-    counts = items.groupBy("sku_key").agg(F.count("*").alias("baskets"))
-    frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
-
-    candidates = items.join(frequent, "sku_key", "left_semi")
-    pairs = _frequent_pairs(candidates, large, min_baskets, block_skus)
-    for side in "ab":
-        pairs = pairs.join(frequent.toDF(f"sku_{side}", f"baskets_{side}"), f"sku_{side}")
-    pairs = materialize(pairs)
-    all_baskets = sizes.agg(F.count("*")).scalar()
-    lift = F.expr("double(together)") * all_baskets / F.expr("double(baskets_a) * baskets_b")
-    return pairs.join(_bundled_pairs(pairs, bundles), PAIR, "left").select(
-        *PAIR, "together", lift.alias("lift"), F.isnotnull("bundled").alias("already_bundled")
+    lines = with_sku_key(bought).select(*BASKET, "sku_key")
+    large = materialize(lines.groupBy(BASKET).count().where(F.col("count") > block_skus))
+    in_small = lines.join(large, BASKET, "left_anti").groupBy(BASKET)
+    small = materialize(in_small.agg(F.expr("sort_array(collect_set(sku_key)) as skus")).drop(*BASKET))
+
+    items = small.selectExpr("explode(skus) as sku_key")
+    meetings = small.selectExpr("skus", "posexplode(skus) as (place, sku_b)").selectExpr(
+        "explode(slice(skus, 1, place)) as sku_a", "sku_b"
+    )
+    large_baskets = large.count()
+    if large_baskets:
+        in_large = materialize(lines.join(large, BASKET).distinct())
+        items = stack([items, in_large])
+        pairs = _count_with_large(meetings, in_large, min_baskets, block_skus)
+    else:
+        pairs = meetings.groupBy(PAIR).agg(F.count("*").alias("together"))
+    pairs = materialize(pairs.where(F.col("together") >= min_baskets))
+
+    counted = _with_both(pairs, items.groupBy("sku_key").count(), "baskets")
+    all_baskets = small.count() + large_baskets
+    return counted.join(_bundled_pairs(pairs, bundles), PAIR, "left").selectExpr(
+        *PAIR,
+        "together",
+        f"double(together) * {all_baskets} / (double(baskets_a) * baskets_b) as lift",
+        "bundled is not null as already_bundled",
     )
 
 
-def _frequent_pairs(
-    items: DataFrame, large: DataFrame, min_baskets: int, block_skus: int
+def _with_both(pairs: DataFrame, per_sku: DataFrame, name: str) -> DataFrame:
+    """Add a value per SKU to pairs, as NAME_a and NAME_b."""
+    for side in "ab":
+        pairs = lookup(pairs, per_sku.toDF(f"sku_{side}", f"{name}_{side}"), f"sku_{side}")
+    return pairs
+
+
+def _count_with_large(
+    meetings: DataFrame, in_large: DataFrame, min_baskets: int, block_skus: int
 ) -> DataFrame:
-    """The pairs with at least ``min_baskets`` in ``together``.
+    """Add the large baskets to the small ones' meetings, for every pair that might qualify.
 
     Each SKU is set aside from its ``min_baskets - 1`` largest large baskets. The smallest basket
     of a qualifying pair has that many shared ones above it, so neither SKU is set aside from it.
     """
-    in_large = materialize(items.join(large, BASKET))
-    largest_first = Window.partitionBy("sku_key").orderBy(F.desc("basket_size"), *BASKET)
+    largest_first = Window.partitionBy("sku_key").orderBy(F.desc("count"), *BASKET)
     ranked = in_large.withColumn("place", F.row_number().over(largest_first))
-    set_aside = ranked.where(F.col("place") < min_baskets)
-    remaining = stack(
-        [
-            items.join(large, BASKET, "left_anti"),
-            in_large.join(set_aside, [*BASKET, "sku_key"], "left_anti"),
-        ]
-    )
-    pairs = _meetings(remaining, block_skus)
+    set_aside = materialize(ranked.where(F.col("place") < min_baskets))
+    remaining = in_large.join(set_aside, [*BASKET, "sku_key"], "left_anti").drop("count")
+    met = stack([meetings, _meetings_in_blocks(remaining, block_skus)])
 
     skipped = set_aside.groupBy("sku_key").agg(F.collect_list(F.struct(*BASKET)))
-    for side in "ab":
-        pairs = lookup(pairs, skipped.toDF(f"sku_{side}", f"skipped_{side}"), f"sku_{side}")
-    unchecked = F.expr("array_union(ifnull(skipped_a, array()), ifnull(skipped_b, array()))")
+    pairs = _with_both(met.groupBy(PAIR).agg(F.count("*").alias("met")), skipped, "skipped")
+    unchecked = F.expr("ifnull(skipped_a, array()) || ifnull(skipped_b, array())")
     hopeful = pairs.where(F.col("met") + F.size(unchecked) >= min_baskets)
-    probes = hopeful.select(*PAIR, "met", F.inline_outer(unchecked))
+    probes = hopeful.select(*PAIR, "met", F.inline_outer(F.array_distinct(unchecked)))
     for side in "ab":
         members = in_large.selectExpr(*BASKET, f"sku_key as sku_{side}", f"true as has_{side}")
         probes = probes.join(members, [*BASKET, f"sku_{side}"], "left")
-    counted = probes.groupBy(PAIR).agg(F.expr("max(met) + count_if(has_a and has_b) as together"))
-    return counted.where(F.col("together") >= min_baskets)
+    return probes.groupBy(PAIR).agg(F.expr("max(met) + count_if(has_a and has_b) as together"))
 
 
-def _meetings(items: DataFrame, block_skus: int) -> DataFrame:
-    """How often each two SKUs have ``met`` in a basket.
+def _meetings_in_blocks(items: DataFrame, block_skus: int) -> DataFrame:
+    """One row per basket and pair of the SKUs that the prefix filter left in it.
 
-    A large basket is hashed into blocks, and every two blocks form a group of their own. So no
-    group grows with its basket, and the work of one basket spreads over many tasks.
+    A basket is hashed into blocks, and every two blocks form a group of their own. So no group
+    grows with its basket, and the work of one basket spreads over many tasks.
     """
-    blocks = F.expr(f"int(ceil(ifnull(basket_size, 1) / {block_skus}))")
-    placed = items.withColumn("block", F.pmod(F.hash("sku_key"), blocks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))
+    blocks = F.expr(f"int(ceil(count / {block_skus}))")
+    placed = (
+        lookup(items, items.groupBy(BASKET).count(), BASKET)
+        .withColumn("block", F.pmod(F.hash("sku_key"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    groups = placed.groupBy(*BASKET, F.least("block", "other"), F.greatest("block", "other")).agg(
-        F.expr("collect_list(if(block <= other, sku_key, null)) as near"),
-        F.expr("collect_list(if(block > other, sku_key, null)) as far"),
-        F.expr("max(block = other) as is_one_block"),
+    group = [*BASKET, "low", "high"]
+    groups = spread(placed, *group).groupBy(group).agg(
+        F.expr("collect_list(if(block = low, sku_key, null)) as near"),
+        F.expr("collect_list(if(block = low, null, sku_key)) as far"),
     )
-    firsts = groups.selectExpr("near", "far", "is_one_block", "posexplode(near) as (place, one)")
-    met = firsts.selectExpr(
-        "one", "explode(if(is_one_block, slice(near, 1, place), far)) as another"
-    )
-    return met.groupBy(
-        F.least("one", "another").alias("sku_a"), F.greatest("one", "another").alias("sku_b")
-    ).agg(F.count("*").alias("met"))
+    firsts = groups.selectExpr("*", "posexplode(near) as (place, one)")
+    met = firsts.selectExpr("one", "explode(if(low = high, slice(near, 1, place), far)) as another")
+    return met.selectExpr("least(one, another) as sku_a", "greatest(one, another) as sku_b")
 
 
 def _bundled_pairs(pairs: DataFrame, bundles: DataFrame) -> DataFrame:
     """The pairs that some bundle holds, found through the bundles of the SKU that is in fewer."""
     members = materialize(bundle_components(bundles).drop("units"))
-    counts = members.groupBy("sku_key").count()
-    for side in "ab":
-        pairs = lookup(pairs, counts.toDF(f"sku_{side}", f"bundles_{side}"), f"sku_{side}", "inner")
-    oriented = pairs.selectExpr(
+    counted = _with_both(pairs, members.groupBy("sku_key").count(), "bundles")
+    oriented = counted.where("bundles_a > 0 and bundles_b > 0").selectExpr(
         *PAIR,
         "if(bundles_a <= bundles_b, sku_a, sku_b) as rarer",
         "if(bundles_a <= bundles_b, sku_b, sku_a) as sku_key",

@@ -1,38 +1,64 @@
-"""Demand rates from the sales history.
-
-``as_of`` is a date, or a column of dates that is also named in ``by``. The second form computes a
-model for many days in one pass.
-"""
+"""Demand rates from the sales history."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.config import DEMAND_DAYS
 from sparestock.functions.numbers import cents, or_zero
 from sparestock.operators.keys import with_sku_key
 from sparestock.operators.skew import lookup
-from sparestock.operators.staging import daily_units
+from sparestock.operators.staging import FIRM_SALE
+
+
+def demand_start(as_of: date) -> date:
+    """The first day whose sales count as recent demand."""
+    return as_of - timedelta(days=DEMAND_DAYS)
 
 
-def sales_by_sku(sales: DataFrame) -> DataFrame:
-    """Lifetime firm sales per SKU, and their daily rate from the first sale to the last."""
-    totals = daily_units(sales).groupBy("sku_key").agg(
-        F.count("*").alias("sale_days"),
-        F.sum("units").alias("total_units"),
-        F.min("sale_date").alias("first_sale"),
-        F.max("sale_date").alias("last_sale"),
+def sales_totals(sales: DataFrame, cuts: Sequence[date] = ()) -> DataFrame:
+    """The history reduced to one row per SKU and month, a month being split at each of the cuts.
+
+    A model that looks back to one of the cuts gives the same result on these rows as on the sales
+    lines, so one pass over the lines can serve all models. The days with a firm sale are counted as
+    bits of one integer, which unlike a distinct count needs no row per day in the shuffle.
+    """
+    day = F.col("sale_date")
+    dated = with_sku_key(sales.where(day.isNotNull()))
+    periods = dated.withColumn("firm_day", F.when(F.expr(FIRM_SALE), day)).groupBy(
+        "sku_key", F.trunc(day, "month"), *(day >= cut for cut in cuts)
     )
-    days_on_sale = F.datediff("last_sale", "first_sale") + 1
-    return totals.withColumn("daily_demand", cents(F.col("total_units") / days_on_sale))
+    figures = {
+        "sale_date": "max(sale_date)",
+        "quantity": "sum(quantity)",
+        "firm_units": "sum(if(firm_day is null, null, quantity))",
+        "firm_days": "bit_count(bit_or(shiftleft(1L, day(firm_day))))",
+        "first_firm_day": "min(firm_day)",
+        "last_firm_day": "max(firm_day)",
+    }
+    totals = periods.agg(*(F.expr(f"{formula} as {name}") for name, formula in figures.items()))
+    return totals.select("sku_key", *figures)
 
 
-def direct_demand(sales: DataFrame, as_of: date | Column, by: Sequence[str] = ()) -> DataFrame:
+def sales_by_sku(totals: DataFrame) -> DataFrame:
+    """Each SKU's firm ``sales_totals``, and their daily rate from the first sale to the last."""
+    by_sku = totals.where("firm_days > 0").groupBy("sku_key")
+    lifetime = by_sku.agg(
+        F.sum("firm_days").alias("sale_days"),
+        F.sum("firm_units").alias("total_units"),
+        F.min("first_firm_day").alias("first_sale"),
+        F.max("last_firm_day").alias("last_sale"),
+    )
+    rate = F.expr("total_units / (datediff(last_sale, first_sale) + 1)")
+    return lifetime.withColumn("daily_demand", cents(rate))
+
+
+def direct_demand(sales: DataFrame, as_of: date) -> DataFrame:
     """Units per SKU from 90 days before ``as_of`` onward. Quotations and negative lines count."""
-    recent = sales.where(F.col("sale_date") >= F.date_sub(F.lit(as_of), DEMAND_DAYS))
-    return with_sku_key(recent).groupBy("sku_key", *by).agg(
+    recent = with_sku_key(sales.where(F.col("sale_date") >= demand_start(as_of)))
+    return recent.groupBy("sku_key").agg(
         F.sum("quantity").alias("units_90d_direct"), F.max("sale_date").alias("last_sale")
     )
 
@@ -49,16 +75,17 @@ def bundle_demand(direct: DataFrame, bundles: DataFrame, by: Sequence[str] = ())
     )
 
 
-def recent_demand(direct: DataFrame, in_bundles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def recent_demand(direct: DataFrame, in_bundles: DataFrame) -> DataFrame:
     """Direct plus bundled units and their daily rate, for every SKU that sold on its own."""
+    return with_daily_demand(direct.join(in_bundles, "sku_key", "left")).select(
+        "sku_key", "units_90d_direct", "units_90d_bundles", "units_90d", "daily_demand", "last_sale"
+    )
+
+
+def with_daily_demand(rows: DataFrame) -> DataFrame:
+    """Add up direct and bundled units. Without direct ones the total and the rate are null."""
     bundled = or_zero("units_90d_bundles")
     units = F.col("units_90d_direct") + bundled
-    return direct.join(in_bundles, ["sku_key", *by], "left").select(
-        "sku_key",
-        *by,
-        "units_90d_direct",
-        bundled.alias("units_90d_bundles"),
-        units.alias("units_90d"),
-        (units / DEMAND_DAYS).alias("daily_demand"),
-        "last_sale",
+    return rows.withColumns(
+        {"units_90d_bundles": bundled, "units_90d": units, "daily_demand": units / DEMAND_DAYS}
     )

@@ -1,72 +1,48 @@
-"""The planning models as they would have come out on past days, for many days in one pass."""
+"""The planning models as they would have come out on past days, for many days in one pass.
 
-from collections.abc import Mapping, Sequence
+Each day looks back over periods of its own, and repeating every sale for every day would multiply
+the history. Instead the calendar is cut wherever a month or a period begins or ends, sales are
+totalled per SKU between the cuts, and only those totals are repeated. The tables that are broadcast
+for this are bounded by the calendar, not by the sales.
+"""
+
+from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparestock.config import DEMAND_DAYS, HISTORY_MONTHS
-from sparestock.functions.dates import in_period, month_start, shift_months
+from sparestock.config import DEMAND_DAYS
+from sparestock.functions.dates import in_period, month_start
 from sparestock.functions.numbers import settled
 from sparestock.operators import demand, replenishment, seasonality, stock
-from sparestock.operators.keys import with_sku_key
-from sparestock.sources.tables import small_table
+from sparestock.operators.demand import demand_start
+from sparestock.operators.keys import stack, with_sku_key
+from sparestock.operators.seasonality import history_start
+from sparestock.parallel import spread
+from sparestock.sources.scratch import materialize
+from sparestock.sources.tables import empty_table, small_table
 
 ONE_DAY = timedelta(days=1)
-BY_DAY = ["as_of"]
-
-
-def sales_in_windows(sales: DataFrame, windows: Mapping[date, tuple[date, date]]) -> DataFrame:
-    """For each ``as_of``, the keyed sales from its window's start up to but not including its end.
-
-    Repeating every sale for every window would multiply the history. Instead the calendar is cut
-    wherever a month or a window begins or ends, sales are totalled per SKU and span, and only those
-    totals are repeated. ``sale_date`` is the span's first day, which no model can tell from the
-    others. Both broadcast tables are bounded by the calendar, not by the sales.
-    """
-    bounds = sorted({day for window in windows.values() for day in window}) or [date.min]
-    days = [bounds[0] + ONE_DAY * n for n in range((bounds[-1] - bounds[0]).days)]
-    cuts = sorted({*bounds, *(day for day in days if day.day == 1)})
-    spans = small_table(
-        sales.sparkSession,
-        [
-            (first, after - ONE_DAY, [day for day, (a, b) in windows.items() if a <= first < b])
-            for first, after in pairwise(cuts)
-        ],
-        "span date, last_day date, windows array<date>",
-    )
-    span_of_day = spans.selectExpr("span", "explode(sequence(span, last_day)) as sale_date")
-    totals = (
-        with_sku_key(sales.where(in_period("sale_date", bounds[0], bounds[-1])))
-        .join(F.broadcast(span_of_day), "sale_date")
-        .groupBy("sku_key", "span")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
-    windows_of_span = spans.selectExpr("span", "explode(windows) as as_of")
-    repeated = _by_sku(totals).join(F.broadcast(windows_of_span), "span")
-    return repeated.withColumnRenamed("span", "sale_date")
-
 
-def _by_sku(rows: DataFrame) -> DataFrame:
-    """Partition rows before they are repeated per day, so that the repeats aggregate in place.
-
-    The number of partitions is fixed, or Spark would merge them by their size before repeating.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, "sku_key")
+PLAN_HISTORY_SCHEMA = """
+    plan_date date, sku string, stock double, projected_daily_demand double, units_to_order bigint,
+    status string, previous_status string"""
 
+# What an entry's quantity is: units sold, units sold inside bundles, stock, or none for a product.
+SOLD, BUNDLED, STOCKED, PLANNED = range(4)
 
-def _direct_demand(sales: DataFrame, seen_until: Mapping[date, date]) -> DataFrame:
-    windows = {day: (day - ONE_DAY * DEMAND_DAYS, end) for day, end in seen_until.items()}
-    return demand.direct_demand(sales_in_windows(sales, windows), F.col("as_of"), BY_DAY)
 
+class Period(NamedTuple):
+    """The ``measure`` of a day sums one source's entries from ``start`` until before ``end``."""
 
-def _seasonal_profile(sales: DataFrame, seen_until: Mapping[date, date]) -> DataFrame:
-    windows = {day: (shift_months(day, -HISTORY_MONTHS), end) for day, end in seen_until.items()}
-    monthly = seasonality.monthly_sales(sales_in_windows(sales, windows), F.col("as_of"), BY_DAY)
-    return seasonality.seasonal_profile(monthly, F.col("as_of"), BY_DAY)
+    measure: str
+    as_of: date
+    start: date
+    end: date
+    source: int = SOLD
 
 
 def plan_history(
@@ -76,21 +52,34 @@ def plan_history(
     snapshots: DataFrame,
     dates: Sequence[date],
 ) -> DataFrame:
-    """The plan on each snapshot date, from the sales known by then, with the status before it."""
-    seen_until = {day: day + ONE_DAY for day in dates}
-    direct = _direct_demand(sales, seen_until)
-    recent = demand.recent_demand(direct, demand.bundle_demand(direct, bundles, BY_DAY), BY_DAY)
-    on_dates = snapshots.where(F.col("snapshot_date").isin([*dates]))
-    levels = stock.daily_stock(on_dates).withColumnRenamed("snapshot_date", "as_of")
-    every_date = F.explode(F.lit([*dates]).cast("array<date>"))
-    base = replenishment.planning_base(
-        _by_sku(products).withColumn("as_of", every_date), recent, levels, BY_DAY
+    """The plan on each snapshot date, from the sales known by then, with the status before it.
+
+    All dates of a month share the whole months of their history. So the seasonal profile is built
+    once per month, and each date only adds the two partial months at its ends.
+    """
+    if not dates:
+        return empty_table(sales.sparkSession, PLAN_HISTORY_SCHEMA)
+    daily = [period for day in dates for period in _daily_periods(day, dates[0])]
+    whole_months = [
+        Period("history", month, month_start(history_start(month), 1), month)
+        for month in sorted({month_start(day) for day in dates})
+    ]
+    sold = materialize(_sales_between_cuts(sales, [*daily, *whole_months]))
+    entries = _plan_entries(sold, products, bundles, snapshots, dates)
+    figures = demand.with_daily_demand(_measures(entries, daily))
+    profiles = _profiles(sold, whole_months).withColumnsRenamed(
+        {"sku_key": "profiled_sku", "as_of": "month"}
+    )
+    # A range, not an equality, so that the rows stay partitioned by SKU alone.
+    same_month = F.expr("profiled_sku = sku_key and as_of between month and last_day(month)")
+    base = (
+        figures.fillna(0.0, ["stock", "daily_demand"])
+        .join(products, "sku_key")
+        .join(profiles, same_month, "left")
     )
-    profile = _seasonal_profile(sales, seen_until)
     plans = replenishment.replenishment(
-        seasonality.with_seasonality(base, profile, F.col("as_of"), BY_DAY)
+        seasonality.with_horizon(_with_partial_months(base), F.col("as_of"))
     )
-    in_date_order = Window.partitionBy("sku_key").orderBy("as_of")
     return plans.select(
         F.col("as_of").alias("plan_date"),
         "sku",
@@ -98,28 +87,77 @@ def plan_history(
         "projected_daily_demand",
         "units_to_order",
         "status",
-        F.lag("status").over(in_date_order).alias("previous_status"),
+        F.lag("status").over(Window.partitionBy("sku_key").orderBy("as_of")).alias("previous_status"),
+    )
+
+
+def _daily_periods(day: date, first_date: date) -> list[Period]:
+    tomorrow, oldest = day + ONE_DAY, history_start(day)
+    return [
+        Period("units_90d_direct", day, demand_start(day), tomorrow),
+        Period("units_90d_bundles", day, demand_start(day), tomorrow, BUNDLED),
+        Period("oldest_month", day, oldest, month_start(oldest, 1)),
+        Period("this_month", day, month_start(day), tomorrow),
+        Period("stock", day, day, tomorrow, STOCKED),
+        Period("planned", day, first_date, first_date + ONE_DAY, PLANNED),
+    ]
+
+
+def _plan_entries(
+    sold: DataFrame,
+    products: DataFrame,
+    bundles: DataFrame,
+    snapshots: DataFrame,
+    dates: Sequence[date],
+) -> DataFrame:
+    """Everything that the daily periods sum. A product's own entry gives it a row on every date."""
+    day, first, last = F.col("sale_date"), dates[0], dates[-1]
+    is_recent, is_oldest = day >= demand_start(first), day < month_start(history_start(last), 1)
+    direct = sold.where(is_recent).withColumnRenamed("quantity", "units_90d_direct")
+    bundled = demand.bundle_demand(direct, bundles, by=["sale_date"])
+    levels = stock.daily_stock(snapshots.where(F.col("snapshot_date").between(first, last)))
+    entry = ["sku_key", "sale_date", "quantity"]
+    return stack(
+        [
+            sold.where(is_recent | is_oldest),
+            bundled.toDF(*entry).withColumn("source", F.lit(BUNDLED)),
+            levels.toDF(*entry).withColumn("source", F.lit(STOCKED)),
+            products.selectExpr("sku_key", f"date '{first}' as sale_date", f"{PLANNED} as source"),
+        ]
+    )
+
+
+def _with_partial_months(base: DataFrame) -> DataFrame:
+    """Bring a profile of whole months up to its day. Both partial months are of the day's season."""
+    baseline = """try_divide(
+        ifnull(baseline_units * baseline_months, 0) + ifnull(this_month, 0),
+        ifnull(baseline_months, 0) + int(this_month is not null))"""
+    season = """case when has_this_month then this_month
+        when source_years[0] is not null then seasons[0] else oldest_month end"""
+    later = "ifnull(slice(seasons, 2, 11), array_repeat(double(null), 11))"
+    return base.withColumns(
+        {"baseline_units": F.expr(baseline), "seasons": F.expr(f"array({season}) || {later}")}
     )
 
 
 def projection_backtest(sales: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """For each first of a month, the flat and the seasonal forecast of it against what was sold."""
-    seen_until = {day: day for day in cutoffs}
-    tested = sales.where(in_period("sale_date", min(cutoffs), month_start(max(cutoffs), 1)))
-    actual = with_sku_key(tested).groupBy("sku_key", F.trunc("sale_date", "month").alias("as_of"))
-    keys = ["sku_key", *BY_DAY]
-    flat = F.expr(f"units_90d_direct / {DEMAND_DAYS} * day(last_day(as_of))")
+    history = [Period("history", day, history_start(day), day) for day in cutoffs]
+    measured = [Period("recent", day, demand_start(day), day) for day in cutoffs]
+    measured += [Period("actual", day, day, month_start(day, 1)) for day in cutoffs]
+    sold = _sales_between_cuts(sales, [*history, *measured])
+    flat = f"recent / {DEMAND_DAYS} * day(last_day(as_of))"
+    index = "ifnull(if(baseline_units > 0, seasons[0] / baseline_units, null), 1)"
     forecasts = (
-        _direct_demand(sales, seen_until)
-        .where("units_90d_direct > 0")
-        .join(_seasonal_profile(sales, seen_until), keys, "left")
-        .join(actual.agg(F.sum("quantity").alias("sold")), keys, "left")
-        .select(
-            F.col("as_of").alias("cutoff"),
+        _measures(sold, measured)
+        .where("recent > 0")
+        .join(_profiles(sold, history, months_ahead=1), ["sku_key", "as_of"], "left")
+        .selectExpr(
+            "as_of as cutoff",
             "sku_key",
-            flat.alias("flat_units"),
-            (flat * F.expr("ifnull(element_at(coefs, month(as_of)), 1)")).alias("seasonal_units"),
-            F.expr("ifnull(sold, 0) as actual_units"),
+            f"{flat} as flat_units",
+            f"{flat} * {index} as seasonal_units",
+            "ifnull(actual, 0) as actual_units",
         )
     )
     flat_error = settled(F.expr("abs(flat_units - actual_units)"))
@@ -130,3 +168,42 @@ def projection_backtest(sales: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         .otherwise("tie")
     )
     return forecasts.withColumn("winner", winner)
+
+
+def _sales_between_cuts(sales: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """One entry per SKU and stretch of days that no period can tell apart, dated on its first."""
+    bounds = sorted({day for period in periods for day in (period.start, period.end)})
+    days = (bounds[0] + ONE_DAY * n for n in range((bounds[-1] - bounds[0]).days))
+    cuts = sorted({*bounds, *(day for day in days if day.day == 1)})
+    stretches = small_table(sales.sparkSession, pairwise(cuts), "cut date, next_cut date")
+    cut_of_day = stretches.selectExpr("cut", "explode(sequence(cut, next_cut - 1)) as sale_date")
+    return (
+        with_sku_key(sales.where(in_period("sale_date", bounds[0], bounds[-1])))
+        .join(F.broadcast(cut_of_day), "sale_date")
+        .groupBy("sku_key", F.col("cut").alias("sale_date"))
+        .agg(F.sum("quantity").alias("quantity"), F.lit(SOLD).alias("source"))
+    )
+
+
+def _in_periods(entries: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Each entry once per period that holds it. The repeats are made after the last shuffle."""
+    schema = "measure string, as_of date, start date, until date, source int"
+    calendar = small_table(entries.sparkSession, periods, schema).selectExpr(
+        "measure", "as_of", "source", "explode(sequence(start, until - 1)) as sale_date"
+    )
+    return spread(entries, "sku_key").join(F.broadcast(calendar), ["source", "sale_date"])
+
+
+def _measures(entries: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Per SKU and ``as_of``, the sum of each measure and, in has_MEASURE, whether it had entries."""
+    names = dict.fromkeys(period.measure for period in periods)
+    by_day = _in_periods(entries, periods).groupBy("sku_key", "as_of")
+    return by_day.agg(
+        *(F.expr(f"sum(if(measure = '{name}', quantity, null)) as {name}") for name in names),
+        *(F.expr(f"bool_or(measure = '{name}') as has_{name}") for name in names),
+    )
+
+
+def _profiles(sold: DataFrame, periods: Sequence[Period], months_ahead: int = 12) -> DataFrame:
+    monthly = seasonality.units_per_month(_in_periods(sold, periods), by=["as_of"])
+    return seasonality.seasonal_profile(monthly, F.col("as_of"), ["as_of"], months_ahead)

@@ -11,6 +11,7 @@ from sparestock.functions.text import non_empty
 from sparestock.operators.keys import stack, with_sku_key
 from sparestock.operators.orders import OrderBook
 from sparestock.operators.skew import lookup, numbered, running_totals
+from sparestock.sources.scratch import materialize
 
 
 def accepted_picks(commands: DataFrame, products: DataFrame) -> DataFrame:
@@ -20,14 +21,14 @@ def accepted_picks(commands: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(picks.select("command_id", "sku_key", "quantity"), terms, "sku_key", "inner")
 
 
-def create_orders(picks: DataFrame, book: OrderBook, as_of: date) -> DataFrame:
+def create_orders(picks: DataFrame, book: OrderBook, as_of: date, max_rows: int) -> DataFrame:
     """One header per supplier, expected after the lead time of the supplier's first pick."""
     suppliers = picks.groupBy("supplier").agg(
         F.min_by("lead_days", "command_id").alias("lead_days"),
         F.sum("quantity").alias("total_units"),
     )
     days = F.ifnull(F.nullifzero("lead_days"), F.lit(DEFAULT_ETA_DAYS))
-    return with_order_ids(suppliers, book, as_of, picks.count()).select(
+    return with_order_ids(suppliers, book, as_of, max_rows).select(
         "order_id",
         "supplier",
         F.lit(as_of).alias("order_date"),
@@ -38,9 +39,7 @@ def create_orders(picks: DataFrame, book: OrderBook, as_of: date) -> DataFrame:
     )
 
 
-def with_order_ids(
-    suppliers: DataFrame, book: OrderBook, as_of: date, max_rows: int | None = None
-) -> DataFrame:
+def with_order_ids(suppliers: DataFrame, book: OrderBook, as_of: date, max_rows: int) -> DataFrame:
     """Add an unused ``order_id`` like 'OC-20260715-ACME', or 'OC-20260715-ACME-2' if that is taken.
 
     The ids of one prefix are slots 1, 2, 3 and so on, and the prefix's n-th supplier gets the n-th
@@ -51,16 +50,17 @@ def with_order_ids(
     letters = F.regexp_replace("supplier", r"[^\p{L}\p{N}]", "")
     prefixed = suppliers.withColumn("prefix", F.upper(letters.substr(1, ORDER_PREFIX_LENGTH)))
     wanted = numbered(prefixed, "nth_free", ["supplier"], ["prefix"], max_rows)
-    used = numbered(_used_slots(book, day), "nth_used", ["slot"], ["prefix"])
+    slots = materialize(_used_slots(book, day))
+    slot_count = slots.count()
+    used = numbered(slots, "nth_used", ["slot"], ["prefix"], slot_count)
     merged = stack(
         [
             wanted.withColumn("is_used", F.lit(0)),
             used.selectExpr("prefix", "slot - nth_used as nth_free", "1 as is_used"),
         ]
     )
-    counted = running_totals(
-        merged, {"skipped": F.col("is_used")}, ["nth_free", "is_used"], ["prefix"]
-    )
+    skipped, order = {"skipped": F.col("is_used")}, ["nth_free", "is_used"]
+    counted = running_totals(merged, skipped, order, ["prefix"], max_rows + slot_count)
     suffix = F.expr("if(nth_free + skipped = 1, '', '-' || (nth_free + skipped))")
     return counted.where("is_used = 0").select(
         F.concat(F.lit(day), "prefix", suffix).alias("order_id"), *suppliers.columns
@@ -96,8 +96,10 @@ def create_order_lines(picks: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def with_next_ids(rows: DataFrame, table: DataFrame, id_column: str, order: str) -> DataFrame:
-    """Materialized new rows in the shape of ``table``, numbered on from its greatest id."""
+def with_next_ids(
+    rows: DataFrame, table: DataFrame, id_column: str, order: str, max_rows: int
+) -> DataFrame:
+    """New rows in the shape of ``table``, numbered on from its greatest id."""
     greatest = table.agg(or_zero(F.max(id_column))).scalar()
-    ordered = numbered(rows, id_column, [order], max_rows=rows.count())
+    ordered = numbered(rows, id_column, [order], max_rows=max_rows)
     return ordered.withColumn(id_column, F.col(id_column) + greatest).select(table.columns)

@@ -15,48 +15,45 @@ from sparestock.sources import erp
 FIRST_PAGES = {"voucher_page": 1, "stock_page": 0}
 
 
-def not_null_report(
-    model: str, rows: DataFrame, source: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    """One row per tested column of a model, with its nulls after and before cleaning."""
-    nulls = F.array(*(F.count_if(F.isnull(name)) for name in columns))
-    tallies = stack(
-        [
-            rows.agg(F.count("*").alias("rows_checked"), nulls.alias("failing_rows")),
-            source.agg(nulls.alias("source_nulls")),
-        ]
-    )
-    both = tallies.agg(*(F.max(name).alias(name) for name in tallies.columns))
-    tests = both.withColumn("column_name", F.lit([*columns])).selectExpr(
-        "rows_checked", "inline(arrays_zip(column_name, failing_rows, source_nulls))"
-    )
-    return tests.withColumn("model", F.lit(model)).selectExpr(
-        "model",
-        "column_name",
-        "rows_checked",
-        "failing_rows",
-        "failing_rows = 0 as passed",
-        "source_nulls",
-    )
+def not_null_report(model: str, source: DataFrame, kept: str, columns: Sequence[str]) -> DataFrame:
+    """One row per tested column of a model, with its nulls after and before cleaning.
 
-
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` of each ``name``d table, all in one query."""
-    return stack(
-        rows.agg(F.lit(name).alias("name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
+    The model is the rows of ``source`` that meet the condition ``kept``, so one scan gives both.
+    """
+    is_kept = F.expr(kept)
+    tests = [
+        F.struct(
+            F.lit(model).alias("model"),
+            F.lit(name).alias("column_name"),
+            F.count_if(is_kept).alias("rows_checked"),
+            F.count_if(is_kept & F.isnull(name)).alias("failing_rows"),
+            (F.count_if(is_kept & F.isnull(name)) == 0).alias("passed"),
+            F.count_if(F.isnull(name)).alias("source_nulls"),
+        )
+        for name in columns
+    ]
+    return source.agg(F.array(*tests).alias("tests")).select(F.inline("tests"))
 
 
 def batch_counts(steps: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Rows read, kept and dropped by each step, given its input and its output."""
-    rows_in = row_counts({step: before for step, (before, _) in steps.items()})
-    rows_out = row_counts({step: after for step, (_, after) in steps.items()})
-    return (
-        stack([rows_in.toDF("step", "rows_in"), rows_out.toDF("step", "rows_out")])
-        .groupBy("step")
-        .agg(F.sum("rows_in").alias("rows_in"), F.sum("rows_out").alias("rows_out"))
-        .withColumn("rows_dropped", F.expr("rows_in - rows_out"))
+    """Rows read, kept and dropped by each step, given its input and its output.
+
+    A table with a ``count`` column is taken as already counted: a row stands for so many.
+    """
+
+    def tally(step: str, rows: DataFrame, name: str) -> DataFrame:
+        count = "ifnull(sum(count), 0)" if "count" in rows.columns else "count(*)"
+        return rows.select(F.lit(step).alias("step"), F.expr(f"{count} as {name}"))
+
+    tallies = stack(
+        tally(step, rows, name)
+        for step, sides in steps.items()
+        for rows, name in zip(sides, ("rows_in", "rows_out"))
+    )
+    return tallies.groupBy("step").agg(
+        F.sum("rows_in").alias("rows_in"),
+        F.sum("rows_out").alias("rows_out"),
+        F.expr("sum(rows_in) - sum(rows_out) as rows_dropped"),
     )
 
 

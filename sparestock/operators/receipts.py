@@ -119,7 +119,7 @@ def evidence(has_increases: bool, has_invoices: bool) -> str:
 def receipt_signals(
     lines: DataFrame,
     increases: DataFrame,
-    invoices: DataFrame,
+    invoices: DataFrame | None,
     signal: str,
     rules: ReceiptRules = CAREFUL,
 ) -> DataFrame:

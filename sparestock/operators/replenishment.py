@@ -1,6 +1,5 @@
 """What to buy: the seasonal purchase plan and the plain traffic light."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -43,13 +42,11 @@ TRAFFIC_LIGHT_COLUMNS = """
     computed_at""".split()
 
 
-def planning_base(
-    products: DataFrame, demand: DataFrame, stock: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
+def planning_base(products: DataFrame, demand: DataFrame, stock: DataFrame) -> DataFrame:
     """Products with their ``recent_demand`` and ``stock_breakdown``; absent figures are 0."""
-    keys = ["sku_key", *by]
     figures = ["stock", "daily_demand", "units_90d_direct", "units_90d_bundles", "units_90d"]
-    return products.join(demand, keys, "left").join(stock, keys, "left").fillna(0.0, figures)
+    joined = products.join(demand, "sku_key", "left").join(stock, "sku_key", "left")
+    return joined.fillna(0.0, figures)
 
 
 def replenishment(base: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.operators.skew import lookup
-from sparestock.operators.vouchers import SALE, VOUCHER_KEY
+from sparestock.operators.vouchers import SALE, VOUCHER_KEY, as_recent_as
 from sparestock.sources.scratch import materialize
 
 LINE_KEY = [*VOUCHER_KEY, "sku"]
@@ -27,28 +27,40 @@ class Copies(NamedTuple):
 def split_copies(sales: DataFrame) -> Copies:
     """Find the lines that were loaded more than once, and keep the greatest, then latest, of each.
 
-    Only the three key columns of the whole history are shuffled. The few contested rows get an id,
-    which tells identical copies apart and is fixed by writing them down, and an aggregate elects
-    the survivor, so even a line with millions of copies never meets in one task.
+    Repeats are first found by a hash of the key, which is all that the whole history contributes
+    to that shuffle. The few suspect rows are then judged by their real keys. They get an id, which
+    tells identical copies apart and is fixed by writing them down, and an aggregate elects the
+    survivor, so even a line with millions of copies never meets in one task.
     """
-    counts = sales.dropna(subset=LINE_KEY).groupBy(LINE_KEY).agg(F.count("*").alias("copies"))
-    repeated = materialize(counts.where("copies > 1"))
-    contested = materialize(
-        sales.join(repeated, LINE_KEY).withColumn("copy_id", F.monotonically_increasing_id())
+    has_key = F.expr("voucher_id is not null and sku is not null")
+    line_hash = F.when(has_key, F.xxhash64(*LINE_KEY)).alias("line_hash")
+    counts = sales.where(has_key).groupBy(line_hash).count()
+    repeated = materialize(counts.where("count > 1").drop("count"))
+    hashed = sales.select("*", line_hash)
+    suspects = materialize(
+        hashed.join(repeated, "line_hash", "left_semi").select(
+            *sales.columns, F.monotonically_increasing_id().alias("copy_id")
+        )
     )
-    winners = contested.groupBy(LINE_KEY).agg(
-        F.max_by("copy_id", F.struct("quantity", "sale_date", "copy_id")).alias("winner_id")
+    winners = suspects.groupBy(LINE_KEY).agg(
+        F.max_by("copy_id", F.struct("quantity", "sale_date", "copy_id")).alias("winner_id"),
+        F.count("*").alias("copies"),
     )
-    judged = lookup(contested, winners, LINE_KEY, "inner")
+    judged = materialize(lookup(suspects, winners, LINE_KEY, "inner"))
     return Copies(
-        single=sales.join(repeated, LINE_KEY, "left_anti").select(sales.columns),
+        single=hashed.join(repeated, "line_hash", "left_anti").select(sales.columns),
         survivors=judged.where("copy_id = winner_id").select(*sales.columns, "copies"),
         removed=judged.where("copy_id != winner_id").select(sales.columns),
     )
 
 
 def unrevised_sales(sales: DataFrame, vouchers: DataFrame) -> DataFrame:
-    """The stored lines that the latest version of their voucher neither voids nor replaces."""
+    """The stored lines that the latest version of their voucher neither voids nor replaces.
+
+    Lines that are older than every revised voucher pass without a join.
+    """
     kind = F.col("header.kind")
     revised = vouchers.where((kind != SALE) | ((kind == SALE) & F.isnotnull("detail")))
-    return sales.join(revised.select(VOUCHER_KEY), VOUCHER_KEY, "left_anti").select(sales.columns)
+    is_recent = as_recent_as(revised)
+    recent = sales.where(is_recent).join(revised.select(VOUCHER_KEY), VOUCHER_KEY, "left_anti")
+    return sales.where(~is_recent.eqNullSafe(True)).unionByName(recent)

@@ -2,91 +2,120 @@
 
 The baseline, the seasonal index and last year's peak are all read off one profile row per SKU, so
 the plan scans the history once and needs a single join for the three of them.
+
+Where ``as_of`` may be a column, naming that column in ``by`` too computes many days in one pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.config import HISTORY_MONTHS
-from sparestock.functions.dates import month_number
+from sparestock.config import HISTORY_MONTHS, HORIZON_MONTHS
+from sparestock.functions.dates import in_period, month_number, shift_months
 from sparestock.operators.keys import with_sku_key
 
+# Last year's best month: the earliest on a tie, or the first with lines if none has a quantity.
+PEAK = [
+    "coalesce(int(array_position(last_year, array_max(last_year))), first_month) as peak_month",
+    "array_max(last_year) as peak_units",
+]
+
+
+def history_start(as_of: date) -> date:
+    """The first day whose sales count towards seasonality."""
+    return shift_months(as_of, -HISTORY_MONTHS)
 
-def monthly_sales(sales: DataFrame, as_of: date | Column, by: Sequence[str] = ()) -> DataFrame:
+
+def monthly_sales(sales: DataFrame, as_of: date) -> DataFrame:
     """Units per SKU and calendar month from 24 months before ``as_of`` onward."""
-    history = sales.where(F.col("sale_date") >= F.add_months(F.lit(as_of), -HISTORY_MONTHS))
+    return units_per_month(sales.where(F.col("sale_date") >= history_start(as_of)))
+
+
+def units_per_month(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Units per SKU and calendar month. Quotations and negative lines count."""
     month = [F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month")]
-    return with_sku_key(history).groupBy("sku_key", *by, *month).agg(
-        F.sum("quantity").alias("units")
-    )
+    return with_sku_key(sales).groupBy("sku_key", *by, *month).agg(F.sum("quantity").alias("units"))
 
 
-def seasonal_profile(monthly: DataFrame, as_of: date | Column, by: Sequence[str] = ()) -> DataFrame:
+def seasonal_profile(
+    monthly: DataFrame, as_of: date | Column, by: Sequence[str] = (), months_ahead: int = 12
+) -> DataFrame:
     """One row per SKU of ``monthly_sales``.
 
-    ``baseline_units`` is the mean of the ``months`` with sales since January of last year. The
-    arrays ``source_years`` and ``coefs`` hold, from January to December, the latest year with
-    sales in that month and its units over the baseline; ``coefs`` is null without a positive
-    baseline. ``peak_month`` and ``peak_units`` are last year's best month, the earliest on a tie.
+    ``baseline_units`` is the mean of the ``baseline_months`` with sales since January of last year.
+    The arrays ``source_years`` and ``seasons`` hold, for the calendar month of ``as_of`` and those
+    after it, the latest year with sales in that month and the units sold then. ``peak_month`` and
+    ``peak_units`` are last year's best month.
 
     Pass the months partitioned by SKU: they are far narrower to shuffle than partial profiles.
     """
-    aged = monthly.withColumn("years_ago", F.year(F.lit(as_of)) - F.col("sale_year"))
-    profile = aged.groupBy("sku_key", *by).agg(
-        F.expr("count(if(years_ago <= 1, units, null)) as months"),
-        F.expr("avg(if(years_ago <= 1, units, null)) as baseline_units"),
-        F.expr("min(if(years_ago = 1, sale_month, null)) as first_month"),
-        _per_month("max(if(sale_month = {month}, sale_year, null))").alias("source_years"),
-        _per_month("max_by(units, if(sale_month = {month}, sale_year, null))").alias("latest"),
-        _per_month("max(if(sale_month = {month} and years_ago = 1, units, null))").alias("prior"),
+    today, coming = F.lit(as_of), range(months_ahead)
+    placed = monthly.withColumns(
+        {
+            "years_ago": F.year(today) - F.col("sale_year"),
+            "ahead": F.pmod(F.col("sale_month") - F.month(today), 12),
+        }
     )
-    return profile.selectExpr(
-        "sku_key",
-        *by,
-        "months",
-        "baseline_units",
-        "source_years",
-        "if(baseline_units > 0, transform(latest, units -> units / baseline_units), null) as coefs",
-        "coalesce(int(array_position(prior, array_max(prior))), first_month) as peak_month",
-        "array_max(prior) as peak_units",
+    profile = placed.groupBy("sku_key", *by).agg(
+        F.expr("count(if(years_ago <= 1, units, null)) as baseline_months"),
+        F.expr("avg(if(years_ago <= 1, units, null)) as baseline_units"),
+        _array_of("source_years", "max(if(ahead = {}, sale_year, null))", coming),
+        _array_of("seasons", "max_by(units, if(ahead = {}, sale_year, null))", coming),
+        *_last_year(),
     )
+    return profile.selectExpr("* except (last_year, first_month)", *PEAK)
+
+
+def _last_year() -> list[Column]:
+    """Aggregates: what ``PEAK`` is read from."""
+    units = "sum(if(sale_month = {} and years_ago = 1, units, null))"
+    return [
+        _array_of("last_year", units, range(1, 13)),
+        F.expr("min(if(years_ago = 1, sale_month, null)) as first_month"),
+    ]
 
 
-def _per_month(aggregate: str) -> Column:
-    """An array of twelve aggregates, with each month's number in place of ``{month}``."""
-    return F.expr(f"array({', '.join(aggregate.format(month=month) for month in range(1, 13))})")
+def _array_of(name: str, aggregate: str, numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(aggregate.format, numbers))}) as {name}")
 
 
 def monthly_baseline(profile: DataFrame) -> DataFrame:
     """Each SKU's average month, where that is positive."""
-    return profile.where("baseline_units > 0").select("sku_key", "months", "baseline_units")
+    positive = profile.where("baseline_units > 0")
+    return positive.selectExpr("sku_key", "baseline_months as months", "baseline_units")
 
 
-def seasonal_index(profile: DataFrame) -> DataFrame:
+def seasonal_index(profile: DataFrame, as_of: date) -> DataFrame:
     """One row per SKU with a baseline and calendar month with sales."""
     months = profile.where("baseline_units > 0").selectExpr(
-        "sku_key", "posexplode(arrays_zip(source_years, coefs)) as (position, entry)"
+        "sku_key", "baseline_units", "posexplode(arrays_zip(source_years, seasons)) as (ahead, last)"
     )
     return months.selectExpr(
         "sku_key",
-        "position + 1 as sale_month",
-        "entry.source_years as source_year",
-        "entry.coefs as coef",
+        f"({as_of.month} + ahead - 1) % 12 + 1 as sale_month",
+        "last.source_years as source_year",
+        "last.seasons / baseline_units as coef",
     ).where("source_year is not null")
 
 
-def peak_month(profile: DataFrame) -> DataFrame:
-    """The best month of last year, for every SKU that had sales lines then."""
-    return profile.where("peak_month is not null").select("sku_key", "peak_month", "peak_units")
+def peak_month(sales: DataFrame, as_of: date) -> DataFrame:
+    """The best month of last year for every SKU that had lines then, reading that year alone."""
+    year = in_period("sale_date", date(as_of.year - 1, 1, 1), date(as_of.year, 1, 1))
+    lines = with_sku_key(sales.where(year)).selectExpr(
+        "sku_key", "1 as years_ago", "month(sale_date) as sale_month", "quantity as units"
+    )
+    return lines.groupBy("sku_key").agg(*_last_year()).selectExpr("sku_key", *PEAK)
 
 
-def with_seasonality(
-    products: DataFrame, profile: DataFrame, as_of: date | Column, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add last year's peak and the season that an order placed on ``as_of`` has to cover.
+def with_seasonality(products: DataFrame, profile: DataFrame, as_of: date) -> DataFrame:
+    """Add each product's ``seasonal_profile``, and the figures of ``with_horizon``."""
+    return with_horizon(products.join(profile, "sku_key", "left"), as_of)
+
+
+def with_horizon(products: DataFrame, as_of: date | Column) -> DataFrame:
+    """Add, to products with a profile, the season that an order placed on ``as_of`` has to cover.
 
     ``months`` counts the calendar months, at most twelve, that the lead and safety days reach
     into, and ``coef`` is their mean index, a month without one counting as 1. Both are null if
@@ -96,15 +125,11 @@ def with_seasonality(
     days = F.expr("int(least(greatest(lead_days + safety_days, -366), 366))")
     reached = month_number(F.date_add(today, days)) - month_number(today) + 1
     has_terms = F.expr("lead_days is not null and safety_days is not null")
-    covered = F.slice(F.concat("coefs", "coefs"), F.month(today), F.col("months"))
-    coef_sum = F.aggregate(covered, F.lit(0.0), lambda sum_, c: sum_ + F.ifnull(c, F.lit(1.0)))
-    seasons = profile.select("sku_key", *by, "coefs", "peak_month", "peak_units")
-    return (
-        products.join(seasons, ["sku_key", *by], "left")
-        .withColumn("months", F.when(has_terms & (reached > 0), F.least(reached, F.lit(12))))
-        .withColumn("coef", F.ifnull(coef_sum, F.col("months")) / F.col("months"))
-        .drop("coefs")
-    )
+    months = F.when(has_terms & (reached > 0), F.least(reached, F.lit(HORIZON_MONTHS)))
+    index = "ifnull(if(baseline_units > 0, units / baseline_units, null), 1)"
+    index_sum = f"aggregate(slice(seasons, 1, months), 0d, (so_far, units) -> so_far + {index})"
+    coef = F.expr(f"ifnull({index_sum}, months) / months")
+    return products.withColumn("months", months).withColumn("coef", coef)
 
 
 def horizon_seasonality(products: DataFrame, profile: DataFrame, as_of: date) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sparestock.functions.numbers import total
 from sparestock.functions.text import one_character_less
 from sparestock.operators.keys import with_sku_key
+from sparestock.parallel import spread
+from sparestock.sources.scratch import materialize
 
 # Kinds of signature besides 0, 1, 2 and so on, which stand for a character replaced at that place.
 CHARACTER_MISSING, CHARACTER_TOO_MANY = -1, -2
@@ -22,19 +24,23 @@ def orphan_sku_matches(sales: DataFrame, products: DataFrame) -> DataFrame:
     known = with_sku_key(products).where("sku_key != ''").select("sku_key").distinct()
     sold = with_sku_key(sales).groupBy("sku_key").agg(F.count("*").alias("lines"))
     unknown = sold.join(known, "sku_key", "left_anti").where("sku_key != ''")
-    signature = ["edit", "rest"]
-    index = _signatures(known, CHARACTER_MISSING, CHARACTER_TOO_MANY).groupBy(signature).agg(
-        F.count("*").alias("candidates"), F.min("sku_key").alias("suggested_sku")
+    signature = ["rest", "edit"]
+    probes = materialize(_signatures(unknown, CHARACTER_TOO_MANY, CHARACTER_MISSING))
+    index = (
+        _signatures(known, CHARACTER_MISSING, CHARACTER_TOO_MANY)
+        .join(probes, signature, "left_semi")
+        .groupBy(signature)
+        .agg(F.count("*").alias("candidates"), F.min("sku_key").alias("suggested_sku"))
     )
-    probes = _signatures(unknown, CHARACTER_TOO_MANY, CHARACTER_MISSING)
-    return probes.join(index, signature, "left").groupBy("sku_key", "lines").agg(
+    by_code = probes.join(index, signature, "left").groupBy("sku_key", "lines")
+    return by_code.agg(
         total("candidates").alias("candidates"), F.min("suggested_sku").alias("suggested_sku")
     )
 
 
 def _signatures(codes: DataFrame, if_longer: int, if_shorter: int) -> DataFrame:
-    """A code's signatures as the longer of two codes, as the shorter, and as one of equal length."""
-    shortened = codes.withColumn("shortened", one_character_less("sku_key"))
+    """A code's signatures as the longer of two codes, as the shorter, and as neither."""
+    shortened = spread(codes, "sku_key").withColumn("shortened", one_character_less("sku_key"))
     return shortened.selectExpr(
         *codes.columns,
         f"""inline(concat(

@@ -5,25 +5,31 @@ from pyspark.sql import functions as F
 
 from sparestock.operators.keys import with_sku_key
 
+# The rows that each view keeps.
+CLEAN_SALE = "sale_date is not null and sku is not null and quantity > 0"
+CLEAN_RETURN = "return_date is not null and sku is not null and quantity > 0"
+CLEAN_STOCK = "sku is not null and available > 0"
+FIRM_SALE = f"{CLEAN_SALE} and is_quote = false"
+
 
 def clean_sales(sales: DataFrame) -> DataFrame:
     """Sales lines with a date, a SKU and a positive quantity."""
-    return sales.where("sale_date is not null and sku is not null and quantity > 0")
+    return sales.where(CLEAN_SALE)
 
 
 def clean_returns(returns: DataFrame) -> DataFrame:
     """Credit-note lines with a date, a SKU and a positive quantity."""
-    return returns.where("return_date is not null and sku is not null and quantity > 0")
+    return returns.where(CLEAN_RETURN)
 
 
 def clean_stock(snapshot: DataFrame) -> DataFrame:
     """The rows of one snapshot that have a SKU and units available."""
-    return snapshot.where("sku is not null and available > 0").drop("snapshot_date")
+    return snapshot.where(CLEAN_STOCK).drop("snapshot_date")
 
 
 def firm_sales(sales: DataFrame) -> DataFrame:
     """Clean, keyed sales lines that are known not to be quotations."""
-    return with_sku_key(clean_sales(sales).where("is_quote = false"))
+    return with_sku_key(sales.where(FIRM_SALE))
 
 
 def daily_units(sales: DataFrame) -> DataFrame:

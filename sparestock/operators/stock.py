@@ -51,11 +51,10 @@ def consolidated_stock(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def stock_breakdown(snapshot: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def stock_breakdown(snapshot: DataFrame) -> DataFrame:
     """Available ``stock`` per SKU, negatives included, with a breakdown by warehouse."""
-    return with_sku_key(snapshot).groupBy("sku_key", *by).agg(
-        total("available").alias("stock"), _warehouse_detail("warehouse")
-    )
+    by_sku = with_sku_key(snapshot).groupBy("sku_key")
+    return by_sku.agg(total("available").alias("stock"), _warehouse_detail("warehouse"))
 
 
 def warehouse_sku_counts(snapshots: DataFrame) -> DataFrame:

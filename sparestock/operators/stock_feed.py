@@ -15,6 +15,7 @@ from sparestock.sources import erp
 
 FIGURES = ["on_hand", "reserved", "available"]
 PLACE = ["account", "warehouse_id", "sku"]
+DOWNLOAD = ["account", "warehouse_id", "synced_at"]
 
 # What became of a page or an item.
 UNREADABLE_PAGE = "unreadable_pages"
@@ -64,23 +65,30 @@ def in_warehouses(items: DataFrame, warehouses: Mapping[int, str] = WAREHOUSES)
     return enabled.withColumn("warehouse", names[F.col("warehouse_id").cast("int")])
 
 
-def daily_snapshots(items: DataFrame) -> DataFrame:
+def verdict_counts(items: DataFrame) -> DataFrame:
+    """The ``count`` of each verdict in each download of a warehouse's stock."""
+    return items.groupBy(*DOWNLOAD, "verdict").count()
+
+
+def daily_snapshots(items: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Rows for ``stock_snapshots``: per warehouse and day, the latest run that delivered a page.
 
-    Pages overlap when stock moves during a download, so only a SKU's first item is kept.
+    Pages overlap when stock moves during a download, so only a SKU's first item is kept. Pass the
+    ``verdict_counts`` materialized, so that Spark sees how small they are and leaves the items in
+    place for the join.
     """
-    download = ["snapshot_date", "account", "warehouse_id"]
-    dated = items.withColumn("snapshot_date", utc_date("synced_at"))
-    delivered = dated.where(F.col("verdict") != UNREADABLE_PAGE)
-    latest = delivered.groupBy(download).agg(F.max("synced_at").alias("synced_at"))
-    usable = dated.where(F.col("verdict") == USABLE)
+    snapshot_date = utc_date("synced_at").alias("snapshot_date")
+    delivered = verdicts.where(F.col("verdict") != UNREADABLE_PAGE)
+    latest = delivered.groupBy(snapshot_date, "account", "warehouse_id").agg(
+        F.max("synced_at").alias("synced_at")
+    )
     first = (
-        lookup(usable, latest, [*download, "synced_at"], "left_semi")
-        .groupBy(F.upper("sku"), *download, "synced_at", "warehouse")
+        lookup(items.where(F.col("verdict") == USABLE), latest, DOWNLOAD, "left_semi")
+        .groupBy(F.upper("sku"), *DOWNLOAD, "warehouse")
         .agg(F.min(F.struct("response_id", "position", "sku", *FIGURES)).alias("item"))
     )
     return first.select(
-        "snapshot_date", "synced_at", "account", "warehouse_id", "warehouse", "item.*"
+        snapshot_date, "synced_at", "account", "warehouse_id", "warehouse", "item.*"
     ).drop("response_id", "position")
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparestock.functions.numbers import SETTLED_PLACES, not_negative, or_zero, settled, total
+from sparestock.functions.numbers import MILLIONTHS, not_negative, or_zero, settled, total
 from sparestock.operators.keys import stack, with_sku_key
 from sparestock.operators.orders import OrderBook, dated_lines
 from sparestock.operators.skew import lookup, running_totals
@@ -48,7 +48,7 @@ def projected_stockouts(
         .withColumn("next_day", F.lead("day").over(in_order))
     )
     # A balance is short once it settles below zero, half a unit of the last decimal further down.
-    lasts = (F.col("supply") + 0.5 * 10**-SETTLED_PLACES) / F.col("rate")
+    lasts = (F.col("supply") + 0.5 / MILLIONTHS) / F.col("rate")
     first_short = F.ceil(F.least(F.greatest(lasts, F.col("day")), F.lit(days + 1))).cast("int")
     short = stretches.withColumns(
         {"first_short": first_short, "last_short": F.least(F.col("next_day") - 1, F.lit(days))}

@@ -16,6 +16,7 @@ from sparestock.functions.dates import utc_date, written_date
 from sparestock.functions.numbers import parse_number, settled, total
 from sparestock.functions.text import non_empty, or_empty, stripped, text_key
 from sparestock.operators.keys import stack
+from sparestock.operators.skew import lookup
 from sparestock.sources import erp
 
 VOUCHER_KEY = ["account", "voucher_id"]
@@ -24,6 +25,9 @@ QUOTATION = "COT"
 
 ITEMS = "array<struct<code string, quantity string, name string>>"
 
+# Accounts are hashed into this many groups when a batch's lowest voucher ids are looked up.
+ACCOUNT_GROUPS = 256
+
 
 def voucher_kind(voucher_type: Column | str, state: Column | str) -> Column:
     """Credit notes are returns even when void; quotations, tickets and invoices are sales."""
@@ -133,60 +137,67 @@ def complete(vouchers: DataFrame, kind: str) -> DataFrame:
     return of_kind(vouchers, kind).where("detail is not null")
 
 
-def not_yet_in(vouchers: DataFrame, history: DataFrame) -> DataFrame:
-    """The vouchers, already materialized, of which the history holds no row.
+def as_recent_as(vouchers: DataFrame) -> Column:
+    """A condition that all rows of these vouchers meet, but very little of a long history.
 
-    Voucher ids rise with time, so limiting the history to the batch's range of ids lets the scan
-    skip nearly all of its row groups. Dates would not do, as vouchers can be back-dated.
+    Each account's voucher ids rise with time, so older rows lie below the batch's lowest id and
+    need not be shuffled, or even read. Dates would not do, as vouchers can be back-dated.
     """
-    low, high = vouchers.agg(F.min("voucher_id"), F.max("voucher_id")).first()
-    known = history.where(F.col("voucher_id").between(low, high)).select(VOUCHER_KEY).distinct()
+    group = F.pmod(F.hash("account"), F.lit(ACCOUNT_GROUPS))
+    named = vouchers.where("voucher_id is not null")
+    lowest = dict(named.groupBy(group).agg(F.min("voucher_id")).collect())
+    if not lowest:
+        return F.lit(False)
+    floors = F.expr(f"map({', '.join(f'{key}, {floor}L' for key, floor in lowest.items())})")
+    voucher_id = F.col("voucher_id")
+    return (voucher_id >= min(lowest.values())) & (voucher_id >= floors[group])
+
+
+def not_yet_in(vouchers: DataFrame, history: DataFrame) -> DataFrame:
+    """The vouchers, already materialized, of which the history holds no row."""
+    known = history.where(as_recent_as(vouchers)).select(VOUCHER_KEY).distinct()
     return vouchers.join(known, VOUCHER_KEY, "left_anti")
 
 
-def voucher_items(vouchers: DataFrame, kind: str) -> DataFrame:
-    """One row per item of the complete vouchers of a kind. A non-number has no ``quantity``."""
-    items = complete(vouchers, kind).selectExpr(
-        *VOUCHER_KEY,
-        "header",
-        "detail.voucher_type as detail_type",
-        "detail.origin as detail_origin",
-        "posexplode(detail.items) as (position, item)",
-    )
-    return items.withColumns(
-        {"sku": stripped("item.code"), "quantity": parse_number("item.quantity")}
+def _items() -> Column:
+    """A detail's items with a stripped ``sku`` and a ``quantity`` that is null for non-numbers."""
+    return F.transform(
+        "detail.items",
+        lambda item, position: F.struct(
+            stripped(item["code"]).alias("sku"),
+            position.alias("position"),
+            parse_number(item["quantity"]).alias("quantity"),
+            or_empty(item["name"]).alias("product_name"),
+        ),
     )
 
 
 def sales_lines(vouchers: DataFrame) -> DataFrame:
-    """Rows for ``raw_sales``. A SKU that a voucher repeats keeps only its first valid item."""
-    voucher_type = F.ifnull(non_empty("detail_type"), "header.voucher_type")
-    line = F.struct(
+    """Rows for ``raw_sales``. A SKU that a voucher repeats keeps only its first valid item.
+
+    A voucher's items arrive in one row, so its repeats are removed there, without a shuffle.
+    """
+    valid = F.filter(_items(), lambda item: (item["sku"] != "") & (item["quantity"] > 0))
+    voucher_type = F.ifnull(non_empty("detail.voucher_type"), "header.voucher_type")
+    sales = complete(vouchers, SALE).select(
         F.col("header.voucher_date").alias("sale_date"),
+        *VOUCHER_KEY,
         or_empty("header.voucher_number").alias("voucher_number"),
         voucher_type.alias("voucher_type"),
-        or_empty(F.ifnull(non_empty("detail_origin"), "header.origin")).alias("origin"),
-        or_empty("item.name").alias("product_name"),
-        "quantity",
-    )
-    valid = voucher_items(vouchers, SALE).where("sku != '' and quantity > 0")
-    first = valid.groupBy(*VOUCHER_KEY, "sku").agg(F.min_by(line, "position").alias("line"))
-    return first.selectExpr(
-        "line.sale_date",
-        *VOUCHER_KEY,
-        "line.voucher_number",
-        "line.voucher_type",
-        f"upper(line.voucher_type) = '{QUOTATION}' as is_quote",
-        "line.origin",
-        "sku",
-        "line.product_name",
-        "line.quantity",
+        (F.upper(voucher_type) == QUOTATION).alias("is_quote"),
+        or_empty(F.ifnull(non_empty("detail.origin"), "header.origin")).alias("origin"),
+        F.sort_array(valid).alias("by_sku"),
+    )
+    firsts = "filter(by_sku, (item, n) -> n = 0 or item.sku != by_sku[n - 1].sku)"
+    return sales.selectExpr("*", f"inline({firsts})").select(
+        *sales.drop("by_sku").columns, "sku", "product_name", "quantity"
     )
 
 
 def return_lines(vouchers: DataFrame) -> DataFrame:
     """Rows for ``raw_returns``: every item of a credit note, with its quantity made positive."""
-    return voucher_items(vouchers, RETURN).where("sku != '' and quantity != 0").select(
+    items = complete(vouchers, RETURN).select(*VOUCHER_KEY, "header", F.inline(_items()))
+    return items.where("sku != '' and quantity != 0").select(
         F.col("header.voucher_date").alias("return_date"),
         *VOUCHER_KEY,
         text_key("header.voucher_type").alias("voucher_type"),
@@ -219,10 +230,12 @@ def orphan_report(
     listed = vouchers.select(
         *VOUCHER_KEY, F.struct("header.response_id", "header.position").alias("listed")
     )
-    sold = lines.join(listed, VOUCHER_KEY).groupBy("sku").agg(
+    unknown = lookup(lines, products.select("sku").distinct(), "sku", "left_anti")
+    by_sku = unknown.join(listed, VOUCHER_KEY).groupBy("sku")
+    sold = by_sku.agg(
         F.min_by(F.struct("product_name", "account"), "listed").alias("first"),
         settled(F.sum("quantity")).try_cast("long").alias("units_sold"),
     )
-    return sold.join(products.select("sku").distinct(), "sku", "left_anti").select(
+    return sold.select(
         F.lit(detected_on).cast("date").alias("detected_on"), "sku", "first.*", "units_sold"
     )

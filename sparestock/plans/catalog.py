@@ -10,8 +10,9 @@ from sparestock.operators import catalog, master
 from sparestock.operators.orders import on_order_units
 from sparestock.plans.models import Models
 from sparestock.plans.orders import read_order_book
-from sparestock.sources.scratch import materialize
+from sparestock.sources.scratch import checkpointed
 
+EXPORT_COLUMNS = ["position", "supplier", "sku", "priority", "units_to_order", "document"]
 BUYER_COLUMNS = """
     supplier sku product_name status priority stock projected_daily_demand days_of_cover
     units_to_order on_order lead_days net_cost""".split()
@@ -32,13 +33,12 @@ def export_catalog_json(
     not exist yet. It defaults to a new folder in the store, which the job's report names.
     """
     models = Models.open(spark, data_dir, store_dir, as_of, run_at)
-    shown = ["supplier", "sku", "priority", "units_to_order", "document"]
-    documents = catalog.with_document(catalog.for_supplier(models.purchase_plan, supplier))
-    ordered = catalog.catalog_by_supplier(documents.select(shown), models.product_count)
-    exported = materialize(ordered.select("position", *shown))
+    plan = catalog.for_supplier(models.purchase_plan, supplier)
+    ordered = catalog.catalog_by_supplier(plan, models.product_count).orderBy("position")
+    exported = checkpointed(catalog.with_document(ordered).select(EXPORT_COLUMNS))
     with models.store.change("export_catalog_json") as change:
         folder = output_dir or f"{models.store.root}/catalog_json/{uuid4().hex}"
-        exported.orderBy("position").select("document").write.text(folder)
+        exported.select("document").write.text(folder)
         change.report["folder"] = folder
     return exported
 

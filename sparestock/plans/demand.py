@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparestock.config import DEFAULT_AS_OF
-from sparestock.functions.dates import month_start
+from sparestock.functions.dates import LONG_AGO, month_start
 from sparestock.operators import demand_patterns, hindsight
 from sparestock.operators.keys import without_sku_key
 from sparestock.operators.stock import snapshot_dates
@@ -68,7 +68,7 @@ def plan_history_backfill(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    first_date: date = date.min,
+    first_date: date = LONG_AGO,
     last_date: date = date.max,
 ) -> DataFrame:
     """Recompute the purchase plan for past snapshot dates, to see when each status changed.

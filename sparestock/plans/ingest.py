@@ -9,7 +9,8 @@ from sparestock.functions.dates import utc_date
 from sparestock.operators import sales_history, stock, stock_feed, vouchers
 from sparestock.operators.keys import stack, without_sku_key
 from sparestock.operators.vouchers import RETURN, SALE
-from sparestock.sources.scratch import materialize
+from sparestock.parallel import concurrently
+from sparestock.sources.scratch import checkpointed, materialize
 from sparestock.sources.store import Change, Store
 
 # For each kind of voucher, the table that it is loaded into and how its lines are made.
@@ -66,12 +67,13 @@ def load_vouchers(store: Store, change: Change, batch: DataFrame, kind: str) ->
     add nothing twice. A batch without new lines writes nothing.
     """
     table, make_lines = LOADS[kind]
-    lines = materialize(make_lines(vouchers.not_yet_in(batch, store.read(table))))
-    rows_written = lines.count()
-    if rows_written:
-        change.append(table, lines)
-    counts = vouchers.load_counts(batch, kind).first().asDict()
-    change.report[table] = {**counts, "rows_written": rows_written}
+    new = vouchers.not_yet_in(vouchers.of_kind(batch, kind), store.read(table))
+    lines, counts = concurrently(
+        store.spark,
+        lambda: change.append(table, make_lines(new)),
+        lambda: vouchers.load_counts(batch, kind).first().asDict(),
+    )
+    change.report[table] = {**counts, "rows_written": lines.count()}
     return lines
 
 
@@ -79,11 +81,9 @@ def load_sales_and_orphans(store: Store, batch: DataFrame, detected_on: date | N
     """Store new sales together with their orphans, so that a restart cannot lose the report."""
     with store.change("ingest_sales") as change:
         lines = load_vouchers(store, change, batch, SALE)
-        products = store.read("products")
-        orphans = materialize(vouchers.orphan_report(lines, batch, products, detected_on))
+        orphans = vouchers.orphan_report(lines, batch, store.read("products"), detected_on)
+        orphans = change.append("orphan_skus", orphans)
         change.report["orphan_skus"] = orphans.count()
-        if change.report["orphan_skus"]:
-            change.append("orphan_skus", orphans)
     return orphans
 
 
@@ -100,14 +100,18 @@ def load_stock(store: Store) -> DataFrame:
     empty extract leaves the stock as it was.
     """
     landed = stock_feed.stock_items(store.read("erp_responses"))
-    items = materialize(stock_feed.in_warehouses(landed))
+    items = checkpointed(stock_feed.in_warehouses(landed))
+    verdicts = materialize(stock_feed.verdict_counts(items))
     with store.change("sync_stock") as change:
-        snapshots = stock_feed.daily_snapshots(items)
+        snapshots = stock_feed.daily_snapshots(items, verdicts)
         snapshots = change.replace_days("stock_snapshots", snapshots, "snapshot_date")
-        verdicts = dict(items.groupBy("verdict").count().collect())
-        per_warehouse = dict(snapshots.groupBy("warehouse").count().collect())
-        duplicates = verdicts.get(stock_feed.USABLE, 0) - sum(per_warehouse.values())
-        change.report.update(verdicts, duplicates_removed=duplicates, rows=per_warehouse)
+        counts, per_warehouse = concurrently(
+            store.spark,
+            lambda: dict(verdicts.groupBy("verdict").sum("count").collect()),
+            lambda: dict(snapshots.groupBy("warehouse").count().collect()),
+        )
+        duplicates = counts.get(stock_feed.USABLE, 0) - sum(per_warehouse.values())
+        change.report.update(counts, duplicates_removed=duplicates, rows=per_warehouse)
     newest = stock.current_snapshot(store.read("stock_snapshots"))
     without_sku_key(stock.consolidated_stock(newest)).createOrReplaceTempView("consolidated_stock")
     return snapshots
@@ -124,9 +128,12 @@ def repair_sales_history(
     store = Store(spark, data_dir, store_dir)
     copies = sales_history.split_copies(store.read("raw_sales"))
     with store.change("repair_sales_history") as change:
-        single = change.replace("raw_sales", copies.single)
+        single, change.report["rows_removed"] = concurrently(
+            spark,
+            lambda: change.replace("raw_sales", copies.single),
+            lambda: change.append("removed_sales", copies.removed).count(),
+        )
         change.append("raw_sales", copies.survivors.drop("copies"))
-        change.report["rows_removed"] = change.append("removed_sales", copies.removed).count()
     repaired = stack([single.withColumn("copies", F.lit(1)), copies.survivors])
     return repaired.select(*sales_history.LINE_KEY, "sale_date", "quantity", "copies")
 

@@ -22,13 +22,22 @@ LAYERS = {"staging": STAGING, "intermediate": INTERMEDIATE, "mart": MARTS}
 class Models:
     """The planning models of one business day, as lazy DataFrames over a store's tables.
 
-    ``run_at`` is stamped on the marts and defaults to the time of that day's scheduled run.
+    ``run_at`` is stamped on the marts and defaults to the time of that day's scheduled run. A
+    single model reads just the sales lines that it needs; with stored ``totals``, the rows of
+    ``sales_totals``, all models read those instead.
     """
 
-    def __init__(self, store: Store, as_of: date = DEFAULT_AS_OF, run_at: datetime | None = None):
+    def __init__(
+        self,
+        store: Store,
+        as_of: date = DEFAULT_AS_OF,
+        run_at: datetime | None = None,
+        totals: DataFrame | None = None,
+    ):
         self.store = store
         self.as_of = as_of
         self.run_at = run_at or datetime.combine(as_of, DAILY_RUN_TIME)
+        self._totals = totals
 
     @classmethod
     def open(
@@ -50,6 +59,15 @@ class Models:
     def sales(self) -> DataFrame:
         return self.store.read("raw_sales")
 
+    @cached_property
+    def sales_totals(self) -> DataFrame:
+        cuts = [demand.demand_start(self.as_of), seasonality.history_start(self.as_of)]
+        return demand.sales_totals(self.sales, cuts)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self.sales if self._totals is None else self._totals
+
     @cached_property
     def products(self) -> DataFrame:
         return self.store.read("products")
@@ -82,7 +100,9 @@ class Models:
 
     @cached_property
     def sales_by_sku(self) -> DataFrame:
-        return demand.sales_by_sku(self.sales)
+        if self._totals is None:
+            return demand.sales_by_sku(demand.sales_totals(staging.firm_sales(self.sales)))
+        return demand.sales_by_sku(self._totals)
 
     @cached_property
     def stock_by_sku(self) -> DataFrame:
@@ -90,7 +110,7 @@ class Models:
 
     @cached_property
     def direct_demand(self) -> DataFrame:
-        return demand.direct_demand(self.sales, self.as_of)
+        return demand.direct_demand(self.history, self.as_of)
 
     @cached_property
     def bundle_demand(self) -> DataFrame:
@@ -102,7 +122,7 @@ class Models:
 
     @cached_property
     def monthly_sales(self) -> DataFrame:
-        return seasonality.monthly_sales(self.sales, self.as_of)
+        return seasonality.monthly_sales(self.history, self.as_of)
 
     @cached_property
     def seasonal_profile(self) -> DataFrame:
@@ -110,15 +130,17 @@ class Models:
 
     @cached_property
     def monthly_baseline(self) -> DataFrame:
-        return seasonality.monthly_baseline(self.seasonal_profile)
+        # Only two of the profile's sums are left, which is less to shuffle than the months.
+        profile = seasonality.seasonal_profile(self.monthly_sales, self.as_of)
+        return seasonality.monthly_baseline(profile)
 
     @cached_property
     def seasonal_index(self) -> DataFrame:
-        return seasonality.seasonal_index(self.seasonal_profile)
+        return seasonality.seasonal_index(self.seasonal_profile, self.as_of)
 
     @cached_property
     def peak_month(self) -> DataFrame:
-        return seasonality.peak_month(self.seasonal_profile)
+        return seasonality.peak_month(self.history, self.as_of)
 
     @cached_property
     def product_figures(self) -> DataFrame:

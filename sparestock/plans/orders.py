@@ -1,7 +1,7 @@
 """Jobs that list purchase orders and apply the buyers' commands to them.
 
-The ids of handled commands are stored with the orders that they changed, and those commands are
-passed over from then on. That makes every job here safe to run again.
+Handled commands are stored with the orders that they changed, and are passed over from then on.
+That makes every job here safe to run again.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,7 @@ from sparestock.config import DEFAULT_AS_OF
 from sparestock.operators import order_changes, order_creation, orders
 from sparestock.operators.keys import without_sku_key
 from sparestock.operators.orders import OrderBook
+from sparestock.parallel import concurrently
 from sparestock.plans.models import Models
 from sparestock.sources.scratch import materialize
 from sparestock.sources.store import Change, Store
@@ -28,9 +29,12 @@ def read_order_book(store: Store, version: int | None = None) -> OrderBook:
 
 def write_order_book(change: Change, book: OrderBook) -> OrderBook:
     """Replace headers and lines as part of one change."""
-    return OrderBook(
-        change.replace("purchase_orders", book.orders), change.replace("po_lines", book.lines)
+    written = concurrently(
+        book.orders.sparkSession,
+        lambda: change.replace("purchase_orders", book.orders),
+        lambda: change.replace("po_lines", book.lines),
     )
+    return OrderBook(*written)
 
 
 def unhandled(store: Store, commands: DataFrame) -> DataFrame:
@@ -41,8 +45,10 @@ def unhandled(store: Store, commands: DataFrame) -> DataFrame:
     return commands.join(store.read(HANDLED_COMMANDS), "command_id", "left_anti")
 
 
-def _waiting_commands(store: Store, action: str) -> DataFrame:
-    return unhandled(store, store.read("order_commands").where(F.col("action") == action))
+def _take_commands(store: Store, change: Change, action: str) -> DataFrame:
+    """The waiting commands of one action, which count as handled once the change is published."""
+    commands = store.read("order_commands").where(F.col("action") == action)
+    return change.append(HANDLED_COMMANDS, unhandled(store, commands))
 
 
 def create_orders(
@@ -60,17 +66,20 @@ def create_order_lines(
 
 
 def _place_orders(store: Store, as_of: date) -> OrderBook:
-    book, commands = read_order_book(store), _waiting_commands(store, "pick")
-    products = Models(store, as_of).planned_products
-    picks = materialize(order_creation.accepted_picks(commands, products))
-    headers = materialize(order_creation.create_orders(picks, book, as_of))
-    lines = order_creation.create_order_lines(picks, headers)
-    numbered_headers = order_creation.with_next_ids(headers, book.orders, "row_id", "order_id")
-    numbered_lines = order_creation.with_next_ids(lines, book.lines, "line_id", "command_id")
+    book, products = read_order_book(store), Models(store, as_of).planned_products
     with store.change("create_orders") as change:
-        change.append("purchase_orders", numbered_headers)
-        change.append("po_lines", numbered_lines)
-        change.append(HANDLED_COMMANDS, commands.select("command_id"))
+        commands = _take_commands(store, change, "pick")
+        picks = materialize(order_creation.accepted_picks(commands, products))
+        most = picks.count()
+        headers = materialize(order_creation.create_orders(picks, book, as_of, most))
+        lines = order_creation.create_order_lines(picks, headers)
+        new_orders = order_creation.with_next_ids(headers, book.orders, "row_id", "order_id", most)
+        new_lines = order_creation.with_next_ids(lines, book.lines, "line_id", "command_id", most)
+        concurrently(
+            store.spark,
+            lambda: change.append("purchase_orders", new_orders),
+            lambda: change.append("po_lines", new_lines),
+        )
     return OrderBook(headers, lines)
 
 
@@ -97,9 +106,8 @@ def apply_manual_receipts(
 def _apply(
     store: Store, action: str, operator: Callable[[OrderBook, DataFrame], OrderBook]
 ) -> OrderBook:
-    commands = _waiting_commands(store, action)
     with store.change(operator.__name__) as change:
-        change.append(HANDLED_COMMANDS, commands.select("command_id"))
+        commands = _take_commands(store, change, action)
         return write_order_book(change, operator(read_order_book(store), commands))
 
 

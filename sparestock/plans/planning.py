@@ -1,14 +1,15 @@
 """Jobs that build the planning models, one at a time or all together."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparestock.config import DEFAULT_AS_OF
 from sparestock.operators.keys import stack
-from sparestock.operators.quality import row_counts
-from sparestock.plans.models import LAYERS, MARTS, Models
+from sparestock.parallel import concurrently
+from sparestock.plans.models import INTERMEDIATE, LAYERS, MARTS, STAGING, Models
+from sparestock.sources.store import Change
 
 
 def purchase_plan(
@@ -36,7 +37,11 @@ def stock_traffic_light(
 
 def _rebuild_mart(models: Models, name: str) -> DataFrame:
     with models.store.change(name) as change:
-        return change.replace(name, models.published(name))
+        return _write_mart(change, models, name)
+
+
+def _write_mart(change: Change, models: Models, name: str) -> DataFrame:
+    return change.replace(name, models.published(name))
 
 
 def build_models(
@@ -49,28 +54,31 @@ def build_models(
     """Publish all fifteen models, and return how many rows a reader finds in each."""
     publish_models(Models.open(spark, data_dir, store_dir, as_of, run_at))
     return stack(
-        row_counts({name: spark.table(name) for name in names}).select(
-            F.col("name").alias("model"),
-            F.lit(layer).alias("layer"),
-            F.lit("table" if names is MARTS else "view").alias("published_as"),
-            "row_count",
+        spark.table(name).selectExpr(
+            f"'{name}' as model",
+            f"'{layer}' as layer",
+            f"'{'table' if name in MARTS else 'view'}' as published_as",
+            "count(*) as row_count",
         )
         for layer, names in LAYERS.items()
+        for name in names
     )
 
 
 def publish_models(models: Models) -> None:
     """Replace both marts in the store, and make every model available to SQL under its name.
 
-    Models are built after their inputs and an error ends the build, so none is built on a failed
-    one. Nothing is published until both marts are written.
+    The sales lines are read once, into the table ``sales_totals`` that the models share. An error
+    ends the build, so no model is built on a failed input, and nothing is published until both
+    marts are written.
     """
-    built = {}
-    with models.store.change("build_models") as change:
-        for names in LAYERS.values():
-            for name in names:
-                rows = models.published(name)
-                built[name] = change.replace(name, rows) if name in MARTS else rows
+    store = models.store
+    with store.change("build_models") as change:
+        totals = change.replace("sales_totals", models.sales_totals)
+        models = Models(store, models.as_of, models.run_at, totals)
+        built = {name: models.published(name) for name in [*STAGING, *INTERMEDIATE]}
+        writes = [partial(_write_mart, change, models, name) for name in MARTS]
+        built.update(zip(MARTS, concurrently(store.spark, *writes)))
     for name, rows in built.items():
         rows.createOrReplaceTempView(name)
 

@@ -1,18 +1,25 @@
 """Jobs that test the tables and account for every row of a load."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparestock.config import DEFAULT_AS_OF
 from sparestock.operators import invoices, quality, stock_feed, vouchers
 from sparestock.operators.keys import stack
+from sparestock.operators.staging import CLEAN_RETURN, CLEAN_SALE, CLEAN_STOCK
+from sparestock.parallel import concurrently
 from sparestock.plans.ingest import LOADS, waiting_vouchers
 from sparestock.plans.models import Models
 from sparestock.sources import erp
-from sparestock.sources.scratch import materialize
+from sparestock.sources.scratch import checkpointed, materialize
 from sparestock.sources.store import Store
 
+# The input and the output of each step of a load.
+Steps = dict[str, tuple[DataFrame, DataFrame]]
+
 
 class DataTestFailure(Exception):
     """A cleaned table has nulls in a column that the later stages rely on."""
@@ -46,42 +53,46 @@ def require_no_nulls(models: Models) -> None:
 
 def _not_null_tests(models: Models) -> DataFrame:
     tested = [
-        ("clean_sales", models.sales, ["voucher_id", "sku", "quantity"]),
-        ("clean_stock", models.snapshot, ["sku", "available"]),
-        ("clean_returns", models.store.read("raw_returns"), ["sku", "quantity"]),
+        ("clean_sales", models.sales, CLEAN_SALE, ["voucher_id", "sku", "quantity"]),
+        ("clean_stock", models.snapshot, CLEAN_STOCK, ["sku", "available"]),
+        ("clean_returns", models.store.read("raw_returns"), CLEAN_RETURN, ["sku", "quantity"]),
     ]
-    return stack(
-        quality.not_null_report(model, models.published(model), source, columns)
-        for model, source, columns in tested
-    )
+    return stack(quality.not_null_report(*test) for test in tested)
 
 
 def batch_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """How many rows each step of the waiting load reads, keeps and drops. Nothing is loaded."""
     store = Store(spark, data_dir, store_dir)
-    responses, batch = store.read("erp_responses"), waiting_vouchers(store)
-    steps = {
-        "responses": (responses, erp.parse_bodies(responses).where("doc is not null")),
-        "listings": (
-            vouchers.listings(responses).where("listings > 0"),
-            batch.where("header is not null"),
-        ),
-    }
+    responses = store.read("erp_responses")
+    steps = {"responses": (responses, erp.parse_bodies(responses).where("doc is not null"))}
+    feeds = [partial(feed, store) for feed in (_voucher_steps, _stock_steps, _invoice_steps)]
+    for feed_steps in concurrently(spark, *feeds):
+        steps.update(feed_steps)
+    return quality.batch_counts(steps)
+
+
+def _voucher_steps(store: Store) -> Steps:
+    batch = waiting_vouchers(store)
+    steps = {"listings": (batch.selectExpr("listings as count"), batch.where("header is not null"))}
     for kind, (table, make_lines) in LOADS.items():
-        listed = vouchers.of_kind(batch, kind)
-        new = vouchers.complete(vouchers.not_yet_in(listed, store.read(table)), kind)
-        steps[f"{kind}_vouchers"] = (listed, new)
-        steps[f"{kind}_items"] = (vouchers.voucher_items(new, kind), make_lines(new))
-
-    items = materialize(stock_feed.stock_items(responses))
-    steps["stock_items"] = (
-        items.where("position is not null"),
-        stock_feed.daily_snapshots(stock_feed.in_warehouses(items)),
-    )
+        new = vouchers.not_yet_in(vouchers.complete(batch, kind), store.read(table))
+        steps[f"{kind}_vouchers"] = (vouchers.of_kind(batch, kind), new)
+        steps[f"{kind}_items"] = (new.selectExpr("size(detail.items) as count"), make_lines(new))
+    return steps
+
+
+def _stock_steps(store: Store) -> Steps:
+    items = checkpointed(stock_feed.stock_items(store.read("erp_responses")))
+    verdicts = materialize(stock_feed.verdict_counts(items))
+    pages = [stock_feed.UNREADABLE_PAGE, stock_feed.EMPTY_PAGE]
+    snapshots = stock_feed.daily_snapshots(stock_feed.in_warehouses(items), verdicts)
+    return {"stock_items": (verdicts.where(~F.col("verdict").isin(pages)), snapshots)}
+
+
+def _invoice_steps(store: Store) -> Steps:
     export = invoices.newest_export(store.read("invoice_exports"))
     goods = invoices.goods_invoices(export)
-    steps["invoices"] = (export, invoices.unprocessed_invoices(goods, store.read("invoice_ledger")))
-    return quality.batch_counts(steps)
+    return {"invoices": (export, invoices.unprocessed_invoices(goods, store.read("invoice_ledger")))}
 
 
 def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from sparestock.operators.keys import without_sku_key
 from sparestock.operators.receipts import CAREFUL, GENEROUS, Comparison, ReceiptRules
 from sparestock.operators.skew import lookup
 from sparestock.operators.stock import snapshot_dates
+from sparestock.parallel import concurrently
 from sparestock.plans.orders import read_order_book, write_order_book
 from sparestock.sources.exports import read_latest_invoices
 from sparestock.sources.scratch import materialize
@@ -103,9 +104,7 @@ def detect_receipts(
     compared = store.marked_date(LAST_SNAPSHOT)
     comparisons = [c for c in _latest_comparison(store, as_of) if c.today > compared]
     book = read_order_book(store)
-    increases = materialize(_net_increases(store, comparisons, rules))
-    new_invoices = materialize(_new_invoices(store, exports_dir))
-    signal = receipts.evidence(not increases.isEmpty(), not new_invoices.isEmpty())
+    increases, new_invoices, signal = _gather_evidence(store, comparisons, exports_dir, rules)
     lines = receipts.creditable_lines(book)
     signals = receipts.receipt_signals(lines, increases, new_invoices, signal, rules)
     credits = receipts.allocate_receipts(signals, rules, book.lines.count())
@@ -123,8 +122,12 @@ def book_credits(store: Store, change: Change, credits: DataFrame, used: DataFra
     credits = change.append(CREDITS, credits.select(read_credits(store).columns))
     change.report["credited_lines"] = credits.count()
     if change.report["credited_lines"]:
-        write_order_book(change, receipts.auto_close_orders(read_order_book(store), credits))
-        change.append("invoice_ledger", invoices.record_invoices(used, credits))
+        book = read_order_book(store)
+        concurrently(
+            store.spark,
+            lambda: write_order_book(change, receipts.auto_close_orders(book, credits)),
+            lambda: change.append("invoice_ledger", invoices.record_invoices(used, credits)),
+        )
 
 
 def read_credits(store: Store) -> DataFrame:
@@ -141,9 +144,8 @@ def receipt_signals(
 ) -> DataFrame:
     """Preview detection: the open lines that probably arrived, without changing anything."""
     store = Store(spark, data_dir, store_dir)
-    increases = materialize(_net_increases(store, _latest_comparison(store, as_of)))
-    new_invoices = materialize(_new_invoices(store, exports_dir))
-    signal = receipts.evidence(not increases.isEmpty(), not new_invoices.isEmpty())
+    comparisons = _latest_comparison(store, as_of)
+    increases, new_invoices, signal = _gather_evidence(store, comparisons, exports_dir, CAREFUL)
     book = read_order_book(store)
     lines = orders.queued(receipts.creditable_lines(book), book.lines.count())
     signals = without_sku_key(receipts.receipt_signals(lines, increases, new_invoices, signal))
@@ -175,6 +177,19 @@ def delivering_suppliers(
     return invoices.delivering_suppliers(new_invoices).withColumnRenamed("supplier_key", "supplier")
 
 
+def _gather_evidence(
+    store: Store, comparisons: list[Comparison], exports_dir: str | None, rules: ReceiptRules
+) -> tuple[DataFrame, DataFrame, str]:
+    """The net increases, the new invoices, and which of the two the run has."""
+    increases, new_invoices = concurrently(
+        store.spark,
+        lambda: materialize(_net_increases(store, comparisons, rules)),
+        lambda: materialize(_new_invoices(store, exports_dir)),
+    )
+    signal = receipts.evidence(not increases.isEmpty(), not new_invoices.isEmpty())
+    return increases, new_invoices, signal
+
+
 def _latest_comparison(store: Store, as_of: date) -> list[Comparison]:
     """The two latest snapshots up to ``as_of``, or nothing if there are fewer."""
     dates = snapshot_dates(store.read("stock_snapshots"), as_of)

@@ -39,11 +39,24 @@ def parse_bodies(responses: DataFrame, schema: str = ANY_FEED) -> DataFrame:
     parsed = F.from_json(
         envelope, f"docs array<struct<{schema}>>, closed boolean, error string", STRICT_JSON
     )
-    return responses.select(*context, F.inline(F.array(parsed))).selectExpr(
+    documents = _on_all_cores(responses).select(*context, F.inline(F.array(parsed)))
+    return documents.selectExpr(
         *context, "if(closed and error is null and size(docs) = 1, docs[0], null) as doc"
     )
 
 
+def _on_all_cores(responses: DataFrame) -> DataFrame:
+    """Deal out a stream's batch, or an input with no more splits than cores, before it is parsed.
+
+    JSON packs so tightly that a day's responses may be a single split, and parsing them costs far
+    more than moving them.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.isStreaming or responses.rdd.getNumPartitions() <= cores:
+        return responses.repartition(cores, "response_id")
+    return responses
+
+
 def read_voucher_pages(responses: DataFrame) -> DataFrame:
     """The pages of the voucher search."""
     return parse_bodies(responses.where("feed = 'voucher_page'"), VOUCHER_PAGE)

@@ -57,3 +57,9 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{folder}/{name}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has just created under a new random name."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

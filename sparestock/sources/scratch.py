@@ -1,42 +1,68 @@
-"""Working tables in the cluster's shared checkpoint folder."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparestock.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The working tables that were made inside the current ``working_tables`` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints.
+    """This application's folder below the one that the session names for checkpoints.
 
-    Only a local session may leave it unset, and then gets a temporary folder. On a cluster such a
-    folder would exist on one machine alone.
+    Only a local session may leave the setting out, and then gets a temporary folder. On a cluster
+    such a folder would exist on one machine alone.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sparestock-"))
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="sparestock-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path below the shared folder, grouped by application for housekeeping."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/sparestock-{application}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a working table and return its scan.
+    """Compute rows once into a working table and return its scan, which has no lineage.
 
-    The table outlives any executor and cuts the lineage. Later plans also see its true size, so
-    Spark broadcasts it only if it is small, and they read only the columns they need.
+    Later plans see the table's true size, so Spark broadcasts it only if it is small. They also
+    read just the columns they need, and count its rows from the file footers.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
+    _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once. Cheaper than ``materialize`` for wide rows that are only read through."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that the block makes when it ends, so use its results inside it."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            files.remove_own_folder(spark, folder)

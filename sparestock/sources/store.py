@@ -3,8 +3,8 @@
 A stored table starts as the source table of its name, which is never copied or written to. A job
 writes its changes to new folders and then adds one small JSON file that lists the folders of
 every table. Readers follow the newest such file, so they see all of a job's changes or none, and
-a job that stops half way leaves the previous version in force. Nothing is overwritten or removed.
-One job writes to a store at a time.
+a job that stops half way leaves the previous version in force. Nothing that a version lists is
+overwritten or removed. Of two jobs that change a store at once, the one that ends later fails.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparestock.functions.dates import LONG_AGO
 from sparestock.sources import files, scratch
 from sparestock.sources.schemas import SOURCE_SCHEMAS
 from sparestock.sources.tables import empty_table, read_table
@@ -65,16 +67,14 @@ class Store:
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._root = store_dir
+        self._store_dir = store_dir
         names = files.list_folder(spark, f"{store_dir}/versions") if store_dir else []
         self.version = self._load(int(names[-1].name.removesuffix(".json")) if names else 0)
 
-    @property
+    @cached_property
     def root(self) -> str:
         """The folder that changes are written to."""
-        if self._root is None:
-            self._root = scratch.new_folder(self.spark, "store")
-        return self._root
+        return self._store_dir or scratch.new_folder(self.spark, "store")
 
     def has(self, name: str) -> bool:
         """Whether a job has written to the table."""
@@ -98,8 +98,8 @@ class Store:
         return self.scan(self.version.tables.get(name) or Table(schema or SOURCE_SCHEMAS[name]))
 
     def marked_date(self, mark: str) -> date:
-        """The day that a job has got to, or the earliest date if it has not run yet."""
-        return date.fromisoformat(self.version.marks.get(mark, date.min.isoformat()))
+        """The day that a job has got to, or ``LONG_AGO`` if it has not run yet."""
+        return date.fromisoformat(self.version.marks.get(mark, LONG_AGO.isoformat()))
 
     def scan(self, table: Table) -> DataFrame:
         """The rows in a table's own folders."""
@@ -133,21 +133,27 @@ class Store:
 
 
 class Change:
-    """The writes of one job. Each returns a scan of what it wrote, for later steps to build on."""
+    """The writes of one job. Each returns a scan of what it wrote, for later steps to build on.
+
+    Different tables may be written concurrently.
+    """
 
     def __init__(self, store: Store):
         self._store = store
+        self._root = store.root
         self.tables = dict(store.version.tables)
         self.marks = dict(store.version.marks)
         self.report: dict[str, object] = {}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table. An empty batch adds nothing; another schema is refused."""
-        table = self._matching_table(name, rows)
+        """Add rows to a table. An empty batch leaves nothing behind; another schema is refused."""
+        store, table = self._store, self._matching_table(name, rows)
         folder = self._write(name, rows)
-        written = self._store.scan(replace(table, folders=[folder]))
-        folders = table.folders if written.isEmpty() else [*table.folders, folder]
-        self.tables[name] = replace(table, folders=folders)
+        written = store.scan(replace(table, folders=[folder]))
+        if written.isEmpty():
+            files.remove_own_folder(store.spark, f"{self._root}/{folder}")
+            return empty_table(store.spark, table.schema)
+        self.tables[name] = replace(table, folders=[*table.folders, folder])
         return written
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -162,7 +168,7 @@ class Change:
         table = self._matching_table(name, rows)
         by_day = rows.withColumn(DAY_FOLDER, F.col(day_column)).hint("rebalance", DAY_FOLDER)
         parent = self._write(name, by_day, DAY_FOLDER)
-        entries = files.list_folder(self._store.spark, f"{self._store.root}/{parent}")
+        entries = files.list_folder(self._store.spark, f"{self._root}/{parent}")
         folders = [f"{parent}/{entry.name}" for entry in entries]
         newest = {_day_of(folder): folder for folder in [*table.folders, *folders]}
         self.tables[name] = replace(table, folders=[*newest.values()], day_column=day_column)
@@ -180,7 +186,7 @@ class Change:
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._store.root}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{folder}")
         return folder
 
 

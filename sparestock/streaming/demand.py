@@ -1,6 +1,6 @@
 """Weekly demand, kept up to date from a stream of sales lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparestock.functions.numbers import total
@@ -10,7 +10,8 @@ from sparestock.sources.store import Store
 from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_stream
 
 WEEKLY, COUNTED = "weekly_demand", "counted_sales"
-WEEKLY_SCHEMA = "sku string, week_start date, lines bigint, units double, quoted_units double"
+WEEKLY_SCHEMA = """
+    sku string, week_start date, lines bigint, units double, quoted_units double, quarter date"""
 
 
 def stream_weekly_demand(
@@ -20,24 +21,30 @@ def stream_weekly_demand(
 
     A repeat may come any time later, so every line has to be remembered for good. Such a history
     would outgrow the executors' state stores. It is kept as a table instead, of which a batch
-    reads only its own dates.
+    reads only its own dates. The weeks are stored by quarter, and a batch rewrites only its own.
     """
     store = Store(spark, data_dir, store_dir)
     lines = clean_sales(landing(store, "raw_sales", pace))
     run_stream(store, "stream_weekly_demand", lines, _count_new_lines, pace)
-    return store.written(WEEKLY, WEEKLY_SCHEMA)
+    return store.written(WEEKLY, WEEKLY_SCHEMA).drop("quarter")
 
 
 def _count_new_lines(store: Store, lines: DataFrame) -> None:
-    new_lines = lines.distinct()
+    new_lines, weeks = lines.distinct(), store.written(WEEKLY, WEEKLY_SCHEMA)
     if store.has(COUNTED):
-        dates = [row.sale_date for row in lines.select("sale_date").distinct().collect()]
-        counted = store.read(COUNTED).where(F.col("sale_date").isin(dates))
+        calendar = dict(lines.select("sale_date", _quarter("sale_date")).distinct().collect())
+        weeks = weeks.where(F.col("quarter").isin(set(calendar.values())))
+        counted = store.read(COUNTED).where(F.col("sale_date").isin(set(calendar)))
         same_line = [new_lines[name].eqNullSafe(counted[name]) for name in lines.columns]
         new_lines = new_lines.join(counted, same_line, "left_anti")
     with store.change("stream_weekly_demand") as change:
         new_lines = change.append(COUNTED, new_lines)
-        change.replace(WEEKLY, _add_to_weeks(store.written(WEEKLY, WEEKLY_SCHEMA), new_lines))
+        change.replace_days(WEEKLY, _add_to_weeks(weeks, new_lines), "quarter")
+
+
+def _quarter(day: str) -> Column:
+    """The first day of the quarter in which a day's week begins."""
+    return F.trunc(F.trunc(day, "week"), "quarter")
 
 
 def _add_to_weeks(weeks: DataFrame, lines: DataFrame) -> DataFrame:
@@ -49,4 +56,5 @@ def _add_to_weeks(weeks: DataFrame, lines: DataFrame) -> DataFrame:
         "if(is_quote, quantity, 0) as quoted_units",
     )
     totals = [total(name).alias(name) for name in ("lines", "units", "quoted_units")]
-    return stack([weeks, additions]).groupBy("sku", "week_start").agg(*totals)
+    updated = stack([weeks, additions]).groupBy("sku", "week_start").agg(*totals)
+    return updated.withColumn("quarter", _quarter("week_start"))

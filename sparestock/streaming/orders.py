@@ -36,7 +36,7 @@ def _replay(store: Store, commands: DataFrame) -> None:
         else:
             logged = change.replace(COMMAND_LOG, unhandled(store, commands))
             change.marks[BASE_VERSION] = store.version.number
-        change.append(HANDLED_COMMANDS, logged.select("command_id"))
+        change.append(HANDLED_COMMANDS, logged)
 
         base = read_order_book(store, change.marks[BASE_VERSION])
         write_order_book(change, replay_commands(base, store.scan(change.tables[COMMAND_LOG])))

@@ -13,11 +13,13 @@ from itertools import batched, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparestock.functions.dates import LONG_AGO
 from sparestock.operators import invoices, orders, receipts
 from sparestock.operators.keys import stack
 from sparestock.operators.receipts import Comparison
 from sparestock.operators.skew import lookup
-from sparestock.operators.stock import snapshot_dates
+from sparestock.operators.stock import daily_stock
+from sparestock.parallel import concurrently
 from sparestock.plans.orders import read_order_book
 from sparestock.plans.receipts import LAST_DAY, LAST_SNAPSHOT, book_credits, read_credits
 from sparestock.sources.scratch import materialize
@@ -27,8 +29,8 @@ from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_stream, sna
 # A long backlog is stored in steps of so many snapshots, which is the most that a stop can undo.
 SNAPSHOTS_PER_VERSION = 32
 
-# The last snapshot that the stream has seen, to compare the next with, and the mark of its date.
-KEPT_SNAPSHOT, KEPT_DATE = "compared_snapshot", "incremental_receipts.snapshot"
+# The stock per SKU of the last snapshot seen, to compare the next with, and the mark of its date.
+KEPT_LEVELS, KEPT_DATE = "compared_stock", "incremental_receipts.snapshot"
 
 
 def incremental_receipts(
@@ -48,61 +50,91 @@ def incremental_receipts(
 
 def _detect(store: Store, batch: DataFrame) -> None:
     kept = store.marked_date(KEPT_DATE)
-    snapshots = snapshots_after(batch, kept)
-    if store.has(KEPT_SNAPSHOT):
-        snapshots = stack([store.read(KEPT_SNAPSHOT), snapshots])
-    dates = snapshot_dates(snapshots)
+    snapshots, dates = snapshots_after(batch, kept)
+    levels = daily_stock(snapshots).withColumnRenamed("stock", "available")
     preceding = {day: before for before, day in pairwise(dates)}
+    if dates and store.has(KEPT_LEVELS):
+        levels, preceding[dates[0]] = stack([store.read(KEPT_LEVELS), levels]), kept
 
-    for days in batched((day for day in dates if day > kept), SNAPSHOTS_PER_VERSION):
+    for days in batched(dates, SNAPSHOTS_PER_VERSION):
         done = store.marked_date(LAST_DAY)
         comparisons = [Comparison(d, preceding[d], d) for d in days if d in preceding and d > done]
         with store.change("incremental_receipts") as change:
             if comparisons:
-                book_credits(store, change, *_credit_days(store, snapshots, comparisons))
+                book_credits(store, change, *_credit_days(store, levels, comparisons))
                 change.marks[LAST_DAY] = change.marks[LAST_SNAPSHOT] = days[-1].isoformat()
-            change.replace(KEPT_SNAPSHOT, snapshots.where(F.col("snapshot_date") == days[-1]))
+            change.replace(KEPT_LEVELS, levels.where(F.col("snapshot_date") == days[-1]))
             change.marks[KEPT_DATE] = days[-1].isoformat()
 
 
+class _Invoices:
+    """The invoices that the ledger lacks, as the days of a backlog use them up export by export."""
+
+    def __init__(self, store: Store, days: list[date]):
+        exports = store.read("invoice_exports")
+        listing = invoices.list_exports(exports)
+        self._in_force = {day: invoices.export_in_force(listing, day) for day in days}
+        names = {export.source_file for export in self._in_force.values() if export}
+        goods = invoices.goods_invoices(exports.where(F.col("source_file").isin(names)))
+        unrecorded = invoices.unprocessed_invoices(goods, store.read("invoice_ledger"))
+        self._unrecorded = materialize(
+            unrecorded.groupBy(invoices.INVOICE_KEY).agg(F.collect_set("source_file").alias("files"))
+        )
+        self._used_files: list[str] = []
+        self.used = self._in_file("", LONG_AGO).limit(0)
+
+    def new_on(self, day: date) -> DataFrame | None:
+        """The invoices of the day's export that no earlier day has used, if there are any."""
+        export = self._in_force[day]
+        if export is None or export.source_file in self._used_files:
+            return None
+        new = self._in_file(export.source_file, day)
+        return None if new.isEmpty() else new
+
+    def use(self, day: date) -> None:
+        """Take the day's new invoices as recorded."""
+        name = self._in_force[day].source_file
+        self.used = stack([self.used, self._in_file(name, day)])
+        self._used_files.append(name)
+
+    def _in_file(self, name: str, day: date) -> DataFrame:
+        is_used = F.arrays_overlap("files", F.lit(self._used_files).cast("array<string>"))
+        new = self._unrecorded.where(F.array_contains("files", name) & ~is_used)
+        return new.withColumns({"source_file": F.lit(name), "day": F.lit(day)})
+
+
 def _credit_days(
-    store: Store, snapshots: DataFrame, comparisons: list[Comparison]
+    store: Store, levels: DataFrame, comparisons: list[Comparison]
 ) -> tuple[DataFrame, DataFrame]:
     """The credits of consecutive days and the invoices that they used, both with their ``day``."""
-    book, exports = read_order_book(store), store.read("invoice_exports")
+    book, returns = read_order_book(store), store.read("raw_returns")
+    days = [comparison.day for comparison in comparisons]
     totals = orders.order_fill(book.lines).select("order_id", "ordered_units", "received_units")
-    lines = materialize(lookup(receipts.creditable_lines(book), totals, "order_id"))
+    lines, increases, backlog = concurrently(
+        store.spark,
+        lambda: materialize(lookup(receipts.creditable_lines(book), totals, "order_id")),
+        lambda: materialize(receipts.net_stock_increases(levels, returns, comparisons)),
+        lambda: _Invoices(store, days),
+    )
     max_rows = lines.count()
-    returns = store.read("raw_returns")
-    increases = materialize(receipts.net_stock_increases(snapshots, returns, comparisons))
     days_with_increases = {row.day for row in increases.select("day").distinct().collect()}
-    listing = invoices.list_exports(exports)
-    unrecorded = materialize(
-        invoices.unprocessed_invoices(invoices.goods_invoices(exports), store.read("invoice_ledger"))
-    )
-    exports_with_news = invoices.list_exports(unrecorded)
 
     credits = stack([read_credits(store), lines]).limit(0)
-    used = unrecorded.withColumn("day", F.lit(date.min)).limit(0)
-    for day, _, _ in comparisons:
-        export = invoices.export_in_force(listing, day)
-        has_invoices = export in exports_with_news
-        signal = receipts.evidence(day in days_with_increases, has_invoices)
+    for day in days:
+        new_invoices = backlog.new_on(day)
+        signal = receipts.evidence(day in days_with_increases, new_invoices is not None)
         if signal == receipts.NEITHER:
             continue
         today = F.col("day") == day
-        new_invoices = unrecorded.where(export.rows() if has_invoices else F.lit(False))
-        placed = lines.where(F.isnull("order_date") | (F.col("order_date") <= day))
+        placed = lines.where(f"order_date is null or order_date <= date '{day}'")
         signals = receipts.receipt_signals(
             _still_open(placed, credits), increases.where(today), new_invoices, signal
         )
         booked = receipts.allocate_receipts(signals, max_rows=max_rows)
         credits = materialize(stack([credits, booked.withColumn("day", F.lit(day))]))
-        if has_invoices and not credits.where(today).isEmpty():
-            used = stack([used, new_invoices.withColumn("day", F.lit(day))])
-            unrecorded = materialize(invoices.unprocessed_invoices(unrecorded, new_invoices))
-            exports_with_news = invoices.list_exports(unrecorded)
-    return credits, used
+        if new_invoices is not None and not credits.where(today).isEmpty():
+            backlog.use(day)
+    return credits, backlog.used
 
 
 def _still_open(lines: DataFrame, credits: DataFrame) -> DataFrame:

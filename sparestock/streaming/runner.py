@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparestock.operators.stock import snapshot_dates
 from sparestock.operators.stock_feed import PLACE
-from sparestock.sources.scratch import materialize
+from sparestock.sources.scratch import working_tables
 from sparestock.sources.store import Store
 from sparestock.sources.tables import stream_table
 
@@ -46,10 +47,15 @@ def run_stream(
     same version as its effects, and passes over it the next time. That also covers rows that
     land a second time in another file.
     """
+
+    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        with working_tables(store.spark):
+            handle(store, batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: handle(store, batch))
+        .foreachBatch(on_batch)
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**trigger)
         .start()
@@ -57,7 +63,7 @@ def run_stream(
     query.awaitTermination()
 
 
-def snapshots_after(batch: DataFrame, last_seen: date) -> DataFrame:
-    """The available stock in a batch's later snapshots, once even if a file landed twice."""
+def snapshots_after(batch: DataFrame, last_seen: date) -> tuple[DataFrame, list[date]]:
+    """The rows and dates of a batch's later snapshots, once even if a file landed twice."""
     later = batch.where(F.col("snapshot_date") > last_seen)
-    return materialize(later.select("snapshot_date", *PLACE, "available").distinct())
+    return later.select("snapshot_date", *PLACE, "available").distinct(), snapshot_dates(later)

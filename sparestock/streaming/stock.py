@@ -1,7 +1,5 @@
 """Stock levels and reorder alerts, kept up to date as stock pages and snapshots land."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from sparestock.operators import stock, stock_feed
 from sparestock.operators.keys import stack, without_sku_key
 from sparestock.operators.replenishment import reorder_points
 from sparestock.operators.stock_history import reorder_alerts
+from sparestock.parallel import concurrently
 from sparestock.plans.models import Models
 from sparestock.sources.store import Store
 from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_stream, snapshots_after
@@ -64,18 +63,21 @@ def stream_stock_alerts(
 
 def _raise_alerts(store: Store, batch: DataFrame) -> None:
     checked = store.marked_date(LAST_CHECKED)
-    snapshots = snapshots_after(batch, checked)
-    dates = stock.snapshot_dates(snapshots)
+    snapshots, dates = snapshots_after(batch, checked)
     if not dates:
         return
     levels = stock.daily_stock(snapshots.where("available > 0"))
-    if checked > date.min:
+    newest = levels.where(F.col("snapshot_date") == dates[-1])
+    if store.has(LAST_LEVELS):
         levels, dates = stack([store.read(LAST_LEVELS), levels]), [checked, *dates]
 
     models = Models(store)
     selling = models.sales_by_sku.where("daily_demand > 0")
     watched = reorder_points(selling, models.products, store.read("supplier_terms"))
     with store.change("stream_stock_alerts") as change:
-        change.append(ALERTS, without_sku_key(reorder_alerts(levels, watched, dates)))
-        change.replace(LAST_LEVELS, levels.where(F.col("snapshot_date") == dates[-1]))
+        concurrently(
+            store.spark,
+            lambda: change.append(ALERTS, without_sku_key(reorder_alerts(levels, watched, dates))),
+            lambda: change.replace(LAST_LEVELS, newest),
+        )
         change.marks[LAST_CHECKED] = dates[-1].isoformat()
