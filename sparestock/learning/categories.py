@@ -50,7 +50,7 @@ def category_from_name(products: DataFrame) -> DataFrame:
 
 
 def _words(named: DataFrame, *kept: str) -> DataFrame:
-    """Every distinct word of each name. Names begin with the kind of part, so early words weigh most."""
+    """Each name's distinct words. Names begin with the kind of part, so early words weigh most."""
     words = F.regexp_extract_all(text_key("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
     all_words = F.array_prepend(F.array_distinct(words), ANY_NAME)
     placed = named.select(*kept, F.posexplode(all_words).alias("place", "word"))

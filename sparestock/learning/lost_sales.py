@@ -1,5 +1,6 @@
 """The demand that went unmet while a SKU was sold out."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -31,18 +32,16 @@ def stockout_corrected_demand(
     Sales on a day that began without stock say little about demand. So the ``in_stock_rate`` is
     taken from the days that began with stock and, with less weight, from those without a snapshot,
     which keeps an estimate for a product that was out in every snapshot. Days count by how busy
-    the whole business was, so that a closed Sunday loses no sales. ``lost_units`` is what that rate
-    would have sold on the stockout days beyond what did sell.
+    their weekday is, so that a closed Sunday loses no sales. ``lost_units`` is what that rate would
+    have sold on the stockout days beyond what did sell.
     """
     start = as_of - timedelta(days=days)
     sold = firm_sales(sales.where(in_period("sale_date", start, as_of)))
     observed = [day for day in dates if start <= day < as_of]
-    activity = _activity(sold, days)
-    observed_activity = sum(activity.get(day, 0.0) for day in observed)
+    activity = _activity(sold, [start + timedelta(days=n) for n in range(days)])
+    observed_activity = sum(activity[day] for day in observed)
     calendar = small_table(
-        sales.sparkSession,
-        [(day, activity.get(day, 0.0)) for day in observed],
-        "day date, activity double",
+        sales.sparkSession, [(day, activity[day]) for day in observed], "day date, activity double"
     )
 
     levels = daily_stock(snapshots.where(in_period("snapshot_date", start, as_of)))
@@ -84,7 +83,12 @@ def stockout_corrected_demand(
     )
 
 
-def _activity(sold: DataFrame, days: int) -> dict[date, float]:
-    """How many average days' worth of sales lines each day had."""
-    lines = dict(sold.groupBy("sale_date").count().collect())
-    return {day: count * days / sum(lines.values()) for day, count in lines.items()}
+def _activity(sold: DataFrame, period: list[date]) -> dict[date, float]:
+    """How many average days' worth of sales lines each day's weekday has.
+
+    A day's own lines would not do: when many products are sold out, they understate its demand.
+    """
+    lines = Counter(dict(sold.groupBy(F.weekday("sale_date")).count().collect()))
+    weekdays = Counter(day.weekday() for day in period)
+    mean_lines = max(lines.total(), 1) / len(period)
+    return {day: lines[day.weekday()] / weekdays[day.weekday()] / mean_lines for day in period}

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.functions.dates import in_period
@@ -80,8 +80,8 @@ def _stock_around(snapshots: DataFrame, dates: Sequence[date], origins: list[dat
     views = [
         F.struct(
             F.lit(origin).alias("origin"),
-            F.lit(sum(-LOOKBACK_DAYS <= (d - origin).days <= 0 for d in dates)).alias("snapshot_days"),
-            F.lit(sum(0 < (d - origin).days <= HORIZON_DAYS for d in dates)).alias("coming_days"),
+            _days_within(dates, origin, -LOOKBACK_DAYS, 0).alias("snapshot_days"),
+            _days_within(dates, origin, 1, HORIZON_DAYS).alias("coming_days"),
         )
         for origin in origins
     ]
@@ -100,6 +100,10 @@ def _stock_around(snapshots: DataFrame, dates: Sequence[date], origins: list[dat
     )
 
 
+def _days_within(dates: Sequence[date], origin: date, first: int, last: int) -> Column:
+    return F.lit(sum(first <= (day - origin).days <= last for day in dates))
+
+
 def _sales_before(sales: DataFrame, origins: list[date]) -> DataFrame:
     """Per origin and SKU, the firm units of the 90 and the 365 days before it."""
     year = sales.where(in_period("sale_date", min(origins) - timedelta(days=365), max(origins)))

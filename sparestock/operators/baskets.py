@@ -30,7 +30,8 @@ def bundle_candidates(
     lines = with_sku_key(bought).select(*BASKET, "sku_key")
     large = materialize(lines.groupBy(BASKET).count().where(F.col("count") > block_skus))
     in_small = lines.join(large, BASKET, "left_anti").groupBy(BASKET)
-    small = materialize(in_small.agg(F.expr("sort_array(collect_set(sku_key)) as skus")).drop(*BASKET))
+    skus = F.sort_array(F.collect_set("sku_key")).alias("skus")
+    small = materialize(in_small.agg(skus).select("skus"))
 
     items = small.selectExpr("explode(skus) as sku_key")
     meetings = small.selectExpr("skus", "posexplode(skus) as (place, sku_b)").selectExpr(

@@ -30,7 +30,7 @@ def bundle_components(bundles: DataFrame) -> DataFrame:
 
 
 def buildable_bundles(bundles: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """How many of each bundle, taken alone, the available stock allows, and which part limits it."""
+    """How many of each bundle, taken alone, the stock allows, and which part limits it."""
     needs = bundle_components(bundles.where("units_per_bundle > 0"))
     stock = stock_by_sku(snapshot).select("sku_key", "available")
     allowed = F.floor(settled(not_negative(or_zero("available")) / F.col("units")))

@@ -70,7 +70,7 @@ def _first_class(letters: str, is_first: Column, is_second: Column) -> Column:
 def safety_stock_levels(
     sales: DataFrame, products: DataFrame, as_of: date, days: int = 365
 ) -> DataFrame:
-    """The safety stock that each planned product's daily variability calls for over its lead time."""
+    """The safety stock that each product's daily variability calls for over its lead time."""
     year = sales.where(in_period("sale_date", as_of - timedelta(days=days), as_of))
     spread = daily_units(year).groupBy("sku_key").agg(
         (F.sum("units") / days).alias("mean_units"), padded_stddev("units", days).alias("deviation")

@@ -80,6 +80,7 @@ def plan_history(
     plans = replenishment.replenishment(
         seasonality.with_horizon(_with_partial_months(base), F.col("as_of"))
     )
+    in_date_order = Window.partitionBy("sku_key").orderBy("as_of")
     return plans.select(
         F.col("as_of").alias("plan_date"),
         "sku",
@@ -87,7 +88,7 @@ def plan_history(
         "projected_daily_demand",
         "units_to_order",
         "status",
-        F.lag("status").over(Window.partitionBy("sku_key").orderBy("as_of")).alias("previous_status"),
+        F.lag("status").over(in_date_order).alias("previous_status"),
     )
 
 
@@ -128,7 +129,7 @@ def _plan_entries(
 
 
 def _with_partial_months(base: DataFrame) -> DataFrame:
-    """Bring a profile of whole months up to its day. Both partial months are of the day's season."""
+    """Bring a profile of whole months up to its day. Both partial months are of its season."""
     baseline = """try_divide(
         ifnull(baseline_units * baseline_months, 0) + ifnull(this_month, 0),
         ifnull(baseline_months, 0) + int(this_month is not null))"""
@@ -195,7 +196,7 @@ def _in_periods(entries: DataFrame, periods: Sequence[Period]) -> DataFrame:
 
 
 def _measures(entries: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Per SKU and ``as_of``, the sum of each measure and, in has_MEASURE, whether it had entries."""
+    """Per SKU and ``as_of``, each measure's sum and, in has_MEASURE, whether it had entries."""
     names = dict.fromkeys(period.measure for period in periods)
     by_day = _in_periods(entries, periods).groupBy("sku_key", "as_of")
     return by_day.agg(

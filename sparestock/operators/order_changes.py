@@ -36,7 +36,7 @@ def state_commands(commands: DataFrame) -> DataFrame:
 
 
 def set_order_status(book: OrderBook, commands: DataFrame) -> OrderBook:
-    """The last command sets the state. Any 'received' tops the lines up, and reverting keeps that."""
+    """The last command sets the state. Any 'received' tops the lines up, even if reverted."""
     outcomes = state_commands(commands).groupBy("order_id").agg(
         F.max_by("new_state", "command_id").alias("new_state"),
         F.bool_or(F.col("new_state") == RECEIVED).alias("top_up"),

@@ -2,18 +2,30 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparestock.config import ERP_PAGE_SIZE
+from sparestock.config import ERP_PAGE_SIZE, OPEN_STATES, RECEIVED
 from sparestock.functions.numbers import or_zero, total
 from sparestock.functions.text import id_stem, or_empty, text_key
 from sparestock.operators.keys import stack
+from sparestock.operators.orders import OrderBook, order_fill, order_headers
+from sparestock.operators.stock_feed import FIGURES
 from sparestock.sources import erp
 
 # The number that each paged feed gives its first page.
 FIRST_PAGES = {"voucher_page": 1, "stock_page": 0}
 
+# The ways in which an order can contradict itself.
+ORDER_RULES = {
+    "unknown_state": f"ifnull(state, '') not in {(*OPEN_STATES, RECEIVED)}",
+    "total_mismatch": "total_units != ordered_units",
+    "due_before_placed": "eta < order_date",
+    "over_received": "received_units > ordered_units",
+    "closed_but_short": f"state = '{RECEIVED}' and not filled",
+    "filled_but_open": f"state in {OPEN_STATES} and filled and ordered_units != 0",
+}
+
 
 def not_null_report(model: str, source: DataFrame, kept: str, columns: Sequence[str]) -> DataFrame:
     """One row per tested column of a model, with its nulls after and before cleaning.
@@ -92,6 +104,48 @@ def download_completeness(responses: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_health(snapshots: DataFrame, min_share: float = 0.8) -> DataFrame:
+    """A ``finding`` for each warehouse on each day since it first reported stock.
+
+    It is 'missing' without rows, 'unchanged' if the rows equal the warehouse's previous ones,
+    'shrunk' if fewer than ``min_share`` as many came, and otherwise 'ok'. Rows are compared by a
+    checksum per warehouse and day, so only those sums are shuffled.
+    """
+    warehouse = ["account", "warehouse_id"]
+    content = [part for name in ["sku", *FIGURES] for part in (F.isnull(name), name)]
+    syncs = snapshots.groupBy(*warehouse, F.col("snapshot_date").alias("synced_on")).agg(
+        F.count("*").alias("sku_rows"), F.bit_xor(F.xxhash64(*content)).alias("checksum")
+    )
+    in_order = Window.partitionBy(warehouse).orderBy("synced_on")
+    last_day = snapshots.agg(F.max("snapshot_date")).scalar()
+    compared = syncs.withColumns(
+        {
+            "before": F.lag(F.struct("sku_rows", "checksum")).over(in_order),
+            "until": F.ifnull(F.date_sub(F.lead("synced_on").over(in_order), 1), last_day),
+        }
+    )
+    days = compared.withColumn("snapshot_date", F.explode(F.sequence("synced_on", "until")))
+    return days.withColumn("is_missing", F.expr("snapshot_date > synced_on")).selectExpr(
+        "snapshot_date",
+        *warehouse,
+        "if(is_missing, 0, sku_rows) as sku_rows",
+        "if(is_missing, sku_rows, before.sku_rows) as rows_before",
+        f"""case when is_missing then 'missing'
+            when before = struct(sku_rows, checksum) then 'unchanged'
+            when sku_rows < {min_share} * before.sku_rows then 'shrunk'
+            else 'ok' end as finding""",
+    )
+
+
+def order_book_audit(book: OrderBook) -> DataFrame:
+    """One row per order and ``rule`` of ``ORDER_RULES`` that it breaks."""
+    orders = order_headers(book.orders).join(order_fill(book.lines), "order_id", "left")
+    broken = F.array(*(F.when(F.expr(test), rule) for rule, test in ORDER_RULES.items()))
+    shown = ["state", "total_units", "ordered_units", "received_units"]
+    offences = orders.select("order_id", F.explode(broken).alias("rule"), *shown)
+    return offences.where("rule is not null")
+
+
 def master_data_audit(
     products: DataFrame,
     supplier_terms: DataFrame,

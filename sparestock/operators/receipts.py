@@ -59,12 +59,12 @@ def stock_increases(
     """
     roles = [(c.before, c.day, False) for c in comparisons]
     roles += [(c.today, c.day, True) for c in comparisons]
-    sides = small_table(snapshots.sparkSession, roles, "snapshot_date date, day date, later boolean")
+    schema = "snapshot_date date, day date, later boolean"
+    sides = F.broadcast(small_table(snapshots.sparkSession, roles, schema))
     compared = snapshots.where(F.col("snapshot_date").isin([role[0] for role in roles]))
     later = F.col("later")
-    totals = with_sku_key(compared).join(F.broadcast(sides), "snapshot_date").groupBy(
-        "day", "sku_key"
-    ).agg(
+    by_sku = with_sku_key(compared).join(sides, "snapshot_date").groupBy("day", "sku_key")
+    totals = by_sku.agg(
         total("available", later).alias("stock_today"),
         total("available", ~later).alias("stock_before"),
         F.expr("greatest(count_if(later), 1) as rows_today"),
@@ -142,7 +142,7 @@ def receipt_signals(
 def allocate_receipts(
     signals: DataFrame, rules: ReceiptRules = CAREFUL, max_rows: int | None = None
 ) -> DataFrame:
-    """The lines that an arrival is booked on, with the change of their received units in ``credit``.
+    """The lines that an arrival is booked on, with their change of received units in ``credit``.
 
     A line gets what is left of its SKU's whole units after all older lines have taken what they
     lack, which is a running total rather than a loop. With ``credit_each`` all lines are set, and

@@ -74,5 +74,6 @@ def return_rates(sales: DataFrame, returns: DataFrame, as_of: date, days: int =
         .where(F.col("day").between(as_of - timedelta(days=days - 1), as_of))
         .groupBy("sku_key")
         .agg(total("sold").alias("sold"), total("returned").alias("returned"))
-        .selectExpr("*", "sold - returned as net_units", "try_divide(returned, sold) as return_rate")
+        .withColumn("net_units", F.expr("sold - returned"))
+        .withColumn("return_rate", F.try_divide("returned", "sold"))
     )

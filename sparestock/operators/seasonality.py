@@ -90,7 +90,7 @@ def monthly_baseline(profile: DataFrame) -> DataFrame:
 def seasonal_index(profile: DataFrame, as_of: date) -> DataFrame:
     """One row per SKU with a baseline and calendar month with sales."""
     months = profile.where("baseline_units > 0").selectExpr(
-        "sku_key", "baseline_units", "posexplode(arrays_zip(source_years, seasons)) as (ahead, last)"
+        "*", "posexplode(arrays_zip(source_years, seasons)) as (ahead, last)"
     )
     return months.selectExpr(
         "sku_key",

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle a few kilobytes per group instead of its rows."""
+"""Estimates from mergeable sketches, which shuffle a few kilobytes per group, not its rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ def approx_distinct_activity(sales: DataFrame, products: DataFrame) -> DataFrame
     )
     merged = months.groupingSets([["category", "month"], ["category"]], "category", "month").agg(
         F.sum("lines").alias("lines"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("vouchers", "skus")),
+        F.hll_sketch_estimate(F.hll_union_agg("vouchers")).alias("vouchers"),
+        F.hll_sketch_estimate(F.hll_union_agg("skus")).alias("skus"),
     )
     return merged.withColumn("month", month_label("month"))
 

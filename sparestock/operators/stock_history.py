@@ -108,13 +108,36 @@ def stock_on(intervals: DataFrame, day: date) -> DataFrame:
     return intervals.where((F.col("valid_from") <= day) & still_valid).select(*PLACE, *FIGURES)
 
 
+def inventory_turnover(
+    products: DataFrame, snapshots: DataFrame, sales: DataFrame, dates: Sequence[date]
+) -> DataFrame:
+    """Per category of planned products, the mean stock and the sales over the snapshots' period.
+
+    Both are valued at net cost. ``turns_per_year`` is how often that stock would sell in a year.
+    """
+    held = with_sku_key(snapshots.where("on_hand > 0")).select("sku_key", "on_hand")
+    sold = firm_sales(_during(sales, "sale_date", dates)).select("sku_key", "quantity")
+    by_sku = stack([held, sold]).groupBy("sku_key")
+    units = by_sku.agg(F.sum("on_hand").alias("held"), F.sum("quantity").alias("sold"))
+    days = (dates[-1] - dates[0]).days + 1 if dates else 1
+    by_category = products.join(units, "sku_key", "left").fillna("", "category").groupBy("category")
+    valued = by_category.agg(
+        F.count("*").alias("skus"),
+        (total(F.expr("held * net_cost")) / max(len(dates), 1)).alias("mean_stock_value"),
+        total(F.expr("sold * net_cost")).alias("sold_value"),
+    )
+    turns = F.try_divide(F.col("sold_value") * (365 / days), "mean_stock_value")
+    return valued.withColumn("turns_per_year", turns)
+
+
 def reorder_alerts(levels: DataFrame, watched: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The snapshots that take a watched SKU from above its ``reorder_point`` to or below it.
 
     ``levels`` is ``daily_stock``. Each level is entered twice, as the stock of its own date and as
     the stock before the next, so a SKU that vanishes from a snapshot is still looked at.
     """
-    entries = levels.join(snapshot_calendar(levels.sparkSession, dates), "snapshot_date").selectExpr(
+    calendar = snapshot_calendar(levels.sparkSession, dates)
+    entries = levels.join(calendar, "snapshot_date").selectExpr(
         "sku_key",
         """stack(2, snapshot_date, 0d, stock, next_date, stock, 0d)
             as (snapshot_date, stock_before, stock)""",

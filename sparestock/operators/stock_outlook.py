@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparestock.functions.numbers import MILLIONTHS, not_negative, or_zero, settled, total
-from sparestock.operators.keys import stack, with_sku_key
+from sparestock.operators.keys import stack
 from sparestock.operators.orders import OrderBook, dated_lines
 from sparestock.operators.skew import lookup, running_totals
 from sparestock.operators.staging import firm_sales
@@ -61,10 +61,31 @@ def projected_stockouts(
     )
 
 
+def lines_to_expedite(stockouts: DataFrame, open_lines: DataFrame, as_of: date) -> DataFrame:
+    """The outstanding lines of ``projected_stockouts`` that are not expected in time, and why."""
+    reason = (
+        F.when(F.isnull("eta"), "undated")
+        .when(F.col("eta") < as_of, "overdue")
+        .when(F.col("eta") > F.col("stockout_date"), "too_late")
+    )
+    outstanding = lookup(open_lines.where("ordered > received"), stockouts, "sku_key", "inner")
+    return outstanding.where(reason.isNotNull()).select(
+        "line_id",
+        "order_id",
+        "supplier",
+        "sku",
+        F.expr("ordered - received as outstanding"),
+        "eta",
+        "stockout_date",
+        "worst_shortfall",
+        reason.alias("reason"),
+    )
+
+
 def overstock_value(
     plan: DataFrame, sales: DataFrame, as_of: date, days: int = OUTLOOK_DAYS
 ) -> DataFrame:
-    """The stock beyond so many days of projected demand, its cost, and how long it has lain idle."""
+    """The stock beyond so many days of projected demand, its cost, and how long it lay idle."""
     past = firm_sales(sales).where(F.col("sale_date") <= as_of)
     last_sold = past.groupBy("sku_key").agg(F.max("sale_date").alias("last_sold"))
     excess = F.col("stock") - days * not_negative("projected_daily_demand")

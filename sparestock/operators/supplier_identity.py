@@ -1,9 +1,9 @@
 """Linking the many spellings of a supplier's name to one identity.
 
-Spellings that differ only in case, accents or punctuation are one *name*. A name that the terms
-table does not list is linked to a better established one if they differ only by a missing legal
-form, by one typing error, or by trailing words, in that order of preference. Names meet through
-shared signatures, of which only the best holder is kept, so they are never compared pair by pair.
+Spellings that differ only in case, accents, spaces or punctuation are one *name*. A name that the
+terms table does not list is linked to a better established one if they differ only by a missing
+legal form, by one typing error, or by trailing words, in that order of preference. Names meet
+through shared signatures, of which only the best holder is kept, and never pair by pair.
 """
 
 from collections.abc import Mapping
@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.config import ALL, NO_SUPPLIER
-from sparestock.functions.text import id_stem, one_character_less, stripped
+from sparestock.functions.text import id_stem, one_character_less, stripped, text_key
 from sparestock.operators.doubling import follow_parents
 from sparestock.operators.keys import stack
+from sparestock.operators.orders import is_open, order_headers
 from sparestock.operators.skew import lookup
+from sparestock.parallel import spread
 from sparestock.sources.scratch import materialize
 
 TERMS = "supplier_terms"
@@ -68,7 +70,7 @@ def _words(spelling: str) -> Column:
 
 
 def _spellings(terms: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's distinct spellings, split into their ``words`` and legal ``form``."""
+    """Each table's spellings, with their ``name`` and their ``words`` before any legal form."""
     listed = terms.withColumns({"supplier": F.col("supplier_name"), "id": id_stem("supplier_id")})
     tables = {TERMS: listed.select("supplier", "id", "row_id")}
     tables.update({source: table.select("supplier") for source, table in others.items()})
@@ -85,35 +87,33 @@ def _spellings(terms: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     return (
         named.where(~F.col("full").isin("", ALL, NO_SUPPLIER))
         .withColumn("words", F.split(F.regexp_replace("full", ending, ""), " "))
-        .withColumn("form", F.regexp_extract("full", ending, 1))
-        .withColumn("name", F.expr("array_join(words, '') || ' ' || form"))
+        .withColumn("name", F.translate("full", " ", ""))
     )
 
 
 def _names(spellings: DataFrame) -> DataFrame:
-    """One row per name with its best spelling, and a ``standing`` that orders all names strictly."""
+    """One row per name with its best spelling, and a ``standing`` that orders names strictly."""
     best = F.struct("trust", "row_count", "spelling")
-    names = spellings.groupBy("name", "form").agg(
+    names = spellings.groupBy("name").agg(
         F.max_by(stripped("spelling"), best).alias("label"),
         F.max_by("words", best).alias("words"),
         F.max_by("supplier_id", F.when(F.isnotnull("supplier_id"), best)).alias("supplier_id"),
         F.max("trust").alias("trust"),
         F.sum("row_count").alias("row_count"),
     )
-    return names.selectExpr(
-        "*", "array_join(words, '') as core", "struct(trust, form != '', row_count, name) as standing"
-    )
+    standing = F.expr("struct(trust, core != name as has_form, row_count, name)")
+    return names.withColumn("core", F.array_join("words", "")).withColumn("standing", standing)
 
 
 def _best_links(names: DataFrame) -> DataFrame:
-    """For each unlisted name, its closest match: a ``method``, and the ``ancestor`` if it is clear."""
-    signature = ["rank", "text", "form"]
-    is_kept = F.col("trust") > 0
-    holders = _offered_signatures(names).groupBy(signature).agg(
+    """Each unlisted name's closest match: a ``method``, and the ``ancestor`` if that is clear."""
+    signature = ["text", "rank"]
+    probes = materialize(_sought_signatures(names.where(F.col("trust") < TRUST[TERMS])))
+    offers = _offered_signatures(names).join(probes, signature, "left_semi")
+    holders = offers.groupBy(signature).agg(
         F.max("standing").alias("best"),
-        F.min(F.when(is_kept, F.col("standing"))).alias("least_kept"),
+        F.expr("min(if(trust > 0, standing, null)) as least_kept"),
     )
-    probes = _sought_signatures(names.where(F.col("trust") < TRUST[TERMS]))
     matches = (
         lookup(probes, holders, signature, "inner")
         .where("best > standing")
@@ -125,37 +125,68 @@ def _best_links(names: DataFrame) -> DataFrame:
     )
     closest = matches.groupBy("name").agg(F.expr("min(struct(rank, best, rival)) as match"))
     is_clear = F.expr("match.best = match.rival or match.rival.trust = 0")
+    method = F.when(is_clear, F.get(F.lit([*METHODS]), "match.rank")).otherwise("ambiguous")
     return closest.select(
-        "name",
-        F.when(is_clear, F.col("match.best.name")).alias("ancestor"),
-        F.when(is_clear, F.get(F.lit([*METHODS]), "match.rank")).otherwise("ambiguous").alias("method"),
+        "name", F.when(is_clear, F.col("match.best.name")).alias("ancestor"), method.alias("method")
     )
 
 
 def _offered_signatures(names: DataFrame) -> DataFrame:
-    """What a name can be found by. A seeker without a legal form may find one with any form."""
+    """What a name can be found by."""
+    near = F.array_union(_near_spellings("name"), _near_spellings("core"))
     starts = F.expr("transform(words, (word, n) -> array_join(slice(words, 1, n), ''))")
-    forms = F.expr("array(form, if(form = '', '*', ''))")
-    return _signatures(names, _near_spellings(), starts).withColumn("form", F.explode(forms))
+    return _signatures(names, F.expr("array(core || ' ' || standing.has_form)"), near, starts)
 
 
 def _sought_signatures(names: DataFrame) -> DataFrame:
     """What a name looks for. One that buyers use themselves is not taken for a slip of the pen."""
     is_doubted = (F.col("trust") == 0) & (F.length("core") >= MIN_FUZZY_LENGTH)
-    sought = _signatures(
-        names, F.when(is_doubted, _near_spellings()), F.when(is_doubted, F.array("core"))
+    return _signatures(
+        names,
+        F.expr("array(core || ' ' || (not standing.has_form))"),
+        F.when(is_doubted, _near_spellings("name")),
+        F.when(is_doubted, F.array("name")),
     )
-    with_or_without = sought.withColumn("form", F.expr("explode(array(form, '*'))"))
-    return with_or_without.where("rank < 2 or name = core || ' '")
 
 
-def _near_spellings() -> Column:
-    """Two names share one of these if a letter was added, dropped, replaced or moved."""
-    return F.array_append(one_character_less("core"), F.col("core"))
+def _near_spellings(text: str) -> Column:
+    """Two texts share one of these if a letter was added, dropped, replaced or moved."""
+    return F.array_append(one_character_less(text), F.col(text))
 
 
-def _signatures(names: DataFrame, near: Column, starts: Column) -> DataFrame:
+def _signatures(names: DataFrame, *texts_by_method: Column) -> DataFrame:
     """One row per name and signature ``text``, with the place of its method in ``rank``."""
-    by_method = F.posexplode(F.array(F.array("core"), near, starts)).alias("rank", "texts")
-    ranked = names.select("name", "core", "form", "trust", "standing", by_method)
-    return ranked.withColumn("text", F.explode("texts")).where("text != ''")
+    by_method = F.posexplode(F.array(*texts_by_method)).alias("rank", "texts")
+    ranked = spread(names, "name").select("name", "trust", "standing", by_method)
+    return ranked.withColumn("text", F.explode("texts")).where("text != ''").drop("texts")
+
+
+def unmatched_invoices(invoices: DataFrame, orders: DataFrame, identities: DataFrame) -> DataFrame:
+    """The invoices that receipt detection cannot tie to an open order by the supplier's name.
+
+    ``open_orders`` counts those that the same supplier has under other spellings, and the
+    ``oldest_order_id`` among them is the one that the delivery most likely belongs to.
+    """
+
+    def spelled_in(source: str) -> DataFrame:
+        spellings = identities.where(F.col("source") == source)
+        by_key = spellings.groupBy(text_key("spelling").alias("supplier_key"))
+        return by_key.agg(F.min("identity").alias("identity"))
+
+    keyed = {"supplier_key": text_key("supplier")}
+    awaited = order_headers(orders).where(is_open()).withColumns(keyed)
+    by_identity = lookup(awaited, spelled_in("purchase_orders"), "supplier_key").groupBy("identity")
+    candidates = by_identity.agg(
+        F.count("*").alias("open_orders"),
+        F.expr("min(struct(order_date, order_id)).order_id as oldest_order_id"),
+    )
+    known = awaited.select("supplier_key").distinct()
+    unmatched = lookup(invoices.withColumns(keyed), known, "supplier_key", "left_anti")
+    identified = lookup(unmatched, spelled_in("invoice_exports"), "supplier_key")
+    return lookup(identified, candidates, "identity").selectExpr(
+        "invoice_number",
+        "supplier",
+        "identity",
+        "ifnull(open_orders, 0) as open_orders",
+        "oldest_order_id",
+    )

@@ -46,7 +46,7 @@ def seasonal_clusters(
 def category_from_name(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Predict categories from product names, to fill gaps in the master and question its entries."""
+    """Predict categories from product names, to fill the master's gaps and question it."""
     return categories.category_from_name(Store(spark, data_dir, store_dir).read("products"))
 
 

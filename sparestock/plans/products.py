@@ -31,7 +31,8 @@ def bundle_explosion(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = Store(spark, data_dir, store_dir)
     parts, looped = bundles.bundle_explosion(store.read("bundles"))
     with store.change("bundle_explosion") as change:
-        left_out = change.report["looped_bundles"] = change.replace("looped_bundles", looped).count()
+        left_out = change.replace("looped_bundles", looped).count()
+        change.report["looped_bundles"] = left_out
     if left_out:
         log.warning("%d bundles run into a loop; see looped_bundles in %s", left_out, store.root)
     return parts

@@ -13,6 +13,7 @@ from sparestock.operators.staging import CLEAN_RETURN, CLEAN_SALE, CLEAN_STOCK
 from sparestock.parallel import concurrently
 from sparestock.plans.ingest import LOADS, waiting_vouchers
 from sparestock.plans.models import Models
+from sparestock.plans.orders import read_order_book
 from sparestock.sources import erp
 from sparestock.sources.scratch import checkpointed, materialize
 from sparestock.sources.store import Store
@@ -91,8 +92,8 @@ def _stock_steps(store: Store) -> Steps:
 
 def _invoice_steps(store: Store) -> Steps:
     export = invoices.newest_export(store.read("invoice_exports"))
-    goods = invoices.goods_invoices(export)
-    return {"invoices": (export, invoices.unprocessed_invoices(goods, store.read("invoice_ledger")))}
+    goods, ledger = invoices.goods_invoices(export), store.read("invoice_ledger")
+    return {"invoices": (export, invoices.unprocessed_invoices(goods, ledger))}
 
 
 def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,16 @@ def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.download_completeness(Store(spark, data_dir).read("erp_responses"))
 
 
+def snapshot_health(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Find missing, frozen and shrunken stock syncs, whose recovery looks like a delivery."""
+    return quality.snapshot_health(Store(spark, data_dir, store_dir).read("stock_snapshots"))
+
+
+def order_book_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the purchase orders whose state, dates or totals contradict each other."""
+    return quality.order_book_audit(read_order_book(Store(spark, data_dir, store_dir)))
+
+
 def master_data_audit(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

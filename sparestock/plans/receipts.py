@@ -104,14 +104,14 @@ def detect_receipts(
     compared = store.marked_date(LAST_SNAPSHOT)
     comparisons = [c for c in _latest_comparison(store, as_of) if c.today > compared]
     book = read_order_book(store)
-    increases, new_invoices, signal = _gather_evidence(store, comparisons, exports_dir, rules)
+    increases, unrecorded, signal = _gather_evidence(store, comparisons, exports_dir, rules)
     lines = receipts.creditable_lines(book)
-    signals = receipts.receipt_signals(lines, increases, new_invoices, signal, rules)
+    signals = receipts.receipt_signals(lines, increases, unrecorded, signal, rules)
     credits = receipts.allocate_receipts(signals, rules, book.lines.count())
 
     day = {"day": F.lit(as_of)}
     with store.change("reconcile_receipts") as change:
-        book_credits(store, change, credits.withColumns(day), new_invoices.withColumns(day))
+        book_credits(store, change, credits.withColumns(day), unrecorded.withColumns(day))
         change.marks[LAST_DAY] = as_of.isoformat()
         change.marks.update({LAST_SNAPSHOT: c.today.isoformat() for c in comparisons})
         change.report["signal"] = signal
@@ -145,10 +145,10 @@ def receipt_signals(
     """Preview detection: the open lines that probably arrived, without changing anything."""
     store = Store(spark, data_dir, store_dir)
     comparisons = _latest_comparison(store, as_of)
-    increases, new_invoices, signal = _gather_evidence(store, comparisons, exports_dir, CAREFUL)
+    increases, unrecorded, signal = _gather_evidence(store, comparisons, exports_dir, CAREFUL)
     book = read_order_book(store)
     lines = orders.queued(receipts.creditable_lines(book), book.lines.count())
-    signals = without_sku_key(receipts.receipt_signals(lines, increases, new_invoices, signal))
+    signals = without_sku_key(receipts.receipt_signals(lines, increases, unrecorded, signal))
     return signals.select(
         "line_id", "order_id", "sku", "queue_position", "arrived", F.lit(signal).alias("signal")
     )
@@ -166,28 +166,28 @@ def unprocessed_invoices(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, exports_dir: str | None = None
 ) -> DataFrame:
     """The goods invoices of the newest purchase export that the ledger does not hold yet."""
-    return _new_invoices(Store(spark, data_dir, store_dir), exports_dir).drop("file_created_at")
+    return new_invoices(Store(spark, data_dir, store_dir), exports_dir).drop("file_created_at")
 
 
 def delivering_suppliers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, exports_dir: str | None = None
 ) -> DataFrame:
     """The suppliers whose deliveries the next detection run will look for."""
-    new_invoices = _new_invoices(Store(spark, data_dir, store_dir), exports_dir)
-    return invoices.delivering_suppliers(new_invoices).withColumnRenamed("supplier_key", "supplier")
+    unrecorded = new_invoices(Store(spark, data_dir, store_dir), exports_dir)
+    return invoices.delivering_suppliers(unrecorded).withColumnRenamed("supplier_key", "supplier")
 
 
 def _gather_evidence(
     store: Store, comparisons: list[Comparison], exports_dir: str | None, rules: ReceiptRules
 ) -> tuple[DataFrame, DataFrame, str]:
     """The net increases, the new invoices, and which of the two the run has."""
-    increases, new_invoices = concurrently(
+    increases, unrecorded = concurrently(
         store.spark,
         lambda: materialize(_net_increases(store, comparisons, rules)),
-        lambda: materialize(_new_invoices(store, exports_dir)),
+        lambda: materialize(new_invoices(store, exports_dir)),
     )
-    signal = receipts.evidence(not increases.isEmpty(), not new_invoices.isEmpty())
-    return increases, new_invoices, signal
+    signal = receipts.evidence(not increases.isEmpty(), not unrecorded.isEmpty())
+    return increases, unrecorded, signal
 
 
 def _latest_comparison(store: Store, as_of: date) -> list[Comparison]:
@@ -204,7 +204,8 @@ def _net_increases(
     )
 
 
-def _new_invoices(store: Store, exports_dir: str | None) -> DataFrame:
+def new_invoices(store: Store, exports_dir: str | None = None) -> DataFrame:
+    """The goods invoices of the newest export, from the table or the folder, not yet recorded."""
     if exports_dir is None:
         export = invoices.newest_export(store.read("invoice_exports"))
     else:

@@ -22,6 +22,6 @@ SELECT sku, revenue, so_far / everything AS cumulative_share,
         ELSE 'C'
     END AS abc,
     variation,
-    CASE WHEN round(variation, 6) <= 0.5 THEN 'X' WHEN round(variation, 6) <= 1 THEN 'Y' ELSE 'Z' END
-        AS xyz
+    CASE WHEN round(variation, 6) <= 0.5 THEN 'X' WHEN round(variation, 6) <= 1 THEN 'Y' ELSE 'Z'
+    END AS xyz
 FROM shares

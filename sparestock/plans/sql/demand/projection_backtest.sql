@@ -21,7 +21,11 @@ SELECT cutoff, sku, direct / 90 * day(last_day(cutoff)) AS flat_units,
     flat_units * coalesce(coef, 1) AS seasonal_units, coalesce(sold, 0) AS actual_units,
     ['seasonal', 'tie', 'flat'][2 + sign(round(abs(seasonal_units - actual_units), 6)
         - round(abs(flat_units - actual_units), 6))] AS winner
-FROM (SELECT cutoff, sku, sum(quantity) AS direct FROM seen WHERE sale_date >= cutoff - 90 GROUP BY ALL)
+FROM (
+    SELECT cutoff, sku, sum(quantity) AS direct
+    FROM seen
+    WHERE sale_date >= cutoff - 90
+    GROUP BY ALL)
 LEFT JOIN coefs USING (cutoff, sku)
 LEFT JOIN actual USING (cutoff, sku)
 WHERE direct > 0

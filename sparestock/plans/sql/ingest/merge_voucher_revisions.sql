@@ -2,7 +2,8 @@
 -- uses: voucher_listings, detail_items
 WITH latest AS (SELECT * EXCLUDE (position) FROM voucher_listings WHERE nth = listings),
 replacements AS (
-    SELECT * FROM latest JOIN detail_items USING (account, voucher_id) WHERE kind = 'sale' AND is_last)
+    SELECT * FROM latest JOIN detail_items USING (account, voucher_id)
+    WHERE kind = 'sale' AND is_last)
 SELECT account, voucher_id, sale_date, voucher_type, sku, quantity, 'stored' AS source
 FROM raw_sales
 ANTI JOIN replacements USING (account, voucher_id)

@@ -3,7 +3,8 @@
 WITH wanted AS (
     SELECT supplier, sum(quantity)::BIGINT AS total_units,
         arg_min_null(lead_days, command_id) AS days,
-        'OC-20260715-' || upper(left(regexp_replace(supplier, '[^\p{L}\p{N}]', '', 'g'), 10)) AS base,
+        'OC-20260715-' || upper(left(regexp_replace(supplier, '[^\p{L}\p{N}]', '', 'g'), 10))
+            AS base,
         row_number() OVER (PARTITION BY base ORDER BY supplier) AS turn
     FROM accepted_picks
     GROUP BY supplier),

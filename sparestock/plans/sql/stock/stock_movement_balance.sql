@@ -2,7 +2,8 @@
 -- uses: snapshot_calendar, daily_stock, firm_sales
 WITH periods AS (FROM snapshot_calendar WHERE previous_date IS NOT NULL),
 closing AS (
-    SELECT snapshot_date, sku, on_hand AS closed FROM periods JOIN daily_stock USING (snapshot_date)),
+    SELECT snapshot_date, sku, on_hand AS closed
+    FROM periods JOIN daily_stock USING (snapshot_date)),
 opening AS (
     SELECT p.snapshot_date, sku, on_hand AS opened
     FROM periods p JOIN daily_stock s ON s.snapshot_date = p.previous_date),

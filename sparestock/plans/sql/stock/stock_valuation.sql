@@ -7,7 +7,8 @@ WITH lots AS (
     FROM po_lines l
     JOIN order_headers USING (order_id)
     WHERE received > 0 AND order_date <= DATE '2026-07-15')
-SELECT sku, on_hand, sum(placed) AS traced_units, sum(placed * coalesce(net_cost, 0)) AS stock_value,
+SELECT sku, on_hand, sum(placed) AS traced_units,
+    sum(placed * coalesce(net_cost, 0)) AS stock_value,
     sum(placed * age) / nullif(sum(placed), 0) AS mean_age_days
 FROM (
     SELECT *, least(on_hand, piled) - least(on_hand, piled - received) AS placed

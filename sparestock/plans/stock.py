@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparestock.config import DEFAULT_AS_OF
 from sparestock.operators import stock, stock_history, stock_outlook
 from sparestock.operators.keys import without_sku_key
+from sparestock.operators.master import planned_products
 from sparestock.operators.orders import open_lines
 from sparestock.plans.models import Models
 from sparestock.plans.orders import read_order_book
@@ -37,6 +38,26 @@ def projected_stockouts(
     return without_sku_key(stock_outlook.projected_stockouts(models.plan, expected, as_of))
 
 
+def lines_to_expedite(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The order lines to chase: overdue, undated, or due only after their product runs out."""
+    models = Models.open(spark, data_dir, store_dir, as_of)
+    expected = open_lines(read_order_book(models.store))
+    stockouts = stock_outlook.projected_stockouts(models.plan, expected, as_of)
+    return stock_outlook.lines_to_expedite(stockouts, expected, as_of)
+
+
+def inventory_turnover(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """How many times a year the stock of each product category sells through."""
+    store = Store(spark, data_dir, store_dir)
+    products, snapshots = planned_products(store.read("products")), store.read("stock_snapshots")
+    dates = stock.snapshot_dates(snapshots)
+    return stock_history.inventory_turnover(products, snapshots, store.read("raw_sales"), dates)
+
+
 def overstock_value(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -76,7 +97,7 @@ def stock_movement_balance(
 def stock_history_intervals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Compact all snapshots into the table ``stock_history``, from which any day can be restored."""
+    """Compact all snapshots into the table ``stock_history``, which can restore any day."""
     store = Store(spark, data_dir, store_dir)
     snapshots = store.read("stock_snapshots")
     intervals = stock_history.stock_history_intervals(snapshots, stock.snapshot_dates(snapshots))

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sparestock.config import DEFAULT_AS_OF
-from sparestock.operators import suppliers
-from sparestock.operators.supplier_identity import TERMS, TRUST, supplier_identities
+from sparestock.operators import supplier_identity, suppliers
+from sparestock.operators.supplier_identity import TERMS, TRUST
 from sparestock.plans.orders import read_order_book
+from sparestock.plans.receipts import new_invoices
+from sparestock.sources.scratch import materialize
 from sparestock.sources.store import Store
 
 
@@ -23,13 +25,27 @@ def observed_lead_times(
 ) -> DataFrame:
     """Each supplier's real delivery times, taken from the invoice ledger, against the promised."""
     store = Store(spark, data_dir, store_dir)
-    return suppliers.observed_lead_times(store.read("invoice_ledger"), store.read("purchase_orders"))
+    ledger, orders = store.read("invoice_ledger"), store.read("purchase_orders")
+    return suppliers.observed_lead_times(ledger, orders)
 
 
 def supplier_identity_resolution(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Link each supplier spelling in invoices, orders, the master and the terms to one identity."""
+    return _identities(Store(spark, data_dir, store_dir))
+
+
+def unmatched_invoices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """New invoices that match no open order by name, with the order that each probably means."""
     store = Store(spark, data_dir, store_dir)
+    return supplier_identity.unmatched_invoices(
+        new_invoices(store), store.read("purchase_orders"), materialize(_identities(store))
+    )
+
+
+def _identities(store: Store) -> DataFrame:
     others = {name: store.read(name) for name in TRUST if name != TERMS}
-    return supplier_identities(store.read(TERMS), others)
+    return supplier_identity.supplier_identities(store.read(TERMS), others)

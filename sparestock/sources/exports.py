@@ -1,7 +1,7 @@
 """Purchase exports: the accounting system's rolling lists of supplier invoices."""
 
 import re
-from datetime import date, datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,36 +12,44 @@ from sparestock.sources.tables import empty_table
 
 EXPORT_SCHEMA = """
     invoice_number string, supplier string, doc_type string, warehouse string, category string"""
+PARTITION_PREFIX = "source_file="
 
-# Spreadsheet CSV: a header line, doubled quotes, line breaks inside quotes, empty cells as null.
+# Spreadsheet CSV: a header line, doubled quotes and line breaks inside quotes. An empty cell is null
+# in any case; naming another text for null keeps a quoted empty one as ''.
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
     "escape": '"',
     "multiLine": "true",
+    "nullValue": "\0",
     "mode": "FAILFAST",
 }
 
 
-def read_latest_invoices(spark: SparkSession, folder: str, as_of: date = date.max) -> DataFrame:
+def read_latest_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the newest CSV export in a folder, in the shape of ``invoice_exports``.
 
-    An export is a file, or a folder of part files, whose name ends in ``.csv``. Its modification
-    time stands for its creation, and exports from after ``as_of`` are passed over. Only the chosen
-    export is opened. An empty or missing folder gives no rows, whereas a malformed export is an
-    error, since acting on part of it would close the wrong orders.
+    An export is a file called NAME.csv, or a folder of part files called ``source_file=NAME``. Its
+    modification time stands for its creation, and only the newest is opened. An empty or missing
+    folder gives no rows, whereas a malformed export is an error, since acting on part of it would
+    close the wrong orders.
     """
     exports = [
-        (datetime.fromtimestamp(entry.modified / 1000, timezone.utc), entry.name)
+        (entry.modified, name, entry.name)
         for entry in files.list_folder(spark, folder)
-        if entry.name.lower().endswith(".csv")
+        if (name := export_name(entry.name))
     ]
-    exports = [(created_at, name) for created_at, name in exports if created_at.date() <= as_of]
     if not exports:
         return empty_table(spark, SOURCE_SCHEMAS["invoice_exports"])
-    created_at, name = max(exports)
-    literal_name = re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
-    rows = spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(f"{folder}/{literal_name}")
-    return rows.select(
-        F.lit(name).alias("source_file"), F.lit(created_at).alias("file_created_at"), "*"
-    )
+    modified, name, entry_name = max(exports)
+    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", entry_name)
+    rows = spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(f"{folder}/{pattern}")
+    created_at = F.timestamp_millis(F.lit(modified))
+    return rows.select(F.lit(name).alias("source_file"), created_at.alias("file_created_at"), "*")
+
+
+def export_name(entry_name: str) -> str | None:
+    """The name of the export that a folder's entry is, if it is one."""
+    if entry_name.startswith(PARTITION_PREFIX):
+        return unquote(entry_name.removeprefix(PARTITION_PREFIX))
+    return entry_name if entry_name.lower().endswith(".csv") else None

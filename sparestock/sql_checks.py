@@ -20,6 +20,11 @@ def check_sql(name: str) -> str:
     return SHORTHAND.sub(_expand, f"WITH {parts}\nSELECT * FROM {name}")
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, those of jobs and those that they build on."""
+    return set(_texts())
+
+
 @cache
 def _texts() -> dict[str, str]:
     paths = Path(__file__).parent.rglob("*.sql")

@@ -77,9 +77,8 @@ class _Invoices:
         names = {export.source_file for export in self._in_force.values() if export}
         goods = invoices.goods_invoices(exports.where(F.col("source_file").isin(names)))
         unrecorded = invoices.unprocessed_invoices(goods, store.read("invoice_ledger"))
-        self._unrecorded = materialize(
-            unrecorded.groupBy(invoices.INVOICE_KEY).agg(F.collect_set("source_file").alias("files"))
-        )
+        by_invoice = unrecorded.groupBy(invoices.INVOICE_KEY)
+        self._unrecorded = materialize(by_invoice.agg(F.collect_set("source_file").alias("files")))
         self._used_files: list[str] = []
         self.used = self._in_file("", LONG_AGO).limit(0)
 
