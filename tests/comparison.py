@@ -27,7 +27,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def sql_result(data_dir: str, name: str) -> pa.Table:
     """What the SQL statement of that name returns."""
     with connect(data_dir) as connection:
-        return connection.execute(check_sql(name)).to_arrow_table()
+        return connection.sql(check_sql(name)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -37,6 +37,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return _in_order(zip(*values))
 
 
+def only_row(result: DataFrame) -> dict:
+    """The result's one row."""
+    (row,) = result.toArrow().to_pylist()
+    return row
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows as often, in any order, with doubles equal up to rounding noise."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -1,0 +1,91 @@
+"""Baskets, nested bundles, replaced codes, mistyped codes and the stock history."""
+
+from collections import Counter
+from itertools import combinations
+from random import Random
+
+import pytest
+
+from sparestock.operators import baskets
+from sparestock.operators.stock_history import stock_on
+from sparestock.plans import products
+from sparestock.plans.quality import snapshot_health
+from sparestock.plans.stock import stock_history_intervals
+from sparestock.sources.store import Store
+from tests.comparison import assert_same_rows, rows_of
+from tests.tables import component, day, product, sale, stock
+
+
+@pytest.mark.parametrize("block_skus", [3, 12])
+def test_pairs_are_counted_exactly_however_large_the_baskets(spark, tables, block_skus):
+    dice, codes = Random(5), [f"{n:02d}" for n in range(40)]
+    contents = [sorted(dice.sample(codes, size)) for size in [40, 30, *[15] * 9, *[2, 3, 8] * 25]]
+    lines = [sale(sku, day(), 1, voucher_id=n) for n, skus in enumerate(contents) for sku in skus]
+    store = Store(spark, tables(raw_sales=lines + lines[::7]))
+    found = baskets.bundle_candidates(store.read("raw_sales"), store.read("bundles"), 5, block_skus)
+
+    alone = Counter(sku for skus in contents for sku in skus)
+    together = Counter(pair for skus in contents for pair in combinations(skus, 2))
+    expected = [
+        (a, b, count, count * len(contents) / alone[a] / alone[b], False)
+        for (a, b), count in together.items()
+        if count >= 5
+    ]
+    assert 0 < len(expected) < len(together)
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_a_giant_basket_counts_without_being_paired_up(spark, tables):
+    giant = [sale(f"S{n}", day(), 1, voucher_id=0) for n in range(50_000)]
+    small = [sale(sku, day(), 1, voucher_id=n) for n in range(1, 5) for sku in ("S1", "S2")]
+    found = products.bundle_candidates(spark, tables(raw_sales=giant + small))
+    assert rows_of(found, "sku_a", "sku_b", "together") == [("S1", "S2", 5)]
+
+
+def test_bundles_expand_over_all_paths_and_loops_are_reported(spark, tables, store_dir):
+    # Each level holds both bundles of the next, so about a million paths lead to each part.
+    ladder = [component(f"{a}{n}", f"{b}{n + 1}") for n in range(21) for a in "LR" for b in "LR"]
+    loop = [component("X", "Y"), component("Y", "X"), component("Z", "X"), component("Z", "L21")]
+    data_dir = tables(bundles=ladder + loop)
+    parts = products.bundle_explosion(spark, data_dir, store_dir).where("bundle_sku in ('L0', 'Z')")
+    assert rows_of(parts) == [("L0", "L21", 2**20, 21), ("L0", "R21", 2**20, 21)]
+    looped = Store(spark, data_dir, store_dir).read("looped_bundles")
+    assert rows_of(looped) == [("X",), ("Y",), ("Z",)]
+
+
+def test_a_long_chain_of_codes_is_followed_to_its_end(spark, tables):
+    chain = [product(str(n), ancestor_sku=str(n - 1)) for n in range(300)]
+    loop = [product("X", ancestor_sku="x"), product("Y", ancestor_sku="X")]
+    sales = [sale(row["sku"], day(), 1) for row in chain]
+    data_dir = tables(products=chain + loop, raw_sales=sales)
+    lineage = [(str(n), "0", n, False) for n in range(300)] + [(c, None, None, True) for c in "XY"]
+    assert_same_rows(rows_of(products.sku_lineage(spark, data_dir)), lineage)
+    inherited = rows_of(products.inherited_demand(spark, data_dir), "sku", "inherited_units")
+    assert_same_rows(inherited, [(str(n), n) for n in range(1, 300)])
+
+
+def test_codes_match_at_exactly_one_edit(spark, tables):
+    data_dir = tables(
+        products=[product(sku) for sku in ("AAB", "ABC", "ABD")],
+        raw_sales=[sale(sku, day(), 1) for sku in ("ab", "AAAB", "BAC", "ABC", " ")],
+    )
+    matches = products.orphan_sku_matches(spark, data_dir)
+    expected = [("AAAB", 1, "AAB"), ("AB", 3, "AAB"), ("BAC", 0, None)]
+    assert rows_of(matches, "sku", "candidates", "suggested_sku") == expected
+
+
+def test_every_snapshot_can_be_restored_from_the_intervals(spark, messy):
+    intervals = stock_history_intervals(spark, messy)
+    snapshots = Store(spark, messy).read("stock_snapshots").where("sku is not null")
+    for (on,) in rows_of(snapshots.select("snapshot_date").distinct()):
+        restored = stock_on(intervals, on)
+        original = snapshots.where(snapshots.snapshot_date == on)
+        assert rows_of(restored) == rows_of(original, *restored.columns)
+
+
+def test_missing_frozen_and_shrunken_syncs_are_told_apart(spark, tables):
+    delivered = {-4: "AB", -3: "AB", -1: "A", 0: "AC"}
+    snapshots = [stock(sku, 1, day(offset)) for offset, skus in delivered.items() for sku in skus]
+    health = snapshot_health(spark, tables(stock_snapshots=snapshots))
+    findings = [finding for _, finding in rows_of(health, "snapshot_date", "finding")]
+    assert findings == ["ok", "unchanged", "missing", "shrunk", "ok"]
