@@ -1,4 +1,8 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Column expressions shared by the operators. All of them run inside the JVM.
+
+The functions that normalise text and round numbers take a column name or any SQL formula. Each
+parses one expression, which is much quicker than assembling it call by call from Python.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

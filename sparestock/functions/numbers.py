@@ -1,7 +1,6 @@
 """Rounding that does not depend on the order in which Spark adds doubles up."""
 
 import math
-import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,35 +8,38 @@ from pyspark.sql import functions as F
 from sparestock.functions import as_column
 
 # Values are settled to whole millionths before they are compared or rounded further.
-MILLIONTHS = 1e6
+MILLIONTHS = 1_000_000
 
 JUST_OVER_ONE = math.nextafter(1.0, 2.0)
 JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
-def nearest(value: Column | str) -> Column:
+def _nearest(value: str) -> str:
     """The nearest whole number as a double, halves away from zero.
 
     ``round`` goes through a decimal for every row. ``rint`` does not, but sends halves to the even
     side, so the value is first moved outward by its last bit.
     """
-    return F.rint(as_column(value) * JUST_OVER_ONE)
+    return f"rint({value} * {JUST_OVER_ONE}d)"
 
 
-def settled(value: Column | str) -> Column:
+def _millionths(value: str) -> str:
+    return _nearest(f"double({value}) * {MILLIONTHS}")
+
+
+def settled(value: str) -> Column:
     """The value at six decimals, so that floating-point noise cannot tip a comparison."""
-    return nearest(as_column(value) * MILLIONTHS) / MILLIONTHS
+    return F.expr(f"{_millionths(value)} / {MILLIONTHS}")
 
 
-def cents(value: Column | str) -> Column:
+def cents(value: str) -> Column:
     """The settled value at two decimals, halves away from zero, and never a negative zero."""
-    millionths = nearest(as_column(value) * MILLIONTHS)
-    return nearest(millionths / (MILLIONTHS / 100)) / 100 + 0.0
+    return F.expr(_nearest(f"{_millionths(value)} / {MILLIONTHS // 100}") + " / 100 + 0d")
 
 
-def whole(value: Column | str) -> Column:
+def whole(value: str) -> Column:
     """The settled value as an integer, halves away from zero."""
-    return nearest(settled(value)).try_cast("long")
+    return F.expr(_nearest(f"{_millionths(value)} / {MILLIONTHS}")).try_cast("long")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -56,11 +58,20 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return or_zero(F.sum(value if where is None else F.when(where, as_column(value))))
 
 
-def parse_number(text: Column | str) -> Column:
+def checksum(*columns: str) -> Column:
+    """A 64-bit hash of the columns that, unlike ``xxhash64`` alone, tells which ones are null."""
+    return F.expr(f"xxhash64({', '.join(f'{name} is null, {name}' for name in columns)})")
+
+
+def number_sql(text: str) -> str:
+    """The formula of ``parse_number``, for use inside another."""
+    number = f"try_cast({text} as double)"
+    return f"if({text} rlike r'{JSON_NUMBER}' and abs({number}) < double('inf'), {number}, null)"
+
+
+def parse_number(text: str) -> Column:
     """The finite double that the text spells in JSON's notation; null for '2,5', '' or 'NaN'."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(JSON_NUMBER) & (F.abs(number) <= sys.float_info.max), number)
+    return F.expr(number_sql(text))
 
 
 def padded_stddev(value: str, periods: int) -> Column:

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparestock.functions import as_column
-
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0            "
@@ -12,23 +10,28 @@ WHITE_SPACE = (
 )
 
 
-def stripped(text: Column | str) -> Column:
-    """The text without Unicode white space at either end.
+def stripped_sql(text: str) -> str:
+    """The formula of ``stripped``, for use inside another.
 
     Trimming by a character set costs more than scanning the column, so text that starts and ends
     with visible ASCII, which nearly all does, is passed through untouched.
     """
-    text = as_column(text)
-    is_tidy = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
-    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    last = f"substr({text}, -1)"
+    is_tidy = f"{text} >= '!' and {text} <= '~' and {last} >= '!' and {last} <= '~'"
+    return f"if({is_tidy}, {text}, btrim({text}, '{WHITE_SPACE}'))"
+
+
+def stripped(text: str) -> Column:
+    """The text without Unicode white space at either end."""
+    return F.expr(stripped_sql(text))
 
 
-def text_key(text: Column | str) -> Column:
+def text_key(text: str) -> Column:
     """The form in which spellings are compared: stripped and upper-cased. Null stays null."""
     return F.upper(stripped(text))
 
 
-def key_or_empty(text: Column | str) -> Column:
+def key_or_empty(text: str) -> Column:
     """``text_key`` with null read as the empty text."""
     return or_empty(text_key(text))
 

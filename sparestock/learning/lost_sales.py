@@ -65,21 +65,26 @@ def stockout_corrected_demand(
         )
     )
 
-    units_sold, exposure = F.col("units_sold"), F.col("activity_in_stock")
-    evidence = F.col("units_in_stock") + UNKNOWN_DAY_WEIGHT * F.col("units_unknown")
-    weight = settled(exposure + UNKNOWN_DAY_WEIGHT * (days - observed_activity))
-    rate = F.ifnull(F.try_divide(evidence, weight), units_sold / days)
-    sold_while_out = F.expr("units_sold - units_in_stock - units_unknown")
-    lost = not_negative(settled(rate * (observed_activity - exposure) - sold_while_out))
-    return products.join(totals, "sku_key", "left").fillna(0, totals.columns).select(
-        "sku",
-        F.lit(len(observed)).alias("observed_days"),
-        (len(observed) - F.col("days_in_stock")).cast("int").alias("stockout_days"),
-        "units_sold",
-        rate.alias("in_stock_rate"),
-        lost.alias("lost_units"),
-        (units_sold / days).alias("daily_demand"),
-        ((units_sold + lost) / days).alias("corrected_daily_demand"),
+    evidence = F.expr(f"units_in_stock + {UNKNOWN_DAY_WEIGHT} * units_unknown")
+    weight = settled(f"activity_in_stock + {UNKNOWN_DAY_WEIGHT * (days - observed_activity)}")
+    rate = F.ifnull(F.try_divide(evidence, weight), F.col("units_sold") / days)
+    wanted_while_out = f"in_stock_rate * ({observed_activity} - activity_in_stock)"
+    lost = settled(f"{wanted_while_out} - (units_sold - units_in_stock - units_unknown)")
+    return (
+        products.join(totals, "sku_key", "left")
+        .fillna(0, totals.columns)
+        .withColumn("in_stock_rate", rate)
+        .withColumn("lost_units", not_negative(lost))
+        .selectExpr(
+            "sku",
+            f"{len(observed)} as observed_days",
+            f"int({len(observed)} - days_in_stock) as stockout_days",
+            "units_sold",
+            "in_stock_rate",
+            "lost_units",
+            f"units_sold / {days} as daily_demand",
+            f"(units_sold + lost_units) / {days} as corrected_daily_demand",
+        )
     )
 
 

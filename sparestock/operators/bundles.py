@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.functions.numbers import not_negative, or_zero, settled
+from sparestock.functions.numbers import settled
 from sparestock.functions.text import key_or_empty
 from sparestock.operators.doubling import follow_links
 from sparestock.operators.keys import stack
@@ -33,7 +33,7 @@ def buildable_bundles(bundles: DataFrame, snapshot: DataFrame) -> DataFrame:
     """How many of each bundle, taken alone, the stock allows, and which part limits it."""
     needs = bundle_components(bundles.where("units_per_bundle > 0"))
     stock = stock_by_sku(snapshot).select("sku_key", "available")
-    allowed = F.floor(settled(not_negative(or_zero("available")) / F.col("units")))
+    allowed = F.floor(settled("greatest(available, 0) / units"))
     scarcest = F.min(F.struct(allowed.alias("buildable"), F.col("sku_key").alias("limiting_sku")))
     judged = lookup(needs, stock, "sku_key").groupBy("bundle_sku").agg(
         F.count("*").alias("components"), scarcest.alias("scarcest")

@@ -51,7 +51,7 @@ def sales_by_sku(totals: DataFrame) -> DataFrame:
         F.min("first_firm_day").alias("first_sale"),
         F.max("last_firm_day").alias("last_sale"),
     )
-    rate = F.expr("total_units / (datediff(last_sale, first_sale) + 1)")
+    rate = "total_units / (datediff(last_sale, first_sale) + 1)"
     return lifetime.withColumn("daily_demand", cents(rate))
 
 

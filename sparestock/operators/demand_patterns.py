@@ -51,12 +51,11 @@ def abc_xyz_classes(sales: DataFrame, products: DataFrame, as_of: date) -> DataF
     skus, all_revenue = priced.agg(F.count("*"), F.sum("revenue")).first()
     best_first = [settled("revenue").desc(), "sku_key"]
     ranked = running_totals(priced, {"so_far": F.col("revenue")}, best_first, max_rows=skus)
-    share_before = settled(F.expr("so_far - revenue") / all_revenue)
-    variation = settled("variation")
-    return ranked.select(
+    share_before, variation = settled("(so_far - revenue) / all_revenue"), settled("variation")
+    return ranked.withColumn("all_revenue", F.lit(all_revenue).cast("double")).select(
         "sku_key",
         "revenue",
-        (F.col("so_far") / all_revenue).alias("cumulative_share"),
+        F.expr("so_far / all_revenue as cumulative_share"),
         _first_class("ABC", share_before < A_SHARE, share_before < B_SHARE).alias("abc"),
         "variation",
         _first_class("XYZ", variation <= X_VARIATION, variation <= Y_VARIATION).alias("xyz"),
@@ -75,16 +74,16 @@ def safety_stock_levels(
     spread = daily_units(year).groupBy("sku_key").agg(
         (F.sum("units") / days).alias("mean_units"), padded_stddev("units", days).alias("deviation")
     )
-    safety_units = SERVICE_FACTOR * F.col("deviation") * F.sqrt("lead_days")
-    needed_days = safety_units / F.col("mean_units")
+    safety_units = f"{SERVICE_FACTOR} * deviation * sqrt(lead_days)"
+    needed_days = f"{safety_units} / mean_units"
     return products.where("lead_days > 0").join(spread, "sku_key").select(
         "sku",
         "lead_days",
         "safety_days",
         "mean_units",
         "deviation",
-        safety_units.alias("safety_units"),
-        needed_days.alias("needed_days"),
+        F.expr(safety_units).alias("safety_units"),
+        F.expr(needed_days).alias("needed_days"),
         F.ifnull(F.col("safety_days") < settled(needed_days), F.lit(True)).alias("too_low"),
     )
 

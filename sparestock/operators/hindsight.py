@@ -161,8 +161,8 @@ def projection_backtest(sales: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
             "ifnull(actual, 0) as actual_units",
         )
     )
-    flat_error = settled(F.expr("abs(flat_units - actual_units)"))
-    seasonal_error = settled(F.expr("abs(seasonal_units - actual_units)"))
+    flat_error = settled("abs(flat_units - actual_units)")
+    seasonal_error = settled("abs(seasonal_units - actual_units)")
     winner = (
         F.when(seasonal_error < flat_error, "seasonal")
         .when(flat_error < seasonal_error, "flat")

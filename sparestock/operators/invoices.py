@@ -1,7 +1,9 @@
 """Supplier invoices as evidence that goods have arrived."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +21,9 @@ NOTE_SEPARATOR = ", "
 class Export(NamedTuple):
     """One purchase export. Exports sort from the oldest to the newest."""
 
+    created_on: date
     created_micros: int
     source_file: str
-    created_on: date
 
     def rows(self) -> Column:
         """The condition that picks this export's rows; it reaches the scan."""
@@ -29,13 +31,11 @@ class Export(NamedTuple):
         return (F.col("file_created_at") == created_at) & (F.col("source_file") == self.source_file)
 
 
-def list_exports(exports: DataFrame) -> list[Export]:
-    """The files that the rows come from, oldest first: the listing of one folder."""
-    names = exports.select("file_created_at", "source_file").distinct()
-    listing = names.select(
-        F.unix_micros("file_created_at"), "source_file", utc_date("file_created_at")
-    )
-    return sorted(Export(*row) for row in listing.collect())
+def daily_exports(exports: DataFrame) -> list[Export]:
+    """The last export of each day that has one, oldest first. No other is ever in force."""
+    by_day = exports.groupBy(utc_date("file_created_at"))
+    last = by_day.agg(F.max(F.struct(F.unix_micros("file_created_at"), "source_file")))
+    return sorted(Export(day, *export) for day, export in last.collect())
 
 
 def export_in_force(listing: list[Export], day: date) -> Export | None:
@@ -43,10 +43,14 @@ def export_in_force(listing: list[Export], day: date) -> Export | None:
     return max((export for export in listing if export.created_on <= day), default=None)
 
 
+def rows_of_exports(exports: DataFrame, chosen: Iterable[Export]) -> DataFrame:
+    """The rows of a few exports."""
+    return exports.where(reduce(or_, (export.rows() for export in chosen), F.lit(False)))
+
+
 def newest_export(exports: DataFrame) -> DataFrame:
     """The rows of the newest export."""
-    listing = list_exports(exports)
-    return exports.where(listing[-1].rows()) if listing else exports
+    return rows_of_exports(exports, daily_exports(exports)[-1:])
 
 
 def goods_invoices(exports: DataFrame, warehouses: Mapping[int, str] = WAREHOUSES) -> DataFrame:

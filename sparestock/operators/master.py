@@ -1,6 +1,6 @@
 """The hand-kept product master and supplier terms, reduced to one row per key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.config import NO_SUPPLIER, VAT_FACTOR
@@ -15,19 +15,23 @@ def current_products(products: DataFrame) -> DataFrame:
     return last_rows(with_sku_key(products), "sku_key")
 
 
+def supplier_name() -> Column:
+    """The supplier that a master row is planned and ordered under."""
+    return F.ifnull(non_empty(stripped("supplier")), F.lit(NO_SUPPLIER))
+
+
 def planned_products(products: DataFrame) -> DataFrame:
     """The active, plain products that purchases are planned for, with their cost net of VAT."""
     active = current_products(products).where("state = 'Activo' and kind = 'Producto'")
-    cost = or_zero("cost")
     return active.select(
         "sku_key",
-        F.ifnull(non_empty(stripped("supplier")), F.lit(NO_SUPPLIER)).alias("supplier"),
+        supplier_name().alias("supplier"),
         "sku",
         "product_name",
         "category",
         "supplier_id",
-        cost.alias("cost"),
-        cents(cost / VAT_FACTOR).alias("net_cost"),
+        or_zero("cost").alias("cost"),
+        cents(f"ifnull(cost, 0) / {VAT_FACTOR}").alias("net_cost"),
     )
 
 

@@ -8,23 +8,28 @@ from sparestock.functions.numbers import or_zero
 from sparestock.functions.text import text_key
 from sparestock.operators.keys import stack, with_sku_key
 from sparestock.operators.orders import OrderBook, is_filled, is_open, order_fill, order_headers
-from sparestock.operators.skew import lookup, running_totals
+from sparestock.operators.skew import lookup, rows_to_slice, running_totals
 from sparestock.sources.scratch import materialize
+from sparestock.sources.tables import empty_table
+
+OUTCOME_SCHEMA = "order_id string, new_state string, top_up boolean, remove boolean"
 
 
 def apply_outcomes(book: OrderBook, outcomes: DataFrame) -> OrderBook:
-    """Give orders their ``new_state``, and receive all their lines in full where ``top_up`` is set.
+    """Apply one row per order, with any columns of ``OUTCOME_SCHEMA``, to both tables.
 
-    The outcomes, one row per order, are materialized because both tables are rewritten from them.
+    An order takes its ``new_state``. With ``top_up`` all its lines are received in full, and with
+    ``remove`` it is deleted.
     """
-    outcomes = materialize(outcomes.select("order_id", "new_state", "top_up"))
-    orders = book.orders.join(outcomes, "order_id", "left")
-    lines = book.lines.join(outcomes, "order_id", "left")
+    outcomes = materialize(stack([empty_table(outcomes.sparkSession, OUTCOME_SCHEMA), outcomes]))
+
+    def rewritten(table: DataFrame, column: str, value: str) -> DataFrame:
+        kept = table.join(outcomes, "order_id", "left").where("remove is not true")
+        return kept.withColumn(column, F.expr(value)).select(table.columns)
+
     return OrderBook(
-        orders.withColumn("state", F.ifnull("new_state", "state")).select(book.orders.columns),
-        lines.withColumn("received", F.expr("if(top_up, ordered, received)")).select(
-            book.lines.columns
-        ),
+        rewritten(book.orders, "state", "ifnull(new_state, state)"),
+        rewritten(book.lines, "received", "if(top_up, ordered, received)"),
     )
 
 
@@ -109,39 +114,65 @@ def replay_commands(book: OrderBook, commands: DataFrame) -> OrderBook:
     order as received overwrites its quantities, so only the commands after the last such mark
     matter, and those can only add units or reopen the order.
     """
-    book = set_order_status(delete_orders(book, commands), _last_top_ups(commands))
-    events = materialize(_effective_events(book, commands))
-    outcomes = events.groupBy("order_id").agg(F.expr("max_by(new_state, command_id) as new_state"))
-    receipts = events.where("sku_key is not null")
-    return OrderBook(_with_states(book.orders, outcomes), add_receipts(book.lines, receipts))
+    starts = materialize(_starting_points(book, commands))
+    events = materialize(_effective_events(book, commands, starts))
+    last_states = events.groupBy("order_id").agg(F.expr("max_by(new_state, command_id) as state"))
+    new_state = F.ifnull("state", F.when(F.col("top_up"), RECEIVED)).alias("new_state")
+    outcomes = starts.join(last_states, "order_id", "left")
+    book = apply_outcomes(book, outcomes.select("order_id", new_state, "top_up", "remove"))
+    return book._replace(lines=add_receipts(book.lines, events.where("sku_key is not null")))
+
 
+def _reopenings(commands: DataFrame) -> DataFrame:
+    return state_commands(commands).where(F.col("new_state") == IN_TRANSIT)
 
-def _last_top_ups(commands: DataFrame) -> DataFrame:
-    top_ups = state_commands(commands).where(F.col("new_state") == RECEIVED)
-    return top_ups.groupBy("order_id", "action", "new_state").agg(
-        F.max("command_id").alias("command_id")
+
+def _starting_points(book: OrderBook, commands: DataFrame) -> DataFrame:
+    """Each commanded order as its last top-up leaves it, and the command that next reopens it."""
+    is_top_up = (F.col("action") == "set_state") & (F.col("new_state") == RECEIVED)
+    marks = commands.groupBy("order_id").agg(
+        F.bool_or(F.col("action") == "delete").alias("remove"),
+        F.max(F.when(is_top_up, F.col("command_id"))).alias("topped_up_at"),
+    )
+    next_reopening = (
+        lookup(_reopenings(commands), marks, "order_id")
+        .where("topped_up_at is null or command_id > topped_up_at")
+        .groupBy("order_id")
+        .agg(F.min("command_id").alias("reopened_at"))
+    )
+    top_up = F.expr("topped_up_at is not null and row_id is not null")
+    return (
+        marks.join(next_reopening, "order_id", "left")
+        .join(order_headers(book.orders), "order_id", "left")
+        .join(order_fill(book.lines), "order_id", "left")
+        .withColumns({"top_up": top_up, "starts_open": is_open() & ~top_up})
+        .selectExpr(
+            "order_id",
+            "remove",
+            "top_up",
+            "starts_open",
+            "if(row_id is null, null, reopened_at) as reopened_at",
+            "ordered_units",
+            "if(top_up, ordered_units, received_units) as received_units",
+        )
     )
 
 
-def _effective_events(book: OrderBook, commands: DataFrame) -> DataFrame:
+def _effective_events(book: OrderBook, commands: DataFrame, starts: DataFrame) -> DataFrame:
     """The receipts and reopenings after the last top-up that take effect, and the state they leave.
 
     Receipts count from the moment the order is open until the one that fills it. From then on
     each closes it again at once, so a receipt counts only directly after a reopening.
     """
-    reopenings = state_commands(commands).where(F.col("new_state") == IN_TRANSIT)
-    events = stack(
-        [
-            receipt_commands(book, commands).withColumn("reopens", F.lit(False)),
-            reopenings.selectExpr("order_id", "command_id", "0L as gain", "true as reopens"),
-        ]
-    )
-    live = lookup(events, _openings(book, commands, reopenings), "order_id", "inner").where(
-        "starts_open or command_id >= reopened_at"
-    )
-    counted = running_totals(
-        live, {"step": F.lit(1), "gained": F.col("gain")}, ["command_id"], ["order_id"]
-    )
+    receipts = receipt_commands(book, commands).withColumn("reopens", F.lit(False))
+    reopenings = _reopenings(commands).selectExpr(
+        "order_id", "command_id", "0L as gain", "true as reopens"
+    )
+    events = stack([receipts, reopenings]).join(starts, "order_id")
+    live = events.where("not remove and (starts_open or command_id >= reopened_at)")
+    totals = {"step": F.lit(1), "gained": F.col("gain")}
+    max_rows = rows_to_slice(commands, "order_id")
+    counted = materialize(running_totals(live, totals, ["command_id"], ["order_id"], max_rows))
     reopened = counted.where("reopens").selectExpr(
         "order_id", "step + 1 as step", "true as follows_reopening"
     )
@@ -159,29 +190,6 @@ def _effective_events(book: OrderBook, commands: DataFrame) -> DataFrame:
     )
 
 
-def _openings(book: OrderBook, commands: DataFrame, reopenings: DataFrame) -> DataFrame:
-    """Per order, whether it is open after its last top-up, when it next opens, and its totals."""
-    top_ups = _last_top_ups(commands).selectExpr("order_id", "command_id as topped_up_at")
-    first_reopening = (
-        lookup(reopenings, top_ups, "order_id")
-        .where("topped_up_at is null or command_id > topped_up_at")
-        .groupBy("order_id")
-        .agg(F.min("command_id").alias("reopened_at"))
-    )
-    return (
-        order_headers(book.orders)
-        .join(first_reopening, "order_id", "left")
-        .join(order_fill(book.lines), "order_id", "left")
-        .select(
-            "order_id",
-            is_open().alias("starts_open"),
-            "reopened_at",
-            "ordered_units",
-            "received_units",
-        )
-    )
-
-
 def _with_states(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
     changed = lookup(orders, outcomes, "order_id")
     return changed.withColumn("state", F.ifnull("new_state", "state")).select(orders.columns)

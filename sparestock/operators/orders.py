@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sparestock.config import FILL_PERCENT, OPEN_STATES
 from sparestock.functions import as_column
 from sparestock.functions.numbers import total
+from sparestock.functions.text import text_key
 from sparestock.operators.keys import last_rows, with_sku_key
-from sparestock.operators.skew import lookup, numbered
+from sparestock.operators.skew import lookup, numbered, rows_to_slice
 
 # A SKU's open lines are served oldest order first; an order without a date counts as oldest.
 QUEUE_ORDER = ["order_date", "order_id", "line_id"]
@@ -60,7 +61,12 @@ def open_order_lines(book: OrderBook) -> DataFrame:
     lines = open_lines(book).select(
         "line_id", "order_id", "supplier", "order_date", "sku_key", "ordered", "received"
     )
-    return queued(lines, book.lines.count())
+    return queued(lines, queue_rows(book))
+
+
+def queue_rows(book: OrderBook) -> int:
+    """The ``max_rows`` of any running total over each SKU's lines."""
+    return rows_to_slice(book.lines, text_key("sku"))
 
 
 def queued(lines: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -80,7 +86,8 @@ def pending_lines(book: OrderBook, order_ids: DataFrame | None = None) -> DataFr
     lines = lines_of_open_orders(book).select("line_id", "order_id", *shown)
     if order_ids is not None:
         lines = lookup(lines, order_ids.distinct(), "order_id", "left_semi")
-    sheets = numbered(lines, "position", ["sku", "line_id"], ["order_id"], book.lines.count())
+    max_rows = rows_to_slice(book.lines, "order_id")
+    sheets = numbered(lines, "position", ["sku", "line_id"], ["order_id"], max_rows)
     return sheets.selectExpr(
         "line_id", "order_id", "int(position) as position", *shown, "ordered - received as proposed"
     )

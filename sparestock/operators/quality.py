@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparestock.config import ERP_PAGE_SIZE, OPEN_STATES, RECEIVED
-from sparestock.functions.numbers import or_zero, total
+from sparestock.functions.numbers import checksum, or_zero, total
 from sparestock.functions.text import id_stem, or_empty, text_key
 from sparestock.operators.keys import stack
 from sparestock.operators.orders import OrderBook, order_fill, order_headers
@@ -112,9 +112,9 @@ def snapshot_health(snapshots: DataFrame, min_share: float = 0.8) -> DataFrame:
     checksum per warehouse and day, so only those sums are shuffled.
     """
     warehouse = ["account", "warehouse_id"]
-    content = [part for name in ["sku", *FIGURES] for part in (F.isnull(name), name)]
+    content = checksum("sku", *FIGURES)
     syncs = snapshots.groupBy(*warehouse, F.col("snapshot_date").alias("synced_on")).agg(
-        F.count("*").alias("sku_rows"), F.bit_xor(F.xxhash64(*content)).alias("checksum")
+        F.count("*").alias("sku_rows"), F.bit_xor(content).alias("checksum")
     )
     in_order = Window.partitionBy(warehouse).orderBy("synced_on")
     last_day = snapshots.agg(F.max("snapshot_date")).scalar()

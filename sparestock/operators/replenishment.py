@@ -51,31 +51,34 @@ def planning_base(products: DataFrame, demand: DataFrame, stock: DataFrame) -> D
 
 def replenishment(base: DataFrame) -> DataFrame:
     """Add projected demand, cover, units to order, status and priority to a seasonal base."""
-    stock, rate, lead = F.col("stock"), F.col("projected_daily_demand"), F.col("lead_days")
-    coef = F.ifnull("coef", F.lit(1.0))
-    shortfall = rate * (lead + F.col("safety_days")) - stock
+    rate, coef = "projected_daily_demand", "ifnull(coef, 1)"
+    shortfall = not_negative(whole(f"{rate} * (lead_days + safety_days) - stock"))
     figures = {
         "seasonal_coef": cents(coef),
-        "days_of_cover": F.when(settled(rate) != 0, whole(F.try_divide(stock, rate))),
-        "units_to_order": F.when(lead.isNull(), 0).otherwise(whole(not_negative(shortfall))),
+        "days_of_cover": F.when(settled(rate) != 0, whole(f"try_divide(stock, {rate})")),
+        "units_to_order": F.when(F.isnull("lead_days"), 0).otherwise(shortfall),
         "peak_units": or_zero("peak_units"),
-        "urgency": _urgency(),
+        "urgency": _urgency(rate),
     }
     return (
-        base.withColumn("projected_daily_demand", F.col("daily_demand") * coef)
+        base.withColumn(rate, F.expr(f"daily_demand * {coef}"))
         .withColumns(figures)
         .withColumns({"status": _stock_status(), "priority": _purchase_priority()})
         .drop("urgency")
     )
 
 
-def _urgency() -> Column:
+def _lasts_at_most(days: str, rate: str) -> Column:
+    """Whether the stock is used up within so many days at that daily rate."""
+    return settled("stock") <= settled(f"{rate} * ({days})")
+
+
+def _urgency(rate: str) -> Column:
     """The priority that stock and demand alone call for."""
-    rate, lead = F.col("projected_daily_demand"), F.col("lead_days")
     stock, selling, still = settled("stock"), settled(rate) > 0, settled(rate) == 0
     return (
-        F.when(selling & (stock <= settled(rate * lead)), CRITICAL)
-        .when(selling & (stock <= settled(rate * (lead + F.col("safety_days")))), REORDER)
+        F.when(selling & _lasts_at_most("lead_days", rate), CRITICAL)
+        .when(selling & _lasts_at_most("lead_days + safety_days", rate), REORDER)
         .when(selling, COVERED)
         .when(still & (stock == 0), SOLD_OUT)
         .when(still & (stock > 0), IDLE)
@@ -118,7 +121,7 @@ def reorder_points(demand: DataFrame, products: DataFrame, supplier_terms: DataF
     return (
         demand.join(lookup(records, terms, "supplier_id"), "sku_key", "left")
         .fillna({"lead_days": DEFAULT_LEAD_DAYS, "safety_days": DEFAULT_SAFETY_DAYS})
-        .withColumn("reorder_point", whole(F.expr("daily_demand * (lead_days + safety_days)")))
+        .withColumn("reorder_point", whole("daily_demand * (lead_days + safety_days)"))
     )
 
 
@@ -135,19 +138,19 @@ def stock_traffic_light(
         .join(sales_totals, "sku_key", "left")
         .fillna(0, ["daily_demand", "total_units", "sale_days"])
     )
-    stock, rate, lead = F.col("stock"), F.col("daily_demand"), F.col("lead_days")
-    protected_days = lead + F.col("safety_days")
-    cover = F.when(rate == 0, ENDLESS_COVER_DAYS).otherwise(whole(F.try_divide(stock, rate)))
+    rate, still = "daily_demand", F.expr("daily_demand = 0")
+    cover = F.when(still, ENDLESS_COVER_DAYS).otherwise(whole(f"try_divide(stock, {rate})"))
+    shortfall = whole(f"{rate} * (lead_days + safety_days + {REVIEW_DAYS}) - stock")
     light = (
-        F.when(rate == 0, "SIN_MOVIMIENTO")
-        .when(settled(stock) <= settled(rate * lead), "ROJO")
-        .when(settled(stock) <= settled(rate * protected_days), "AMARILLO")
+        F.when(still, "SIN_MOVIMIENTO")
+        .when(_lasts_at_most("lead_days", rate), "ROJO")
+        .when(_lasts_at_most("lead_days + safety_days", rate), "AMARILLO")
         .otherwise("VERDE")
     )
     figures = {
         "sku": F.col("sku_key"),
         "days_of_cover": cover,
-        "suggested_units": whole(not_negative(rate * (protected_days + REVIEW_DAYS) - stock)),
+        "suggested_units": not_negative(shortfall),
         "light": light,
         "computed_at": F.lit(run_at),
     }

@@ -11,6 +11,9 @@ from sparestock.sources.scratch import materialize
 
 LINE_KEY = [*VOUCHER_KEY, "sku"]
 
+# So many voucher keys make a broadcast table of about 50 MB.
+MAX_BROADCAST_VOUCHERS = 500_000
+
 
 class Copies(NamedTuple):
     """A history split by how often each line was loaded.
@@ -54,13 +57,22 @@ def split_copies(sales: DataFrame) -> Copies:
     )
 
 
-def unrevised_sales(sales: DataFrame, vouchers: DataFrame) -> DataFrame:
+def unrevised_sales(
+    sales: DataFrame, vouchers: DataFrame, max_broadcast: int = MAX_BROADCAST_VOUCHERS
+) -> DataFrame:
     """The stored lines that the latest version of their voucher neither voids nor replaces.
 
-    Lines that are older than every revised voucher pass without a join.
+    The history's wide rows are never all shuffled. A few revised keys are broadcast. With more,
+    the days that hold their lines are looked up first, and only those days go through the join.
     """
     kind = F.col("header.kind")
-    revised = vouchers.where((kind != SALE) | ((kind == SALE) & F.isnotnull("detail")))
-    is_recent = as_recent_as(revised)
-    recent = sales.where(is_recent).join(revised.select(VOUCHER_KEY), VOUCHER_KEY, "left_anti")
-    return sales.where(~is_recent.eqNullSafe(True)).unionByName(recent)
+    is_revised = (kind != SALE) | ((kind == SALE) & F.isnotnull("detail"))
+    revised = vouchers.where(is_revised).select(VOUCHER_KEY)
+    if revised.count() <= max_broadcast:
+        return sales.join(F.broadcast(revised), VOUCHER_KEY, "left_anti").select(sales.columns)
+
+    stored = sales.where(as_recent_as(revised)).join(revised, VOUCHER_KEY, "left_semi")
+    days = [row.sale_date for row in stored.select("sale_date").dropna().distinct().collect()]
+    is_affected = F.isnull("sale_date") | F.col("sale_date").isin(days)
+    kept = sales.where(is_affected).join(revised, VOUCHER_KEY, "left_anti")
+    return sales.where(~is_affected).unionByName(kept)

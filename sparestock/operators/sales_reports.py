@@ -13,6 +13,9 @@ from sparestock.operators.master import with_category
 from sparestock.operators.orders import OrderBook, dated_lines
 from sparestock.operators.staging import clean_returns, daily_units, firm_sales
 
+# A block of voucher ids is so many integers of 64 bits, with one bit per id.
+BLOCK_WORDS = 8
+
 
 def month_label(first_day: str) -> Column:
     """A month as yyyy-MM, or 'TODOS' in a row that covers all months."""
@@ -23,21 +26,34 @@ def month_label(first_day: str) -> Column:
 def sales_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and distinct vouchers by month, category and channel, with all subtotals.
 
-    Vouchers are counted by a distinct aggregate, which Spark spreads by voucher, so not even the
-    grand total gathers them in one task.
+    Vouchers are counted exactly, as bits in blocks of consecutive ids. A block is a group of its
+    own, so not even the grand total gathers them in one task, and as ids are issued in sequence
+    there are far fewer blocks to shuffle than vouchers.
     """
-    dimensions = ["month", "category", "origin"]
+    dimensions, block = ["month", "category", "origin"], ["account", "block"]
     lines = with_category(firm_sales(sales), products).withColumns(
-        {"month": F.trunc("sale_date", "month"), "origin": or_empty("origin")}
+        {
+            "month": F.trunc("sale_date", "month"),
+            "origin": or_empty("origin"),
+            "word": F.expr(f"pmod(shiftright(voucher_id, 6), {BLOCK_WORDS})"),
+            "bit": F.expr("shiftleft(1L, int(voucher_id & 63))"),
+        }
     )
-    groups = lines.rollup(*dimensions).agg(
-        (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.count_distinct("account", "voucher_id").alias("vouchers"),
+    in_block = " + ".join(f"bit_count(bit_or(if(word = {n}, bit, 0)))" for n in range(BLOCK_WORDS))
+    levels = [[*dimensions[:level], *block] for level in range(len(dimensions) + 1)]
+    blocks = (
+        lines.withColumn("block", F.expr("shiftright(voucher_id, 6) - word"))
+        .groupingSets(levels, *dimensions, *block)
+        .agg(
+            (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.expr(in_block).alias("vouchers"),
+        )
     )
-    labelled = groups.withColumn("month", month_label("month")).fillna(ALL, dimensions)
-    return labelled.select("level", *dimensions, "lines", "units", "vouchers")
+    sums = [F.sum(name).alias(name) for name in ("lines", "units", "vouchers")]
+    groups = blocks.groupBy("level", *dimensions).agg(*sums)
+    return groups.withColumn("month", month_label("month")).fillna(ALL, dimensions)
 
 
 def cost_of_sales(sales: DataFrame, book: OrderBook) -> DataFrame:

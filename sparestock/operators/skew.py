@@ -49,13 +49,13 @@ def running_totals(
     of about equal size, wherever the groups end. Each slice is summed on its own, and a group
     that began in an earlier slice adds what it had reached there.
 
-    ``max_rows`` is a known upper bound of the row count, which saves storing and counting the
-    rows. It only sets the number of slices and never changes the result.
+    ``max_rows`` is an upper bound of the row count or a ``rows_to_slice``, and saves storing and
+    counting the rows. It only sets the number of slices and never changes the result.
     """
     if max_rows is None:
         rows = materialize(rows)
-        max_rows = rows.count()
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        max_rows = rows_to_slice(rows, *by)
+    slice_rows = _slice_rows(rows)
     if max_rows <= slice_rows:
         return rows.withColumns(_sums_so_far(totals, by, order))
 
@@ -71,6 +71,20 @@ def running_totals(
     )
 
 
+def rows_to_slice(rows: DataFrame, *by: Column | str) -> int:
+    """The row count, or 0 if every group fits into one slice and a plain window will do.
+
+    It holds for any subset of the rows too, so it can be taken from a table that is cheap to scan.
+    """
+    count, slice_rows = rows.count(), _slice_rows(rows)
+    too_large = rows.groupBy(*by).count().where(F.col("count") > slice_rows)
+    return 0 if count <= slice_rows or too_large.isEmpty() else count
+
+
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def _sums_so_far(
     totals: Mapping[str, Column], by: Sequence[str], order: Sequence[Column | str]
 ) -> dict[str, Column]:

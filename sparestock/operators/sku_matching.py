@@ -40,7 +40,7 @@ def orphan_sku_matches(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def _signatures(codes: DataFrame, if_longer: int, if_shorter: int) -> DataFrame:
     """A code's signatures as the longer of two codes, as the shorter, and as neither."""
-    shortened = spread(codes, "sku_key").withColumn("shortened", one_character_less("sku_key"))
+    shortened = spread(codes).withColumn("shortened", one_character_less("sku_key"))
     return shortened.selectExpr(
         *codes.columns,
         f"""inline(concat(

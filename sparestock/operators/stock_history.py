@@ -133,13 +133,13 @@ def inventory_turnover(
 def reorder_alerts(levels: DataFrame, watched: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The snapshots that take a watched SKU from above its ``reorder_point`` to or below it.
 
-    ``levels`` is ``daily_stock``. Each level is entered twice, as the stock of its own date and as
-    the stock before the next, so a SKU that vanishes from a snapshot is still looked at.
+    ``levels`` are keyed snapshot rows. Each is entered twice, as stock of its own date and as stock
+    before the next, so a SKU that vanishes from a snapshot is still looked at.
     """
     calendar = snapshot_calendar(levels.sparkSession, dates)
     entries = levels.join(calendar, "snapshot_date").selectExpr(
         "sku_key",
-        """stack(2, snapshot_date, 0d, stock, next_date, stock, 0d)
+        """stack(2, snapshot_date, 0d, available, next_date, available, 0d)
             as (snapshot_date, stock_before, stock)""",
     )
     steps = (

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparestock.functions.numbers import MILLIONTHS, not_negative, or_zero, settled, total
+from sparestock.functions.numbers import MILLIONTHS, or_zero, settled, total
 from sparestock.operators.keys import stack
-from sparestock.operators.orders import OrderBook, dated_lines
+from sparestock.operators.orders import OrderBook, dated_lines, queue_rows
 from sparestock.operators.skew import lookup, running_totals
 from sparestock.operators.staging import firm_sales
 from sparestock.operators.stock import stock_by_sku
@@ -56,7 +56,7 @@ def projected_stockouts(
     return short.groupBy("sku_key", "sku").agg(
         F.date_add(F.lit(as_of), F.min("first_short")).alias("stockout_date"),
         F.expr("int(sum(last_short - first_short + 1)) as short_days"),
-        F.ceil(settled(F.expr("max(rate * last_short - supply)"))).alias("worst_shortfall"),
+        F.ceil(settled("max(rate * last_short - supply)")).alias("worst_shortfall"),
         F.date_add(F.lit(as_of), F.min("next_day")).alias("next_delivery"),
     )
 
@@ -88,13 +88,13 @@ def overstock_value(
     """The stock beyond so many days of projected demand, its cost, and how long it lay idle."""
     past = firm_sales(sales).where(F.col("sale_date") <= as_of)
     last_sold = past.groupBy("sku_key").agg(F.max("sale_date").alias("last_sold"))
-    excess = F.col("stock") - days * not_negative("projected_daily_demand")
+    excess = f"stock - {days} * greatest(projected_daily_demand, 0)"
     return plan.where(settled(excess) > 0).join(last_sold, "sku_key", "left").select(
         "sku",
         "supplier",
         "stock",
-        excess.alias("excess_units"),
-        (excess * F.col("net_cost")).alias("excess_value"),
+        F.expr(f"{excess} as excess_units"),
+        F.expr(f"({excess}) * net_cost as excess_value"),
         F.when(settled("projected_daily_demand") > 0, "slow").otherwise("dead").alias("kind"),
         F.datediff(F.lit(as_of), "last_sold").alias("idle_days"),
     )
@@ -112,7 +112,7 @@ def stock_valuation(snapshot: DataFrame, book: OrderBook, as_of: date) -> DataFr
     )
     newest_first = [F.desc("order_date"), F.desc("line_id")]
     piled = running_totals(
-        lots, {"piled": F.col("received")}, newest_first, ["sku_key"], book.lines.count()
+        lots, {"piled": F.col("received")}, newest_first, ["sku_key"], queue_rows(book)
     )
     placed = piled.withColumn("placed", F.expr("least(received, on_hand - (piled - received))"))
     units, age = F.col("placed"), F.datediff(F.lit(as_of), "order_date")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sparestock.config import VOID_STATES
 from sparestock.functions.dates import utc_date, written_date
-from sparestock.functions.numbers import parse_number, settled, total
-from sparestock.functions.text import non_empty, or_empty, stripped, text_key
+from sparestock.functions.numbers import number_sql, settled, total
+from sparestock.functions.text import non_empty, or_empty, stripped_sql, text_key
 from sparestock.operators.keys import stack
 from sparestock.operators.skew import lookup
 from sparestock.sources import erp
@@ -29,7 +29,7 @@ ITEMS = "array<struct<code string, quantity string, name string>>"
 ACCOUNT_GROUPS = 256
 
 
-def voucher_kind(voucher_type: Column | str, state: Column | str) -> Column:
+def voucher_kind(voucher_type: str, state: str) -> Column:
     """Credit notes are returns even when void; quotations, tickets and invoices are sales."""
     code = text_key(voucher_type)
     family = code.substr(1, 2)
@@ -161,14 +161,12 @@ def not_yet_in(vouchers: DataFrame, history: DataFrame) -> DataFrame:
 
 def _items() -> Column:
     """A detail's items with a stripped ``sku`` and a ``quantity`` that is null for non-numbers."""
-    return F.transform(
-        "detail.items",
-        lambda item, position: F.struct(
-            stripped(item["code"]).alias("sku"),
-            position.alias("position"),
-            parse_number(item["quantity"]).alias("quantity"),
-            or_empty(item["name"]).alias("product_name"),
-        ),
+    return F.expr(
+        f"""transform(detail.items, (item, place) -> struct(
+            {stripped_sql("item.code")} as sku,
+            place,
+            {number_sql("item.quantity")} as quantity,
+            ifnull(item.name, '') as product_name))"""
     )
 
 
@@ -209,9 +207,8 @@ def return_lines(vouchers: DataFrame) -> DataFrame:
 def load_counts(vouchers: DataFrame, kind: str) -> DataFrame:
     """One row that says how many vouchers of a kind a batch lists and what had to be skipped."""
     wanted = F.col("header.kind") == kind
-    non_numbers = F.filter(
-        "detail.items.quantity", lambda text: text.isNotNull() & parse_number(text).isNull()
-    )
+    is_no_number = f"text is not null and {number_sql('text')} is null"
+    non_numbers = F.expr(f"filter(detail.items.quantity, text -> {is_no_number})")
     return vouchers.agg(
         F.count_if(wanted).alias("vouchers_found"),
         F.count_if(wanted & F.isnull("detail")).alias("vouchers_without_detail"),
@@ -234,7 +231,7 @@ def orphan_report(
     by_sku = unknown.join(listed, VOUCHER_KEY).groupBy("sku")
     sold = by_sku.agg(
         F.min_by(F.struct("product_name", "account"), "listed").alias("first"),
-        settled(F.sum("quantity")).try_cast("long").alias("units_sold"),
+        settled("sum(quantity)").try_cast("long").alias("units_sold"),
     )
     return sold.select(
         F.lit(detected_on).cast("date").alias("detected_on"), "sku", "first.*", "units_sold"

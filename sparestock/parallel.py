@@ -21,7 +21,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows ahead of a step that multiplies them.
+    """Partition rows, by the keys or else evenly, ahead of a step that multiplies them.
 
     The number of partitions is fixed, or Spark would merge them by their size before that step.
     """

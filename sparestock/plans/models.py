@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparestock.config import DAILY_RUN_TIME, DEFAULT_AS_OF
 from sparestock.operators import demand, master, replenishment, seasonality, staging, stock
 from sparestock.operators.keys import without_sku_key
+from sparestock.operators.skew import rows_to_slice
 from sparestock.sources.store import Store
 
 # The published models by layer, each after the models that it reads.
@@ -167,7 +168,8 @@ class Models:
 
     @cached_property
     def purchase_plan(self) -> DataFrame:
-        return replenishment.purchase_plan(self.plan, self.run_at, self.product_count)
+        max_rows = rows_to_slice(self.products, master.supplier_name())
+        return replenishment.purchase_plan(self.plan, self.run_at, max_rows)
 
     @cached_property
     def stock_traffic_light(self) -> DataFrame:

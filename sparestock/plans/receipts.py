@@ -107,7 +107,7 @@ def detect_receipts(
     increases, unrecorded, signal = _gather_evidence(store, comparisons, exports_dir, rules)
     lines = receipts.creditable_lines(book)
     signals = receipts.receipt_signals(lines, increases, unrecorded, signal, rules)
-    credits = receipts.allocate_receipts(signals, rules, book.lines.count())
+    credits = receipts.allocate_receipts(signals, rules, orders.queue_rows(book))
 
     day = {"day": F.lit(as_of)}
     with store.change("reconcile_receipts") as change:
@@ -147,7 +147,7 @@ def receipt_signals(
     comparisons = _latest_comparison(store, as_of)
     increases, unrecorded, signal = _gather_evidence(store, comparisons, exports_dir, CAREFUL)
     book = read_order_book(store)
-    lines = orders.queued(receipts.creditable_lines(book), book.lines.count())
+    lines = orders.queued(receipts.creditable_lines(book), orders.queue_rows(book))
     signals = without_sku_key(receipts.receipt_signals(lines, increases, unrecorded, signal))
     return signals.select(
         "line_id", "order_id", "sku", "queue_position", "arrived", F.lit(signal).alias("signal")

@@ -14,8 +14,8 @@ EXPORT_SCHEMA = """
     invoice_number string, supplier string, doc_type string, warehouse string, category string"""
 PARTITION_PREFIX = "source_file="
 
-# Spreadsheet CSV: a header line, doubled quotes and line breaks inside quotes. An empty cell is null
-# in any case; naming another text for null keeps a quoted empty one as ''.
+# Spreadsheet CSV: a header line, doubled quotes and line breaks inside quotes. An empty cell is
+# null in any case; naming another text for null keeps a quoted empty one as ''.
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparestock.functions.numbers import total
+from sparestock.functions.numbers import checksum, total
 from sparestock.operators.keys import stack, with_sku_key
 from sparestock.operators.staging import clean_sales
 from sparestock.sources.store import Store
@@ -24,11 +24,17 @@ def stream_weekly_demand(
     reads only its own dates. The weeks are stored by quarter, and a batch rewrites only its own.
     """
     store = Store(spark, data_dir, store_dir)
-    lines = clean_sales(landing(store, "raw_sales", pace))
+    lines = _compact(clean_sales(landing(store, "raw_sales", pace)))
     run_stream(store, "stream_weekly_demand", lines, _count_new_lines, pace)
     return store.written(WEEKLY, WEEKLY_SCHEMA).drop("quarter")
 
 
+def _compact(lines: DataFrame) -> DataFrame:
+    """What is summed of each line, and a checksum that tells it from its voucher's other lines."""
+    kept = ["sale_date", "voucher_id", "sku_key", "quantity", "is_quote"]
+    return with_sku_key(lines).select(*kept, checksum(*lines.columns).alias("checksum"))
+
+
 def _count_new_lines(store: Store, lines: DataFrame) -> None:
     new_lines, weeks = lines.distinct(), store.written(WEEKLY, WEEKLY_SCHEMA)
     if store.has(COUNTED):
@@ -48,7 +54,7 @@ def _quarter(day: str) -> Column:
 
 
 def _add_to_weeks(weeks: DataFrame, lines: DataFrame) -> DataFrame:
-    additions = with_sku_key(lines).selectExpr(
+    additions = lines.selectExpr(
         "sku_key as sku",
         "trunc(sale_date, 'week') as week_start",
         "1L as lines",

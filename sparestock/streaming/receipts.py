@@ -13,12 +13,12 @@ from itertools import batched, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparestock.functions.dates import LONG_AGO
+from sparestock.functions.dates import LONG_AGO, utc_date
 from sparestock.operators import invoices, orders, receipts
+from sparestock.operators.invoices import Export
 from sparestock.operators.keys import stack
 from sparestock.operators.receipts import Comparison
-from sparestock.operators.skew import lookup
-from sparestock.operators.stock import daily_stock
+from sparestock.operators.skew import lookup, rows_to_slice
 from sparestock.parallel import concurrently
 from sparestock.plans.orders import read_order_book
 from sparestock.plans.receipts import LAST_DAY, LAST_SNAPSHOT, book_credits, read_credits
@@ -29,7 +29,7 @@ from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_stream, sna
 # A long backlog is stored in steps of so many snapshots, which is the most that a stop can undo.
 SNAPSHOTS_PER_VERSION = 32
 
-# The stock per SKU of the last snapshot seen, to compare the next with, and the mark of its date.
+# The stock of the last snapshot seen, to compare the next with, and the mark of its date.
 KEPT_LEVELS, KEPT_DATE = "compared_stock", "incremental_receipts.snapshot"
 
 
@@ -50,8 +50,7 @@ def incremental_receipts(
 
 def _detect(store: Store, batch: DataFrame) -> None:
     kept = store.marked_date(KEPT_DATE)
-    snapshots, dates = snapshots_after(batch, kept)
-    levels = daily_stock(snapshots).withColumnRenamed("stock", "available")
+    levels, dates = snapshots_after(batch, kept)
     preceding = {day: before for before, day in pairwise(dates)}
     if dates and store.has(KEPT_LEVELS):
         levels, preceding[dates[0]] = stack([store.read(KEPT_LEVELS), levels]), kept
@@ -72,34 +71,37 @@ class _Invoices:
 
     def __init__(self, store: Store, days: list[date]):
         exports = store.read("invoice_exports")
-        listing = invoices.list_exports(exports)
+        listing = invoices.daily_exports(exports)
         self._in_force = {day: invoices.export_in_force(listing, day) for day in days}
-        names = {export.source_file for export in self._in_force.values() if export}
-        goods = invoices.goods_invoices(exports.where(F.col("source_file").isin(names)))
-        unrecorded = invoices.unprocessed_invoices(goods, store.read("invoice_ledger"))
-        by_invoice = unrecorded.groupBy(invoices.INVOICE_KEY)
-        self._unrecorded = materialize(by_invoice.agg(F.collect_set("source_file").alias("files")))
-        self._used_files: list[str] = []
-        self.used = self._in_file("", LONG_AGO).limit(0)
+        relevant = invoices.rows_of_exports(exports, set(self._in_force.values()) - {None})
+        ledger = store.read("invoice_ledger")
+        unrecorded = invoices.unprocessed_invoices(invoices.goods_invoices(relevant), ledger)
+        exported_on = F.collect_set(utc_date("file_created_at")).alias("exported_on")
+        self._unrecorded = materialize(unrecorded.groupBy(invoices.INVOICE_KEY).agg(exported_on))
+        self._spent: list[date] = []
+        self.used = self._new_in(Export(LONG_AGO, 0, ""), LONG_AGO).limit(0)
 
     def new_on(self, day: date) -> DataFrame | None:
         """The invoices of the day's export that no earlier day has used, if there are any."""
         export = self._in_force[day]
-        if export is None or export.source_file in self._used_files:
+        if export is None or export.created_on in self._spent:
             return None
-        new = self._in_file(export.source_file, day)
-        return None if new.isEmpty() else new
+        new = self._new_in(export, day)
+        if new.isEmpty():
+            self._spent.append(export.created_on)
+            return None
+        return new
 
     def use(self, day: date) -> None:
         """Take the day's new invoices as recorded."""
-        name = self._in_force[day].source_file
-        self.used = stack([self.used, self._in_file(name, day)])
-        self._used_files.append(name)
+        export = self._in_force[day]
+        self.used = stack([self.used, self._new_in(export, day)])
+        self._spent.append(export.created_on)
 
-    def _in_file(self, name: str, day: date) -> DataFrame:
-        is_used = F.arrays_overlap("files", F.lit(self._used_files).cast("array<string>"))
-        new = self._unrecorded.where(F.array_contains("files", name) & ~is_used)
-        return new.withColumns({"source_file": F.lit(name), "day": F.lit(day)})
+    def _new_in(self, export: Export, day: date) -> DataFrame:
+        is_used = F.arrays_overlap("exported_on", F.lit(self._spent).cast("array<date>"))
+        new = self._unrecorded.where(F.array_contains("exported_on", export.created_on) & ~is_used)
+        return new.withColumns({"source_file": F.lit(export.source_file), "day": F.lit(day)})
 
 
 def _credit_days(
@@ -115,7 +117,7 @@ def _credit_days(
         lambda: materialize(receipts.net_stock_increases(levels, returns, comparisons)),
         lambda: _Invoices(store, days),
     )
-    max_rows = lines.count()
+    max_rows = rows_to_slice(lines, "sku_key")
     days_with_increases = {row.day for row in increases.select("day").distinct().collect()}
 
     credits = stack([read_credits(store), lines]).limit(0)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparestock.operators.keys import with_sku_key
 from sparestock.operators.stock import snapshot_dates
 from sparestock.operators.stock_feed import PLACE
 from sparestock.sources.scratch import working_tables
@@ -64,6 +65,7 @@ def run_stream(
 
 
 def snapshots_after(batch: DataFrame, last_seen: date) -> tuple[DataFrame, list[date]]:
-    """The rows and dates of a batch's later snapshots, once even if a file landed twice."""
+    """The keyed rows and the dates of a batch's later snapshots, once even if they landed twice."""
     later = batch.where(F.col("snapshot_date") > last_seen)
-    return later.select("snapshot_date", *PLACE, "available").distinct(), snapshot_dates(later)
+    rows = with_sku_key(later.select("snapshot_date", *PLACE, "available").distinct())
+    return rows.select("sku_key", "snapshot_date", "available"), snapshot_dates(later)

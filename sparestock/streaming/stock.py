@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparestock.operators import stock, stock_feed
+from sparestock.operators import stock_feed
 from sparestock.operators.keys import stack, without_sku_key
 from sparestock.operators.replenishment import reorder_points
 from sparestock.operators.stock_history import reorder_alerts
@@ -21,7 +21,7 @@ ALERTS = "stock_alerts"
 ALERTS_SCHEMA = """
     sku string, snapshot_date date, stock_before double, stock double, reorder_point bigint"""
 
-# The stock per SKU of the last snapshot that was checked for alerts, and the mark of its date.
+# The available stock of the last snapshot that was checked for alerts, and the mark of its date.
 LAST_LEVELS, LAST_CHECKED = "alerted_stock", "stream_stock_alerts.snapshot"
 
 
@@ -66,7 +66,7 @@ def _raise_alerts(store: Store, batch: DataFrame) -> None:
     snapshots, dates = snapshots_after(batch, checked)
     if not dates:
         return
-    levels = stock.daily_stock(snapshots.where("available > 0"))
+    levels = snapshots.where("available > 0")
     newest = levels.where(F.col("snapshot_date") == dates[-1])
     if store.has(LAST_LEVELS):
         levels, dates = stack([store.read(LAST_LEVELS), levels]), [checked, *dates]

@@ -22,7 +22,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # The tests run many short plans, for which the optimizing compiler only costs time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -77,7 +76,7 @@ def setting(spark) -> Iterator[Callable[[str, str], None]]:
 def as_on_a_cluster(setting) -> None:
     """Make small tables take the paths of large ones: shuffled joins and sliced running totals."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting(SLICE_ROWS_SETTING, "40")
+    setting(SLICE_ROWS_SETTING, "12")
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sparestock.operators.sales_history import unrevised_sales
 from sparestock.plans import ingest, quality
 from sparestock.sources.store import Store
 from tests.comparison import only_row, rows_of
@@ -154,6 +155,13 @@ def test_a_stopped_rewrite_keeps_the_old_history(spark, messy, store_dir, stop_b
     assert rows_of(stored.read("raw_sales")) == rows_of(original.read("raw_sales"))
 
 
+def test_revisions_too_many_to_broadcast_remove_the_same_lines(spark, messy):
+    store = Store(spark, messy)
+    sales, latest = store.read("raw_sales"), ingest.waiting_vouchers(store, latest=True)
+    kept = rows_of(unrevised_sales(sales, latest, max_broadcast=0))
+    assert kept == rows_of(unrevised_sales(sales, latest)) and len(kept) < sales.count()
+
+
 def test_revisions_replace_and_void_vouchers_once(spark, tables, store_dir):
     data_dir = tables(
         raw_sales=[sale("OLD", day(), 1, voucher_id=n) for n in (None, 1, 2, 3, 4)],

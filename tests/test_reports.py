@@ -1,4 +1,4 @@
-"""Baskets, nested bundles, replaced codes, mistyped codes and the stock history."""
+"""The reports on products, sales and stock, at the extremes that samples do not reach."""
 
 from collections import Counter
 from itertools import combinations
@@ -10,6 +10,7 @@ from sparestock.operators import baskets
 from sparestock.operators.stock_history import stock_on
 from sparestock.plans import products
 from sparestock.plans.quality import snapshot_health
+from sparestock.plans.sales import sales_rollup
 from sparestock.plans.stock import stock_history_intervals
 from sparestock.sources.store import Store
 from tests.comparison import assert_same_rows, rows_of
@@ -74,6 +75,13 @@ def test_codes_match_at_exactly_one_edit(spark, tables):
     assert rows_of(matches, "sku", "candidates", "suggested_sku") == expected
 
 
+def test_vouchers_are_counted_exactly_whatever_their_ids(spark, tables):
+    ids = [-(2**63), -513, -512, -1, 0, 1, 63, 64, 511, 512, 2**40, 2**63 - 1]
+    lines = [sale("A", day(), 1, voucher_id=n, account=a) for n in [*ids, None] for a in "aab"]
+    rollup = sales_rollup(spark, tables(raw_sales=lines))
+    assert rows_of(rollup, "level", "lines", "vouchers") == [(level, 39, 24) for level in range(4)]
+
+
 def test_every_snapshot_can_be_restored_from_the_intervals(spark, messy):
     intervals = stock_history_intervals(spark, messy)
     snapshots = Store(spark, messy).read("stock_snapshots").where("sku is not null")
