@@ -1,6 +1,7 @@
 """Groups of SKUs whose demand has the same shape over the year, by k-means."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from sparestock.config import HISTORY_MONTHS
 from sparestock.functions.dates import in_period, month_start
 from sparestock.functions.numbers import settled
 from sparestock.operators.staging import firm_sales
+from sparestock.parallel import concurrently
 from sparestock.sources.scratch import materialize
 
 # k-means can settle on a few outliers, so the best of several starts is taken.
@@ -50,5 +52,6 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    fits = (KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(vectors) for seed in SEEDS)
+    starts = [KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in SEEDS]
+    fits = concurrently(profiles.sparkSession, *(partial(start.fit, vectors) for start in starts))
     return min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)

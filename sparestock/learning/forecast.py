@@ -7,8 +7,7 @@ That aims at the median month, which for a slow seller lies well below the avera
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,13 +121,16 @@ def _fit(examples: DataFrame) -> Column:
     blend = sum(map(F.col, FEATURES)) / len(FEATURES)
     if examples.count() < MIN_TRAINING_ROWS:
         return blend
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-    regression = LinearRegression(
-        labelCol="actual_units", weightCol="weight", solver="normal", regParam=1e-6
-    )
     for _ in range(FITTING_PASSES):
         error = F.greatest(F.abs(blend - F.col("actual_units")), F.lit(SMALLEST_ERROR))
-        model = regression.fit(vectors.withColumn("weight", 1 / error))
-        terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, FEATURES))
-        blend = sum(terms, model.intercept)
+        blend = _least_squares(examples.withColumn("weight", 1 / error))
     return blend
+
+
+def _least_squares(examples: DataFrame) -> Column:
+    """One weighted fit. A single aggregate over all examples gives its four normal equations."""
+    terms = ["1", *FEATURES]
+    products = [f"sum(weight * {a} * {b})" for a in terms for b in [*terms, "actual_units"]]
+    equations = np.reshape(examples.selectExpr(*products).first(), (len(terms), -1))
+    factors, *_ = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)
+    return F.expr(" + ".join(f"{factor}d * {term}" for factor, term in zip(factors, terms)))

@@ -19,10 +19,12 @@ def lookup(
     """Join rows whose key may be hot to an aggregate with one row per key.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight from a shuffle, and an aggregate on the join key does not. Rebalancing gives it a
-    shuffle of its own, and shows its true size so that a small one is broadcast instead.
+    straight from a shuffle, and an aggregate on the join key does not. Passing its key through
+    ``least`` changes no value, but hides how it is partitioned, so it gets a shuffle of its own.
+    That also shows its true size, so that a small one is broadcast instead.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(summary.withColumns({key: F.least(key, key) for key in keys}), keys, how)
 
 
 def numbered(

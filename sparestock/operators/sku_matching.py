@@ -40,8 +40,8 @@ def orphan_sku_matches(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def _signatures(codes: DataFrame, if_longer: int, if_shorter: int) -> DataFrame:
     """A code's signatures as the longer of two codes, as the shorter, and as neither."""
-    shortened = spread(codes).withColumn("shortened", one_character_less("sku_key"))
-    return shortened.selectExpr(
+    dealt = spread(codes, F.hash("sku_key"))
+    return dealt.withColumn("shortened", one_character_less("sku_key")).selectExpr(
         *codes.columns,
         f"""inline(concat(
             transform(shortened, (rest, edit) -> struct(edit, rest)),

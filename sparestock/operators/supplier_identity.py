@@ -157,7 +157,7 @@ def _near_spellings(text: str) -> Column:
 def _signatures(names: DataFrame, *texts_by_method: Column) -> DataFrame:
     """One row per name and signature ``text``, with the place of its method in ``rank``."""
     by_method = F.posexplode(F.array(*texts_by_method)).alias("rank", "texts")
-    ranked = spread(names).select("name", "trust", "standing", by_method)
+    ranked = spread(names, F.hash("name")).select("name", "trust", "standing", by_method)
     return ranked.withColumn("text", F.explode("texts")).where("text != ''").drop("texts")
 
 

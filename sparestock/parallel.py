@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -20,9 +20,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows, by the keys or else evenly, ahead of a step that multiplies them.
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows by the keys ahead of a step that multiplies them.
 
     The number of partitions is fixed, or Spark would merge them by their size before that step.
+    Rows that were just aggregated by a key need another one, such as its hash, to be moved at all.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -127,10 +127,12 @@ def repair_sales_history(
     """
     store = Store(spark, data_dir, store_dir)
     copies = sales_history.split_copies(store.read("raw_sales"))
+    # Back in date order, so that later scans can still skip what they do not need.
+    by_date = copies.single.sortWithinPartitions("sale_date")
     with store.change("repair_sales_history") as change:
         single, change.report["rows_removed"] = concurrently(
             spark,
-            lambda: change.replace("raw_sales", copies.single),
+            lambda: change.replace("raw_sales", by_date),
             lambda: change.append("removed_sales", copies.removed).count(),
         )
         change.append("raw_sales", copies.survivors.drop("copies"))

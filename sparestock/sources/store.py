@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +70,7 @@ class Store:
         self.spark = spark
         self.data_dir = data_dir
         self._store_dir = store_dir
-        names = files.list_folder(spark, f"{store_dir}/versions") if store_dir else []
-        self.version = self._load(int(names[-1].name.removesuffix(".json")) if names else 0)
+        self.version = self._load(self._newest_number() if store_dir else 0)
 
     @cached_property
     def root(self) -> str:
@@ -123,6 +124,15 @@ class Store:
         self.version = version
         log.info("%s stored version %d: %s", job, version.number, version.report)
 
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.root}/versions/{_file_name(number)}")
+
+        unused = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(1, unused), True, key=is_unused)
+
     def _load(self, number: int) -> Version:
         if number == 0:
             return Version()
