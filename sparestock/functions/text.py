@@ -16,8 +16,8 @@ def stripped_sql(text: str) -> str:
     Trimming by a character set costs more than scanning the column, so text that starts and ends
     with visible ASCII, which nearly all does, is passed through untouched.
     """
-    last = f"substr({text}, -1)"
-    is_tidy = f"{text} >= '!' and {text} <= '~' and {last} >= '!' and {last} <= '~'"
+    last_byte = f"substr(binary({text}), -1)"
+    is_tidy = f"{text} between '!' and '~' and {last_byte} between binary('!') and binary('~')"
     return f"if({is_tidy}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 

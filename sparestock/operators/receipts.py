@@ -119,22 +119,34 @@ def evidence(has_increases: bool, has_invoices: bool) -> str:
 def receipt_signals(
     lines: DataFrame,
     increases: DataFrame,
-    invoices: DataFrame | None,
+    invoices: DataFrame,
     signal: str,
     rules: ReceiptRules = CAREFUL,
 ) -> DataFrame:
     """The ``creditable_lines`` that probably arrived, with their SKU's units in ``arrived``.
 
     Each kind of evidence that the run has narrows the lines down: invoices to their suppliers,
-    increases to their SKUs. Without increases, a SKU's oldest remaining line is taken to have
-    come in full.
+    increases to their SKUs.
     """
     if signal == NEITHER and not rules.without_evidence:
         lines = lines.limit(0)
     if signal in (BOTH, INVOICE):
-        lines = lookup(lines, delivering_suppliers(invoices), "supplier_key", "left_semi")
-    if signal in (BOTH, STOCK):
-        return lines.join(increases.selectExpr("sku_key", "net_increase as arrived"), "sku_key")
+        lines = invoiced_lines(lines, invoices)
+    return risen_lines(lines, increases) if signal in (BOTH, STOCK) else presumed_arrivals(lines)
+
+
+def invoiced_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The lines whose supplier sent one of the invoices."""
+    return lookup(lines, delivering_suppliers(invoices), "supplier_key", "left_semi")
+
+
+def risen_lines(lines: DataFrame, increases: DataFrame) -> DataFrame:
+    """Each line with every ``day`` on which its SKU rose, and that net increase as ``arrived``."""
+    return lines.join(increases.selectExpr("sku_key", "day", "net_increase as arrived"), "sku_key")
+
+
+def presumed_arrivals(lines: DataFrame) -> DataFrame:
+    """Add ``arrived`` where stock tells nothing: each SKU's oldest line is taken to have come."""
     oldest = F.min_by("ordered", F.struct(*QUEUE_ORDER)).cast("double").alias("arrived")
     return lookup(lines, lines.groupBy("sku_key").agg(oldest), "sku_key", "inner")
 

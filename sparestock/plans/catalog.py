@@ -1,4 +1,7 @@
-"""Jobs that present the purchase plan to buyers and to the ordering front end."""
+"""Jobs that present the purchase plan to buyers and to the ordering front end.
+
+They read the stored mart if it was built for their day, and otherwise compute the plan themselves.
+"""
 
 from datetime import date, datetime
 from uuid import uuid4
@@ -33,7 +36,7 @@ def export_catalog_json(
     not exist yet. It defaults to a new folder in the store, which the job's report names.
     """
     models = Models.open(spark, data_dir, store_dir, as_of, run_at)
-    plan = catalog.for_supplier(models.purchase_plan, supplier)
+    plan = catalog.for_supplier(models.current_plan(ranked=True), supplier)
     ordered = catalog.catalog_by_supplier(plan, models.product_count).orderBy("position")
     exported = checkpointed(catalog.with_document(ordered).select(EXPORT_COLUMNS))
     with models.store.change("export_catalog_json") as change:
@@ -74,4 +77,5 @@ def supplier_sku_counts(
 
 
 def _plan_with_on_order(models: Models) -> DataFrame:
-    return catalog.with_on_order(models.plan, on_order_units(read_order_book(models.store)))
+    on_order = on_order_units(read_order_book(models.store))
+    return catalog.with_on_order(models.current_plan(), on_order)

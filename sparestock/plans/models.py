@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparestock.config import DAILY_RUN_TIME, DEFAULT_AS_OF
 from sparestock.operators import demand, master, replenishment, seasonality, staging, stock
-from sparestock.operators.keys import without_sku_key
+from sparestock.operators.keys import with_sku_key, without_sku_key
 from sparestock.operators.skew import rows_to_slice
 from sparestock.sources.store import Store
 
@@ -20,6 +20,11 @@ MARTS = ["purchase_plan", "stock_traffic_light"]
 LAYERS = {"staging": STAGING, "intermediate": INTERMEDIATE, "mart": MARTS}
 
 
+def built_for(mart: str) -> str:
+    """The store's mark of the business day that a mart was last built for."""
+    return f"{mart}.as_of"
+
+
 class Models:
     """The planning models of one business day, as lazy DataFrames over a store's tables.
 
@@ -56,6 +61,15 @@ class Models:
         """A model of ``LAYERS`` with the columns that its readers see."""
         return without_sku_key(getattr(self, name))
 
+    def current_plan(self, ranked: bool = False) -> DataFrame:
+        """The keyed purchase plan for reports: the stored mart if it is of this day.
+
+        Otherwise it is computed, and then ranked and stamped only if the report needs that.
+        """
+        if self.store.marked_date(built_for("purchase_plan")) == self.as_of:
+            return with_sku_key(self.store.read("purchase_plan"))
+        return with_sku_key(self.purchase_plan if ranked else self.plan)
+
     @cached_property
     def sales(self) -> DataFrame:
         return self.store.read("raw_sales")
@@ -161,7 +175,7 @@ class Models:
 
     @cached_property
     def plan(self) -> DataFrame:
-        """The purchase plan before it is ranked, which is all that most reports need."""
+        """The purchase plan before it is ranked and stamped."""
         return replenishment.replenishment(
             seasonality.with_seasonality(self.product_figures, self.seasonal_profile, self.as_of)
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparestock.config import DEFAULT_AS_OF
 from sparestock.operators.keys import stack
 from sparestock.parallel import concurrently
-from sparestock.plans.models import INTERMEDIATE, LAYERS, MARTS, STAGING, Models
+from sparestock.plans.models import INTERMEDIATE, LAYERS, MARTS, STAGING, Models, built_for
 from sparestock.sources.store import Change
 
 
@@ -41,6 +41,7 @@ def _rebuild_mart(models: Models, name: str) -> DataFrame:
 
 
 def _write_mart(change: Change, models: Models, name: str) -> DataFrame:
+    change.marks[built_for(name)] = models.as_of.isoformat()
     return change.replace(name, models.published(name))
 
 

@@ -35,7 +35,8 @@ def projected_stockouts(
     """The products that will run out within 180 days despite their open orders, and when."""
     models = Models.open(spark, data_dir, store_dir, as_of)
     expected = open_lines(read_order_book(models.store))
-    return without_sku_key(stock_outlook.projected_stockouts(models.plan, expected, as_of))
+    stockouts = stock_outlook.projected_stockouts(models.current_plan(), expected, as_of)
+    return without_sku_key(stockouts)
 
 
 def lines_to_expedite(
@@ -44,7 +45,7 @@ def lines_to_expedite(
     """The order lines to chase: overdue, undated, or due only after their product runs out."""
     models = Models.open(spark, data_dir, store_dir, as_of)
     expected = open_lines(read_order_book(models.store))
-    stockouts = stock_outlook.projected_stockouts(models.plan, expected, as_of)
+    stockouts = stock_outlook.projected_stockouts(models.current_plan(), expected, as_of)
     return stock_outlook.lines_to_expedite(stockouts, expected, as_of)
 
 
@@ -63,7 +64,7 @@ def overstock_value(
 ) -> DataFrame:
     """Dead and slow stock, and the money tied up in it."""
     models = Models.open(spark, data_dir, store_dir, as_of)
-    return stock_outlook.overstock_value(models.plan, models.sales, as_of)
+    return stock_outlook.overstock_value(models.current_plan(), models.sales, as_of)
 
 
 def stock_valuation(

@@ -14,6 +14,8 @@ from sparestock.sources.schemas import OPTIONAL_SOURCES, SOURCE_SCHEMAS
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema. A missing optional table is empty."""
+    if name not in SOURCE_SCHEMAS:
+        raise LookupError(f"{name} is no source table, and no job has stored it")
     path = f"{data_dir}/{name}.parquet"
     if name in OPTIONAL_SOURCES and not files.exists(spark, path):
         return empty_table(spark, SOURCE_SCHEMAS[name])

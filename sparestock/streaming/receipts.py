@@ -1,10 +1,10 @@
 """Receipt detection for each stock snapshot as it lands.
 
 Each day's credits depend on those of the days before, so days are worked through in order. What
-does not depend on them, the stock increases and the unrecorded invoices, is prepared for many days
-at once. Between days only the credits are carried along, and the order book is rewritten from them
-once at the end. That is possible because credits only ever add, so the credits so far tell both
-what a line has received and whether its order has closed.
+does not depend on them, the lines whose SKU rose and the unrecorded invoices, is prepared for many
+days at once. Between days only the credits are carried along, and the order book is rewritten from
+them once at the end. That is possible because credits only ever add, so the credits so far tell
+both what a line has received and whether its order has closed.
 """
 
 from datetime import date
@@ -119,20 +119,25 @@ def _credit_days(
     )
     max_rows = rows_to_slice(lines, "sku_key")
     days_with_increases = {row.day for row in increases.select("day").distinct().collect()}
+    is_placed = F.expr("order_date is null or order_date <= day")
+    risen = receipts.risen_lines(lines.where("ordered > received"), increases).where(is_placed)
+    # Sorted by day, so that each day reads little more than its own candidates.
+    risen = materialize(risen.sortWithinPartitions("day"))
 
     credits = stack([read_credits(store), lines]).limit(0)
     for day in days:
-        new_invoices = backlog.new_on(day)
-        signal = receipts.evidence(day in days_with_increases, new_invoices is not None)
-        if signal == receipts.NEITHER:
+        today, new_invoices = F.col("day") == day, backlog.new_on(day)
+        if day in days_with_increases:
+            signals = _still_open(risen.where(today), credits)
+            if new_invoices is not None:
+                signals = receipts.invoiced_lines(signals, new_invoices)
+        elif new_invoices is not None:
+            placed = _still_open(lines.withColumn("day", F.lit(day)).where(is_placed), credits)
+            signals = receipts.presumed_arrivals(receipts.invoiced_lines(placed, new_invoices))
+        else:
             continue
-        today = F.col("day") == day
-        placed = lines.where(f"order_date is null or order_date <= date '{day}'")
-        signals = receipts.receipt_signals(
-            _still_open(placed, credits), increases.where(today), new_invoices, signal
-        )
         booked = receipts.allocate_receipts(signals, max_rows=max_rows)
-        credits = materialize(stack([credits, booked.withColumn("day", F.lit(day))]))
+        credits = materialize(stack([credits, booked]))
         if new_invoices is not None and not credits.where(today).isEmpty():
             backlog.use(day)
     return credits, backlog.used

@@ -32,7 +32,7 @@ def sql_result(data_dir: str, name: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as tuples in a fixed order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     values = [table[name].to_pylist() for name in columns or table.column_names]
     return _in_order(zip(*values))
 
@@ -51,14 +51,18 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows."""
-    table = actual.toArrow()
+    table = _as_table(actual)
     assert table.column_names == expected.column_names, (table.column_names, expected.column_names)
     assert table.schema.types == expected.schema.types, (table.schema.types, expected.schema.types)
     assert_same_rows(rows_of(table), rows_of(expected))
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

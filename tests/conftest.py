@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sparestock.operators.skew import SLICE_ROWS_SETTING
 from sparestock.session import build_session
 from sparestock.sources.store import Change
 from tests.messy import messy_tables
-from tests.tables import write_tables
+from tests.settings import CLUSTER_PLANS
+from tests.tables import land, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -37,8 +37,13 @@ def sample() -> Callable[[str], str]:
 
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory) -> str:
-    """The folder of small tables that are full of nulls, repeats and clashing keys."""
-    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+    """The folder of small tables full of nulls, repeats and clashing keys, each in two files."""
+    tables = messy_tables(seed=1)
+    halves = {name: rows[::2] for name, rows in tables.items()}
+    data_dir = write_tables(tmp_path_factory.mktemp("messy"), **halves)
+    for name, rows in tables.items():
+        land(data_dir, name, rows[1::2][::-1])
+    return data_dir
 
 
 @pytest.fixture
@@ -72,9 +77,8 @@ def setting(spark) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_on_a_cluster(setting) -> None:
-    """Make small tables take the paths of large ones: shuffled joins and sliced running totals."""
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting(SLICE_ROWS_SETTING, "12")
+    for name, value in CLUSTER_PLANS.items():
+        setting(name, value)
 
 
 @pytest.fixture

@@ -1,10 +1,14 @@
 """Every job that has a SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sparestock.cli import find_jobs
 from sparestock.sql_checks import statement_names
 from tests.comparison import assert_same_table, sql_result
+from tests.settings import CLUSTER_PLANS
+from tests.tables import write_tables
 
 JOBS = find_jobs()
 STATED = sorted(JOBS.keys() & statement_names())
@@ -13,19 +17,38 @@ STATED = sorted(JOBS.keys() & statement_names())
 FIXED_ROWS = {"not_null_report": 7, "batch_counts": 8, "build_models": 15}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample, name):
-    data_dir = sample("sf0.01")
-    assert_same_table(JOBS[name](spark, data_dir), sql_result(data_dir, name))
+@pytest.fixture(scope="module")
+def folders(sample, messy, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample("sf0.01"), "messy": messy, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The jobs of all selected tests, started side by side because one leaves most cores idle."""
+
+    def run(name, data):
+        session = spark.newSession()
+        if data == "messy":
+            for setting, value in CLUSTER_PLANS.items():
+                session.conf.set(setting, value)
+        return JOBS[name](session, folders[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "messy"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables_with_the_plans_of_a_cluster(spark, messy, as_on_a_cluster, name):
-    expected = sql_result(messy, name)
+def test_a_job_returns_the_rows_of_its_statement(runs, folders, name, data):
+    expected = sql_result(folders[data], name)
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, messy), expected)
+    assert_same_table(runs[name, data].result(), expected)
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_tables(spark, tables, name):
-    assert len(JOBS[name](spark, tables()).collect()) == FIXED_ROWS.get(name, 0)
+def test_a_job_runs_without_any_rows(runs, name, data):
+    assert runs[name, data].result().num_rows == FIXED_ROWS.get(name, 0)

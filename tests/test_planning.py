@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from sparestock.plans import catalog, demand, planning
+from sparestock.plans.stock import projected_stockouts
 from sparestock.sources.store import Store
-from tests.comparison import assert_same_rows, only_row, rows_of, sql_result
+from tests.comparison import assert_same_rows, assert_same_table, only_row, rows_of, sql_result
 from tests.tables import at, component, day, product, sale, stock, terms
 
 
@@ -135,6 +136,15 @@ def test_the_catalogue_of_one_supplier_has_exactly_its_products(spark, tables):
         assert rows_of(listed, "position", "sku") == [(1, "A"), (2, "C")]
 
 
+def test_reports_read_the_stored_plan_of_their_day(spark, messy, store_dir):
+    planning.purchase_plan(spark, messy, store_dir)
+    for job in (catalog.supplier_purchase_budget, projected_stockouts):
+        report = job(spark, messy, store_dir)
+        assert "raw_sales" not in str(report.inputFiles())
+        assert_same_table(report, sql_result(messy, job.__name__))
+        assert "raw_sales" in str(job(spark, messy, store_dir, day(1)).inputFiles())
+
+
 def test_a_backfilled_plan_is_the_plan_of_that_day(spark, tables):
     dates = [date(2026, 6, 30), date(2026, 7, 5), date(2026, 7, 15)]
     sold_on = {
