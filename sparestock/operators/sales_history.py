@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.operators.skew import lookup
+from sparestock.operators.keys import stack
+from sparestock.operators.skew import is_hot_key
 from sparestock.operators.vouchers import SALE, VOUCHER_KEY, as_recent_as
 from sparestock.sources.scratch import materialize
 
@@ -19,7 +20,7 @@ class Copies(NamedTuple):
     """A history split by how often each line was loaded.
 
     ``single`` holds the lines without a copy. Of the others, ``survivors`` holds the best row with
-    the number of ``copies``, and ``removed`` the rest.
+    the line's number of ``copies``, and ``removed`` each other row with its number of ``copies``.
     """
 
     single: DataFrame
@@ -30,31 +31,37 @@ class Copies(NamedTuple):
 def split_copies(sales: DataFrame) -> Copies:
     """Find the lines that were loaded more than once, and keep the greatest, then latest, of each.
 
-    Repeats are first found by a hash of the key, which is all that the whole history contributes
-    to that shuffle. The few suspect rows are then judged by their real keys. They get an id, which
-    tells identical copies apart and is fixed by writing them down, and an aggregate elects the
-    survivor, so even a line with millions of copies never meets in one task.
+    Identical rows are counted rather than kept, and an aggregate elects the survivor, so even a
+    line with millions of copies never meets in one task.
     """
-    has_key = F.expr("voucher_id is not null and sku is not null")
-    line_hash = F.when(has_key, F.xxhash64(*LINE_KEY)).alias("line_hash")
-    counts = sales.where(has_key).groupBy(line_hash).count()
-    repeated = materialize(counts.where("count > 1").drop("count"))
-    hashed = sales.select("*", line_hash)
-    suspects = materialize(
-        hashed.join(repeated, "line_hash", "left_semi").select(
-            *sales.columns, F.monotonically_increasing_id().alias("copy_id")
-        )
-    )
-    winners = suspects.groupBy(LINE_KEY).agg(
-        F.max_by("copy_id", F.struct("quantity", "sale_date", "copy_id")).alias("winner_id"),
-        F.count("*").alias("copies"),
-    )
-    judged = materialize(lookup(suspects, winners, LINE_KEY, "inner"))
-    return Copies(
-        single=hashed.join(repeated, "line_hash", "left_anti").select(sales.columns),
-        survivors=judged.where("copy_id = winner_id").select(*sales.columns, "copies"),
-        removed=judged.where("copy_id != winner_id").select(sales.columns),
+    single, suspects = _split_by_key_hash(sales)
+    variants = materialize(suspects.groupBy(sales.columns).agg(F.count("*").alias("copies")))
+    decisive = ["quantity", "sale_date"]
+    values = [*decisive, *(name for name in sales.columns if name not in LINE_KEY + decisive)]
+    elected = variants.groupBy(LINE_KEY).agg(
+        F.max(F.struct(*values)).alias("best"), F.sum("copies").alias("copies")
     )
+    survivors = materialize(elected.select("*", "best.*").select(variants.columns))
+    balance = stack([variants, survivors.withColumn("copies", F.lit(-1))]).groupBy(sales.columns)
+    removed = balance.agg(F.sum("copies").alias("copies")).where("copies > 0")
+    return Copies(single, survivors, removed)
+
+
+def _split_by_key_hash(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that cannot have a copy, and those whose key has the same hash as another's.
+
+    Counting hashes keeps that shuffle narrow, and a collision only makes a line a suspect. Lines
+    without a key have hash 0. The rows of a hot hash are picked by a filter and bypass the joins.
+    """
+    keyed_hash = f"xxhash64({', '.join(LINE_KEY)}) | 1"
+    line_hash = F.expr(f"if(voucher_id is null or sku is null, 0, {keyed_hash})")
+    hashed, has_key = sales.withColumn("line_hash", line_hash), F.col("line_hash") != 0
+    counts = materialize(hashed.groupBy("line_hash").count().where("count > 1"))
+    repeated, is_hot = counts.where(has_key), is_hot_key(counts, "line_hash")
+    ordinary, hot = hashed.where(~is_hot), hashed.where(is_hot)
+    single = stack([ordinary.join(repeated, "line_hash", "left_anti"), hot.where(~has_key)])
+    suspects = stack([ordinary.join(repeated, "line_hash", "left_semi"), hot.where(has_key)])
+    return single.select(sales.columns), suspects.select(sales.columns)
 
 
 def unrevised_sales(

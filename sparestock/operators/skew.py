@@ -12,6 +12,9 @@ from sparestock.sources.scratch import materialize
 SLICE_ROWS_SETTING = "spark.sparestock.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 
+# A key that is not among so many commonest holds too small a share of the rows to be hot.
+MAX_HOT_KEYS = 1_000
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
@@ -27,6 +30,12 @@ def lookup(
     return rows.join(summary.withColumns({key: F.least(key, key) for key in keys}), keys, how)
 
 
+def is_hot_key(counts: DataFrame, key: str) -> Column:
+    """Whether a row has one of the commonest keys whose ``count`` of rows exceeds a slice."""
+    hot = counts.where(F.col("count") > _slice_rows(counts)).orderBy(F.desc("count"))
+    return F.col(key).isin([row[key] for row in hot.head(MAX_HOT_KEYS)])
+
+
 def numbered(
     rows: DataFrame,
     name: str,

@@ -122,8 +122,8 @@ def repair_sales_history(
 ) -> DataFrame:
     """Rewrite the sales history without the copies that overlapping loads left in it.
 
-    The removed rows go to the table ``removed_sales``. Returns every remaining line with the
-    number of copies it had.
+    The removed rows go to the table ``removed_sales``, identical ones as one row with their number.
+    Returns every remaining line with the number of copies it had.
     """
     store = Store(spark, data_dir, store_dir)
     copies = sales_history.split_copies(store.read("raw_sales"))

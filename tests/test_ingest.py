@@ -5,7 +5,7 @@ import pytest
 from sparestock.operators.sales_history import unrevised_sales
 from sparestock.plans import ingest, quality
 from sparestock.sources.store import Store
-from tests.comparison import only_row, rows_of
+from tests.comparison import assert_same_rows, only_row, rows_of
 from tests.tables import (
     at,
     day,
@@ -141,11 +141,19 @@ def test_a_repair_sets_every_removed_row_aside_and_is_final(spark, messy, store_
     original = Store(spark, messy).read("raw_sales")
     ingest.repair_sales_history(spark, messy, store_dir)
     store = Store(spark, messy, store_dir)
-    assert not store.read("removed_sales").isEmpty()
-    assert rows_of(store.read("raw_sales").union(store.read("removed_sales"))) == rows_of(original)
+    removed = [row for *row, copies in rows_of(store.read("removed_sales")) for _ in range(copies)]
+    assert removed
+    assert_same_rows(rows_of(store.read("raw_sales")) + removed, rows_of(original))
     assert ingest.repair_sales_history(spark, messy, store_dir).where("copies > 1").isEmpty()
 
 
+def test_a_hot_line_shrinks_to_one_row_unless_it_has_no_key(spark, tables, as_on_a_cluster):
+    copies = [sale("A", day(), quantity, voucher_id=1) for quantity in [None, 1, 2] * 30]
+    keyless = [sale("A", day(), 5, voucher_id=None)] * 40
+    repaired = ingest.repair_sales_history(spark, tables(raw_sales=copies + keyless))
+    assert rows_of(repaired, "quantity", "copies") == [(2, 90)] + [(5, 1)] * 40
+
+
 @pytest.mark.parametrize("job", [ingest.repair_sales_history, ingest.merge_voucher_revisions])
 def test_a_stopped_rewrite_keeps_the_old_history(spark, messy, store_dir, stop_before_writing, job):
     stop_before_writing("raw_sales", after=1)

@@ -71,6 +71,11 @@ def test_a_rough_run_ends_like_a_single_batch(rough_run, tables, job, source, cu
     assert_same_rows(rough_run(job, source, cut(ROWS[source]), fragile_table), expected)
 
 
+def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        demand.stream_weekly_demand(spark, str(tmp_path))
+
+
 def test_commands_apply_in_the_order_of_their_ids_however_they_land(rough_run):
     expected = Book(ROWS)
     expected.apply_commands()
