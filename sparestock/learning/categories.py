@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sparestock.functions.text import or_empty, stripped, text_key
 from sparestock.operators.skew import lookup
+from sparestock.parallel import spread
+from sparestock.sources.scratch import materialize
 
 # Every fifth row with a category is held out, to show how far predictions can be trusted.
 HELD_OUT_EVERY = 5
@@ -35,12 +37,14 @@ def category_from_name(products: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     named = products.where(stripped("product_name") != "").withColumn("role", role)
-    scores = _word_scores(named.where("role = 'train'"))
+    scores = materialize(_word_scores(named.where("role = 'train'")))
     predictions = (
-        lookup(_words(named, "row_id"), scores, "word", "inner")
-        .selectExpr("row_id", "weight", "inline(scores)")
+        _words(spread(named, "row_id"), "row_id")
+        .join(scores, "word", "left")
+        .selectExpr("row_id", "weight", "inline_outer(scores)")
         .groupBy("row_id", "category")
         .agg(F.expr(f"sum(bigint(weight * score * {SCORE_SCALE})) as score"))
+        .where("score is not null")
         .groupBy("row_id")
         .agg(F.expr("max(struct(score, category)).category as predicted_category"))
     )
@@ -70,6 +74,5 @@ def _word_scores(training: DataFrame) -> DataFrame:
     score = F.when(F.col("word") == ANY_NAME, F.log("share")).otherwise(
         F.log1p(F.col("count") / (PRIOR_PRODUCTS * F.col("share")))
     )
-    return lookup(seen, priors, "category", "inner").groupBy("word").agg(
-        F.collect_list(F.struct("category", score.alias("score"))).alias("scores")
-    )
+    by_word = lookup(seen, priors, "category").groupBy("word")
+    return by_word.agg(F.collect_list(F.struct("category", score.alias("score"))).alias("scores"))

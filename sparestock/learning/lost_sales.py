@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from sparestock.config import DEMAND_DAYS
 from sparestock.functions.dates import in_period
 from sparestock.functions.numbers import not_negative, settled, total
-from sparestock.operators.keys import stack
+from sparestock.operators.keys import stack, with_sku_key
 from sparestock.operators.staging import firm_sales
-from sparestock.operators.stock import daily_stock
 from sparestock.sources.tables import small_table
 
 # A day whose stock is unknown tells this much about the rate, as against a day in stock.
@@ -44,10 +43,10 @@ def stockout_corrected_demand(
         sales.sparkSession, [(day, activity[day]) for day in observed], "day date, activity double"
     )
 
-    levels = daily_stock(snapshots.where(in_period("snapshot_date", start, as_of)))
+    levels = with_sku_key(snapshots.where(in_period("snapshot_date", start, as_of)))
     events = [
         sold.selectExpr("sku_key", "sale_date as day", "quantity"),
-        levels.withColumnRenamed("snapshot_date", "day"),
+        levels.selectExpr("sku_key", "snapshot_date as day", "available as stock"),
     ]
     in_stock, unknown = settled("stock") > 0, F.isnull("activity")
     totals = (

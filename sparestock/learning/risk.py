@@ -16,7 +16,6 @@ from sparestock.functions.dates import in_period
 from sparestock.functions.numbers import settled, total
 from sparestock.operators.keys import with_sku_key
 from sparestock.operators.staging import firm_sales
-from sparestock.parallel import spread
 from sparestock.sources.scratch import materialize
 
 HORIZON_DAYS = 7
@@ -77,26 +76,21 @@ def _stock_around(snapshots: DataFrame, dates: Sequence[date], origins: list[dat
         .agg(total("available").alias("stock"), F.expr("count_if(available > 0) as places"))
         .where(settled("stock") > 0)
     )
-    views = [
-        F.struct(
-            F.lit(origin).alias("origin"),
-            _days_within(dates, origin, -LOOKBACK_DAYS, 0).alias("snapshot_days"),
-            _days_within(dates, origin, 1, HORIZON_DAYS).alias("coming_days"),
-        )
-        for origin in origins
-    ]
-    return (
-        spread(levels, "sku_key")
-        .select("*", F.inline(F.array(*views)))
-        .withColumn("day", F.datediff("snapshot_date", "origin"))
-        .groupBy("sku_key", "origin", "snapshot_days", "coming_days")
-        .agg(
-            F.expr("max(if(day = 0, stock, null)) as stock"),
-            F.expr("max(if(day = 0, places, null)) as places"),
-            F.expr(f"count_if(day between -{LOOKBACK_DAYS} and 0) as stocked_days"),
-            F.expr(f"count_if(day between 1 and {HORIZON_DAYS}) < coming_days as ran_out"),
-        )
-        .where("stock is not null")
+    views = [_stock_view(dates, origin) for origin in origins]
+    return _per_origin(levels, views).where("stock is not null")
+
+
+def _stock_view(dates: Sequence[date], origin: date) -> Column:
+    """Aggregate: what a SKU's days in stock say about one origin."""
+    day = f"datediff(snapshot_date, date '{origin}')"
+    lasted = F.expr(f"count_if({day} between 1 and {HORIZON_DAYS})")
+    return F.struct(
+        F.lit(origin).alias("origin"),
+        F.expr(f"max(if({day} = 0, stock, null)) as stock"),
+        F.expr(f"max(if({day} = 0, places, null)) as places"),
+        F.expr(f"count_if({day} between -{LOOKBACK_DAYS} and 0) as stocked_days"),
+        _days_within(dates, origin, -LOOKBACK_DAYS, 0).alias("snapshot_days"),
+        (lasted < _days_within(dates, origin, 1, HORIZON_DAYS)).alias("ran_out"),
     )
 
 
@@ -107,17 +101,16 @@ def _days_within(dates: Sequence[date], origin: date, first: int, last: int) ->
 def _sales_before(sales: DataFrame, origins: list[date]) -> DataFrame:
     """Per origin and SKU, the firm units of the 90 and the 365 days before it."""
     year = sales.where(in_period("sale_date", min(origins) - timedelta(days=365), max(origins)))
-    views = [
-        F.struct(
-            F.lit(origin).alias("origin"),
-            *(
-                total("quantity", in_period("sale_date", origin - timedelta(days=n), origin)).alias(
-                    f"units_{n}d"
-                )
-                for n in (90, 365)
-            ),
-        )
-        for origin in origins
-    ]
-    totals = firm_sales(year).groupBy("sku_key").agg(F.array(*views).alias("views"))
-    return totals.select("sku_key", F.inline("views"))
+
+    def units(origin: date, days: int) -> Column:
+        period = in_period("sale_date", origin - timedelta(days=days), origin)
+        return total("quantity", period).alias(f"units_{days}d")
+
+    views = [F.struct(F.lit(o).alias("origin"), units(o, 90), units(o, 365)) for o in origins]
+    return _per_origin(firm_sales(year), views)
+
+
+def _per_origin(rows: DataFrame, views: list[Column]) -> DataFrame:
+    """Aggregate each SKU's rows once, for all origins, and only then make a row per origin."""
+    by_sku = rows.groupBy("sku_key").agg(F.array(*views).alias("views"))
+    return by_sku.select("sku_key", F.inline("views"))

@@ -9,18 +9,22 @@ are found this way, and can still qualify, are looked up in the baskets left out
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparestock.functions.numbers import total
 from sparestock.operators.bundles import bundle_components
 from sparestock.operators.keys import stack, with_sku_key
 from sparestock.operators.skew import lookup
-from sparestock.parallel import spread
+from sparestock.parallel import spread, task_count
 from sparestock.sources.scratch import materialize
 
-BASKET = ["account", "voucher_id"]
+BASKET = ["voucher_id", "account"]
 PAIR = ["sku_a", "sku_b"]
 
 # A basket with more lines than this is large, and is worked on in blocks of about this size.
 BLOCK_SKUS = 512
 
+# Baskets are dealt out so that one task counts about this many pairs, which fit into its memory.
+PAIRS_PER_TASK = 500_000
+
 
 def bundle_candidates(
     sales: DataFrame, bundles: DataFrame, min_baskets: int = 5, block_skus: int = BLOCK_SKUS
@@ -31,12 +35,9 @@ def bundle_candidates(
     large = materialize(lines.groupBy(BASKET).count().where(F.col("count") > block_skus))
     in_small = lines.join(large, BASKET, "left_anti").groupBy(BASKET)
     skus = F.sort_array(F.collect_set("sku_key")).alias("skus")
-    small = materialize(in_small.agg(skus).select("skus"))
-
+    small = materialize(in_small.agg(skus))
     items = small.selectExpr("explode(skus) as sku_key")
-    meetings = small.selectExpr("skus", "posexplode(skus) as (place, sku_b)").selectExpr(
-        "explode(slice(skus, 1, place)) as sku_a", "sku_b"
-    )
+    meetings = _meetings(small)
     large_baskets = large.count()
     if large_baskets:
         in_large = materialize(lines.join(large, BASKET).distinct())
@@ -56,6 +57,14 @@ def bundle_candidates(
     )
 
 
+def _meetings(small: DataFrame) -> DataFrame:
+    """One row per small basket and pair of its SKUs."""
+    (pairs,) = small.select(total(F.expr("size(skus) * (size(skus) - 1) div 2"))).first()
+    dealt = small.where("size(skus) > 1").repartition(task_count(pairs, PAIRS_PER_TASK), *BASKET)
+    seconds = dealt.selectExpr("skus", "posexplode(skus) as (place, sku_b)")
+    return seconds.selectExpr("explode(slice(skus, 1, place)) as sku_a", "sku_b")
+
+
 def _with_both(pairs: DataFrame, per_sku: DataFrame, name: str) -> DataFrame:
     """Add a value per SKU to pairs, as NAME_a and NAME_b."""
     for side in "ab":

@@ -58,9 +58,11 @@ def sales_by_sku(totals: DataFrame) -> DataFrame:
 def direct_demand(sales: DataFrame, as_of: date) -> DataFrame:
     """Units per SKU from 90 days before ``as_of`` onward. Quotations and negative lines count."""
     recent = with_sku_key(sales.where(F.col("sale_date") >= demand_start(as_of)))
-    return recent.groupBy("sku_key").agg(
+    direct = recent.groupBy("sku_key").agg(
         F.sum("quantity").alias("units_90d_direct"), F.max("sale_date").alias("last_sale")
     )
+    # Always true. With the column in every reader's plan, all readers share one scan and shuffle.
+    return direct.where("last_sale is not null")
 
 
 def bundle_demand(direct: DataFrame, bundles: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -37,7 +37,7 @@ def inherited_demand(products: DataFrame, monthly: DataFrame) -> DataFrame:
     deepest = successors.agg(F.max("depth")).first()[0] or 1
     parents = passes[0].join(successors, "sku_key", "left_semi")
     codes = parents.selectExpr("explode(array(sku_key, ancestor)) as sku_key").distinct()
-    own = materialize(monthly.join(codes, "sku_key", "left_semi"))
+    own = materialize(monthly.join(materialize(codes), "sku_key", "left_semi"))
 
     inherited = _hand_down(parents, own)
     for links in passes[: (deepest - 1).bit_length()]:

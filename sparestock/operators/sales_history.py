@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparestock.operators.keys import stack
 from sparestock.operators.skew import is_hot_key
-from sparestock.operators.vouchers import SALE, VOUCHER_KEY, as_recent_as
+from sparestock.operators.vouchers import BY_VOUCHER, SALE, VOUCHER_KEY, recent_rows
 from sparestock.sources.scratch import materialize
 
 LINE_KEY = [*VOUCHER_KEY, "sku"]
@@ -38,7 +38,7 @@ def split_copies(sales: DataFrame) -> Copies:
     variants = materialize(suspects.groupBy(sales.columns).agg(F.count("*").alias("copies")))
     decisive = ["quantity", "sale_date"]
     values = [*decisive, *(name for name in sales.columns if name not in LINE_KEY + decisive)]
-    elected = variants.groupBy(LINE_KEY).agg(
+    elected = variants.groupBy(*BY_VOUCHER, "sku").agg(
         F.max(F.struct(*values)).alias("best"), F.sum("copies").alias("copies")
     )
     survivors = materialize(elected.select("*", "best.*").select(variants.columns))
@@ -78,8 +78,8 @@ def unrevised_sales(
     if revised.count() <= max_broadcast:
         return sales.join(F.broadcast(revised), VOUCHER_KEY, "left_anti").select(sales.columns)
 
-    stored = sales.where(as_recent_as(revised)).join(revised, VOUCHER_KEY, "left_semi")
+    stored = recent_rows(sales, revised).join(revised, BY_VOUCHER, "left_semi")
     days = [row.sale_date for row in stored.select("sale_date").dropna().distinct().collect()]
     is_affected = F.isnull("sale_date") | F.col("sale_date").isin(days)
-    kept = sales.where(is_affected).join(revised, VOUCHER_KEY, "left_anti")
+    kept = sales.where(is_affected).join(revised, BY_VOUCHER, "left_anti")
     return sales.where(~is_affected).unionByName(kept)

@@ -1,12 +1,12 @@
 """Joins, positions and running totals that stay spread out when one key holds most rows."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparestock.functions.numbers import or_zero
+from sparestock.parallel import task_count
 from sparestock.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.sparestock.sliceRows"
@@ -70,11 +70,11 @@ def running_totals(
     if max_rows <= slice_rows:
         return rows.withColumns(_sums_so_far(totals, by, order))
 
-    ranged = rows.repartitionByRange(math.ceil(max_rows / slice_rows), *by, *order)
+    ranged = rows.repartitionByRange(task_count(max_rows, slice_rows), *by, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumn("_piece", F.struct(*by, "_slice"))
     within = sliced.withColumns(_sums_so_far(totals, [*by, "_slice"], order))
-    # At most one group runs on into each slice, so this has fewer rows than there are slices.
+    # At most one group runs on into each slice, so this has fewer than MAX_TASKS rows.
     carried = F.broadcast(_carried_over(sliced, totals, by))
     return within.join(carried, "_piece", "left").select(
         *rows.columns,

@@ -23,7 +23,9 @@ def orphan_sku_matches(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     known = with_sku_key(products).where("sku_key != ''").select("sku_key").distinct()
     sold = with_sku_key(sales).groupBy("sku_key").agg(F.count("*").alias("lines"))
-    unknown = sold.join(known, "sku_key", "left_anti").where("sku_key != ''")
+    # Not an anti join, which the optimizer may move below the count and so onto every sales line.
+    marked = sold.join(known.withColumn("is_known", F.lit(True)), "sku_key", "left")
+    unknown = marked.where("is_known is null and sku_key != ''").drop("is_known")
     signature = ["rest", "edit"]
     probes = materialize(_signatures(unknown, CHARACTER_TOO_MANY, CHARACTER_MISSING))
     index = (

@@ -99,7 +99,7 @@ def last_known_stock(items: DataFrame) -> DataFrame:
     """
     newest_first = F.struct(-F.unix_micros("synced_at"), "response_id", "position")
     usable = items.where(F.col("verdict") == USABLE).withColumn("sku", F.upper("sku"))
-    latest = usable.groupBy(PLACE).agg(
+    latest = usable.groupBy("sku", "account", "warehouse_id").agg(
         F.min_by(F.struct(*FIGURES, "synced_at"), newest_first).alias("item")
     )
     return latest.select(*PLACE, "item.*")

@@ -20,12 +20,18 @@ from sparestock.operators.stock_feed import FIGURES, PLACE
 def stockout_spells(snapshots: DataFrame, sales: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each run of snapshots without available stock of a SKU, and the units asked for meanwhile.
 
-    Spells are the gaps between the snapshots that have stock, so the days on which a SKU has no
-    row are never filled in.
+    Spells are the gaps between the snapshots that have stock, which are gathered as one bit each.
+    So the days on which a SKU has no row are never filled in.
     """
     calendar = snapshot_calendar(snapshots.sparkSession, dates)
-    stocked = daily_stock(snapshots).join(calendar, "snapshot_date").groupBy("sku_key").agg(
-        F.sort_array(F.collect_list(F.when(settled("stock") > 0, F.col("step")))).alias("steps")
+    bit = F.when(settled("stock") > 0, F.expr("shiftleft(1L, step % 64)"))
+    levels = daily_stock(snapshots).join(calendar, "snapshot_date").withColumn("bit", bit)
+    words = [F.expr(f"bit_or(if(step div 64 = {n}, bit, 0))") for n in range(len(dates) // 64 + 1)]
+    has_stock = "getbit(words[int(step div 64)], step % 64) = 1"
+    stocked = (
+        levels.groupBy("sku_key")
+        .agg(F.array(*words).alias("words"))
+        .withColumn("steps", F.expr(f"filter(sequence(0, {len(dates)}), step -> {has_stock})"))
     )
     gaps = stocked.selectExpr(
         "sku_key",
@@ -87,7 +93,7 @@ def stock_history_intervals(snapshots: DataFrame, dates: Sequence[date]) -> Data
     exactly as long as no snapshot is skipped.
     """
     calendar = snapshot_calendar(snapshots.sparkSession, dates)
-    alike = Window.partitionBy(*PLACE, *FIGURES).orderBy("step")
+    alike = Window.partitionBy("sku", "account", "warehouse_id", *FIGURES).orderBy("step")
     runs = (
         snapshots.where("sku is not null")
         .join(calendar, "snapshot_date")

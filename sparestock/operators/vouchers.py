@@ -18,15 +18,20 @@ from sparestock.functions.text import non_empty, or_empty, stripped_sql, text_ke
 from sparestock.operators.keys import stack
 from sparestock.operators.skew import lookup
 from sparestock.sources import erp
+from sparestock.sources.tables import small_table
 
 VOUCHER_KEY = ["account", "voucher_id"]
+
+# The same key for grouping and joining. Sorts are much faster if their first column decides.
+BY_VOUCHER = ["voucher_id", "account"]
+
 SALE, RETURN, VOID, OTHER = "sale", "return", "void", "other"
 QUOTATION = "COT"
 
 ITEMS = "array<struct<code string, quantity string, name string>>"
 
-# Accounts are hashed into this many groups when a batch's lowest voucher ids are looked up.
-ACCOUNT_GROUPS = 256
+# A batch's lowest voucher id is broadcast per account for up to so many accounts.
+MAX_BROADCAST_ACCOUNTS = 10_000
 
 
 def voucher_kind(voucher_type: str, state: str) -> Column:
@@ -100,7 +105,7 @@ def assemble(pieces: DataFrame, latest: bool = False) -> DataFrame:
     """
     pick = F.max if latest else F.min
     has_id = F.isnotnull("voucher_id")
-    return pieces.groupBy(VOUCHER_KEY).agg(
+    return pieces.groupBy(BY_VOUCHER).agg(
         pick(F.when(has_id, F.col("header"))).alias("header"),
         pick(F.when(has_id, F.col("detail"))).alias("detail"),
         total("listings").alias("listings"),
@@ -111,7 +116,7 @@ def assemble(pieces: DataFrame, latest: bool = False) -> DataFrame:
 def voucher_headers(responses: DataFrame) -> DataFrame:
     """Each voucher as first listed, and whether its date lies in the two days that a run covers."""
     listed = listings(responses).where("voucher_id is not null")
-    first = listed.groupBy(VOUCHER_KEY).agg(
+    first = listed.groupBy(BY_VOUCHER).agg(
         F.min("header").alias("header"), F.count("*").alias("listings")
     )
     return first.select(*VOUCHER_KEY, "header.*", "listings").selectExpr(
@@ -137,26 +142,26 @@ def complete(vouchers: DataFrame, kind: str) -> DataFrame:
     return of_kind(vouchers, kind).where("detail is not null")
 
 
-def as_recent_as(vouchers: DataFrame) -> Column:
-    """A condition that all rows of these vouchers meet, but very little of a long history.
+def recent_rows(history: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """The end of a long history, which holds all rows that it may have of these vouchers.
 
     Each account's voucher ids rise with time, so older rows lie below the batch's lowest id and
     need not be shuffled, or even read. Dates would not do, as vouchers can be back-dated.
     """
-    group = F.pmod(F.hash("account"), F.lit(ACCOUNT_GROUPS))
-    named = vouchers.where("voucher_id is not null")
-    lowest = dict(named.groupBy(group).agg(F.min("voucher_id")).collect())
-    if not lowest:
-        return F.lit(False)
-    floors = F.expr(f"map({', '.join(f'{key}, {floor}L' for key, floor in lowest.items())})")
-    voucher_id = F.col("voucher_id")
-    return (voucher_id >= min(lowest.values())) & (voucher_id >= floors[group])
+    lowest = vouchers.groupBy("account").agg(F.min("voucher_id").alias("lowest_id")).dropna()
+    floors = lowest.orderBy("lowest_id").head(MAX_BROADCAST_ACCOUNTS + 1)
+    recent = history.where(F.col("voucher_id") >= (floors[0].lowest_id if floors else None))
+    if len(floors) > MAX_BROADCAST_ACCOUNTS:
+        return recent
+    accounts = small_table(history.sparkSession, floors, "account string, lowest_id bigint")
+    reached = recent.join(F.broadcast(accounts), "account").where("voucher_id >= lowest_id")
+    return reached.select(history.columns)
 
 
 def not_yet_in(vouchers: DataFrame, history: DataFrame) -> DataFrame:
     """The vouchers, already materialized, of which the history holds no row."""
-    known = history.where(as_recent_as(vouchers)).select(VOUCHER_KEY).distinct()
-    return vouchers.join(known, VOUCHER_KEY, "left_anti")
+    known = recent_rows(history, vouchers).select(VOUCHER_KEY).distinct()
+    return vouchers.join(known, BY_VOUCHER, "left_anti")
 
 
 def _items() -> Column:
@@ -228,7 +233,7 @@ def orphan_report(
         *VOUCHER_KEY, F.struct("header.response_id", "header.position").alias("listed")
     )
     unknown = lookup(lines, products.select("sku").distinct(), "sku", "left_anti")
-    by_sku = unknown.join(listed, VOUCHER_KEY).groupBy("sku")
+    by_sku = unknown.join(listed, BY_VOUCHER).groupBy("sku")
     sold = by_sku.agg(
         F.min_by(F.struct("product_name", "account"), "listed").alias("first"),
         settled("sum(quantity)").try_cast("long").alias("units_sold"),

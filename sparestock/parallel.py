@@ -7,6 +7,9 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+# With more tasks than this in a stage, keeping track of them costs more than it saves.
+MAX_TASKS = 100_000
+
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions side by side and return their results in order.
@@ -20,6 +23,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
+def task_count(rows: int, rows_per_task: int) -> int:
+    """The number of tasks to share so many rows among."""
+    return min(rows // rows_per_task + 1, MAX_TASKS)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows by the keys ahead of a step that multiplies them.
 

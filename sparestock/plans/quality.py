@@ -1,7 +1,6 @@
 """Jobs that test the tables and account for every row of a load."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +64,37 @@ def batch_counts(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """How many rows each step of the waiting load reads, keeps and drops. Nothing is loaded."""
     store = Store(spark, data_dir, store_dir)
     responses = store.read("erp_responses")
-    steps = {"responses": (responses, erp.parse_bodies(responses).where("doc is not null"))}
-    feeds = [partial(feed, store) for feed in (_voucher_steps, _stock_steps, _invoice_steps)]
-    for feed_steps in concurrently(spark, *feeds):
-        steps.update(feed_steps)
+    batch, items, invoice_steps = concurrently(
+        spark,
+        lambda: waiting_vouchers(store),
+        lambda: checkpointed(stock_feed.stock_items(responses)),
+        lambda: _invoice_steps(store),
+    )
+    verdicts = materialize(stock_feed.verdict_counts(items))
+    steps = {
+        "responses": (responses, _readable(responses, batch, verdicts)),
+        **_voucher_steps(store, batch),
+        **_stock_steps(items, verdicts),
+        **invoice_steps,
+    }
     return quality.batch_counts(steps)
 
 
-def _voucher_steps(store: Store) -> Steps:
-    batch = waiting_vouchers(store)
+def _readable(responses: DataFrame, batch: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """All responses less those that the loads could not read, so that no body is parsed again."""
+    other_feeds = erp.parse_bodies(responses.where(~F.col("feed").isin(*erp.FEEDS)))
+    stock_pages = verdicts.where(F.col("verdict") == stock_feed.UNREADABLE_PAGE)
+    return stack(
+        [
+            responses.selectExpr("1L as count"),
+            batch.selectExpr("-unreadable as count"),
+            stock_pages.selectExpr("-count as count"),
+            other_feeds.where("doc is null").selectExpr("-1L as count"),
+        ]
+    )
+
+
+def _voucher_steps(store: Store, batch: DataFrame) -> Steps:
     steps = {"listings": (batch.selectExpr("listings as count"), batch.where("header is not null"))}
     for kind, (table, make_lines) in LOADS.items():
         new = vouchers.not_yet_in(vouchers.complete(batch, kind), store.read(table))
@@ -82,9 +103,7 @@ def _voucher_steps(store: Store) -> Steps:
     return steps
 
 
-def _stock_steps(store: Store) -> Steps:
-    items = checkpointed(stock_feed.stock_items(store.read("erp_responses")))
-    verdicts = materialize(stock_feed.verdict_counts(items))
+def _stock_steps(items: DataFrame, verdicts: DataFrame) -> Steps:
     pages = [stock_feed.UNREADABLE_PAGE, stock_feed.EMPTY_PAGE]
     snapshots = stock_feed.daily_snapshots(stock_feed.in_warehouses(items), verdicts)
     return {"stock_items": (verdicts.where(~F.col("verdict").isin(pages)), snapshots)}

@@ -18,6 +18,7 @@ VOUCHER_DETAIL = """
 STOCK_PAGE = """
     Items array<struct<Codigo string, StockActual string, StockReservado string,
                        StockConReservas string>>"""
+FEEDS = {"voucher_page": VOUCHER_PAGE, "voucher_detail": VOUCHER_DETAIL, "stock_page": STOCK_PAGE}
 ANY_FEED = "Items array<struct<Id string>>"
 
 STRICT_JSON = {
@@ -57,16 +58,20 @@ def _on_all_cores(responses: DataFrame) -> DataFrame:
     return responses
 
 
+def _read_feed(responses: DataFrame, feed: str) -> DataFrame:
+    return parse_bodies(responses.where(F.col("feed") == feed), FEEDS[feed])
+
+
 def read_voucher_pages(responses: DataFrame) -> DataFrame:
     """The pages of the voucher search."""
-    return parse_bodies(responses.where("feed = 'voucher_page'"), VOUCHER_PAGE)
+    return _read_feed(responses, "voucher_page")
 
 
 def read_voucher_details(responses: DataFrame) -> DataFrame:
     """The documents that hold each voucher's items."""
-    return parse_bodies(responses.where("feed = 'voucher_detail'"), VOUCHER_DETAIL)
+    return _read_feed(responses, "voucher_detail")
 
 
 def read_stock_pages(responses: DataFrame) -> DataFrame:
     """The pages of each warehouse's stock list."""
-    return parse_bodies(responses.where("feed = 'stock_page'"), STOCK_PAGE)
+    return _read_feed(responses, "stock_page")

@@ -239,4 +239,4 @@ def _responses(dice: _Dice) -> list[dict]:
             responses.append(
                 rows.response(feed.__name__, body, account=account, run_at=run_at, **asked)
             )
-    return responses
+    return responses + [rows.response("health_check", body) for body in ("{}", "ok")]

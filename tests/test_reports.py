@@ -11,7 +11,7 @@ from sparestock.operators.stock_history import stock_on
 from sparestock.plans import products
 from sparestock.plans.quality import snapshot_health
 from sparestock.plans.sales import sales_rollup
-from sparestock.plans.stock import stock_history_intervals
+from sparestock.plans.stock import stock_history_intervals, stockout_spells
 from sparestock.sources.store import Store
 from tests.comparison import assert_same_rows, rows_of
 from tests.tables import component, day, product, sale, stock
@@ -91,6 +91,14 @@ def test_every_snapshot_can_be_restored_from_the_intervals(spark, messy):
         assert rows_of(restored) == rows_of(original, *restored.columns)
 
 
+def test_stockout_spells_are_found_in_a_long_history(spark, tables):
+    out = [*range(60, 70), 128, *range(195, 200)]
+    snapshots = [stock("A", 0 if n in out else 1, day(n)) for n in range(200)]
+    spells = stockout_spells(spark, tables(stock_snapshots=snapshots))
+    expected = [(day(60), 10, False), (day(128), 1, False), (day(195), 5, True)]
+    assert rows_of(spells, "first_date", "snapshots", "ongoing") == expected
+
+
 def test_missing_frozen_and_shrunken_syncs_are_told_apart(spark, tables):
     delivered = {-4: "AB", -3: "AB", -1: "A", 0: "AC"}
     snapshots = [stock(sku, 1, day(offset)) for offset, skus in delivered.items() for sku in skus]

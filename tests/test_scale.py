@@ -77,6 +77,6 @@ def test_a_look_back_reads_only_its_dates_and_columns(spark, messy, plan_of):
 
 def test_a_load_reads_only_the_end_of_each_accounts_history(spark, messy, plan_of):
     batch = small_table(spark, [("north", 58), ("south", 20)], "account string, voucher_id bigint")
-    recent = Models.open(spark, messy).sales.where(vouchers.as_recent_as(batch))
+    recent = vouchers.recent_rows(Models.open(spark, messy).sales, batch)
     assert rows_of(recent.groupBy("account").min("voucher_id")) == rows_of(batch)
     assert "GreaterThanOrEqual(voucher_id,20)" in plan_of(recent)
