@@ -69,7 +69,10 @@ def _sums(*names: str) -> list[Column]:
 
 
 def _warehouse_detail(label: str) -> Column:
-    """Aggregate: text like 'CENTRO:3 | NORTE:-1', with one entry per place that holds the SKU."""
+    """Aggregate: text like 'CENTRO:3 | NORTE:-1', with one entry per place that holds the SKU.
+
+    A snapshot has one row per account, warehouse and spelling, which bounds what a group gathers.
+    """
     return F.expr(
         f"""listagg({label} || ':' || try_cast(round(available) as bigint), ' | ')
             within group (order by account, warehouse_id, sku) as warehouse_detail"""

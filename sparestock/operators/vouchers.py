@@ -132,6 +132,13 @@ def voucher_headers(responses: DataFrame) -> DataFrame:
     )
 
 
+def voucher_window(headers: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The ``voucher_headers`` dated within the given bounds, both included."""
+    if first:
+        headers = headers.where(F.col("voucher_date") >= first)
+    return headers.where(F.col("voucher_date") <= last) if last else headers
+
+
 def of_kind(vouchers: DataFrame, kind: str) -> DataFrame:
     """The vouchers that are listed as valid sales, as credit notes, and so on."""
     return vouchers.where(F.col("header.kind") == kind)

@@ -20,9 +20,15 @@ LOADS = {
 }
 
 
-def voucher_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dated and classified header for each voucher that the ERP has listed."""
-    return vouchers.voucher_headers(Store(spark, data_dir).read("erp_responses"))
+def voucher_headers(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """One dated and classified header for each voucher listed, or for those of a period."""
+    headers = vouchers.voucher_headers(Store(spark, data_dir).read("erp_responses"))
+    return vouchers.voucher_window(headers, first_date, last_date)
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ def read_latest_invoices(spark: SparkSession, folder: str) -> DataFrame:
     exports = [
         (entry.modified, name, entry.name)
         for entry in files.list_folder(spark, folder)
-        if (name := export_name(entry.name))
+        if (name := _export_name(entry.name))
     ]
     if not exports:
         return empty_table(spark, SOURCE_SCHEMAS["invoice_exports"])
@@ -48,7 +48,7 @@ def read_latest_invoices(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(F.lit(name).alias("source_file"), created_at.alias("file_created_at"), "*")
 
 
-def export_name(entry_name: str) -> str | None:
+def _export_name(entry_name: str) -> str | None:
     """The name of the export that a folder's entry is, if it is one."""
     if entry_name.startswith(PARTITION_PREFIX):
         return unquote(entry_name.removeprefix(PARTITION_PREFIX))

@@ -4,7 +4,7 @@ A stored table starts as the source table of its name, which is never copied or
 writes its changes to new folders and then adds one small JSON file that lists the folders of
 every table. Readers follow the newest such file, so they see all of a job's changes or none, and
 a job that stops half way leaves the previous version in force. Nothing that a version lists is
-overwritten or removed. Of two jobs that change a store at once, the one that ends later fails.
+overwritten or removed. One job changes a store at a time; one that was overtaken fails at its end.
 """
 
 from __future__ import annotations
@@ -70,7 +70,13 @@ class Store:
         self.spark = spark
         self.data_dir = data_dir
         self._store_dir = store_dir
-        self.version = self._load(self._newest_number() if store_dir else 0)
+        self.version = Version()
+        if store_dir:
+            self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest version, which another job may have stored meanwhile."""
+        self.version = self._load(self._newest_number())
 
     @cached_property
     def root(self) -> str:

@@ -50,6 +50,7 @@ def run_stream(
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        store.refresh()
         with working_tables(store.spark):
             handle(store, batch)
 

@@ -36,15 +36,16 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def land(data_dir: str, name: str, rows: list[dict]) -> None:
-    """Add a file to a source table. A stream sees it after the files already there."""
+    """Add a whole file to a source table. A stream sees it after the files already there."""
     columns = (column.split() for column in SOURCE_SCHEMAS[name].split(","))
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     folder = Path(data_dir) / f"{name}.parquet"
     earlier = [path.stat().st_mtime for path in folder.iterdir()]
-    path = folder / f"part-{len(earlier)}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    draft = folder / "_draft"
+    pq.write_table(pa.Table.from_pylist(rows, schema), draft)
     if earlier:
-        os.utime(path, (max(earlier) + 1, max(earlier) + 1))
+        os.utime(draft, (max(earlier) + 1, max(earlier) + 1))
+    draft.rename(folder / f"part-{len(earlier)}.parquet")
 
 
 def read_rows(data_dir: str, name: str) -> list[dict]:

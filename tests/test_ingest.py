@@ -35,6 +35,13 @@ def test_vouchers_are_classified_by_type_and_state(spark, tables):
     assert rows_of(headers, "voucher_id", "kind") == list(enumerate(expected))
 
 
+def test_headers_can_be_limited_to_a_period(spark, tables):
+    issued = [str(day(-2)), str(day(-1)), f"{day()}T23:59:00-03:00", str(day(1)), "soon"]
+    page = voucher_page(*(listing(n, FechaEmision=text) for n, text in enumerate(issued)))
+    headers = ingest.voucher_headers(spark, tables(erp_responses=[page]), day(-1), day())
+    assert rows_of(headers, "voucher_id", "in_window") == [(1, False), (2, True)]
+
+
 @pytest.fixture
 def one_load(tables):
     """A new sale with awkward items, one already loaded, one without a detail, and a return."""

@@ -1,5 +1,7 @@
 """Streams give the same result however they are batched, stopped and replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -13,7 +15,7 @@ from sparestock.streaming.runner import Pace
 from tests.by_hand import Book
 from tests.comparison import assert_same_rows, rows_of, sql_result
 from tests.messy import messy_tables
-from tests.tables import command, day, land, line, order, product, read_rows
+from tests.tables import command, day, land, line, order, product, read_rows, sale
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 ROWS = messy_tables(seed=2)
@@ -99,6 +101,29 @@ def test_the_command_stream_builds_on_what_other_jobs_stored_meanwhile(spark, ta
     assert rows_of(lines, "sku", "received", "state") == expected
 
 
+def test_a_watching_stream_follows_jobs_that_run_between_its_batches(spark, tables, store_dir):
+    def wait_for_version(number):
+        deadline = time.monotonic() + 120
+        while Store(spark, data_dir, store_dir).version.number < number:
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    data_dir = tables(raw_sales=[sale("A", day(), 1)])
+    pace = Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(demand.stream_weekly_demand, spark, data_dir, store_dir, pace)
+        try:
+            wait_for_version(1)
+            with Store(spark, data_dir, store_dir).change("another job"):
+                pass
+            land(data_dir, "raw_sales", [sale("a", day(), 2)])
+            wait_for_version(3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(Store(spark, data_dir, store_dir).read(demand.WEEKLY), "units") == [(3,)]
+
+
 def test_receipts_are_detected_once_per_snapshot(spark, tables, rough_run, store_dir, monkeypatch):
     monkeypatch.setattr(receipts, "SNAPSHOTS_PER_VERSION", 3)
     expected = Book(ROWS)
