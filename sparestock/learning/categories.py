@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.functions.text import or_empty, stripped, text_key
+from sparestock.operators.keys import stack
 from sparestock.operators.skew import lookup
 from sparestock.parallel import spread
 from sparestock.sources.scratch import materialize
@@ -21,7 +22,7 @@ PRIOR_PRODUCTS = 5
 # Scores are added as integers of this scale, so that equal names get exactly equal totals.
 SCORE_SCALE = 1_000_000
 
-# A word that every name is given, whose scores are the overall shares of the categories.
+# A word that every name is given. It makes the commonest category a candidate for any name.
 ANY_NAME = ""
 
 
@@ -43,7 +44,7 @@ def category_from_name(products: DataFrame) -> DataFrame:
         .join(scores, "word", "left")
         .selectExpr("row_id", "weight", "inline_outer(scores)")
         .groupBy("row_id", "category")
-        .agg(F.expr(f"sum(bigint(weight * score * {SCORE_SCALE})) as score"))
+        .agg(F.expr("bigint(max(prior)) + sum(bigint(weight * score)) as score"))
         .where("score is not null")
         .groupBy("row_id")
         .agg(F.expr("max(struct(score, category)).category as predicted_category"))
@@ -62,17 +63,21 @@ def _words(named: DataFrame, *kept: str) -> DataFrame:
 
 
 def _word_scores(training: DataFrame) -> DataFrame:
-    """Per word, the ``scores`` of the categories that it was seen with.
+    """Per word, the ``scores`` of the categories that it was seen with, each with its ``prior``.
 
-    A score is the word's log-likelihood ratio less that of a category it was never seen with.
-    That term is the same for all such categories, so leaving them out changes no ranking.
+    A score is the word's log-likelihood ratio less that of a category it was never seen with. Of
+    the categories that share no word with a name only the commonest can win, so a name never has
+    to be scored against all of them.
     """
-    sizes = training.groupBy("category").count()
     share = F.col("count") / training.agg(F.count("*")).scalar()
-    priors = sizes.select("category", share.alias("share"))
-    seen = _words(training, "category").groupBy("word", "category").count()
-    score = F.when(F.col("word") == ANY_NAME, F.log("share")).otherwise(
-        F.log1p(F.col("count") / (PRIOR_PRODUCTS * F.col("share")))
+    shares = training.groupBy("category").count().select("category", share.alias("share"))
+    words = _words(training, "category").where(F.col("word") != ANY_NAME)
+    seen = lookup(words.groupBy("word", "category").count(), shares, "category")
+    commonest = shares.orderBy(F.desc("share"), F.desc("category")).limit(1)
+    fallback = commonest.withColumns({"word": F.lit(ANY_NAME), "count": F.lit(0)})
+    scored = F.struct(
+        "category",
+        F.expr(f"{SCORE_SCALE} * ln(share) as prior"),
+        F.expr(f"{SCORE_SCALE} * log1p(count / ({PRIOR_PRODUCTS} * share)) as score"),
     )
-    by_word = lookup(seen, priors, "category").groupBy("word")
-    return by_word.agg(F.collect_list(F.struct("category", score.alias("score"))).alias("scores"))
+    return stack([seen, fallback]).groupBy("word").agg(F.collect_list(scored).alias("scores"))

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparestock.config import DEMAND_DAYS
@@ -186,25 +186,32 @@ def _sales_between_cuts(sales: DataFrame, periods: Sequence[Period]) -> DataFram
     )
 
 
-def _in_periods(entries: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Each entry once per period that holds it. The repeats are made after the last shuffle."""
+def _calendar(spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
+    """Each period's days. Joining it repeats rows, so that is done after their last shuffle."""
     schema = "measure string, as_of date, start date, until date, source int"
-    calendar = small_table(entries.sparkSession, periods, schema).selectExpr(
+    days = small_table(spark, periods, schema).selectExpr(
         "measure", "as_of", "source", "explode(sequence(start, until - 1)) as sale_date"
     )
-    return spread(entries, "sku_key").join(F.broadcast(calendar), ["source", "sale_date"])
+    return F.broadcast(days)
 
 
 def _measures(entries: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Per SKU and ``as_of``, each measure's sum and, in has_MEASURE, whether it had entries."""
     names = dict.fromkeys(period.measure for period in periods)
-    by_day = _in_periods(entries, periods).groupBy("sku_key", "as_of")
-    return by_day.agg(
+    calendar = _calendar(entries.sparkSession, periods)
+    repeated = spread(entries, "sku_key").join(calendar, ["source", "sale_date"])
+    return repeated.groupBy("sku_key", "as_of").agg(
         *(F.expr(f"sum(if(measure = '{name}', quantity, null)) as {name}") for name in names),
         *(F.expr(f"bool_or(measure = '{name}') as has_{name}") for name in names),
     )
 
 
 def _profiles(sold: DataFrame, periods: Sequence[Period], months_ahead: int = 12) -> DataFrame:
-    monthly = seasonality.units_per_month(_in_periods(sold, periods), by=["as_of"])
-    return seasonality.seasonal_profile(monthly, F.col("as_of"), ["as_of"], months_ahead)
+    """The ``seasonal_profile`` of each period, which must consist of whole months."""
+    monthly = seasonality.units_per_month(spread(sold, "sku_key"))
+    first_days = _calendar(sold.sparkSession, periods).where("day(sale_date) = 1")
+    months = first_days.selectExpr(
+        "as_of", "year(sale_date) as sale_year", "month(sale_date) as sale_month"
+    )
+    repeated = monthly.join(months, ["sale_year", "sale_month"])
+    return seasonality.seasonal_profile(repeated, F.col("as_of"), ["as_of"], months_ahead)

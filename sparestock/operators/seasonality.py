@@ -33,10 +33,10 @@ def monthly_sales(sales: DataFrame, as_of: date) -> DataFrame:
     return units_per_month(sales.where(F.col("sale_date") >= history_start(as_of)))
 
 
-def units_per_month(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def units_per_month(sales: DataFrame) -> DataFrame:
     """Units per SKU and calendar month. Quotations and negative lines count."""
     month = [F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month")]
-    return with_sku_key(sales).groupBy("sku_key", *by, *month).agg(F.sum("quantity").alias("units"))
+    return with_sku_key(sales).groupBy("sku_key", *month).agg(F.sum("quantity").alias("units"))
 
 
 def seasonal_profile(
