@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,18 +18,22 @@ _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below the one that the session names for checkpoints.
 
-    Only a local session may leave the setting out, and then gets a temporary folder. On a cluster
-    such a folder would exist on one machine alone.
+    Without that setting it lies in the session's warehouse, unless the session runs on a cluster
+    and its warehouse is on the disk of one machine.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="sparestock-"))
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _in_warehouse(spark))
     return context.getCheckpointDir()
 
 
+def _in_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return f"{warehouse}/sparestock-checkpoints"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"

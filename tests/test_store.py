@@ -59,8 +59,19 @@ def test_working_tables_lie_in_the_checkpoint_folder_and_end_with_their_block(sp
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+
+
+def test_without_the_setting_working_tables_lie_in_a_shared_warehouse():
+    chosen = []
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    scratch.shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+    assert chosen == ["hdfs:///warehouse/sparestock-checkpoints"]
 
 
 def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
