@@ -30,6 +30,22 @@ def lookup(
     return rows.join(summary.withColumns({key: F.least(key, key) for key in keys}), keys, how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, salts: Mapping[object, int], spread_by: Column
+) -> DataFrame:
+    """Left-join rows to a table, with each hot key spread over as many tasks as ``salts`` says.
+
+    The table's rows of a hot key are repeated for each of these tasks, and ``spread_by`` decides
+    which one a row goes to. Rows with a null key match nothing and are spread in any case.
+    """
+    pairs = [F.lit(part) for pair in salts.items() if pair[0] is not None for part in pair]
+    tasks = F.coalesce(F.create_map(pairs)[F.col(key)], F.lit(1)) if pairs else F.lit(1)
+    chosen = F.xxhash64(spread_by)
+    salt = F.when(F.col(key).isNull(), chosen).otherwise(F.pmod(chosen, tasks))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1)))
+    return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def is_hot_key(counts: DataFrame, key: str) -> Column:
     """Whether a row has one of the commonest keys whose ``count`` of rows exceeds a slice."""
     hot = counts.where(F.col("count") > _slice_rows(counts)).orderBy(F.desc("count"))

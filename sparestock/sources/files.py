@@ -47,12 +47,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a UTF-8 file as ``create_file`` does."""
+    create_file(spark, folder, name, text.encode())
+
+
+def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Make a new file appear with all of its content at once. An existing file is an error."""
     file_system, target = _locate(spark, f"{folder}/{name}")
     _, draft = _locate(spark, f"{folder}/_{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
