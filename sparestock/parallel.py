@@ -28,10 +28,15 @@ def task_count(rows: int, rows_per_task: int) -> int:
     return min(rows // rows_per_task + 1, MAX_TASKS)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows by the keys ahead of a step that multiplies them.
 
     The number of partitions is fixed, or Spark would merge them by their size before that step.
     Rows that were just aggregated by a key need another one, such as its hash, to be moved at all.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
