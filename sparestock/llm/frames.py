@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparestock.llm.tasks import shuffle_partitions
 from sparestock.operators.skew import salted_join
+from sparestock.parallel import shuffle_partitions
 from sparestock.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.sparestock.broadcastBytes"

@@ -2,11 +2,17 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparestock.llm.embedding_dedup import embedding_duplicates
 from sparestock.llm.host_rules import judge_by_host, text_signals
+from sparestock.llm.html_extraction import extract_articles
+from sparestock.llm.language_model import score_documents, train_language_model
+from sparestock.llm.line_dedup import remove_repeated_lines
+from sparestock.llm.minhash_forest import near_duplicates
 from sparestock.llm.packing import cut_pieces, pack_pieces
+from sparestock.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from sparestock.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from sparestock.llm.sharding import assign_shards, rendezvous_shard
 from sparestock.llm.token_ids import TextEncoder
@@ -16,6 +22,10 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+MIN_QUALITY = 0.7
+
+# The models are measured on one fold of the documents, which they do not learn from.
+LANGUAGE_FOLDS, QUALITY_FOLDS, HELD_OUT_FOLD = 7, 4, 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -31,6 +41,65 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def held_out(folds: int) -> Column:
+    """Whether a checksum of ``doc_id`` puts a row in the held-out fold. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(HELD_OUT_FOLD)
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its host's template."""
+    articles = extract_articles(read_corpus(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near-duplicate links and group."""
+    return embedding_duplicates(read_corpus(spark, data_dir, "embeddings"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
+    """Each document's group of near duplicates."""
+    return near_duplicates(read_corpus(spark, data_dir), shingle_words)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are much like earlier ones."""
+    cleaned = remove_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of the documents that are not held out."""
+    docs = read_corpus(spark, data_dir)
+    model = train_language_model(docs.where(~held_out(LANGUAGE_FOLDS)))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out(LANGUAGE_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def fitted_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier of a data folder's documents, fitted to the labels that are not held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out(QUALITY_FOLDS))
+    return train_quality_model(read_corpus(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, and whether that is high enough to keep it."""
+    model = fitted_quality_model(spark, data_dir)
+    return score_quality(read_corpus(spark, data_dir), model).select(
+        "doc_id",
+        held_out(QUALITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
 def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """A manifest of the documents in equal shards, and where one more shard would put each."""
     docs = read_corpus(spark, data_dir)

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparestock.parallel import shuffle_partitions
 from sparestock.sources import files
 from sparestock.sources.scratch import new_folder
 
@@ -37,11 +38,6 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(f"{folder}/{ARCHIVE}")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Runs of whole texts or lists, each of about so many bytes."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
