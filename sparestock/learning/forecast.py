@@ -22,7 +22,9 @@ from sparestock.sources.scratch import materialize
 
 TRAINING_MONTHS = 6
 FITTING_PASSES = 4
-MIN_TRAINING_ROWS = 100
+
+# How strongly the weights are pulled towards an equal blend. A few hundred examples outweigh it.
+RIDGE = 50.0
 
 # Errors below this many units weigh alike, so that a perfectly fitted row cannot dominate.
 SMALLEST_ERROR = 0.25
@@ -116,11 +118,9 @@ def _shrunk(lines: str, base_lines: str, prior_ratio: str) -> Column:
 def _fit(examples: DataFrame) -> Column:
     """The blend of least absolute error, by least squares that are reweighted pass after pass.
 
-    With too little history to learn from, the three forecasts weigh the same.
+    The less history there is to learn from, the closer the three forecasts are to equal weights.
     """
     blend = sum(map(F.col, FEATURES)) / len(FEATURES)
-    if examples.count() < MIN_TRAINING_ROWS:
-        return blend
     for _ in range(FITTING_PASSES):
         error = F.greatest(F.abs(blend - F.col("actual_units")), F.lit(SMALLEST_ERROR))
         blend = _least_squares(examples.withColumn("weight", 1 / error))
@@ -130,7 +130,11 @@ def _fit(examples: DataFrame) -> Column:
 def _least_squares(examples: DataFrame) -> Column:
     """One weighted fit. A single aggregate over all examples gives its four normal equations."""
     terms = ["1", *FEATURES]
-    products = [f"sum(weight * {a} * {b})" for a in terms for b in [*terms, "actual_units"]]
-    equations = np.reshape(examples.selectExpr(*products).first(), (len(terms), -1))
-    factors, *_ = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)
+    products = [f"weight * {a} * {b}" for a in terms for b in [*terms, "actual_units"]]
+    sums = examples.select(*(total(F.expr(product)) for product in products)).first()
+    equations = np.reshape(sums, (len(terms), -1))
+    equal = np.array([0, *[1 / len(FEATURES)] * len(FEATURES)])
+    factors = np.linalg.solve(
+        equations[:, :-1] + RIDGE * np.eye(len(terms)), equations[:, -1] + RIDGE * equal
+    )
     return F.expr(" + ".join(f"{factor}d * {term}" for factor, term in zip(factors, terms)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.functions.dates import in_period
-from sparestock.functions.numbers import settled, total
+from sparestock.functions.numbers import or_zero, settled, total
 from sparestock.operators.keys import with_sku_key
 from sparestock.operators.staging import firm_sales
 from sparestock.sources.scratch import materialize
@@ -21,9 +21,8 @@ from sparestock.sources.scratch import materialize
 HORIZON_DAYS = 7
 LOOKBACK_DAYS = 14
 
-# Training examples are taken so many days before the origin; none reaches beyond it.
-TRAINING_OFFSETS = (7, 10, 13, 16)
-MIN_OUTCOMES = 10
+# By default, the snapshots of so many days are learned from.
+TRAINING_DAYS = 28
 
 FEATURES = {
     "stock_level": "log1p(stock)",
@@ -36,31 +35,39 @@ FEATURES = {
 
 
 def stockout_risk(
-    snapshots: DataFrame, sales: DataFrame, dates: Sequence[date], origin: date
+    snapshots: DataFrame,
+    sales: DataFrame,
+    dates: Sequence[date],
+    origin: date,
+    training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
     """The ``risk`` of each SKU in stock on ``origin``, judged by what was known that morning.
 
-    ``ran_out`` tells what the snapshots of the following week show, as far as there are any.
+    It is learned from every snapshot of the last ``training_days`` days whose week had ended by
+    then. ``ran_out`` tells what the following week's snapshots show, as far as there are any.
     """
-    origins = [origin - timedelta(days=offset) for offset in (0, *TRAINING_OFFSETS)]
+    labelled = [day for day in dates if 0 <= (origin - day).days - HORIZON_DAYS < training_days]
+    origins = [*labelled, origin]
     examples = materialize(
         _stock_around(snapshots, dates, origins)
         .join(_sales_before(sales, origins), ["sku_key", "origin"], "left")
         .fillna(0.0, ["units_90d", "units_365d"])
         .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
     )
-    vectors = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(examples)
-    training = vectors.where(F.col("origin") < origin).withColumn("label", F.expr("int(ran_out)"))
-    current = vectors.where(F.col("origin") == origin)
-
-    outcomes = training.agg(F.count_if("ran_out"), F.count_if(~F.col("ran_out"))).first()
-    if min(outcomes) < MIN_OUTCOMES:
-        # Too little to learn from: a week's demand as a share of that demand and the stock.
-        scored = current.withColumn("risk", 1 - F.exp(-F.col("pressure")))
-    else:
-        model = LogisticRegression(regParam=1 / sum(outcomes), maxIter=25, tol=1e-4).fit(training)
-        scored = model.transform(current).withColumn("risk", vector_to_array("probability")[1])
-    return scored.select("sku_key", "stock", "risk", "ran_out")
+    assembler = VectorAssembler(inputCols=[*FEATURES], outputCol="features")
+    training = _with_both_outcomes(examples.where(F.col("origin") < origin))
+    regression = LogisticRegression(regParam=1 / training.count(), maxIter=25, tol=1e-4)
+    model = regression.fit(assembler.transform(training))
+    scored = model.transform(assembler.transform(examples.where(F.col("origin") == origin)))
+    risk = vector_to_array("probability")[1].alias("risk")
+    return scored.select("sku_key", "stock", risk, "ran_out")
+
+
+def _with_both_outcomes(examples: DataFrame) -> DataFrame:
+    """Add an average SKU that ran out and one that did not, so that no risk is ever 0 or 1."""
+    average = examples.select(*(or_zero(F.avg(name)).alias(name) for name in FEATURES))
+    imagined = average.withColumn("label", F.explode(F.lit([0, 1])))
+    return examples.selectExpr(*FEATURES, "int(ran_out) as label").unionByName(imagined)
 
 
 def _stock_around(snapshots: DataFrame, dates: Sequence[date], origins: list[date]) -> DataFrame:

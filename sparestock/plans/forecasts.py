@@ -27,12 +27,17 @@ def demand_forecast(
 
 
 def stockout_risk(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, origin: date = A_WEEK_AGO
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    origin: date = A_WEEK_AGO,
+    training_days: int = risk.TRAINING_DAYS,
 ) -> DataFrame:
     """How likely each SKU in stock on ``origin`` was to run out in the week after it."""
     store = Store(spark, data_dir, store_dir)
     snapshots, sales = store.read("stock_snapshots"), store.read("raw_sales")
-    return without_sku_key(risk.stockout_risk(snapshots, sales, snapshot_dates(snapshots), origin))
+    dates = snapshot_dates(snapshots)
+    return without_sku_key(risk.stockout_risk(snapshots, sales, dates, origin, training_days))
 
 
 def seasonal_clusters(
