@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.functions.text import or_empty, stripped, text_key
-from sparestock.operators.keys import stack
-from sparestock.operators.skew import lookup
+from sparestock.operators.skew import hot_key_salts, lookup, salted_join
 from sparestock.parallel import spread
 from sparestock.sources.scratch import materialize
 
@@ -22,9 +21,6 @@ PRIOR_PRODUCTS = 5
 # Scores are added as integers of this scale, so that equal names get exactly equal totals.
 SCORE_SCALE = 1_000_000
 
-# A word that every name is given. It makes the commonest category a candidate for any name.
-ANY_NAME = ""
-
 
 def category_from_name(products: DataFrame) -> DataFrame:
     """A ``predicted_category`` for each named master row.
@@ -38,46 +34,46 @@ def category_from_name(products: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     named = products.where(stripped("product_name") != "").withColumn("role", role)
-    scores = materialize(_word_scores(named.where("role = 'train'")))
-    predictions = (
-        _words(spread(named, "row_id"), "row_id")
-        .join(scores, "word", "left")
-        .selectExpr("row_id", "weight", "inline_outer(scores)")
+    training = named.where("role = 'train'")
+    share = F.col("count") / training.agg(F.count("*")).scalar()
+    shares = training.groupBy("category").count().select("category", share.alias("share"))
+    shares = materialize(shares.withColumn("prior", F.expr(f"bigint({SCORE_SCALE} * ln(share))")))
+    scores = materialize(_word_scores(training, shares))
+
+    words = _words(spread(named, "row_id"), "row_id")
+    salts = hot_key_salts(scores.select("word", "products"))
+    candidates = (
+        salted_join(words, scores, "word", salts, F.col("row_id"))
+        .selectExpr("row_id", "weight", "inline(scores)")
         .groupBy("row_id", "category")
-        .agg(F.expr("bigint(max(prior)) + sum(bigint(weight * score)) as score"))
-        .where("score is not null")
+        .agg(F.expr("max(prior) + sum(bigint(weight * score)) as score"))
         .groupBy("row_id")
-        .agg(F.expr("max(struct(score, category)).category as predicted_category"))
+        .agg(F.expr("max(struct(score, category)) as best"))
     )
-    return named.join(predictions, "row_id", "left").select(
-        "row_id", "sku", "category", "role", "predicted_category"
+    # Of the categories that share no word with a name, only the commonest can win.
+    commonest = shares.agg(F.expr("max(struct(prior as score, category))")).scalar()
+    predicted = F.greatest("best", commonest)["category"].alias("predicted_category")
+    return named.join(candidates, "row_id", "left").select(
+        "row_id", "sku", "category", "role", predicted
     )
 
 
 def _words(named: DataFrame, *kept: str) -> DataFrame:
     """Each name's distinct words. Names begin with the kind of part, so early words weigh most."""
     words = F.regexp_extract_all(text_key("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    all_words = F.array_prepend(F.array_distinct(words), ANY_NAME)
-    placed = named.select(*kept, F.posexplode(all_words).alias("place", "word"))
-    return placed.withColumn("weight", F.expr("1 / greatest(place, 1)"))
+    placed = named.select(*kept, F.posexplode(F.array_distinct(words)).alias("place", "word"))
+    return placed.withColumn("weight", F.expr("1 / (place + 1)"))
 
 
-def _word_scores(training: DataFrame) -> DataFrame:
-    """Per word, the ``scores`` of the categories that it was seen with, each with its ``prior``.
+def _word_scores(training: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per word, its number of ``products`` and the ``scores`` of their categories.
 
-    A score is the word's log-likelihood ratio less that of a category it was never seen with. Of
-    the categories that share no word with a name only the commonest can win, so a name never has
-    to be scored against all of them.
+    A score is the word's log-likelihood ratio less that of a category it was never seen with, so
+    a name never has to be scored against all categories.
     """
-    share = F.col("count") / training.agg(F.count("*")).scalar()
-    shares = training.groupBy("category").count().select("category", share.alias("share"))
-    words = _words(training, "category").where(F.col("word") != ANY_NAME)
-    seen = lookup(words.groupBy("word", "category").count(), shares, "category")
-    commonest = shares.orderBy(F.desc("share"), F.desc("category")).limit(1)
-    fallback = commonest.withColumns({"word": F.lit(ANY_NAME), "count": F.lit(0)})
-    scored = F.struct(
-        "category",
-        F.expr(f"{SCORE_SCALE} * ln(share) as prior"),
-        F.expr(f"{SCORE_SCALE} * log1p(count / ({PRIOR_PRODUCTS} * share)) as score"),
+    counts = _words(training, "category").groupBy("word", "category").count()
+    score = F.expr(f"{SCORE_SCALE} * log1p(count / ({PRIOR_PRODUCTS} * share)) as score")
+    return lookup(counts, shares, "category").groupBy("word").agg(
+        F.sum("count").alias("products"),
+        F.collect_list(F.struct("category", "prior", score)).alias("scores"),
     )
-    return stack([seen, fallback]).groupBy("word").agg(F.collect_list(scored).alias("scores"))

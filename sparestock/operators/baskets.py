@@ -1,5 +1,7 @@
 """SKUs that customers buy together.
 
+SKUs that are too rare for any pair to qualify are taken out of their baskets first.
+
 The counts are exact, yet only a basket of bounded size is ever held in one place and paired up.
 Larger ones go through a prefix filter, as in set similarity joins, which takes each SKU out of its
 few largest baskets: two SKUs that share enough baskets still meet in another one. Only pairs that
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from sparestock.functions.numbers import total
 from sparestock.operators.bundles import bundle_components
 from sparestock.operators.keys import stack, with_sku_key
-from sparestock.operators.skew import lookup
+from sparestock.operators.skew import hot_key_salts, lookup, salted_join
 from sparestock.parallel import spread, task_count
 from sparestock.sources.scratch import materialize
 
@@ -33,6 +35,7 @@ def bundle_candidates(
     bought = sales.where("voucher_id is not null and is_quote = false and quantity > 0")
     lines = with_sku_key(bought).select(*BASKET, "sku_key")
     large = materialize(lines.groupBy(BASKET).count().where(F.col("count") > block_skus))
+    lines = _with_rare_skus_blanked(lines, min_baskets)
     in_small = lines.join(large, BASKET, "left_anti").groupBy(BASKET)
     skus = F.sort_array(F.collect_set("sku_key")).alias("skus")
     small = materialize(in_small.agg(skus))
@@ -40,7 +43,7 @@ def bundle_candidates(
     meetings = _meetings(small)
     large_baskets = large.count()
     if large_baskets:
-        in_large = materialize(lines.join(large, BASKET).distinct())
+        in_large = materialize(lines.dropna().join(large, BASKET).distinct())
         items = stack([items, in_large])
         pairs = _count_with_large(meetings, in_large, min_baskets, block_skus)
     else:
@@ -57,6 +60,14 @@ def bundle_candidates(
     )
 
 
+def _with_rare_skus_blanked(lines: DataFrame, min_baskets: int) -> DataFrame:
+    """Make the key null where a SKU has too few lines. Its baskets still count as baskets."""
+    counts = materialize(lines.groupBy("sku_key").count())
+    frequent = counts.where(F.col("count") >= min_baskets)
+    joined = salted_join(lines, frequent, "sku_key", hot_key_salts(counts), F.col("voucher_id"))
+    return joined.selectExpr(*BASKET, "if(count is null, null, sku_key) as sku_key")
+
+
 def _meetings(small: DataFrame) -> DataFrame:
     """One row per small basket and pair of its SKUs."""
     (pairs,) = small.select(total(F.expr("size(skus) * (size(skus) - 1) div 2"))).first()

@@ -7,7 +7,8 @@ from sparestock.config import NO_SUPPLIER, VAT_FACTOR
 from sparestock.functions.numbers import cents, or_zero
 from sparestock.functions.text import id_stem, non_empty, or_empty, stripped
 from sparestock.operators.keys import last_rows, with_sku_key
-from sparestock.operators.skew import lookup
+from sparestock.operators.skew import hot_key_salts, lookup, salted_join
+from sparestock.sources.scratch import materialize
 
 
 def current_products(products: DataFrame) -> DataFrame:
@@ -47,3 +48,11 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the master's ``category`` to keyed rows; '' if it has none."""
     categories = current_products(products).select("sku_key", "category")
     return lookup(rows, categories, "sku_key").withColumn("category", or_empty("category"))
+
+
+def lines_with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``with_category`` for single sales lines, with each best seller split over tasks."""
+    salts = hot_key_salts(materialize(lines.groupBy("sku_key").count()))
+    categories = current_products(products).select("sku_key", "category")
+    joined = salted_join(lines, categories, "sku_key", salts, F.struct("voucher_id", "sale_date"))
+    return joined.withColumn("category", or_empty("category"))

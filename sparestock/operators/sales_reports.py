@@ -9,7 +9,7 @@ from sparestock.config import ALL
 from sparestock.functions.numbers import total
 from sparestock.functions.text import or_empty
 from sparestock.operators.keys import stack, with_sku_key
-from sparestock.operators.master import with_category
+from sparestock.operators.master import lines_with_category
 from sparestock.operators.orders import OrderBook, dated_lines
 from sparestock.operators.staging import clean_returns, daily_units, firm_sales
 
@@ -31,7 +31,7 @@ def sales_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
     there are far fewer blocks to shuffle than vouchers.
     """
     dimensions, block = ["month", "category", "origin"], ["account", "block"]
-    lines = with_category(firm_sales(sales), products).withColumns(
+    lines = lines_with_category(firm_sales(sales), products).withColumns(
         {
             "month": F.trunc("sale_date", "month"),
             "origin": or_empty("origin"),

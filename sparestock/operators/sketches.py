@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.operators.master import with_category
+from sparestock.operators.master import lines_with_category, with_category
 from sparestock.operators.sales_reports import month_label
 from sparestock.operators.staging import daily_units, firm_sales
 
@@ -23,7 +23,7 @@ def approx_distinct_activity(sales: DataFrame, products: DataFrame) -> DataFrame
     The second figure comes from merging the monthly sketches, not from another pass.
     """
     voucher = F.when(F.isnotnull("voucher_id"), F.xxhash64("account", "voucher_id"))
-    lines = with_category(firm_sales(sales), products)
+    lines = lines_with_category(firm_sales(sales), products)
     months = lines.groupBy("category", F.trunc("sale_date", "month").alias("month")).agg(
         F.count("*").alias("lines"),
         F.hll_sketch_agg(voucher, DISTINCT_SKETCH_BITS).alias("vouchers"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparestock.functions.numbers import or_zero
-from sparestock.parallel import task_count
+from sparestock.parallel import shuffle_partitions, task_count
 from sparestock.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.sparestock.sliceRows"
@@ -30,6 +30,18 @@ def lookup(
     return rows.join(summary.withColumns({key: F.least(key, key) for key in keys}), keys, how)
 
 
+def hot_key_salts(counts: DataFrame) -> dict[object, int]:
+    """From a stored table of keys and their row counts, how many tasks each hot key needs.
+
+    A key is hot if it has more rows than an even share of a shuffle, so there are fewer of them
+    than the shuffle has tasks.
+    """
+    counts = counts.toDF("key", "rows")
+    share = counts.agg(or_zero(F.sum("rows"))).first()[0] // shuffle_partitions(counts) + 1
+    hot = counts.where(F.col("rows") > share)
+    return dict(hot.select("key", F.ceil(F.col("rows") / share)).collect())
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, salts: Mapping[object, int], spread_by: Column
 ) -> DataFrame:

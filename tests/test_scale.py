@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparestock.operators import vouchers
+from sparestock.operators.master import lines_with_category
 from sparestock.operators.skew import SLICE_ROWS_SETTING, lookup, running_totals
+from sparestock.operators.staging import firm_sales
 from sparestock.plans import planning
 from sparestock.plans.models import LAYERS, Models
+from sparestock.sources.store import Store
 from sparestock.sources.tables import small_table
 from tests.comparison import rows_of
+from tests.tables import day, product, sale
 
 
 @pytest.fixture
@@ -59,6 +63,19 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, setting, as_on_a_cluster, pl
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_best_seller_is_split_without_broadcasts_or_adaptive_execution(
+    spark, tables, setting, as_on_a_cluster
+):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "24")
+    sold = [sale("HOT" if n % 3 == 0 else str(n), day(), 1) for n in range(3000)]
+    store = Store(spark, tables(raw_sales=sold, products=[product("hot", category="Pumps")]))
+    lines = lines_with_category(firm_sales(store.read("raw_sales")), store.read("products"))
+    rows = lines.withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in rows if row.category == "Pumps")
+    assert len(rows) == 3000 and tasks.total() == 1000 and max(tasks.values()) < 500
+
+
 def test_no_model_needs_python_a_cross_join_or_a_forced_broadcast(
     spark, messy, as_on_a_cluster, plan_of
 ):
