@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -80,8 +81,10 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             _add_options(command, kind)
         elif kind is bool:
             command.add_argument(flag, action="store_true")
+        elif kind is list:
+            command.add_argument(flag, nargs="+")
         elif name != "spark":
-            parse = {date: date.fromisoformat, datetime: _instant}.get(kind, kind)
+            parse = {date: date.fromisoformat, datetime: _instant, dict: json.loads}.get(kind, kind)
             required = name in REQUIRED
             command.add_argument(flag, type=parse, default=parameter.default, required=required)
 

@@ -1,7 +1,8 @@
 """Date arithmetic that gives the same answer in every session time zone."""
 
 from calendar import monthrange
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
+def on_utc_days(timestamp: str, days: Sequence[date]) -> Column:
+    """Whether a timestamp is on one of the days, with a lower bound that reaches the scan."""
+    start = datetime.combine(min(days, default=LONG_AGO), time(), timezone.utc)
+    return (F.col(timestamp) >= start) & utc_date(timestamp).isin(list(days))
+
+
 def written_date(text: Column | str) -> Column:
     """The date that an ISO time stamp is written with, whatever its zone; null if impossible."""
     return F.regexp_extract(text, ISO_DATE, 0).try_cast("date")

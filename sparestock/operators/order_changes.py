@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.config import IN_TRANSIT, PARTLY_RECEIVED, RECEIVED
-from sparestock.functions.numbers import or_zero
+from sparestock.functions.numbers import checksum, or_zero
 from sparestock.functions.text import text_key
 from sparestock.operators.keys import stack, with_sku_key
 from sparestock.operators.orders import OrderBook, is_filled, is_open, order_fill, order_headers
@@ -123,6 +123,13 @@ def replay_commands(book: OrderBook, commands: DataFrame) -> OrderBook:
     return book._replace(lines=add_receipts(book.lines, events.where("sku_key is not null")))
 
 
+def with_checksums(orders: DataFrame, book: OrderBook) -> DataFrame:
+    """Add a ``checksum`` of all header rows and lines of each ``order_id``; 0 if it has none."""
+    rows = stack(table.select("order_id", checksum(*table.columns).alias("row")) for table in book)
+    sums = rows.groupBy("order_id").agg(F.bit_xor("row").alias("checksum"))
+    return orders.join(sums, "order_id", "left").fillna(0, ["checksum"])
+
+
 def _reopenings(commands: DataFrame) -> DataFrame:
     return state_commands(commands).where(F.col("new_state") == IN_TRANSIT)
 

@@ -1,6 +1,7 @@
 """Tests and audits of the tables and downloads."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from sparestock.sources import erp
 # The number that each paged feed gives its first page.
 FIRST_PAGES = {"voucher_page": 1, "stock_page": 0}
 
+# A stock sync is held against so many before it.
+USUAL_SYNCS = 7
+
 # The ways in which an order can contradict itself.
 ORDER_RULES = {
     "unknown_state": f"ifnull(state, '') not in {(*OPEN_STATES, RECEIVED)}",
@@ -104,24 +108,28 @@ def download_completeness(responses: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_health(snapshots: DataFrame, min_share: float = 0.8) -> DataFrame:
-    """A ``finding`` for each warehouse on each day since it first reported stock.
+def snapshot_health(snapshots: DataFrame, as_of: date, min_share: float = 0.8) -> DataFrame:
+    """A ``finding`` for each warehouse on each day from its first stock report to ``as_of``.
 
-    It is 'missing' without rows, 'unchanged' if the rows equal the warehouse's previous ones,
-    'shrunk' if fewer than ``min_share`` as many came, and otherwise 'ok'. Rows are compared by a
+    The first that applies is: 'missing' without rows; 'shrunk' with fewer than ``min_share`` of
+    its ``usual_rows``; 'unchanged' if the rows equal the previous ones; 'recovered' on the day
+    after a missing or shrunk one; else 'ok'. The usual count is the greatest of the last seven
+    syncs, so a warehouse that stays smaller is accepted after a week. Rows are compared by a
     checksum per warehouse and day, so only those sums are shuffled.
     """
     warehouse = ["account", "warehouse_id"]
-    content = checksum("sku", *FIGURES)
-    syncs = snapshots.groupBy(*warehouse, F.col("snapshot_date").alias("synced_on")).agg(
-        F.count("*").alias("sku_rows"), F.bit_xor(content).alias("checksum")
+    known = snapshots.where(F.col("snapshot_date") <= as_of)
+    syncs = known.groupBy(*warehouse, F.col("snapshot_date").alias("synced_on")).agg(
+        F.count("*").alias("sku_rows"), F.bit_xor(checksum("sku", *FIGURES)).alias("checksum")
     )
     in_order = Window.partitionBy(warehouse).orderBy("synced_on")
-    last_day = snapshots.agg(F.max("snapshot_date")).scalar()
+    usual = F.max("sku_rows").over(in_order.rowsBetween(-USUAL_SYNCS, -1))
+    is_shrunk = F.expr(f"sku_rows < {min_share} * usual_rows")
+    syncs = syncs.withColumn("usual_rows", usual).withColumn("shrunk", is_shrunk)
     compared = syncs.withColumns(
         {
-            "before": F.lag(F.struct("sku_rows", "checksum")).over(in_order),
-            "until": F.ifnull(F.date_sub(F.lead("synced_on").over(in_order), 1), last_day),
+            "before": F.lag(F.struct("synced_on", "sku_rows", "checksum", "shrunk")).over(in_order),
+            "until": F.ifnull(F.date_sub(F.lead("synced_on").over(in_order), 1), F.lit(as_of)),
         }
     )
     days = compared.withColumn("snapshot_date", F.explode(F.sequence("synced_on", "until")))
@@ -130,9 +138,11 @@ def snapshot_health(snapshots: DataFrame, min_share: float = 0.8) -> DataFrame:
         *warehouse,
         "if(is_missing, 0, sku_rows) as sku_rows",
         "if(is_missing, sku_rows, before.sku_rows) as rows_before",
-        f"""case when is_missing then 'missing'
-            when before = struct(sku_rows, checksum) then 'unchanged'
-            when sku_rows < {min_share} * before.sku_rows then 'shrunk'
+        "if(is_missing, null, usual_rows) as usual_rows",
+        """case when is_missing then 'missing'
+            when shrunk then 'shrunk'
+            when before.sku_rows = sku_rows and before.checksum = checksum then 'unchanged'
+            when before.shrunk or datediff(synced_on, before.synced_on) > 1 then 'recovered'
             else 'ok' end as finding""",
     )
 

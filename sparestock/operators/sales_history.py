@@ -9,6 +9,7 @@ from sparestock.operators.keys import stack
 from sparestock.operators.skew import is_hot_key
 from sparestock.operators.vouchers import BY_VOUCHER, SALE, VOUCHER_KEY, recent_rows
 from sparestock.sources.scratch import materialize
+from sparestock.sources.store import Parts
 
 LINE_KEY = [*VOUCHER_KEY, "sku"]
 
@@ -64,22 +65,31 @@ def _split_by_key_hash(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return single.select(sales.columns), suspects.select(sales.columns)
 
 
-def unrevised_sales(
-    sales: DataFrame, vouchers: DataFrame, max_broadcast: int = MAX_BROADCAST_VOUCHERS
+def revised_keys(vouchers: DataFrame) -> DataFrame:
+    """The keys of the vouchers whose version either voids their stored lines or replaces them."""
+    kind = F.col("header.kind")
+    is_revised = (kind != SALE) | ((kind == SALE) & F.isnotnull("detail"))
+    return vouchers.where(is_revised).select(VOUCHER_KEY)
+
+
+def with_revised(
+    sales: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_VOUCHERS
 ) -> DataFrame:
-    """The stored lines that the latest version of their voucher neither voids nor replaces.
+    """Add ``revised``, which tells whether a line belongs to one of these vouchers.
 
-    The history's wide rows are never all shuffled. A few revised keys are broadcast. With more,
-    the days that hold their lines are looked up first, and only those days go through the join.
+    The history's wide rows are never all shuffled. A few keys are broadcast. With more, the days
+    that hold their lines are looked up first, and only those days go through the join.
     """
-    kind = F.col("header.kind")
-    is_revised = (kind != SALE) | ((kind == SALE) & F.isnotnull("detail"))
-    revised = vouchers.where(is_revised).select(VOUCHER_KEY)
-    if revised.count() <= max_broadcast:
-        return sales.join(F.broadcast(revised), VOUCHER_KEY, "left_anti").select(sales.columns)
-
-    stored = recent_rows(sales, revised).join(revised, BY_VOUCHER, "left_semi")
-    days = [row.sale_date for row in stored.select("sale_date").dropna().distinct().collect()]
-    is_affected = F.isnull("sale_date") | F.col("sale_date").isin(days)
-    kept = sales.where(is_affected).join(revised, BY_VOUCHER, "left_anti")
-    return sales.where(~is_affected).unionByName(kept)
+    flags = keys.distinct().withColumn("revised", F.lit(True))
+    if keys.count() <= max_broadcast:
+        flagged = sales.join(F.broadcast(flags), VOUCHER_KEY, "left")
+    else:
+        is_affected = days_of_vouchers(sales, keys).holds_row()
+        affected = sales.where(is_affected).join(flags, BY_VOUCHER, "left")
+        flagged = stack([sales.where(~is_affected), affected])
+    return flagged.select(*sales.columns, F.isnotnull("revised").alias("revised"))
+
+
+def days_of_vouchers(sales: DataFrame, keys: DataFrame) -> Parts:
+    """The days on which the history has lines of these vouchers."""
+    return Parts.of(recent_rows(sales, keys).join(keys, BY_VOUCHER, "left_semi"), "sale_date")

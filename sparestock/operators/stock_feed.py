@@ -58,11 +58,22 @@ def _figure(field: str) -> Column:
     return F.when(F.isnull(field), 0.0).otherwise(parse_number(field))
 
 
-def in_warehouses(items: DataFrame, warehouses: Mapping[int, str] = WAREHOUSES) -> DataFrame:
-    """The rows of the enabled warehouses, with the name in ``warehouse``."""
-    names = F.create_map(*map(F.lit, chain.from_iterable(warehouses.items())))
-    enabled = items.where(F.col("warehouse_id").isin(*warehouses))
-    return enabled.withColumn("warehouse", names[F.col("warehouse_id").cast("int")])
+def in_warehouses(items: DataFrame, by_account: Mapping[str, Mapping] | None = None) -> DataFrame:
+    """The rows of the enabled warehouses, with the name in ``warehouse``.
+
+    ``by_account`` gives the names by id for each account that does not use ``WAREHOUSES``.
+    """
+
+    def as_map(warehouses: Mapping) -> Column:
+        pairs = [F.lit(str(part)) for part in chain.from_iterable(warehouses.items())]
+        return F.create_map(pairs).cast("map<bigint, string>")
+
+    enabled = as_map(WAREHOUSES)
+    if by_account:
+        own = [(F.lit(account), as_map(names)) for account, names in by_account.items()]
+        enabled = F.ifnull(F.create_map(*chain.from_iterable(own))[F.col("account")], enabled)
+    named = items.withColumn("warehouse", enabled[F.col("warehouse_id")])
+    return named.where("warehouse is not null")
 
 
 def verdict_counts(items: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparestock.config import DEFAULT_AS_OF
 from sparestock.operators.catalog import with_on_order
 from sparestock.operators.orders import on_order_units
+from sparestock.operators.vouchers import RETURN
 from sparestock.plans import ingest
 from sparestock.plans.models import Models
 from sparestock.plans.orders import read_order_book
@@ -58,17 +59,16 @@ def _run_stages(store: Store, run_at: datetime | None, exports_dir: str | None)
     with _stage(store, "test_sources"):
         require_no_nulls(Models(store, as_of))
     with _stage(store, "ingest_sales"):
-        batch = ingest.waiting_vouchers(store)
-        ingest.load_sales_and_orphans(store, batch, as_of)
+        sales, _ = ingest.load_sales_and_orphans(store, as_of)
     with _stage(store, "ingest_returns"):
-        ingest.load_returns(store, batch)
+        returns = ingest.load_new_vouchers(store, RETURN)
     with _stage(store, "sync_stock"):
         ingest.load_stock(store)
     models = Models(store, as_of, run_at)
     with _stage(store, "build_models"):
         publish_models(models)
     with _stage(store, "test_models"):
-        require_no_nulls(models)
+        require_no_nulls(models, (sales, returns))
     with _stage(store, "reconcile_receipts"):
         detect_receipts(store, as_of, exports_dir)
 

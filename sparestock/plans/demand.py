@@ -12,7 +12,7 @@ from sparestock.operators import demand_patterns, hindsight
 from sparestock.operators.keys import without_sku_key
 from sparestock.operators.stock import snapshot_dates
 from sparestock.plans.models import Models
-from sparestock.sources.store import Store
+from sparestock.sources.store import Parts, Store
 
 
 def rolling_demand(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -85,4 +85,4 @@ def plan_history_backfill(
     )
     with models.store.change("plan_history_backfill") as change:
         wanted = plans.where(F.col("plan_date") >= first_date)
-        return change.replace_days("plan_history", wanted, "plan_date")
+        return change.replace_parts("plan_history", wanted, Parts("plan_date"))

@@ -1,17 +1,26 @@
-"""Jobs that load the ERP's landed responses into the sales, returns and stock tables."""
+"""Jobs that load the ERP's landed responses into the sales, returns and stock tables.
 
+A load parses only the files that have landed since its last run. Vouchers that are still
+incomplete wait in the store, and the keys of those that are dealt with are kept for good.
+"""
+
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparestock.functions.dates import utc_date
+from sparestock.functions.dates import on_utc_days, utc_date
 from sparestock.operators import sales_history, stock, stock_feed, vouchers
 from sparestock.operators.keys import stack, without_sku_key
-from sparestock.operators.vouchers import RETURN, SALE
+from sparestock.operators.vouchers import BY_VOUCHER, RETURN, SALE, VOUCHER_KEY
 from sparestock.parallel import concurrently
+from sparestock.sources.arrivals import unread
+from sparestock.sources.schemas import SOURCE_SCHEMAS
 from sparestock.sources.scratch import checkpointed, materialize
-from sparestock.sources.store import Change, Store
+from sparestock.sources.store import Change, Parts, Store
+from sparestock.sources.tables import empty_table
 
 # For each kind of voucher, the table that it is loaded into and how its lines are made.
 LOADS = {
@@ -19,6 +28,15 @@ LOADS = {
     RETURN: ("raw_returns", vouchers.return_lines),
 }
 
+# All lines that loads have appended, as they were then.
+JOURNALS = {SALE: "loaded_sales", RETURN: "loaded_returns"}
+
+# Vouchers that are not loaded yet, the keys of those that are dealt with, and merged versions.
+WAITING, SETTLED, MERGED = "waiting_vouchers", "settled_vouchers", "merged_vouchers"
+
+# The mark of the days that the latest stock sync stored.
+SYNCED_DAYS = "sync_stock.days"
+
 
 def voucher_headers(
     spark: SparkSession,
@@ -33,26 +51,30 @@ def voucher_headers(
 
 def ingest_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the lines of new sales vouchers to the sales history, and return them."""
-    store = Store(spark, data_dir, store_dir)
-    with store.change("ingest_sales") as change:
-        return load_vouchers(store, change, waiting_vouchers(store), SALE)
+    return load_new_vouchers(Store(spark, data_dir, store_dir), SALE)
 
 
 def ingest_returns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the lines of new credit notes to the returns history, and return them."""
-    store = Store(spark, data_dir, store_dir)
-    return load_returns(store, waiting_vouchers(store))
+    return load_new_vouchers(Store(spark, data_dir, store_dir), RETURN)
 
 
 def orphan_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load new sales as ``ingest_sales`` does, and record the sold codes that the master lacks."""
     store = Store(spark, data_dir, store_dir)
-    return load_sales_and_orphans(store, waiting_vouchers(store), latest_run_date(store))
+    _, orphans = load_sales_and_orphans(store, latest_run_date(store))
+    return orphans
 
 
-def sync_stock(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store one stock snapshot for each day that the ERP was asked, and return the new ones."""
-    return load_stock(Store(spark, data_dir, store_dir))
+def sync_stock(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, warehouses: dict | None = None
+) -> DataFrame:
+    """Store one stock snapshot for each day that has new pages, and return the latest sync's.
+
+    ``warehouses`` names the enabled ones of each account that does not use the default, as in
+    {"north": {"13": "NORTE"}}.
+    """
+    return load_stock(Store(spark, data_dir, store_dir), warehouses)
 
 
 def latest_run_date(store: Store) -> date | None:
@@ -60,67 +82,123 @@ def latest_run_date(store: Store) -> date | None:
     return store.read("erp_responses").agg(utc_date(F.max("run_at"))).first()[0]
 
 
-def waiting_vouchers(store: Store, latest: bool = False) -> DataFrame:
-    """The landed vouchers, materialized so that their JSON is parsed once for all later steps."""
-    pieces = vouchers.voucher_pieces(store.read("erp_responses"))
-    return materialize(vouchers.assemble(pieces, latest))
+def run_dates(responses: DataFrame) -> list[date]:
+    """The days of the runs that gave these responses, in order."""
+    return sorted(day for (day,) in responses.select(utc_date("run_at")).distinct().collect())
 
 
-def load_vouchers(store: Store, change: Change, batch: DataFrame, kind: str) -> DataFrame:
-    """Append the lines of a batch's vouchers of one kind, and report what was found and skipped.
+def loaded_lines(store: Store, kind: str) -> DataFrame:
+    """All lines of a kind that loads have appended, whatever corrections were made since."""
+    return store.written(JOURNALS[kind], SOURCE_SCHEMAS[LOADS[kind][0]])
 
-    Vouchers that the table already holds are left out, so overlapping runs, reruns and restarts
-    add nothing twice. A batch without new lines writes nothing.
+
+def open_vouchers(store: Store, responses: DataFrame | None) -> DataFrame:
+    """The waiting vouchers with what new responses add, materialized to parse the JSON once."""
+    if responses is None and store.has(WAITING):
+        return store.read(WAITING)
+    if responses is None:
+        responses = empty_table(store.spark, SOURCE_SCHEMAS["erp_responses"])
+    waiting = [store.read(WAITING)] if store.has(WAITING) else []
+    batch = materialize(vouchers.assemble(stack([vouchers.voucher_pieces(responses), *waiting])))
+    if store.has(SETTLED):
+        return materialize(vouchers.not_yet_in(batch, store.read(SETTLED)))
+    return batch
+
+
+def load_vouchers(
+    store: Store, change: Change, batch: DataFrame, kinds: Sequence[str]
+) -> list[DataFrame]:
+    """Append the lines of the ``open_vouchers`` of some kinds, and return them kind by kind.
+
+    Vouchers of another kind, and those that still lack their header or detail, go on waiting.
     """
+    kind = F.col("header.kind")
+    is_loaded = kind.isin(*kinds) & F.isnotnull("detail")
+    is_settled = F.isnotnull("header") & (is_loaded | ~kind.isin(*LOADS))
+    waiting = batch.where(~is_settled).dropna(how="all", subset=["header", "detail"])
+    _, _, *lines = concurrently(
+        store.spark,
+        lambda: change.append(SETTLED, batch.where(is_settled).select(VOUCHER_KEY)),
+        lambda: change.replace(WAITING, waiting.withColumn("unreadable", F.lit(0).cast("long"))),
+        *(partial(_append_lines, store, change, batch, kind) for kind in kinds),
+    )
+    return lines
+
+
+def _append_lines(store: Store, change: Change, batch: DataFrame, kind: str) -> DataFrame:
+    """Append the vouchers that are neither in the table nor were merged out of it, and report."""
     table, make_lines = LOADS[kind]
-    new = vouchers.not_yet_in(vouchers.of_kind(batch, kind), store.read(table))
+    known = [store.read(table).select(VOUCHER_KEY)]
+    if kind == SALE and store.has(MERGED):
+        known.append(sales_history.revised_keys(store.read(MERGED)))
+    new = vouchers.not_yet_in(vouchers.complete(batch, kind), stack(known))
     lines, counts = concurrently(
         store.spark,
-        lambda: change.append(table, make_lines(new)),
+        lambda: change.append(table, make_lines(new), journal=JOURNALS[kind]),
         lambda: vouchers.load_counts(batch, kind).first().asDict(),
     )
     change.report[table] = {**counts, "rows_written": lines.count()}
     return lines
 
 
-def load_sales_and_orphans(store: Store, batch: DataFrame, detected_on: date | None) -> DataFrame:
+def _load_unread(store: Store, change: Change, kind: str) -> tuple[DataFrame, DataFrame]:
+    responses, marks = unread(store, "erp_responses", "vouchers") or (None, {})
+    batch = open_vouchers(store, responses)
+    change.marks.update(marks)
+    return batch, *load_vouchers(store, change, batch, [kind])
+
+
+def load_new_vouchers(store: Store, kind: str) -> DataFrame:
+    """Store and return the lines of the vouchers of one kind that can be loaded by now."""
+    with store.change(f"ingest_{kind}s") as change:
+        _, lines = _load_unread(store, change, kind)
+    return lines
+
+
+def load_sales_and_orphans(store: Store, detected_on: date | None) -> tuple[DataFrame, DataFrame]:
     """Store new sales together with their orphans, so that a restart cannot lose the report."""
     with store.change("ingest_sales") as change:
-        lines = load_vouchers(store, change, batch, SALE)
+        batch, lines = _load_unread(store, change, SALE)
         orphans = vouchers.orphan_report(lines, batch, store.read("products"), detected_on)
         orphans = change.append("orphan_skus", orphans)
         change.report["orphan_skus"] = orphans.count()
-    return orphans
+    return lines, orphans
 
 
-def load_returns(store: Store, batch: DataFrame) -> DataFrame:
-    """Store the new returns of a batch."""
-    with store.change("ingest_returns") as change:
-        return load_vouchers(store, change, batch, RETURN)
+def load_stock(store: Store, warehouses: dict | None = None) -> DataFrame:
+    """Store the days with new pages, and publish the newest as the view ``consolidated_stock``."""
+    if arrivals := unread(store, "erp_responses", "sync_stock"):
+        days = run_dates(arrivals.rows.where("feed = 'stock_page'"))
+        with store.change("sync_stock") as change:
+            rebuild_snapshots(store, change, days, warehouses)
+            change.marks.update(arrivals.marks)
+    newest = stock.current_snapshot(store.read("stock_snapshots"))
+    without_sku_key(stock.consolidated_stock(newest)).createOrReplaceTempView("consolidated_stock")
+    synced = Parts("snapshot_date", store.version.marks.get(SYNCED_DAYS, []))
+    return store.written("stock_snapshots", parts=synced)
 
 
-def load_stock(store: Store) -> DataFrame:
-    """Store the landed snapshots, and publish the newest as the view ``consolidated_stock``.
+def rebuild_snapshots(
+    store: Store, change: Change, days: Sequence[date], warehouses: dict | None
+) -> None:
+    """Make the snapshots of these days from all of their pages that have landed.
 
     Each snapshot replaces only its own day, so the preceding one stays for comparison and an
     empty extract leaves the stock as it was.
     """
-    landed = stock_feed.stock_items(store.read("erp_responses"))
-    items = checkpointed(stock_feed.in_warehouses(landed))
+    landed = stock_feed.stock_items(store.read("erp_responses").where(on_utc_days("run_at", days)))
+    items = checkpointed(stock_feed.in_warehouses(landed, warehouses))
     verdicts = materialize(stock_feed.verdict_counts(items))
-    with store.change("sync_stock") as change:
-        snapshots = stock_feed.daily_snapshots(items, verdicts)
-        snapshots = change.replace_days("stock_snapshots", snapshots, "snapshot_date")
-        counts, per_warehouse = concurrently(
-            store.spark,
-            lambda: dict(verdicts.groupBy("verdict").sum("count").collect()),
-            lambda: dict(snapshots.groupBy("warehouse").count().collect()),
-        )
-        duplicates = counts.get(stock_feed.USABLE, 0) - sum(per_warehouse.values())
-        change.report.update(counts, duplicates_removed=duplicates, rows=per_warehouse)
-    newest = stock.current_snapshot(store.read("stock_snapshots"))
-    without_sku_key(stock.consolidated_stock(newest)).createOrReplaceTempView("consolidated_stock")
-    return snapshots
+    snapshots = stock_feed.daily_snapshots(items, verdicts)
+    snapshots = change.replace_parts("stock_snapshots", snapshots, Parts("snapshot_date"))
+    counts, per_warehouse = concurrently(
+        store.spark,
+        lambda: dict(verdicts.groupBy("verdict").sum("count").collect()),
+        lambda: dict(snapshots.groupBy("warehouse").count().collect()),
+    )
+    duplicates = counts.get(stock_feed.USABLE, 0) - sum(per_warehouse.values())
+    change.report.update(counts, duplicates_removed=duplicates, rows=per_warehouse)
+    change.marks[SYNCED_DAYS] = [day.isoformat() for day in days]
 
 
 def repair_sales_history(
@@ -131,13 +209,17 @@ def repair_sales_history(
     The removed rows go to the table ``removed_sales``, identical ones as one row with their number.
     Returns every remaining line with the number of copies it had.
     """
-    store = Store(spark, data_dir, store_dir)
+    return remove_copies(Store(spark, data_dir, store_dir))
+
+
+def remove_copies(store: Store) -> DataFrame:
+    """Do what ``repair_sales_history`` describes in an open store."""
     copies = sales_history.split_copies(store.read("raw_sales"))
     # Back in date order, so that later scans can still skip what they do not need.
     by_date = copies.single.sortWithinPartitions("sale_date")
     with store.change("repair_sales_history") as change:
         single, change.report["rows_removed"] = concurrently(
-            spark,
+            store.spark,
             lambda: change.replace("raw_sales", by_date),
             lambda: change.append("removed_sales", copies.removed).count(),
         )
@@ -151,18 +233,42 @@ def merge_voucher_revisions(
 ) -> DataFrame:
     """Bring the sales history in line with the ERP's latest version of each listed voucher.
 
-    Edited vouchers are replaced and voided ones removed. Returns the merged history, with each
-    line's ``source``: 'feed' if it was made now, and 'stored' if it was kept.
+    Edited vouchers are replaced and voided ones removed, and no later load brings them back.
+    Returns the merged history, with each line's ``source``: 'feed' if a merge made it, and
+    'stored' if it was kept.
     """
     store = Store(spark, data_dir, store_dir)
-    latest = waiting_vouchers(store, latest=True)
-    unrevised = sales_history.unrevised_sales(store.read("raw_sales"), latest)
-    with store.change("merge_voucher_revisions") as change:
-        parts = {
-            "stored": change.replace("raw_sales", unrevised),
-            "feed": change.append("raw_sales", vouchers.sales_lines(latest)),
-        }
-    merged = stack(lines.withColumn("source", F.lit(source)) for source, lines in parts.items())
-    return merged.select(
-        "account", "voucher_id", "sale_date", "voucher_type", "sku", "quantity", "source"
+    merge_revisions(store)
+    sales = store.read("raw_sales")
+    keys = sales_history.revised_keys(store.read(MERGED)) if store.has(MERGED) else sales.limit(0)
+    return sales_history.with_revised(sales, keys.select(VOUCHER_KEY)).selectExpr(
+        *("account", "voucher_id", "sale_date", "voucher_type", "sku", "quantity"),
+        "if(revised, 'feed', 'stored') as source",
     )
+
+
+def merge_revisions(store: Store) -> None:
+    """Merge the vouchers that new responses mention, rewriting only the days that hold them."""
+    arrivals = unread(store, "erp_responses", "merge_voucher_revisions")
+    if arrivals is None:
+        return
+    with store.change("merge_voucher_revisions") as change:
+        change.marks.update(arrivals.marks)
+        latest = change.append(MERGED, _latest_versions(store, arrivals.rows))
+        keys = sales_history.revised_keys(latest)
+        days = sales_history.days_of_vouchers(store.read("raw_sales"), keys)
+        affected = store.read("raw_sales", parts=days)
+        kept = affected.join(keys, BY_VOUCHER, "left_anti").select(affected.columns)
+        change.replace_parts("raw_sales", kept, days)
+        change.append("raw_sales", vouchers.sales_lines(latest))
+        change.report["days_rewritten"] = len(days.values)
+
+
+def _latest_versions(store: Store, responses: DataFrame) -> DataFrame:
+    """The last header and detail of each voucher in the responses, here or in an earlier merge."""
+    latest = vouchers.assemble(vouchers.voucher_pieces(responses), latest=True)
+    if not store.has(MERGED):
+        return latest
+    latest = materialize(latest)
+    earlier = vouchers.recent_rows(store.read(MERGED), latest).join(latest, BY_VOUCHER, "left_semi")
+    return vouchers.assemble(stack([latest, earlier]), latest=True)

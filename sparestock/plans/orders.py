@@ -1,42 +1,68 @@
 """Jobs that list purchase orders and apply the buyers' commands to them.
 
 Handled commands are stored with the orders that they changed, and are passed over from then on.
-That makes every job here safe to run again.
+That makes every job here safe to run again. A job rewrites only the parts of the order book that
+its commands name.
 """
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparestock.config import DEFAULT_AS_OF
 from sparestock.operators import order_changes, order_creation, orders
-from sparestock.operators.keys import without_sku_key
+from sparestock.operators.keys import stack, without_sku_key
 from sparestock.operators.orders import OrderBook
 from sparestock.parallel import concurrently
 from sparestock.plans.models import Models
 from sparestock.sources.scratch import materialize
-from sparestock.sources.store import Change, Store
+from sparestock.sources.store import Change, Parts, Store
+from sparestock.sources.tables import small_table
 
 HANDLED_COMMANDS = "handled_commands"
 
+# The book is divided by the quarter in an order's id, as most changes concern recent orders.
+ORDER_PART = (
+    "if(order_id rlike '^OC-[0-9]{6}',"
+    " concat(substr(order_id, 4, 4), 'q', (int(substr(order_id, 8, 2)) + 2) div 3),"
+    " concat('other', pmod(hash(order_id), 8)))"
+)
 
-def read_order_book(store: Store, version: int | None = None) -> OrderBook:
-    """Headers and lines of one version of the store, by default the newest."""
-    return OrderBook(store.read("purchase_orders", version), store.read("po_lines", version))
+# For replays: how each order was before its logged commands, those, and how they left it.
+REPLAY_INPUTS = ("replayed_orders", "replayed_lines", "command_log")
+REPLAYS, REPLAYS_SCHEMA = "order_replays", "order_id string, since int, checksum bigint"
 
 
-def write_order_book(change: Change, book: OrderBook) -> OrderBook:
-    """Replace headers and lines as part of one change."""
+def read_order_book(store: Store, parts: Parts | None = None) -> OrderBook:
+    """The headers and lines of all orders, or of those in some parts."""
+    return OrderBook(*(store.read(name, parts=parts) for name in ("purchase_orders", "po_lines")))
+
+
+def write_order_book(change: Change, book: OrderBook, parts: Parts) -> OrderBook:
+    """Replace the headers and lines of some parts within one change."""
     written = concurrently(
         book.orders.sparkSession,
-        lambda: change.replace("purchase_orders", book.orders),
-        lambda: change.replace("po_lines", book.lines),
+        lambda: change.replace_parts("purchase_orders", book.orders, parts),
+        lambda: change.replace_parts("po_lines", book.lines, parts),
     )
     return OrderBook(*written)
 
 
+def change_orders(
+    store: Store,
+    change: Change,
+    operator: Callable[[OrderBook, DataFrame], OrderBook],
+    instructions: DataFrame,
+) -> None:
+    """Apply an operator to the parts of the book that hold the instructions' ``order_id``."""
+    parts = Parts.of(instructions, ORDER_PART)
+    if parts.values:
+        write_order_book(change, operator(read_order_book(store, parts), instructions), parts)
+
+
 def unhandled(store: Store, commands: DataFrame) -> DataFrame:
     """The commands that no job has handled yet, each once."""
     commands = commands.distinct()
@@ -55,17 +81,18 @@ def create_orders(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Turn the waiting picks into one stored order per supplier, and return the new headers."""
-    return _place_orders(Store(spark, data_dir, store_dir), as_of).orders
+    return place_orders(Store(spark, data_dir, store_dir), as_of).orders
 
 
 def create_order_lines(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Place the waiting picks as ``create_orders`` does, and return the line made of each."""
-    return _place_orders(Store(spark, data_dir, store_dir), as_of).lines
+    return place_orders(Store(spark, data_dir, store_dir), as_of).lines
 
 
-def _place_orders(store: Store, as_of: date) -> OrderBook:
+def place_orders(store: Store, as_of: date) -> OrderBook:
+    """Store orders for the waiting picks, and return their headers and lines."""
     book, products = read_order_book(store), Models(store, as_of).planned_products
     with store.change("create_orders") as change:
         commands = _take_commands(store, change, "pick")
@@ -107,8 +134,45 @@ def _apply(
     store: Store, action: str, operator: Callable[[OrderBook, DataFrame], OrderBook]
 ) -> OrderBook:
     with store.change(operator.__name__) as change:
-        commands = _take_commands(store, change, action)
-        return write_order_book(change, operator(read_order_book(store), commands))
+        change_orders(store, change, operator, _take_commands(store, change, action))
+    return read_order_book(store)
+
+
+def apply_in_order(store: Store, commands: DataFrame) -> None:
+    """Apply new state changes, receipts and deletions, each in its place by ``command_id``.
+
+    A late command can change what later ones did. So each order's commands are logged with its
+    rows as they were before them, and are replayed whenever it gets a new one. If another job has
+    changed that very order since, its logged commands are final and a new log begins.
+    """
+    with store.change("apply_commands") as change:
+        new = change.append(HANDLED_COMMANDS, unhandled(store, commands.where("action != 'pick'")))
+        named = new.select("order_id").dropna().distinct()
+        parts = Parts.of(named, ORDER_PART)
+        if not parts.values:
+            return
+        book, replays = read_order_book(store, parts), store.written(REPLAYS, REPLAYS_SCHEMA, parts)
+        found = order_changes.with_checksums(named, book)
+        logs = found.join(replays, ["order_id", "checksum"], "left").drop("checksum")
+        logs = materialize(logs.fillna(store.version.number, ["since"]))
+        new_logs = logs.where(F.col("since") == store.version.number)
+
+        def logged(name: str, rows: DataFrame, of_orders: DataFrame) -> DataFrame:
+            added = change.append(name, rows.join(of_orders, "order_id"), ORDER_PART)
+            entries = stack([added, store.read(name, parts=parts)]) if store.has(name) else added
+            return entries.join(logs, ["order_id", "since"], "left_semi").select(rows.columns)
+
+        inputs = zip(REPLAY_INPUTS, (*book, new), (new_logs, new_logs, logs))
+        *start, log = concurrently(store.spark, *(partial(logged, *each) for each in inputs))
+        replayed = order_changes.replay_commands(OrderBook(*start), log)
+        book = OrderBook(*(_in_place_of(old, logs, rows) for old, rows in zip(book, replayed)))
+        left = order_changes.with_checksums(logs, write_order_book(change, book, parts))
+        change.replace_parts(REPLAYS, _in_place_of(replays, logs, left), parts)
+
+
+def _in_place_of(table: DataFrame, named: DataFrame, rows: DataFrame) -> DataFrame:
+    """A table with these rows instead of those that it has of the named orders."""
+    return stack([table.join(named, "order_id", "left_anti"), rows]).select(table.columns)
 
 
 def order_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -127,9 +191,19 @@ def order_fill(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     return orders.order_fill(Store(spark, data_dir, store_dir).read("po_lines"))
 
 
-def pending_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The receiving sheets: each line of each open order with the quantity proposed for receipt."""
-    return orders.pending_lines(read_order_book(Store(spark, data_dir, store_dir)))
+def pending_lines(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, order_ids: list | None = None
+) -> DataFrame:
+    """The receiving sheets of all open orders, or of the chosen, with the quantities proposed."""
+    book = read_order_book(Store(spark, data_dir, store_dir))
+    return orders.pending_lines(book, _chosen(spark, order_ids))
+
+
+def _chosen(spark: SparkSession, order_ids: list | str | None) -> DataFrame | None:
+    if order_ids is None:
+        return None
+    order_ids = [order_ids] if isinstance(order_ids, str) else order_ids
+    return small_table(spark, zip(order_ids), "order_id string")
 
 
 def open_order_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

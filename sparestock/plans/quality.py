@@ -10,7 +10,7 @@ from sparestock.operators import invoices, quality, stock_feed, vouchers
 from sparestock.operators.keys import stack
 from sparestock.operators.staging import CLEAN_RETURN, CLEAN_SALE, CLEAN_STOCK
 from sparestock.parallel import concurrently
-from sparestock.plans.ingest import LOADS, waiting_vouchers
+from sparestock.plans.ingest import LOADS
 from sparestock.plans.models import Models
 from sparestock.plans.orders import read_order_book
 from sparestock.sources import erp
@@ -43,19 +43,23 @@ def not_null_report(
     return _not_null_tests(models)
 
 
-def require_no_nulls(models: Models) -> None:
-    """Raise ``DataTestFailure``, naming the columns, unless all seven tests pass."""
-    failed = _not_null_tests(models).where("not passed").collect()
+def require_no_nulls(models: Models, facts: tuple[DataFrame, DataFrame] | None = None) -> None:
+    """Raise ``DataTestFailure``, naming the columns, unless all seven tests pass.
+
+    If the history has passed before, give the sales and returns added since as ``facts``.
+    """
+    failed = _not_null_tests(models, facts).where("not passed").collect()
     if failed:
         found = (f"{row.model}.{row.column_name} has {row.failing_rows} nulls" for row in failed)
         raise DataTestFailure(", ".join(found))
 
 
-def _not_null_tests(models: Models) -> DataFrame:
+def _not_null_tests(models: Models, facts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    sales, returns = facts or (models.sales, models.store.read("raw_returns"))
     tested = [
-        ("clean_sales", models.sales, CLEAN_SALE, ["voucher_id", "sku", "quantity"]),
+        ("clean_sales", sales, CLEAN_SALE, ["voucher_id", "sku", "quantity"]),
         ("clean_stock", models.snapshot, CLEAN_STOCK, ["sku", "available"]),
-        ("clean_returns", models.store.read("raw_returns"), CLEAN_RETURN, ["sku", "quantity"]),
+        ("clean_returns", returns, CLEAN_RETURN, ["sku", "quantity"]),
     ]
     return stack(quality.not_null_report(*test) for test in tested)
 
@@ -66,7 +70,7 @@ def batch_counts(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     responses = store.read("erp_responses")
     batch, items, invoice_steps = concurrently(
         spark,
-        lambda: waiting_vouchers(store),
+        lambda: materialize(vouchers.assemble(vouchers.voucher_pieces(responses))),
         lambda: checkpointed(stock_feed.stock_items(responses)),
         lambda: _invoice_steps(store),
     )
@@ -120,9 +124,11 @@ def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.download_completeness(Store(spark, data_dir).read("erp_responses"))
 
 
-def snapshot_health(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Find missing, frozen and shrunken stock syncs, whose recovery looks like a delivery."""
-    return quality.snapshot_health(Store(spark, data_dir, store_dir).read("stock_snapshots"))
+def snapshot_health(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Find missing, frozen and shrunken stock syncs, and recoveries that look like deliveries."""
+    return quality.snapshot_health(Store(spark, data_dir, store_dir).read("stock_snapshots"), as_of)
 
 
 def order_book_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

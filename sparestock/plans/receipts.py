@@ -16,7 +16,7 @@ from sparestock.operators.receipts import CAREFUL, GENEROUS, Comparison, Receipt
 from sparestock.operators.skew import lookup
 from sparestock.operators.stock import snapshot_dates
 from sparestock.parallel import concurrently
-from sparestock.plans.orders import read_order_book, write_order_book
+from sparestock.plans.orders import change_orders, read_order_book
 from sparestock.sources.exports import read_latest_invoices
 from sparestock.sources.scratch import materialize
 from sparestock.sources.store import Change, Store
@@ -96,17 +96,18 @@ def detect_receipts(
 ) -> None:
     """Run detection for one day, and store orders, lines, ledger and credits together.
 
-    Days are handled once and in order. A snapshot is evidence only once as well: if no new one
-    has come since the last run, its increases are not credited again.
+    Days are handled once and in order. The candidates are always those of ``receipt_signals``. If
+    no snapshot has come since the last run, its increases are spent: they still decide which lines
+    are candidates, but nothing is credited from them, and new invoices wait for the next snapshot.
     """
     if as_of <= store.marked_date(LAST_DAY):
         return
-    compared = store.marked_date(LAST_SNAPSHOT)
-    comparisons = [c for c in _latest_comparison(store, as_of) if c.today > compared]
-    book = read_order_book(store)
-    increases, unrecorded, signal = _gather_evidence(store, comparisons, exports_dir, rules)
+    comparisons, book = _latest_comparison(store, as_of), read_order_book(store)
     lines = receipts.creditable_lines(book)
-    signals = receipts.receipt_signals(lines, increases, unrecorded, signal, rules)
+    signals, unrecorded, signal = _candidates(store, lines, comparisons, exports_dir, rules)
+    is_spent = all(c.today <= store.marked_date(LAST_SNAPSHOT) for c in comparisons)
+    if is_spent and signal in (receipts.BOTH, receipts.STOCK):
+        signals = signals.limit(0)
     credits = receipts.allocate_receipts(signals, rules, orders.queue_rows(book))
 
     day = {"day": F.lit(as_of)}
@@ -122,10 +123,9 @@ def book_credits(store: Store, change: Change, credits: DataFrame, used: DataFra
     credits = change.append(CREDITS, credits.select(read_credits(store).columns))
     change.report["credited_lines"] = credits.count()
     if change.report["credited_lines"]:
-        book = read_order_book(store)
         concurrently(
             store.spark,
-            lambda: write_order_book(change, receipts.auto_close_orders(book, credits)),
+            lambda: change_orders(store, change, receipts.auto_close_orders, credits),
             lambda: change.append("invoice_ledger", invoices.record_invoices(used, credits)),
         )
 
@@ -144,12 +144,10 @@ def receipt_signals(
 ) -> DataFrame:
     """Preview detection: the open lines that probably arrived, without changing anything."""
     store = Store(spark, data_dir, store_dir)
-    comparisons = _latest_comparison(store, as_of)
-    increases, unrecorded, signal = _gather_evidence(store, comparisons, exports_dir, CAREFUL)
-    book = read_order_book(store)
+    comparisons, book = _latest_comparison(store, as_of), read_order_book(store)
     lines = orders.queued(receipts.creditable_lines(book), orders.queue_rows(book))
-    signals = without_sku_key(receipts.receipt_signals(lines, increases, unrecorded, signal))
-    return signals.select(
+    signals, _, signal = _candidates(store, lines, comparisons, exports_dir, CAREFUL)
+    return without_sku_key(signals).select(
         "line_id", "order_id", "sku", "queue_position", "arrived", F.lit(signal).alias("signal")
     )
 
@@ -177,17 +175,21 @@ def delivering_suppliers(
     return invoices.delivering_suppliers(unrecorded).withColumnRenamed("supplier_key", "supplier")
 
 
-def _gather_evidence(
-    store: Store, comparisons: list[Comparison], exports_dir: str | None, rules: ReceiptRules
+def _candidates(
+    store: Store,
+    lines: DataFrame,
+    comparisons: list[Comparison],
+    exports_dir: str | None,
+    rules: ReceiptRules,
 ) -> tuple[DataFrame, DataFrame, str]:
-    """The net increases, the new invoices, and which of the two the run has."""
+    """The lines that probably arrived, the new invoices, and the evidence that the run has."""
     increases, unrecorded = concurrently(
         store.spark,
         lambda: materialize(_net_increases(store, comparisons, rules)),
         lambda: materialize(new_invoices(store, exports_dir)),
     )
     signal = receipts.evidence(not increases.isEmpty(), not unrecorded.isEmpty())
-    return increases, unrecorded, signal
+    return receipts.receipt_signals(lines, increases, unrecorded, signal, rules), unrecorded, signal
 
 
 def _latest_comparison(store: Store, as_of: date) -> list[Comparison]:

@@ -1,6 +1,5 @@
 """Purchase exports: the accounting system's rolling lists of supplier invoices."""
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,7 @@ def read_latest_invoices(spark: SparkSession, folder: str) -> DataFrame:
     if not exports:
         return empty_table(spark, SOURCE_SCHEMAS["invoice_exports"])
     modified, name, entry_name = max(exports)
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", entry_name)
+    pattern = files.literal_path(entry_name)
     rows = spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(f"{folder}/{pattern}")
     created_at = F.timestamp_millis(F.lit(modified))
     return rows.select(F.lit(name).alias("source_file"), created_at.alias("file_created_at"), "*")

@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _in_warehouse(spark))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _in_warehouse(spark)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -39,7 +41,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into a working table and return its scan, which has no lineage.
 
     Later plans see the table's true size, so Spark broadcasts it only if it is small. They also
@@ -47,11 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """Working tables of one schema as a single scan, whose plan does not grow with their number."""
+    folders = [unquote(table.inputFiles()[0]).rpartition("/")[0] for table in tables]
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*folders)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once. Cheaper than ``materialize`` for wide rows that are only read through."""
     shared_folder(rows.sparkSession)

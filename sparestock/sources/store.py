@@ -5,6 +5,8 @@ writes its changes to new folders and then adds one small JSON file that lists t
 every table. Readers follow the newest such file, so they see all of a job's changes or none, and
 a job that stops half way leaves the previous version in force. Nothing that a version lists is
 overwritten or removed. One job changes a store at a time; one that was overtaken fails at its end.
+
+A table can be divided into parts, such as its days, so that a job rewrites only those it changes.
 """
 
 from __future__ import annotations
@@ -12,15 +14,16 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
 from itertools import count
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,21 +34,44 @@ from sparestock.sources.tables import empty_table, read_table
 
 log = logging.getLogger(__name__)
 
-DAY_FOLDER = "day"
+PART_FOLDER, NULL_PART = "part", "none"
 
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table that has other columns or types."""
 
 
+class Parts(NamedTuple):
+    """Some parts of a table: the rows for which the SQL expression ``by`` has one of the values."""
+
+    by: str
+    values: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: str) -> Parts:
+        """The parts that the rows belong to. An expression must have few values, such as days."""
+        return cls(by, sorted(part for (part,) in rows.select(_part_name(by)).distinct().collect()))
+
+    def holds_row(self) -> Column:
+        """Whether a row is in one of these parts, in a form that reaches the scan. Never null."""
+        value = F.expr(self.by)
+        named = value.isin([part for part in self.values if part != NULL_PART])
+        return value.isNull() | named if NULL_PART in self.values else value.isNotNull() & named
+
+
 @dataclass(frozen=True)
 class Table:
-    """Where one table's rows are: in ``folders``, and in the source table if ``with_source``."""
+    """Where one table's rows are: in ``folders``, and in the source table if ``with_source``.
+
+    Once it has a ``part_by``, each new folder holds one part. The source and the older folders no
+    longer count for the parts that were ``replaced``.
+    """
 
     schema: str
     folders: list[str] = field(default_factory=list)
     with_source: bool = False
-    day_column: str | None = None
+    part_by: str | None = None
+    replaced: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -87,22 +113,39 @@ class Store:
         """Whether a job has written to the table."""
         return name in self.version.tables
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """A table as it is now, or as it was in an earlier version."""
+    def read(self, name: str, version: int | None = None, parts: Parts | None = None) -> DataFrame:
+        """A table, or some parts of it, as it is now or as it was in an earlier version."""
         table = (self.version if version is None else self._load(version)).tables.get(name)
         if table is None:
-            return read_table(self.spark, self.data_dir, name)
-        stored = self.scan(table)
-        if not table.with_source:
-            return stored
-        source = read_table(self.spark, self.data_dir, name)
-        if table.day_column:
-            source = source.where(~F.col(table.day_column).isin([*map(_day_of, table.folders)]))
-        return source.unionByName(stored)
-
-    def written(self, name: str, schema: str | None = None) -> DataFrame:
+            source = read_table(self.spark, self.data_dir, name)
+            return source.where(parts.holds_row()) if parts else source
+        source = read_table(self.spark, self.data_dir, name) if table.with_source else None
+        return self._rows(table, parts, source)
+
+    def written(
+        self, name: str, schema: str | None = None, parts: Parts | None = None
+    ) -> DataFrame:
         """The rows that jobs have written to a table, if any. A derived table needs its schema."""
-        return self.scan(self.version.tables.get(name) or Table(schema or SOURCE_SCHEMAS[name]))
+        table = self.version.tables.get(name) or Table(schema or SOURCE_SCHEMAS[name])
+        return self._rows(table, parts, None)
+
+    def written_days(self, name: str) -> list[date]:
+        """The days that jobs have written to a table that is divided by day, in order."""
+        table = self.version.tables.get(name) or Table("")
+        return sorted(map(date.fromisoformat, set(map(_part_of, table.folders)) - {"", NULL_PART}))
+
+    def _rows(self, table: Table, parts: Parts | None, source: DataFrame | None) -> DataFrame:
+        mixed = [folder for folder in table.folders if not _part_of(folder)]
+        rows = self.scan(replace(table, folders=mixed))
+        if source is not None:
+            rows = source.unionByName(rows) if mixed else source
+        if table.replaced:
+            rows = rows.where(~Parts(table.part_by, table.replaced).holds_row())
+        divided = [folder for folder in table.folders if _part_of(folder)]
+        if parts:
+            rows, wanted = rows.where(parts.holds_row()), set(parts.values)
+            divided = [folder for folder in divided if _part_of(folder) in wanted]
+        return rows.unionByName(self.scan(replace(table, folders=divided))) if divided else rows
 
     def marked_date(self, mark: str) -> date:
         """The day that a job has got to, or ``LONG_AGO`` if it has not run yet."""
@@ -161,16 +204,21 @@ class Change:
         self.marks = dict(store.version.marks)
         self.report: dict[str, object] = {}
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table. An empty batch leaves nothing behind; another schema is refused."""
-        store, table = self._store, self._matching_table(name, rows)
-        folder = self._write(name, rows)
-        written = store.scan(replace(table, folders=[folder]))
-        if written.isEmpty():
-            files.remove_own_folder(store.spark, f"{self._root}/{folder}")
-            return empty_table(store.spark, table.schema)
-        self.tables[name] = replace(table, folders=[*table.folders, folder])
-        return written
+    def append(
+        self, name: str, rows: DataFrame, part_by: str | None = None, journal: str | None = None
+    ) -> DataFrame:
+        """Add rows to a table. An empty batch leaves nothing behind; another schema is refused.
+
+        The table ``journal`` lists the same folders, and keeps them whatever later happens here.
+        """
+        table = self._matching_table(name, rows)
+        part_by = table.part_by or part_by
+        if folders := self._write_folders(name, rows, part_by):
+            self.tables[name] = replace(table, folders=table.folders + folders, part_by=part_by)
+            if journal:
+                earlier = self.tables[journal].folders if journal in self.tables else []
+                self.tables[journal] = Table(table.schema, earlier + folders)
+        return self._store.scan(Table(table.schema, folders))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows a table's whole content. A source table must keep its schema."""
@@ -179,16 +227,33 @@ class Change:
         self.tables[name] = Table(_ddl(rows.schema), [self._write(name, rows)])
         return self._store.scan(self.tables[name])
 
-    def replace_days(self, name: str, rows: DataFrame, day_column: str) -> DataFrame:
-        """Store rows in one folder per day, in place of the table's rows of the same days."""
+    def replace_parts(self, name: str, rows: DataFrame, parts: Parts) -> DataFrame:
+        """Store rows in place of the given parts, and of all other parts that they belong to."""
         table = self._matching_table(name, rows)
-        by_day = rows.withColumn(DAY_FOLDER, F.col(day_column)).hint("rebalance", DAY_FOLDER)
-        parent = self._write(name, by_day, DAY_FOLDER)
-        entries = files.list_folder(self._store.spark, f"{self._root}/{parent}")
-        folders = [f"{parent}/{entry.name}" for entry in entries]
-        newest = {_day_of(folder): folder for folder in [*table.folders, *folders]}
-        self.tables[name] = replace(table, folders=[*newest.values()], day_column=day_column)
-        return self._store.scan(replace(table, folders=folders))
+        folders = self._write_folders(name, rows, parts.by)
+        gone = {*parts.values, *map(_part_of, folders)}
+        kept = [folder for folder in table.folders if _part_of(folder) not in gone]
+        is_mixed = table.with_source or not all(map(_part_of, kept))
+        replaced = sorted(gone.union(table.replaced)) if is_mixed else []
+        table = replace(table, part_by=parts.by, replaced=replaced)
+        self.tables[name] = replace(table, folders=kept + folders)
+        return self._store.scan(Table(table.schema, folders))
+
+    def _write_folders(self, name: str, rows: DataFrame, part_by: str | None) -> list[str]:
+        """Write rows to one new folder, or one per part, and to none if there are no rows."""
+        spark = self._store.spark
+        if part_by:
+            named = rows.withColumn(PART_FOLDER, _part_name(part_by))
+            parent = self._write(name, named.hint("rebalance", PART_FOLDER), PART_FOLDER)
+            entries = files.list_folder(spark, f"{self._root}/{parent}")
+            folders = [f"{parent}/{entry.name}" for entry in entries]
+        else:
+            parent = self._write(name, rows)
+            is_empty = self._store.scan(Table(_ddl(rows.schema), [parent])).isEmpty()
+            folders = [] if is_empty else [parent]
+        if not folders:
+            files.remove_own_folder(spark, f"{self._root}/{parent}")
+        return folders
 
     def _matching_table(self, name: str, rows: DataFrame) -> Table:
         offered = _ddl(rows.schema)
@@ -215,5 +280,10 @@ def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def _part_name(by: str) -> Column:
+    return F.ifnull(F.expr(by).cast("string"), F.lit(NULL_PART))
+
+
+def _part_of(folder: str) -> str:
+    """The part that a folder holds, or '' if it may hold rows of any."""
+    return folder.partition(f"/{PART_FOLDER}=")[2]

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from sparestock.sources import files
 from sparestock.sources.schemas import OPTIONAL_SOURCES, SOURCE_SCHEMAS
 
+# By default Spark skips a file stamped a week before the newest, as a moved or restored one may be.
+ANY_FILE_AGE = "365000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema. A missing optional table is empty."""
@@ -25,10 +28,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A source table as a stream of the files that land in it, oldest first."""
+    """A source table as a stream of all files that land in it, oldest first."""
     if not files.exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir}/{name}.parquet")
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern matches a single file as well.

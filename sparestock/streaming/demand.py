@@ -1,17 +1,21 @@
 """Weekly demand, kept up to date from a stream of sales lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sparestock.functions.numbers import checksum, total
 from sparestock.operators.keys import stack, with_sku_key
 from sparestock.operators.staging import clean_sales
-from sparestock.sources.store import Store
-from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_stream
+from sparestock.operators.vouchers import SALE
+from sparestock.plans.ingest import JOURNALS
+from sparestock.sources.store import Change, Parts, Store, Table
+from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_in_two_steps
 
 WEEKLY, COUNTED = "weekly_demand", "counted_sales"
-WEEKLY_SCHEMA = """
-    sku string, week_start date, lines bigint, units double, quoted_units double, quarter date"""
+WEEKLY_SCHEMA = "sku string, week_start date, lines bigint, units double, quoted_units double"
+WEEK_OF_LINE = "trunc(sale_date, 'week')"
+
+# The mark of how many folders of loaded sales have been counted.
+LOADS_COUNTED = "stream_weekly_demand.loads"
 
 
 def stream_weekly_demand(
@@ -19,14 +23,29 @@ def stream_weekly_demand(
 ) -> DataFrame:
     """Maintain lines and units per SKU and week, counting identical lines once.
 
-    A repeat may come any time later, so every line has to be remembered for good. Such a history
-    would outgrow the executors' state stores. It is kept as a table instead, of which a batch
-    reads only its own dates. The weeks are stored by quarter, and a batch rewrites only its own.
+    Lines land as files, or are loaded into the same store by another job. A repeat may come any
+    time later, so every line has to be remembered for good. Such a history would outgrow the
+    executors' state stores. It is kept as a table instead. Like the totals it is stored by week,
+    and a batch reads and rewrites only its own weeks.
     """
     store = Store(spark, data_dir, store_dir)
-    lines = _compact(clean_sales(landing(store, "raw_sales", pace)))
-    run_stream(store, "stream_weekly_demand", lines, _count_new_lines, pace)
-    return store.written(WEEKLY, WEEKLY_SCHEMA).drop("quarter")
+    sales = landing(store, "raw_sales", pace)
+    run_in_two_steps(store, "stream_weekly_demand", sales, _count_landed, _count_loaded, pace)
+    return store.written(WEEKLY, WEEKLY_SCHEMA)
+
+
+def _count_landed(store: Store, sales: DataFrame) -> None:
+    if not sales.isEmpty():
+        with store.change("stream_weekly_demand") as change:
+            _count_new_lines(store, change, sales)
+
+
+def _count_loaded(store: Store, _run_ends: bool) -> None:
+    journal = store.version.tables.get(JOURNALS[SALE], Table(""))
+    if folders := journal.folders[store.version.marks.get(LOADS_COUNTED, 0) :]:
+        with store.change("stream_weekly_demand") as change:
+            _count_new_lines(store, change, store.scan(Table(journal.schema, folders)))
+            change.marks[LOADS_COUNTED] = len(journal.folders)
 
 
 def _compact(lines: DataFrame) -> DataFrame:
@@ -35,32 +54,26 @@ def _compact(lines: DataFrame) -> DataFrame:
     return with_sku_key(lines).select(*kept, checksum(*lines.columns).alias("checksum"))
 
 
-def _count_new_lines(store: Store, lines: DataFrame) -> None:
-    new_lines, weeks = lines.distinct(), store.written(WEEKLY, WEEKLY_SCHEMA)
+def _count_new_lines(store: Store, change: Change, sales: DataFrame) -> None:
+    lines = _compact(clean_sales(sales))
+    new_lines, weeks = lines.distinct(), Parts("week_start")
     if store.has(COUNTED):
-        calendar = dict(lines.select("sale_date", _quarter("sale_date")).distinct().collect())
-        weeks = weeks.where(F.col("quarter").isin(set(calendar.values())))
-        counted = store.read(COUNTED).where(F.col("sale_date").isin(set(calendar)))
+        touched = Parts.of(lines, WEEK_OF_LINE)
+        counted, weeks = store.read(COUNTED, parts=touched), Parts("week_start", touched.values)
         same_line = [new_lines[name].eqNullSafe(counted[name]) for name in lines.columns]
         new_lines = new_lines.join(counted, same_line, "left_anti")
-    with store.change("stream_weekly_demand") as change:
-        new_lines = change.append(COUNTED, new_lines)
-        change.replace_days(WEEKLY, _add_to_weeks(weeks, new_lines), "quarter")
-
-
-def _quarter(day: str) -> Column:
-    """The first day of the quarter in which a day's week begins."""
-    return F.trunc(F.trunc(day, "week"), "quarter")
+    new_lines = change.append(COUNTED, new_lines, WEEK_OF_LINE)
+    totals = _add_to_weeks(store.written(WEEKLY, WEEKLY_SCHEMA, weeks), new_lines)
+    change.replace_parts(WEEKLY, totals, weeks)
 
 
 def _add_to_weeks(weeks: DataFrame, lines: DataFrame) -> DataFrame:
     additions = lines.selectExpr(
         "sku_key as sku",
-        "trunc(sale_date, 'week') as week_start",
+        f"{WEEK_OF_LINE} as week_start",
         "1L as lines",
         "quantity as units",
         "if(is_quote, quantity, 0) as quoted_units",
     )
     totals = [total(name).alias(name) for name in ("lines", "units", "quoted_units")]
-    updated = stack([weeks, additions]).groupBy("sku", "week_start").agg(*totals)
-    return updated.withColumn("quarter", _quarter("week_start"))
+    return stack([weeks, additions]).groupBy("sku", "week_start").agg(*totals)

@@ -1,23 +1,14 @@
 """Loading sales and returns continuously as the ERP's responses land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparestock.operators import vouchers
 from sparestock.operators.keys import stack
 from sparestock.operators.vouchers import VOUCHER_KEY
-from sparestock.parallel import concurrently
-from sparestock.plans.ingest import LOADS, load_vouchers
-from sparestock.sources.scratch import materialize
+from sparestock.plans.ingest import LOADS, load_vouchers, loaded_lines, open_vouchers
 from sparestock.sources.store import Store
 from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_stream
 
-# Vouchers that still lack their header or detail, and the keys of those that are dealt with.
-WAITING, SETTLED = "waiting_vouchers", "settled_vouchers"
-SETTLED_SCHEMA = "account string, voucher_id bigint"
-
 
 def incremental_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
@@ -31,27 +22,12 @@ def incremental_ingest(
     run_stream(store, "incremental_ingest", landing(store, "erp_responses", pace), _load, pace)
     dates = {"sale_date": "voucher_date", "return_date": "voucher_date"}
     loaded = stack(
-        store.written(table).withColumnsRenamed(dates).withColumn("kind", F.lit(kind))
-        for kind, (table, _) in LOADS.items()
+        loaded_lines(store, kind).withColumnsRenamed(dates).withColumn("kind", F.lit(kind))
+        for kind in LOADS
     )
     return loaded.select("kind", "voucher_date", *VOUCHER_KEY, "voucher_type", "sku", "quantity")
 
 
 def _load(store: Store, responses: DataFrame) -> None:
-    pieces = vouchers.voucher_pieces(responses)
-    if store.has(WAITING):
-        merged = materialize(vouchers.assemble(stack([pieces, store.read(WAITING)])))
-        batch = materialize(vouchers.not_yet_in(merged, store.written(SETTLED, SETTLED_SCHEMA)))
-    else:
-        batch = materialize(vouchers.assemble(pieces))
-
-    needs_no_detail = ~F.col("header.kind").isin(*LOADS)
-    is_settled = F.isnotnull("header") & (F.isnotnull("detail") | needs_no_detail)
-    waiting = batch.where(~is_settled).dropna(how="all", subset=["header", "detail"])
     with store.change("incremental_ingest") as change:
-        concurrently(
-            store.spark,
-            *(partial(load_vouchers, store, change, batch, kind) for kind in LOADS),
-            lambda: change.append(SETTLED, batch.where(is_settled).select(VOUCHER_KEY)),
-            lambda: change.replace(WAITING, waiting.select(*VOUCHER_KEY, "header", "detail")),
-        )
+        load_vouchers(store, change, open_vouchers(store, responses), [*LOADS])

@@ -2,46 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparestock.operators.order_changes import replay_commands
 from sparestock.operators.orders import line_states
-from sparestock.plans.orders import HANDLED_COMMANDS, read_order_book, unhandled, write_order_book
-from sparestock.sources.store import Store, Table
+from sparestock.plans.orders import apply_in_order, read_order_book
+from sparestock.sources.store import Store
 from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_stream
 
-COMMAND_LOG = "command_log"
-
-# Marks: the version that the log is replayed on, and the folders that the last replay wrote.
-BASE_VERSION, LAST_BOOK = "stream_order_commands.base", "stream_order_commands.book"
-
 
 def stream_order_commands(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Apply state changes, receipts and deletions in the order of their ids, and return all lines.
 
-    A command that lands late can change what later ones did. So commands are logged, and the log
-    is replayed on the book as it was before them. If another job changes the book in between, its
-    version becomes the new starting point and the commands logged until then are final.
+    A command that lands late takes its place among the earlier ones of its order, unless another
+    job has changed that order in between. A batch replays only the orders that it names.
     """
     store = Store(spark, data_dir, store_dir)
-    commands = landing(store, "order_commands", pace).where("action != 'pick'")
-    run_stream(store, "stream_order_commands", commands, _replay, pace)
+    commands = landing(store, "order_commands", pace)
+    run_stream(store, "stream_order_commands", commands, apply_in_order, pace)
     return line_states(read_order_book(store))
-
-
-def _replay(store: Store, commands: DataFrame) -> None:
-    with store.change("stream_order_commands") as change:
-        if change.marks.get(LAST_BOOK) == _book_folders(change.tables):
-            logged = change.append(COMMAND_LOG, unhandled(store, commands))
-        else:
-            logged = change.replace(COMMAND_LOG, unhandled(store, commands))
-            change.marks[BASE_VERSION] = store.version.number
-        change.append(HANDLED_COMMANDS, logged)
-
-        base = read_order_book(store, change.marks[BASE_VERSION])
-        write_order_book(change, replay_commands(base, store.scan(change.tables[COMMAND_LOG])))
-        change.marks[LAST_BOOK] = _book_folders(change.tables)
-
-
-def _book_folders(tables: dict[str, Table]) -> list[list[str]]:
-    return [tables[name].folders for name in ("purchase_orders", "po_lines") if name in tables]

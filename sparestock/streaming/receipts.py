@@ -7,8 +7,9 @@ them once at the end. That is possible because credits only ever add, so the cre
 both what a line has received and whether its order has closed.
 """
 
+from collections.abc import Sequence
 from datetime import date
-from itertools import batched, pairwise
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,15 @@ from sparestock.operators.skew import lookup, rows_to_slice
 from sparestock.parallel import concurrently
 from sparestock.plans.orders import read_order_book
 from sparestock.plans.receipts import LAST_DAY, LAST_SNAPSHOT, book_credits, read_credits
-from sparestock.sources.scratch import materialize
-from sparestock.sources.store import Store
-from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_stream, snapshots_after
+from sparestock.sources.scratch import materialize, read_together
+from sparestock.sources.store import Change, Store
+from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_in_two_steps
+from sparestock.streaming.snapshots import SnapshotFeed
 
 # A long backlog is stored in steps of so many snapshots, which is the most that a stop can undo.
 SNAPSHOTS_PER_VERSION = 32
 
-# The stock of the last snapshot seen, to compare the next with, and the mark of its date.
-KEPT_LEVELS, KEPT_DATE = "compared_stock", "incremental_receipts.snapshot"
+FEED = SnapshotFeed("incremental_receipts")
 
 
 def incremental_receipts(
@@ -38,32 +39,37 @@ def incremental_receipts(
 ) -> DataFrame:
     """Detect receipts once per snapshot, and return all lines with the day of their last credit.
 
-    Each day sees only the exports and orders that existed by then. Snapshots must land whole and
-    in date order; one that lands again credits nothing.
+    Snapshots land as files, in date order, or come from a stock sync of the same store. Each day
+    sees only the exports and orders that existed by then. A snapshot that lands again credits
+    nothing.
     """
     store = Store(spark, data_dir, store_dir)
     snapshots = landing(store, "stock_snapshots", pace)
-    run_stream(store, "incremental_receipts", snapshots, _detect, pace)
+    run_in_two_steps(store, FEED.job, snapshots, FEED.take, _detect, pace)
     last_credits = read_credits(store).groupBy("line_id").agg(F.max("day").alias("last_credit_on"))
     return orders.line_states(read_order_book(store)).join(last_credits, "line_id", "left")
 
 
-def _detect(store: Store, batch: DataFrame) -> None:
-    kept = store.marked_date(KEPT_DATE)
-    levels, dates = snapshots_after(batch, kept)
-    preceding = {day: before for before, day in pairwise(dates)}
-    if dates and store.has(KEPT_LEVELS):
-        levels, preceding[dates[0]] = stack([store.read(KEPT_LEVELS), levels]), kept
+def _detect(store: Store, run_ends: bool) -> None:
+    for pairs in batched(FEED.due(store, run_ends), SNAPSHOTS_PER_VERSION):
+        with store.change(FEED.job) as change:
+            detect_days(store, change, pairs, FEED.levels(store, pairs), store.read("raw_returns"))
+            FEED.mark_judged(change, pairs[-1][1])
 
-    for days in batched(dates, SNAPSHOTS_PER_VERSION):
-        done = store.marked_date(LAST_DAY)
-        comparisons = [Comparison(d, preceding[d], d) for d in days if d in preceding and d > done]
-        with store.change("incremental_receipts") as change:
-            if comparisons:
-                book_credits(store, change, *_credit_days(store, levels, comparisons))
-                change.marks[LAST_DAY] = change.marks[LAST_SNAPSHOT] = days[-1].isoformat()
-            change.replace(KEPT_LEVELS, levels.where(F.col("snapshot_date") == days[-1]))
-            change.marks[KEPT_DATE] = days[-1].isoformat()
+
+def detect_days(
+    store: Store,
+    change: Change,
+    pairs: Sequence[tuple[date | None, date]],
+    levels: DataFrame,
+    returns: DataFrame,
+) -> None:
+    """Run detection on the later date of each pair of snapshots, unless that day has had it."""
+    done = store.marked_date(LAST_DAY)
+    comparisons = [Comparison(day, before, day) for before, day in pairs if before and day > done]
+    if comparisons:
+        book_credits(store, change, *_credit_days(store, levels, returns, comparisons))
+        change.marks[LAST_DAY] = change.marks[LAST_SNAPSHOT] = comparisons[-1].day.isoformat()
 
 
 class _Invoices:
@@ -105,10 +111,10 @@ class _Invoices:
 
 
 def _credit_days(
-    store: Store, levels: DataFrame, comparisons: list[Comparison]
+    store: Store, levels: DataFrame, returns: DataFrame, comparisons: list[Comparison]
 ) -> tuple[DataFrame, DataFrame]:
     """The credits of consecutive days and the invoices that they used, both with their ``day``."""
-    book, returns = read_order_book(store), store.read("raw_returns")
+    book = read_order_book(store)
     days = [comparison.day for comparison in comparisons]
     totals = orders.order_fill(book.lines).select("order_id", "ordered_units", "received_units")
     lines, increases, backlog = concurrently(
@@ -124,7 +130,7 @@ def _credit_days(
     # Sorted by day, so that each day reads little more than its own candidates.
     risen = materialize(risen.sortWithinPartitions("day"))
 
-    credits = stack([read_credits(store), lines]).limit(0)
+    credits, booked_days = stack([read_credits(store), lines]).limit(0), []
     for day in days:
         today, new_invoices = F.col("day") == day, backlog.new_on(day)
         if day in days_with_increases:
@@ -137,8 +143,9 @@ def _credit_days(
         else:
             continue
         booked = receipts.allocate_receipts(signals, max_rows=max_rows)
-        credits = materialize(stack([credits, booked]))
-        if new_invoices is not None and not credits.where(today).isEmpty():
+        booked_days.append(materialize(booked.select(credits.columns)))
+        credits = read_together(booked_days)
+        if new_invoices is not None and not booked_days[-1].isEmpty():
             backlog.use(day)
     return credits, backlog.used
 

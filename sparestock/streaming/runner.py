@@ -2,14 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.operators.keys import with_sku_key
-from sparestock.operators.stock import snapshot_dates
-from sparestock.operators.stock_feed import PLACE
+from sparestock.operators.keys import stack
 from sparestock.sources.scratch import working_tables
 from sparestock.sources.store import Store
 from sparestock.sources.tables import stream_table
@@ -65,8 +62,31 @@ def run_stream(
     query.awaitTermination()
 
 
-def snapshots_after(batch: DataFrame, last_seen: date) -> tuple[DataFrame, list[date]]:
-    """The keyed rows and the dates of a batch's later snapshots, once even if they landed twice."""
-    later = batch.where(F.col("snapshot_date") > last_seen)
-    rows = with_sku_key(later.select("snapshot_date", *PLACE, "available").distinct())
-    return rows.select("sku_key", "snapshot_date", "available"), snapshot_dates(later)
+def run_in_two_steps(
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    take: Callable[[Store, DataFrame], None],
+    conclude: Callable[[Store, bool], None],
+    pace: Pace,
+) -> None:
+    """Run a stream that must not act on its rows before the rest of a backlog is there.
+
+    ``take`` stores each batch. ``conclude`` then works on what it and other jobs have stored, and
+    is told whether the run ends with that. It is first called when the stream has caught up. A
+    stream that keeps watching calls it again after every batch and every change of the store.
+    """
+
+    def take_and_conclude(current: Store, batch: DataFrame) -> None:
+        take(current, batch)
+        conclude(current, False)
+
+    # New versions bring no rows, but make Spark start a batch.
+    versions = store.spark.readStream.text(f"{store.root}/versions/*.json")
+    rows = stack([rows, versions.where(F.lit(False)).drop("value")])
+    run_stream(store, name, rows, take, Pace(pace.files_per_batch))
+    store.refresh()
+    with working_tables(store.spark):
+        conclude(store, not pace.interval)
+    if pace.interval:
+        run_stream(store, name, rows, take_and_conclude, pace)

@@ -1,50 +1,62 @@
 """Stock levels and reorder alerts, kept up to date as stock pages and snapshots land."""
 
+from collections.abc import Callable
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparestock.operators import stock_feed
 from sparestock.operators.keys import stack, without_sku_key
 from sparestock.operators.replenishment import reorder_points
 from sparestock.operators.stock_history import reorder_alerts
-from sparestock.parallel import concurrently
 from sparestock.plans.models import Models
-from sparestock.sources.store import Store
-from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_stream, snapshots_after
+from sparestock.sources.scratch import checkpointed, materialize
+from sparestock.sources.store import Parts, Store
+from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_in_two_steps, run_stream
+from sparestock.streaming.snapshots import SnapshotFeed
 
 LAST_KNOWN = "last_known_stock"
 LAST_KNOWN_SCHEMA = """
     account string, warehouse_id bigint, sku string, on_hand double, reserved double,
     available double, synced_at timestamp"""
 
+# A page lists neighbouring codes of one warehouse, so it falls into few of these buckets.
+BUCKET = "pmod(hash(account, warehouse_id, left(sku, 1)), 32)"
+
 ALERTS = "stock_alerts"
 ALERTS_SCHEMA = """
     sku string, snapshot_date date, stock_before double, stock double, reorder_point bigint"""
 
-# The available stock of the last snapshot that was checked for alerts, and the mark of its date.
-LAST_LEVELS, LAST_CHECKED = "alerted_stock", "stream_stock_alerts.snapshot"
+FEED = SnapshotFeed("stream_stock_alerts")
 
 
 def stream_last_known_stock(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    warehouses: dict | None = None,
 ) -> DataFrame:
     """Maintain the last non-zero stock that the ERP reported for each SKU in each warehouse.
 
     A streaming aggregate holds the winning item per place, so pages may land in any order, and
-    each batch upserts just the places that it mentions.
+    each batch rewrites just the buckets of the places that it mentions. ``warehouses`` is as in
+    ``sync_stock``.
     """
     store = Store(spark, data_dir, store_dir)
-    items = stock_feed.in_warehouses(stock_feed.stock_items(landing(store, "erp_responses", pace)))
-    run_stream(store, "stream_last_known_stock", stock_feed.last_known_stock(items), _upsert, pace)
+    items = stock_feed.stock_items(landing(store, "erp_responses", pace))
+    winners = stock_feed.last_known_stock(stock_feed.in_warehouses(items, warehouses))
+    run_stream(store, "stream_last_known_stock", winners, _upsert, pace)
     return store.written(LAST_KNOWN, LAST_KNOWN_SCHEMA)
 
 
 def _upsert(store: Store, updates: DataFrame) -> None:
+    updates = materialize(updates)
+    buckets = Parts.of(updates, BUCKET)
+    stored = store.written(LAST_KNOWN, LAST_KNOWN_SCHEMA, buckets)
+    untouched = stored.join(updates, stock_feed.PLACE, "left_anti")
     with store.change("stream_last_known_stock") as change:
-        updated = change.replace(LAST_KNOWN, updates)
-        if store.has(LAST_KNOWN):
-            untouched = store.read(LAST_KNOWN).join(updated, stock_feed.PLACE, "left_anti")
-            change.append(LAST_KNOWN, untouched)
+        change.replace_parts(LAST_KNOWN, stack([updates, untouched]), buckets)
 
 
 def stream_stock_alerts(
@@ -52,32 +64,30 @@ def stream_stock_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a snapshot takes a selling SKU down to its reorder point.
 
-    Snapshots must land whole and in date order; one that lands again is passed over. Returns all
-    alerts so far.
+    Snapshots land as files, in date order, or come from a stock sync of the same store. One that
+    lands again is passed over. The reorder points are worked out once per run. Returns all alerts
+    so far.
     """
     store = Store(spark, data_dir, store_dir)
+    raise_alerts = partial(_raise_alerts, cache(lambda: _watched_skus(store)))
     snapshots = landing(store, "stock_snapshots", pace)
-    run_stream(store, "stream_stock_alerts", snapshots, _raise_alerts, pace)
+    run_in_two_steps(store, FEED.job, snapshots, FEED.take, raise_alerts, pace)
     return store.written(ALERTS, ALERTS_SCHEMA)
 
 
-def _raise_alerts(store: Store, batch: DataFrame) -> None:
-    checked = store.marked_date(LAST_CHECKED)
-    snapshots, dates = snapshots_after(batch, checked)
-    if not dates:
-        return
-    levels = snapshots.where("available > 0")
-    newest = levels.where(F.col("snapshot_date") == dates[-1])
-    if store.has(LAST_LEVELS):
-        levels, dates = stack([store.read(LAST_LEVELS), levels]), [checked, *dates]
-
+def _watched_skus(store: Store) -> DataFrame:
     models = Models(store)
     selling = models.sales_by_sku.where("daily_demand > 0")
-    watched = reorder_points(selling, models.products, store.read("supplier_terms"))
-    with store.change("stream_stock_alerts") as change:
-        concurrently(
-            store.spark,
-            lambda: change.append(ALERTS, without_sku_key(reorder_alerts(levels, watched, dates))),
-            lambda: change.replace(LAST_LEVELS, newest),
-        )
-        change.marks[LAST_CHECKED] = dates[-1].isoformat()
+    points = reorder_points(selling, models.products, store.read("supplier_terms"))
+    return checkpointed(points.select("sku_key", "reorder_point"))
+
+
+def _raise_alerts(watched: Callable[[], DataFrame], store: Store, run_ends: bool) -> None:
+    pairs = FEED.due(store, run_ends)
+    if not pairs:
+        return
+    dates = sorted({day for pair in pairs for day in pair if day})
+    levels = FEED.levels(store, pairs).where("available > 0")
+    with store.change(FEED.job) as change:
+        change.append(ALERTS, without_sku_key(reorder_alerts(levels, watched(), dates)))
+        FEED.mark_judged(change, dates[-1])

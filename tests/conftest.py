@@ -32,6 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> Callable[[str], str]:
     """The folder of the sample tables of a size, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return lambda size: str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 

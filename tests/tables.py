@@ -35,8 +35,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def land(data_dir: str, name: str, rows: list[dict]) -> None:
-    """Add a whole file to a source table. A stream sees it after the files already there."""
+def land(data_dir: str, name: str, rows: list[dict], days_old: int = 0) -> None:
+    """Add a whole file to a source table, stamped as the newest unless it is so many days older."""
     columns = (column.split() for column in SOURCE_SCHEMAS[name].split(","))
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     folder = Path(data_dir) / f"{name}.parquet"
@@ -44,7 +44,8 @@ def land(data_dir: str, name: str, rows: list[dict]) -> None:
     draft = folder / "_draft"
     pq.write_table(pa.Table.from_pylist(rows, schema), draft)
     if earlier:
-        os.utime(draft, (max(earlier) + 1, max(earlier) + 1))
+        stamp = max(earlier) + 1 - timedelta(days=days_old).total_seconds()
+        os.utime(draft, (stamp, stamp))
     draft.rename(folder / f"part-{len(earlier)}.parquet")
 
 

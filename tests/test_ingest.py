@@ -2,13 +2,15 @@
 
 import pytest
 
-from sparestock.operators.sales_history import unrevised_sales
+from sparestock.operators import vouchers
+from sparestock.operators.sales_history import revised_keys, with_revised
 from sparestock.plans import ingest, quality
 from sparestock.sources.store import Store
 from tests.comparison import assert_same_rows, only_row, rows_of
 from tests.tables import (
     at,
     day,
+    land,
     listing,
     product,
     response,
@@ -172,9 +174,11 @@ def test_a_stopped_rewrite_keeps_the_old_history(spark, messy, store_dir, stop_b
 
 def test_revisions_too_many_to_broadcast_remove_the_same_lines(spark, messy):
     store = Store(spark, messy)
-    sales, latest = store.read("raw_sales"), ingest.waiting_vouchers(store, latest=True)
-    kept = rows_of(unrevised_sales(sales, latest, max_broadcast=0))
-    assert kept == rows_of(unrevised_sales(sales, latest)) and len(kept) < sales.count()
+    latest = vouchers.assemble(vouchers.voucher_pieces(store.read("erp_responses")), latest=True)
+    sales, keys = store.read("raw_sales"), revised_keys(latest)
+    flagged = rows_of(with_revised(sales, keys, max_broadcast=0))
+    assert flagged == rows_of(with_revised(sales, keys)) and len(flagged) == sales.count()
+    assert {row[-1] for row in flagged} == {False, True}
 
 
 def test_revisions_replace_and_void_vouchers_once(spark, tables, store_dir):
@@ -190,3 +194,56 @@ def test_revisions_replace_and_void_vouchers_once(spark, tables, store_dir):
         ingest.merge_voucher_revisions(spark, data_dir, store_dir)
         history = rows_of(Store(spark, data_dir, store_dir).read("raw_sales"), "voucher_id", "sku")
         assert history == [(None, "OLD"), (1, "OLD"), (2, "LAST"), (4, "OLD")]
+
+
+def test_a_voided_sale_stays_out_and_a_merge_leaves_other_days_in_place(spark, tables, store_dir):
+    dated = {1: day(-9), 2: None, 4: None, 5: day(-3)}
+    data_dir = tables(
+        raw_sales=[sale("OLD", on, 1, voucher_id=n) for n, on in dated.items()],
+        erp_responses=[voucher_page(listing(3), listing(5)), voucher_detail(3, ("NEW", 1))],
+    )
+    ingest.ingest_sales(spark, data_dir, store_dir)
+    voided = [listing(n, Estado="ANULADO") for n in (2, 3, 5)]
+    land(data_dir, "erp_responses", [voucher_page(*voided), voucher_detail(5, ("OLD", 1))])
+    ingest.merge_voucher_revisions(spark, data_dir, store_dir)
+    assert ingest.ingest_sales(spark, data_dir, store_dir).isEmpty()
+    store = Store(spark, data_dir, store_dir)
+    assert rows_of(store.read("raw_sales"), "voucher_id") == [(1,), (4,)]
+    assert rows_of(store.written("raw_sales"), "voucher_id") == [(4,)]
+
+    # A later listing revives the voucher with the detail that an earlier merge has read.
+    land(data_dir, "erp_responses", [voucher_page(listing(3))])
+    sources = {1: "stored", 3: "feed", 4: "stored"}
+    for _ in range(2):
+        merged = ingest.merge_voucher_revisions(spark, data_dir, store_dir)
+        assert dict(rows_of(merged, "voucher_id", "source")) == sources
+
+
+def test_a_later_load_reads_only_new_files_and_completes_what_waited(spark, tables, store_dir):
+    data_dir = tables(
+        erp_responses=[
+            voucher_page(listing(1), listing(2), listing(3, "NCA"), listing(4, Estado="ANULADO")),
+            *(voucher_detail(n, ("A", 1)) for n in (1, 3, 5)),
+            response("voucher_page", "<html>"),
+            stock_page(11, ("A", 1, 0, 1), run_at=at(day(0))),
+            stock_page(11, ("A", 2, 0, 2)),
+        ]
+    )
+    ingest.ingest_sales(spark, data_dir, store_dir)
+    ingest.sync_stock(spark, data_dir, store_dir)
+    later = [voucher_page(*map(listing, (1, 4, 5))), *(voucher_detail(n, ("B", 1)) for n in (2, 4))]
+    land(data_dir, "erp_responses", [*later, stock_page(12, ("A", 3, 0, 3))], days_old=30)
+
+    assert rows_of(ingest.ingest_sales(spark, data_dir, store_dir), "voucher_id") == [(2,), (5,)]
+    report = Store(spark, data_dir, store_dir).version.report["raw_sales"]
+    assert (report["vouchers_found"], report["unreadable_bodies"]) == (2, 0)
+    assert rows_of(ingest.ingest_returns(spark, data_dir, store_dir), "voucher_id") == [(3,)]
+    synced = ingest.sync_stock(spark, data_dir, store_dir)
+    assert rows_of(synced, "snapshot_date", "available") == [(day(1), 2), (day(1), 3)]
+
+
+def test_an_account_can_have_its_own_warehouses(spark, tables):
+    pages = [stock_page(n, ("A", 1, 0, 1), account=name) for n in (11, 19) for name in "xyz"]
+    own = {"x": {"19": "SUR"}, "y": {}}
+    synced = ingest.sync_stock(spark, tables(erp_responses=pages), warehouses=own)
+    assert rows_of(synced, "account", "warehouse") == [("x", "SUR"), ("z", "CENTRO")]

@@ -91,6 +91,17 @@ def test_no_evidence_counts_twice(spark, two_orders, store_dir, stop_before_writ
     assert rows_of(ledger) == [("d'1", "Acme", day(), "july.csv", "acme")]
 
 
+@pytest.mark.parametrize("job", [receipts.reconcile_receipts, receipts.reconcile_receipts_each])
+@pytest.mark.parametrize("invoices", [[], [invoice("1")]])
+def test_a_day_without_a_new_snapshot_invents_no_delivery(
+    spark, two_orders, store_dir, job, invoices
+):
+    data_dir = two_orders(stock_snapshots=arrivals(UNRELATED=5), invoice_exports=invoices)
+    for as_of in (day(), day(1)):
+        assert receipts.receipt_signals(spark, data_dir, store_dir, as_of).isEmpty()
+        assert job(spark, data_dir, store_dir, as_of).isEmpty()
+
+
 def test_a_ledger_note_is_cut_however_many_orders_were_credited(spark, tables):
     order_ids = [f"{n:03d}" for n in range(300)]
     data_dir = tables(

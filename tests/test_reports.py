@@ -104,4 +104,12 @@ def test_missing_frozen_and_shrunken_syncs_are_told_apart(spark, tables):
     snapshots = [stock(sku, 1, day(offset)) for offset, skus in delivered.items() for sku in skus]
     health = snapshot_health(spark, tables(stock_snapshots=snapshots))
     findings = [finding for _, finding in rows_of(health, "snapshot_date", "finding")]
-    assert findings == ["ok", "unchanged", "missing", "shrunk", "ok"]
+    assert findings == ["ok", "unchanged", "missing", "shrunk", "recovered"]
+
+
+def test_a_sync_stays_shrunk_until_it_recovers_and_today_can_be_missing(spark, tables):
+    sizes = {-5: 10, -4: 2, -3: 2, -2: 10, -1: 9}
+    snapshots = [stock(str(n), 1, day(age)) for age, size in sizes.items() for n in range(size)]
+    health = snapshot_health(spark, tables(stock_snapshots=snapshots))
+    findings = [finding for _, finding in rows_of(health, "snapshot_date", "finding")]
+    assert findings == ["ok", "shrunk", "shrunk", "recovered", "ok", "missing"]

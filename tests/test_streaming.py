@@ -2,20 +2,38 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sparestock.config import PARTLY_RECEIVED
+from sparestock.config import IN_TRANSIT, PARTLY_RECEIVED, RECEIVED
+from sparestock.plans.ingest import WAITING, ingest_sales, sync_stock
 from sparestock.plans.orders import create_orders
+from sparestock.plans.receipts import CREDITS, reconcile_receipts
 from sparestock.sources.store import Store
 from sparestock.streaming import demand, ingest, orders, receipts, stock
 from sparestock.streaming.runner import Pace
+from sparestock.streaming.snapshots import LATE_ROWS
 from tests.by_hand import Book
 from tests.comparison import assert_same_rows, rows_of, sql_result
 from tests.messy import messy_tables
-from tests.tables import command, day, land, line, order, product, read_rows, sale
+from tests.tables import (
+    command,
+    day,
+    land,
+    line,
+    listing,
+    order,
+    product,
+    read_rows,
+    sale,
+    stock_page,
+    voucher_detail,
+    voucher_page,
+)
+from tests.tables import stock as stock_row
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 ROWS = messy_tables(seed=2)
@@ -48,9 +66,9 @@ def rough_run(spark, tables, tmp_path, store_dir, stop_before_writing):
             commit.unlink()
         job(spark, data_dir, store_dir)
 
-        land(data_dir, source, files[1])
+        land(data_dir, source, files[1], days_old=30)
         stop_before_writing(fragile_table)
-        with pytest.raises(StreamingQueryException, match="the job was stopped"):
+        with pytest.raises((StreamingQueryException, OSError), match="the job was stopped"):
             job(spark, data_dir, store_dir)
 
         land(data_dir, source, files[2] + files[1] + files[2])
@@ -62,9 +80,9 @@ def rough_run(spark, tables, tmp_path, store_dir, stop_before_writing):
 @pytest.mark.parametrize(
     ("job", "source", "cut", "fragile_table"),
     [
-        (ingest.incremental_ingest, "erp_responses", in_order, ingest.WAITING),
+        (ingest.incremental_ingest, "erp_responses", in_order, WAITING),
         (stock.stream_last_known_stock, "erp_responses", shuffled, stock.LAST_KNOWN),
-        (stock.stream_stock_alerts, "stock_snapshots", by_date, stock.LAST_LEVELS),
+        (stock.stream_stock_alerts, "stock_snapshots", by_date, stock.ALERTS),
         (demand.stream_weekly_demand, "raw_sales", shuffled, demand.WEEKLY),
     ],
 )
@@ -101,27 +119,153 @@ def test_the_command_stream_builds_on_what_other_jobs_stored_meanwhile(spark, ta
     assert rows_of(lines, "sku", "received", "state") == expected
 
 
-def test_a_watching_stream_follows_jobs_that_run_between_its_batches(spark, tables, store_dir):
-    def wait_for_version(number):
+def new_folders(store, table, since):
+    """The folders that a table has gained since a version, by the part that each holds."""
+    before = store.history()[since - 1].tables[table].folders
+    store.refresh()
+    folders = set(store.version.tables[table].folders) - set(before)
+    return sorted(folder.rpartition("=")[2] for folder in folders)
+
+
+def test_a_late_command_keeps_its_place_after_other_orders_changed(spark, tables, store_dir):
+    old, recent = "OC-20240105-ACME", "OC-20260601-ACME"
+    first, second = (command("set_state", recent, new_state=new) for new in (RECEIVED, IN_TRANSIT))
+    data_dir = tables(
+        products=[product("B")],
+        stock_snapshots=[stock_row("C", 1, day(-1)), stock_row("C", 4)],
+        purchase_orders=[order(old), order(recent)],
+        po_lines=[line(recent, "A", 10), line(old, "C", 10)],
+        order_commands=[second, command("pick", None, "B", 8), command("receive", old, "C", 1)],
+    )
+    orders.stream_order_commands(spark, data_dir, store_dir)
+    create_orders(spark, data_dir, store_dir)
+    reconcile_receipts(spark, data_dir, store_dir)
+    store = Store(spark, data_dir, store_dir)
+
+    land(data_dir, "order_commands", [first])
+    orders.stream_order_commands(spark, data_dir, store_dir)
+    assert new_folders(store, "po_lines", store.version.number) == ["2026q2"]
+
+    land(data_dir, "order_commands", [command("receive", old, "C", 2)])
+    lines = orders.stream_order_commands(spark, data_dir, store_dir)
+    expected = [("A", 10, IN_TRANSIT), ("B", 0, IN_TRANSIT), ("C", 6, PARTLY_RECEIVED)]
+    assert rows_of(lines, "sku", "received", "state") == expected
+
+
+def test_one_new_line_rewrites_one_week_and_one_page_one_bucket(spark, tables, store_dir):
+    data_dir = tables(
+        raw_sales=[sale("A", day(-age), 1) for age in range(30)],
+        erp_responses=[stock_page(11, *((code, 1, 0, 1) for code in "ABCDEFGH"))],
+    )
+    jobs = demand.stream_weekly_demand, stock.stream_last_known_stock
+    for job in jobs:
+        job(spark, data_dir, store_dir)
+    store = Store(spark, data_dir, store_dir)
+    before = store.version.number
+    land(data_dir, "raw_sales", [sale("A", day(-8), 1)])
+    land(data_dir, "erp_responses", [stock_page(11, ("A2", 1, 0, 1))])
+    assert [job(spark, data_dir, store_dir).count() for job in jobs] == [5, 9]
+    assert new_folders(store, demand.WEEKLY, before) == ["2026-07-06"]
+    assert len(new_folders(store, stock.LAST_KNOWN, before)) == 1
+
+
+@pytest.fixture
+def steady_stock(tables):
+    """B sells and is on order, and yesterday's snapshot has begun to land with A's row."""
+    return tables(
+        raw_sales=[sale("B", day(-5), 1)],
+        purchase_orders=[order("b")],
+        po_lines=[line("b", "B", 10)],
+        stock_snapshots=[stock_row("A", 1, day(-1))],
+    )
+
+
+def test_snapshots_in_several_files_are_judged_whole(spark, steady_stock, monkeypatch):
+    land(steady_stock, "stock_snapshots", [stock_row("B", 100, day(-1))])
+    land(steady_stock, "stock_snapshots", [stock_row("A", 1)], days_old=30)
+    land(steady_stock, "stock_snapshots", [stock_row("B", 100)])
+    land(steady_stock, "stock_snapshots", [stock_row("B", 3, day(1))])
+    read, tables_read = Store.read, []
+    monkeypatch.setattr(Store, "read", lambda *a, **k: tables_read.append(a[1]) or read(*a, **k))
+
+    alerts = stock.stream_stock_alerts(spark, steady_stock, pace=FILE_BY_FILE)
+    assert rows_of(alerts, "snapshot_date", "stock_before", "stock") == [(day(1), 100, 3)]
+    assert tables_read.count("raw_sales") == 1
+    lines = receipts.incremental_receipts(spark, steady_stock, pace=FILE_BY_FILE)
+    assert rows_of(lines, "received", "state") == [(0, IN_TRANSIT)]
+
+
+def test_rows_of_a_judged_date_are_reported_and_fake_no_delivery(spark, steady_stock, store_dir):
+    receipts.incremental_receipts(spark, steady_stock, store_dir)
+    both_days = [stock_row(sku, 1, day(offset)) for sku in "AB" for offset in (-1, 0)]
+    land(steady_stock, "stock_snapshots", both_days)
+    lines = receipts.incremental_receipts(spark, steady_stock, store_dir)
+    assert rows_of(lines, "received") == [(0,)]
+    late = Store(spark, steady_stock, store_dir).read(LATE_ROWS)
+    assert rows_of(late, "snapshot_date", "sku") == [(day(-1), "B")]
+
+
+def test_what_the_loads_store_reaches_the_streams(spark, steady_stock, store_dir):
+    voucher = [voucher_page(listing(0)), voucher_detail(0, ("C", 2))]
+    land(steady_stock, "erp_responses", [*voucher, stock_page(11, ("B", 10, 0, 10))])
+    land(steady_stock, "stock_snapshots", [stock_row("C", 500, day(-1))])
+    sync_stock(spark, steady_stock, store_dir)
+    ingest_sales(spark, steady_stock, store_dir)
+    for _ in range(2):
+        lines = receipts.incremental_receipts(spark, steady_stock, store_dir)
+        assert rows_of(lines, "received", "last_credit_on") == [(10, day(1))]
+        weeks = demand.stream_weekly_demand(spark, steady_stock, store_dir)
+        assert rows_of(weeks, "sku", "units") == [("B", 1), ("C", 2)]
+        assert rows_of(stock.stream_stock_alerts(spark, steady_stock, store_dir), "sku") == [("C",)]
+
+
+@contextmanager
+def watching(spark, job, data_dir, store_dir):
+    """Keep a stream running, and give a function that waits until the store meets a condition."""
+
+    def wait_until(condition):
         deadline = time.monotonic() + 120
-        while Store(spark, data_dir, store_dir).version.number < number:
-            assert time.monotonic() < deadline and not watching.done()
+        while not condition(Store(spark, data_dir, store_dir)):
+            assert time.monotonic() < deadline and not running.done(), running.exception(0)
             time.sleep(0.2)
 
-    data_dir = tables(raw_sales=[sale("A", day(), 1)])
-    pace = Pace(interval="200 milliseconds")
     with ThreadPoolExecutor(1) as pool:
-        watching = pool.submit(demand.stream_weekly_demand, spark, data_dir, store_dir, pace)
+        running = pool.submit(job, spark, data_dir, store_dir, Pace(interval="200 milliseconds"))
         try:
-            wait_for_version(1)
-            with Store(spark, data_dir, store_dir).change("another job"):
-                pass
-            land(data_dir, "raw_sales", [sale("a", day(), 2)])
-            wait_for_version(3)
+            yield wait_until
         finally:
-            for query in spark.streams.active:
-                query.stop()
-    assert rows_of(Store(spark, data_dir, store_dir).read(demand.WEEKLY), "units") == [(3,)]
+            while not running.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.2)
+
+
+def test_a_watching_stream_follows_jobs_that_run_between_its_batches(spark, tables, store_dir):
+    def has_counted(units):
+        return lambda store: rows_of(
+            store.written(demand.WEEKLY, demand.WEEKLY_SCHEMA), "units"
+        ) == [(units,)]
+
+    responses = [voucher_page(listing(0)), voucher_detail(0, ("A", 4))]
+    data_dir = tables(raw_sales=[sale("A", day(), 1)], erp_responses=responses)
+    with watching(spark, demand.stream_weekly_demand, data_dir, store_dir) as wait_until:
+        wait_until(has_counted(1))
+        ingest_sales(spark, data_dir, store_dir)
+        wait_until(has_counted(5))
+        land(data_dir, "raw_sales", [sale("a", day(), 2)])
+        wait_until(has_counted(7))
+
+
+def test_a_watching_stream_waits_for_a_later_date(spark, steady_stock, store_dir):
+    def has_judged(on):
+        return lambda store: store.marked_date("stream_stock_alerts.snapshot") == on
+
+    land(steady_stock, "stock_snapshots", [stock_row("B", 100, day(-1)), stock_row("A", 1)])
+    with watching(spark, stock.stream_stock_alerts, steady_stock, store_dir) as wait_until:
+        wait_until(has_judged(day(-1)))
+        land(steady_stock, "stock_snapshots", [stock_row("B", 100), stock_row("A", 1, day(1))])
+        wait_until(has_judged(day()))
+    assert not Store(spark, steady_stock, store_dir).has(stock.ALERTS)
 
 
 def test_receipts_are_detected_once_per_snapshot(spark, tables, rough_run, store_dir, monkeypatch):
@@ -129,7 +273,7 @@ def test_receipts_are_detected_once_per_snapshot(spark, tables, rough_run, store
     expected = Book(ROWS)
     expected.detect_receipts()
     files = by_date(ROWS["stock_snapshots"])
-    lines = rough_run(receipts.incremental_receipts, "stock_snapshots", files, receipts.KEPT_LEVELS)
+    lines = rough_run(receipts.incremental_receipts, "stock_snapshots", files, CREDITS)
     assert_same_rows(lines, expected.line_states("last_credit_on"))
     ledger = Store(spark, tables(**ROWS), store_dir).read("invoice_ledger")
     assert set(rows_of(ledger, "invoice_number", "supplier")) == expected.ledger
