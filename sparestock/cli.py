@@ -6,7 +6,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime, timezone
 from typing import get_args
@@ -40,9 +40,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
     """Run one job, and return the exit status: 1 if a data test stopped it."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs or find_jobs()).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
@@ -59,10 +59,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("sparestock", description="Inventory replenishment on Spark.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("sparestock", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

@@ -27,9 +27,19 @@ def _millionths(value: str) -> str:
     return _nearest(f"double({value}) * {MILLIONTHS}")
 
 
+def settled_sql(value: str) -> str:
+    """The formula of ``settled``, for use inside another."""
+    return f"({_millionths(value)} / {MILLIONTHS})"
+
+
+def whole_sql(value: str) -> str:
+    """The formula of ``whole``, which here gives a double, for use inside another."""
+    return _nearest(settled_sql(value))
+
+
 def settled(value: str) -> Column:
     """The value at six decimals, so that floating-point noise cannot tip a comparison."""
-    return F.expr(f"{_millionths(value)} / {MILLIONTHS}")
+    return F.expr(settled_sql(value))
 
 
 def cents(value: str) -> Column:
@@ -39,7 +49,7 @@ def cents(value: str) -> Column:
 
 def whole(value: str) -> Column:
     """The settled value as an integer, halves away from zero."""
-    return F.expr(_nearest(f"{_millionths(value)} / {MILLIONTHS}")).try_cast("long")
+    return F.expr(whole_sql(value)).try_cast("long")
 
 
 def or_zero(value: Column | str) -> Column:

@@ -9,7 +9,7 @@ from sparestock.config import FILL_PERCENT, OPEN_STATES
 from sparestock.functions import as_column
 from sparestock.functions.numbers import total
 from sparestock.functions.text import text_key
-from sparestock.operators.keys import last_rows, with_sku_key
+from sparestock.operators.keys import last_rows, stack, with_sku_key
 from sparestock.operators.skew import lookup, numbered, rows_to_slice
 
 # A SKU's open lines are served oldest order first; an order without a date counts as oldest.
@@ -93,6 +93,31 @@ def pending_lines(book: OrderBook, order_ids: DataFrame | None = None) -> DataFr
     )
 
 
+def receiving_variances(book: OrderBook, counts: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """Per chosen open order and SKU, the units still ``expected`` against those ``counted``."""
+    open_orders = order_headers(book.orders).where(is_open()).select("order_id")
+    chosen = open_orders.join(order_ids, "order_id", "left_semi")
+    outstanding = "greatest(ifnull(ordered, 0) - ifnull(received, 0), 0) as outstanding"
+    both = stack([book.lines.selectExpr("order_id", "sku", outstanding), counts])
+    totals = (
+        lookup(with_sku_key(both), chosen, "order_id", "left_semi")
+        .groupBy("order_id", "sku_key")
+        .agg(F.sum("outstanding").alias("outstanding"), F.sum("quantity").alias("quantity"))
+    )
+    return totals.selectExpr(
+        "order_id",
+        "sku_key as sku",
+        "ifnull(outstanding, 0) as expected",
+        "ifnull(quantity, 0) as counted",
+        "counted - expected as variance",
+        """case when outstanding is null then 'unordered'
+            when variance = 0 then 'match'
+            when quantity is null then 'uncounted'
+            when variance < 0 then 'short'
+            else 'over' end as finding""",
+    )
+
+
 def order_fill(lines: DataFrame) -> DataFrame:
     """Units ordered and received per order, and whether they reach the fill threshold."""
     totals = lines.where("order_id is not null").groupBy("order_id").agg(

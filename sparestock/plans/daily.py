@@ -1,22 +1,30 @@
-"""The daily run: test, load, plan, test again and detect receipts."""
+"""Runs of several stages on one store.
+
+A stage that fails stops the later ones, and each stage's outcome goes into the store's history.
+All stages are safe to repeat, so after a stop a run is simply started again.
+"""
 
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparestock.config import DEFAULT_AS_OF
+from sparestock.functions.numbers import settled, total
 from sparestock.operators.catalog import with_on_order
-from sparestock.operators.orders import on_order_units
-from sparestock.operators.vouchers import RETURN
+from sparestock.operators.orders import on_order_units, order_headers
+from sparestock.operators.vouchers import RETURN, SALE
 from sparestock.plans import ingest
 from sparestock.plans.models import Models
-from sparestock.plans.orders import read_order_book
+from sparestock.plans.orders import apply_in_order, place_orders, read_order_book
 from sparestock.plans.planning import publish_models
 from sparestock.plans.quality import DataTestFailure, require_no_nulls
-from sparestock.plans.receipts import detect_receipts
+from sparestock.plans.receipts import detect_receipts, read_credits
+from sparestock.sources.scratch import materialize
 from sparestock.sources.store import Store
 from sparestock.sources.tables import empty_table
 
@@ -26,6 +34,9 @@ RESULT_SCHEMA = """
     sku string, supplier string, stock double, units_90d double, units_to_order bigint,
     status string, on_order bigint"""
 
+# The figures that a restatement compares, and the two plans that it takes them from.
+RESTATED, PLANS = ("units_90d", "units_to_order", "status"), ("before", "after")
+
 
 def daily_run(
     spark: SparkSession,
@@ -37,9 +48,8 @@ def daily_run(
 ) -> DataFrame:
     """Run all daily stages for the day of the latest extraction, and return the new plan.
 
-    A stage that fails stops the later ones. A failed data test gives an empty result, or with
-    ``strict`` an error. Each stage's outcome goes into the store's history. All stages are safe to
-    repeat, so after a stop the run is simply started again.
+    The stages are: test, load, plan, test again and detect receipts. A failed data test gives an
+    empty result, or with ``strict`` an error.
     """
     store = Store(spark, data_dir, store_dir)
     no_plan = empty_table(spark, RESULT_SCHEMA)
@@ -55,26 +65,104 @@ def daily_run(
 
 
 def _run_stages(store: Store, run_at: datetime | None, exports_dir: str | None) -> None:
-    as_of = ingest.latest_run_date(store) or (run_at.date() if run_at else DEFAULT_AS_OF)
-    with _stage(store, "test_sources"):
+    as_of, stage = _extraction_day(store, run_at), partial(_stage, store, "daily_run")
+    with stage("test_sources"):
         require_no_nulls(Models(store, as_of))
-    with _stage(store, "ingest_sales"):
+    with stage("ingest_sales"):
         sales, _ = ingest.load_sales_and_orphans(store, as_of)
-    with _stage(store, "ingest_returns"):
+    with stage("ingest_returns"):
         returns = ingest.load_new_vouchers(store, RETURN)
-    with _stage(store, "sync_stock"):
+    with stage("sync_stock"):
         ingest.load_stock(store)
     models = Models(store, as_of, run_at)
-    with _stage(store, "build_models"):
+    with stage("build_models"):
         publish_models(models)
-    with _stage(store, "test_models"):
+    with stage("test_models"):
         require_no_nulls(models, (sales, returns))
-    with _stage(store, "reconcile_receipts"):
+    with stage("reconcile_receipts"):
+        detect_receipts(store, as_of, exports_dir)
+
+
+def purchasing_day(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    exports_dir: str | None = None,
+) -> DataFrame:
+    """Detect deliveries, place the buyers' picks, apply their other commands, and list all orders.
+
+    Each order shows its state in the source table, or that it was ``created`` since, and the units
+    that this day's detection credited to it.
+    """
+    store = Store(spark, data_dir, store_dir)
+    stage = partial(_stage, store, "purchasing_day")
+    with stage("reconcile_receipts"):
         detect_receipts(store, as_of, exports_dir)
+    with stage("create_orders"):
+        place_orders(store, as_of)
+    with stage("apply_commands"):
+        apply_in_order(store, store.read("order_commands"))
+
+    book, given = read_order_book(store), order_headers(store.read("purchase_orders", version=0))
+    units = book.lines.groupBy("order_id").agg(
+        F.sum("ordered").alias("ordered_units"), F.sum("received").alias("received_units")
+    )
+    credits = read_credits(store).where(F.col("day") == as_of)
+    return (
+        order_headers(book.orders)
+        .join(given.selectExpr("order_id", "struct(state) as given"), "order_id", "left")
+        .join(units, "order_id", "left")
+        .join(credits.groupBy("order_id").agg(total("credit").alias("credit")), "order_id", "left")
+        .selectExpr(
+            *("order_id", "supplier", "eta", "given is null as created"),
+            *("given.state as state_before", "state", "ordered_units", "received_units"),
+            "ifnull(credit, 0) as detected_units",
+        )
+    )
+
+
+def restate_sales_and_plan(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: datetime | None = None
+) -> DataFrame:
+    """Correct the sales history, republish the marts, and list the suggestions that this changes.
+
+    New sales and stock are loaded first, so the two plans differ only by the vouchers that were
+    voided, edited or loaded twice. ``value_change`` is the change in units to order at net cost.
+    """
+    store = Store(spark, data_dir, store_dir)
+    as_of, stage = _extraction_day(store, run_at), partial(_stage, store, "restate_sales_and_plan")
+    figures = F.struct(*RESTATED)
+    with stage("ingest_sales"):
+        ingest.load_new_vouchers(store, SALE)
+    with stage("sync_stock"):
+        ingest.load_stock(store)
+    with stage("purchase_plan"):
+        before = materialize(Models(store, as_of).plan.select("sku", figures.alias("before")))
+    with stage("merge_voucher_revisions"):
+        ingest.merge_revisions(store)
+    with stage("repair_sales_history"):
+        ingest.remove_copies(store)
+    with stage("build_models"):
+        publish_models(Models(store, as_of, run_at))
+
+    plans = store.read("purchase_plan").withColumn("after", figures).join(before, "sku")
+    old, new = (F.col(p).withField("units_90d", settled(f"{p}.units_90d")) for p in PLANS)
+    return plans.where(old != new).selectExpr(
+        "sku",
+        "supplier",
+        *(f"{p}.{name} as {name}_{p}" for name in RESTATED for p in PLANS),
+        "(ifnull(after.units_to_order, 0) - ifnull(before.units_to_order, 0)) * net_cost"
+        " as value_change",
+    )
+
+
+def _extraction_day(store: Store, run_at: datetime | None) -> date:
+    return ingest.latest_run_date(store) or (run_at.date() if run_at else DEFAULT_AS_OF)
 
 
 @contextmanager
-def _stage(store: Store, name: str) -> Iterator[None]:
+def _stage(store: Store, run: str, name: str) -> Iterator[None]:
     """Record how the enclosed stage ends."""
     outcome = {"outcome": "succeeded"}
     try:
@@ -83,5 +171,5 @@ def _stage(store: Store, name: str) -> Iterator[None]:
         outcome = {"outcome": "failed", "error": f"{type(error).__name__}: {error}"}
         raise
     finally:
-        with store.change("daily_run") as change:
+        with store.change(run) as change:
             change.report.update(stage=name, **outcome)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparestock.config import DEFAULT_AS_OF
 from sparestock.functions.dates import LONG_AGO, month_start
-from sparestock.operators import demand_patterns, hindsight
+from sparestock.operators import demand_patterns, hindsight, policy_replay
 from sparestock.operators.keys import without_sku_key
 from sparestock.operators.stock import snapshot_dates
 from sparestock.plans.models import Models
@@ -86,3 +86,11 @@ def plan_history_backfill(
     with models.store.change("plan_history_backfill") as change:
         wanted = plans.where(F.col("plan_date") >= first_date)
         return change.replace_parts("plan_history", wanted, Parts("plan_date"))
+
+
+def reorder_policy_replay(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The lost sales and mean stock that each product's terms would have given last year."""
+    models = Models.open(spark, data_dir, store_dir, as_of)
+    return policy_replay.reorder_policy_replay(models.planned_products, models.sales, as_of)

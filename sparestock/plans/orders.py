@@ -199,6 +199,24 @@ def pending_lines(
     return orders.pending_lines(book, _chosen(spark, order_ids))
 
 
+def receiving_variances(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, order_ids: list | None = None
+) -> DataFrame:
+    """Find the short, surplus and unordered goods among what staff counted. Nothing is booked.
+
+    Without ``order_ids``, all orders that a count names are chosen. Their receiving sheets are
+    stored as the table ``receiving_sheets``.
+    """
+    store = Store(spark, data_dir, store_dir)
+    is_count = "action = 'receive' and sku is not null and quantity >= 0"
+    book, counts = read_order_book(store), store.read("order_commands").where(is_count).distinct()
+    named = counts.select("order_id").distinct()
+    chosen = named if order_ids is None else _chosen(spark, order_ids)
+    with store.change("receiving_variances") as change:
+        change.replace("receiving_sheets", orders.pending_lines(book, chosen))
+    return orders.receiving_variances(book, counts, chosen)
+
+
 def _chosen(spark: SparkSession, order_ids: list | str | None) -> DataFrame | None:
     if order_ids is None:
         return None

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sparestock.config import DEFAULT_AS_OF
-from sparestock.operators import stock, stock_history, stock_outlook
+from sparestock.operators import stock, stock_history, stock_outlook, transfers
 from sparestock.operators.keys import without_sku_key
 from sparestock.operators.master import planned_products
 from sparestock.operators.orders import open_lines
@@ -104,3 +104,13 @@ def stock_history_intervals(
     intervals = stock_history.stock_history_intervals(snapshots, stock.snapshot_dates(snapshots))
     with store.change("stock_history_intervals") as change:
         return change.replace("stock_history", intervals)
+
+
+def account_transfers(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The stock to move from accounts that have too much to those that would run short."""
+    models = Models.open(spark, data_dir, store_dir, as_of)
+    return transfers.account_transfers(
+        transfers.account_balances(models.planned_products, models.sales, models.snapshot, as_of)
+    )

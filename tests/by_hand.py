@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 from datetime import date, timedelta
-from itertools import pairwise
 
 from sparestock.config import (
     IN_TRANSIT,
@@ -55,11 +54,18 @@ class Book:
                 self._receive(order_id, key(command["sku"]), command["quantity"])
 
     def detect_receipts(self) -> None:
-        dates = sorted({row["snapshot_date"] for row in self.tables["stock_snapshots"]})
-        for before, today in pairwise(dates):
-            increases, invoices = self._increases(before, today), self._new_invoices(today)
-            if (increases or invoices) and self._credit(today, increases, invoices):
-                self.ledger |= invoices
+        for today in sorted({row["snapshot_date"] for row in self.tables["stock_snapshots"]})[1:]:
+            self.detect_on(today)
+
+    def detect_on(self, today: date) -> Counter:
+        """Compare the day's snapshot with the one before, and return the units credited by SKU."""
+        dates = {row["snapshot_date"] for row in self.tables["stock_snapshots"]}
+        before = max(earlier for earlier in dates if earlier < today)
+        increases, invoices = self._increases(before, today), self._new_invoices(today)
+        credited = self._credit(today, increases, invoices) if increases or invoices else Counter()
+        if credited:
+            self.ledger |= invoices
+        return credited
 
     def _of(self, order_id: str) -> list[dict]:
         return [line for line in self.lines if line["order_id"] == order_id]
@@ -119,7 +125,8 @@ class Book:
         lines = (line for header in awaited for line in self._of(header["order_id"]))
         return [line for line in lines if line["sku"] is not None]
 
-    def _credit(self, today: date, increases: dict[str, float], invoices: set) -> set[str]:
+    def _credit(self, today: date, increases: dict[str, float], invoices: set) -> Counter:
+        credited = Counter()
         left, touched = {sku: math.floor(units) for sku, units in increases.items()}, set()
         for line in self._queue(today, {key(supplier) for _, supplier in invoices}):
             sku, ordered, received = key(line["sku"]), line["ordered"] or 0, line["received"] or 0
@@ -127,8 +134,10 @@ class Book:
             if credit > 0:
                 left[sku] -= credit
                 line.update(received=received + credit, last_credit_on=today)
+                line["credited"] = line.get("credited", 0) + credit
+                credited[sku] += credit
                 touched.add(line["order_id"])
         for order_id in touched:
             closes = self._units(order_id, "ordered") != 0 and self._is_filled(order_id)
             self._set_state(order_id, RECEIVED if closes else IN_TRANSIT)
-        return touched
+        return credited

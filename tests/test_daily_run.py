@@ -1,13 +1,35 @@
-"""The daily run, from the landed responses to the plan and the credited orders."""
+"""Runs of several stages, against the SQL statements of those stages run one after another."""
+
+from collections import Counter
+from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from sparestock.plans.daily import daily_run
+from sparestock.config import IN_TRANSIT, RECEIVED
+from sparestock.plans.daily import daily_run, purchasing_day, restate_sales_and_plan
+from sparestock.plans.ingest import ingest_sales
 from sparestock.plans.quality import DataTestFailure
 from sparestock.sources.store import Store
 from sparestock.sql_checks import check_sql
-from tests.comparison import assert_same_table, connect
-from tests.tables import day, product, sale
+from sparestock.streaming.erp import stream_erp_to_orders
+from sparestock.streaming.runner import Pace
+from tests.by_hand import Book, key
+from tests.comparison import assert_same_rows, assert_same_table, connect, rows_of
+from tests.tables import (
+    at,
+    day,
+    land,
+    line,
+    listing,
+    order,
+    product,
+    sale,
+    stock,
+    stock_page,
+    voucher_detail,
+    voucher_page,
+)
 
 STAGES = """
     test_sources ingest_sales ingest_returns sync_stock build_models test_models
@@ -16,29 +38,39 @@ STAGES = """
 # The dates in the statements, moved on to the sample's last extraction a week later.
 A_WEEK_LATER = {"2026-07-15": "2026-07-22", "2026-07-14": "2026-07-21", "2024-07-15": "2024-07-22"}
 
+BOOK_TABLES = """
+    purchase_orders po_lines order_commands invoice_ledger invoice_exports stock_snapshots
+    raw_returns""".split()
+
+
+def stage(name):
+    statement = check_sql(name)
+    for before, after in A_WEEK_LATER.items():
+        statement = statement.replace(before, after)
+    return f"({statement})"
+
+
+def leave(database, table, statement):
+    """Make a statement's result the table that later statements read."""
+    database.execute(f"CREATE OR REPLACE TABLE next_{table} AS {statement}")
+    database.execute(f"CREATE OR REPLACE VIEW {table} AS FROM next_{table}")
+
+
+def fetch(database, statement):
+    return database.sql(statement).to_arrow_table().to_pylist()
+
 
 def stage_by_stage(data_dir):
     """The daily result from the SQL statements, each run on what the earlier ones left."""
-
-    def stage(name):
-        statement = check_sql(name)
-        for before, after in A_WEEK_LATER.items():
-            statement = statement.replace(before, after)
-        return f"({statement})"
-
-    def leave(table, statement):
-        database.execute(f"CREATE TABLE next_{table} AS {statement}")
-        database.execute(f"CREATE OR REPLACE VIEW {table} AS FROM next_{table}")
-
-    with connect(data_dir) as database:
-        leave("raw_sales", f"FROM raw_sales UNION ALL FROM {stage('ingest_sales')}")
-        leave("raw_returns", f"FROM raw_returns UNION ALL FROM {stage('ingest_returns')}")
-        leave("stock_snapshots", f"FROM stock_snapshots UNION ALL FROM {stage('sync_stock')}")
-        leave("plan", f"FROM {stage('purchase_plan')}")
-        leave("po_lines", f"FROM {stage('auto_close_orders')}")
-        leave("purchase_orders", "SELECT DISTINCT 1 AS row_id, order_id, state FROM po_lines")
-        database.execute("ALTER TABLE next_po_lines DROP state")
-        return database.sql(
+    with connect(data_dir) as db:
+        leave(db, "raw_sales", f"FROM raw_sales UNION ALL FROM {stage('ingest_sales')}")
+        leave(db, "raw_returns", f"FROM raw_returns UNION ALL FROM {stage('ingest_returns')}")
+        leave(db, "stock_snapshots", f"FROM stock_snapshots UNION ALL FROM {stage('sync_stock')}")
+        leave(db, "plan", f"FROM {stage('purchase_plan')}")
+        leave(db, "po_lines", f"FROM {stage('auto_close_orders')}")
+        leave(db, "purchase_orders", "SELECT DISTINCT 1 AS row_id, order_id, state FROM po_lines")
+        db.execute("ALTER TABLE next_po_lines DROP state")
+        return db.sql(
             f"""SELECT p.sku, supplier, stock, units_90d, units_to_order, status,
                     coalesce(on_order, 0) AS on_order
                 FROM plan p
@@ -72,3 +104,108 @@ def test_a_failed_data_test_stops_the_run(spark, tables, store_dir):
     assert outcomes(Store(spark, data_dir, store_dir)) == [("test_sources", "failed")]
     with pytest.raises(DataTestFailure, match="clean_sales.voucher_id has 1 nulls"):
         daily_run(spark, data_dir, strict=True)
+
+
+def test_a_restatement_lists_what_the_corrections_change(spark, sample, store_dir):
+    data_dir = sample("sf0.01")
+    with connect(data_dir) as db:
+        leave(db, "raw_sales", f"FROM raw_sales UNION ALL FROM {stage('ingest_sales')}")
+        leave(db, "stock_snapshots", f"FROM stock_snapshots UNION ALL FROM {stage('sync_stock')}")
+        before = {row["sku"]: row for row in fetch(db, f"FROM {stage('purchase_plan')}")}
+        for name in ("merge_voucher_revisions", "repair_sales_history"):
+            corrected = f"SELECT account, voucher_id, sale_date, sku, quantity FROM {stage(name)}"
+            leave(db, "raw_sales", f"(FROM raw_sales LIMIT 0) UNION ALL BY NAME {corrected}")
+        after = fetch(db, f"FROM {stage('purchase_plan')}")
+
+    expected = []
+    for old, new in ((before[row["sku"]], row) for row in after):
+        pairs = [(old[name], new[name]) for name in ("units_90d", "units_to_order", "status")]
+        if any(was != pytest.approx(now, abs=1e-7) for was, now in pairs):
+            units = (new["units_to_order"] or 0) - (old["units_to_order"] or 0)
+            expected.append((new["sku"], new["supplier"], *sum(pairs, ()), units * new["net_cost"]))
+    assert expected
+    assert_same_rows(rows_of(restate_sales_and_plan(spark, data_dir, store_dir)), expected)
+    assert ingest_sales(spark, data_dir, store_dir).isEmpty()
+
+
+def test_a_purchasing_day_survives_a_stop_and_a_rerun(
+    spark, sample, store_dir, stop_before_writing
+):
+    data_dir = sample("sf0.01")
+    with connect(data_dir) as db:
+        book = Book({name: fetch(db, f"FROM {name}") for name in BOOK_TABLES})
+        given = {order_id: header["state"] for order_id, header in book.headers.items()}
+        book.detect_on(day())
+        book.headers |= {row["order_id"]: row for row in fetch(db, check_sql("create_orders"))}
+        book.lines += fetch(db, check_sql("create_order_lines"))
+    book.apply_commands()
+
+    def units(order_id, name):
+        known = [row.get(name) for row in book.lines if row["order_id"] == order_id]
+        return sum(filter(None, known)) if any(value is not None for value in known) else None
+
+    expected = [
+        (n, header["supplier"], header["eta"], n not in given, given.get(n), header["state"])
+        + (units(n, "ordered"), units(n, "received"), units(n, "credited") or 0)
+        for n, header in book.headers.items()
+    ]
+    stop_before_writing("order_replays")
+    with pytest.raises(OSError):
+        purchasing_day(spark, data_dir, store_dir)
+    for _ in range(2):
+        assert_same_rows(rows_of(purchasing_day(spark, data_dir, store_dir)), expected)
+
+
+def test_the_erp_stream_equals_loading_and_detecting_day_by_day(spark, sample):
+    data_dir, figures = sample("sf0.01"), [Counter() for _ in range(4)]
+    loads = [
+        ("raw_sales", "ingest_sales", "quantity"),
+        ("raw_returns", "ingest_returns", "quantity"),
+        ("stock_snapshots", "sync_stock", "available"),
+    ]
+    with connect(data_dir) as db:
+        book = Book({name: fetch(db, f"FROM {name}") for name in BOOK_TABLES})
+        book.detect_on(day())
+        db.execute("CREATE TABLE landed AS FROM erp_responses")
+        for today in map(day, range(1, 8)):
+            leave(db, "erp_responses", f"FROM landed WHERE run_at::DATE <= '{today}'")
+            for totals, (table, name, column) in zip(figures, loads):
+                only_today = f"snapshot_date = '{today}'" if name == "sync_stock" else "true"
+                leave(db, "loaded", f"FROM ({check_sql(name)}) WHERE {only_today}")
+                leave(db, table, f"FROM {table} UNION ALL FROM loaded")
+                for row in fetch(db, "FROM loaded"):
+                    totals[today, key(row["sku"])] += row[column]
+                    book.tables.get(table, []).append(row)
+            figures[3].update({(today, sku): units for sku, units in book.detect_on(today).items()})
+    expected = [(*cell, *(totals[cell] for totals in figures)) for cell in set().union(*figures)]
+    assert all(figures)
+    assert_same_rows(rows_of(stream_erp_to_orders(spark, data_dir)), expected)
+
+
+def test_the_erp_stream_resumes_and_knows_only_whcellhad_come(
+    spark, tables, store_dir, stop_before_writing
+):
+    def returned(voucher_id: int, on: date, loaded_on: date) -> list[dict]:
+        note, run = listing(voucher_id, "NCA", FechaEmision=str(on)), {"run_at": at(loaded_on)}
+        return [voucher_page(note, **run), voucher_detail(voucher_id, ("A", 2), **run)]
+
+    data_dir = tables(
+        stock_snapshots=[stock("A", 1), stock("B", 50, warehouse_id=12)],
+        purchase_orders=[order("a"), order("b")],
+        po_lines=[line("a", "A", 10), line("b", "B", 10)],
+        erp_responses=[*returned(1, day(), day(1)), stock_page(11, ("A", 7, 0, 7))],
+    )
+    land(data_dir, "erp_responses", [stock_page(12, ("B", 50, 0, 50))], days_old=30)
+    next_day = [stock_page(11, ("A", 13, 0, 13), ("B", 50, 0, 50), run_at=at(day(2)))]
+    land(data_dir, "erp_responses", next_day + returned(2, day(), day(2)))
+    stop_before_writing("po_lines")
+    with pytest.raises((OSError, StreamingQueryException)):
+        stream_erp_to_orders(spark, data_dir, store_dir, pace=Pace(files_per_batch=1))
+
+    expected = [(day(1), "A", 0, 2, 7, 4), (day(1), "B", 0, 0, 50, 0)]
+    expected += [(day(2), "A", 0, 2, 13, 6), (day(2), "B", 0, 0, 50, 0)]
+    for _ in range(2):
+        assert rows_of(stream_erp_to_orders(spark, data_dir, store_dir)) == expected
+        land(data_dir, "erp_responses", next_day)
+    states = rows_of(Store(spark, data_dir, store_dir).read("purchase_orders"), "order_id", "state")
+    assert states == [("a", RECEIVED), ("b", IN_TRANSIT)]
