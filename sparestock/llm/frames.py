@@ -1,14 +1,14 @@
 """DataFrame steps that stay spread out when one key holds a large share of the rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparestock.operators.skew import salted_join
-from sparestock.parallel import shuffle_partitions
-from sparestock.sources.scratch import materialize
+from sparestock.operators.skew import hot_key_salts, salted_join
+from sparestock.sources.scratch import materialize, working_tables
 
 BROADCAST_SETTING = "spark.sparestock.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
@@ -18,7 +18,14 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 def stored(rows: DataFrame) -> DataFrame:
     """Compute rows into a table in the shared folder, and free the shuffle files that led to it."""
     with _shuffle_cleanup(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, compression="zstd")
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and then remove the tables that it stored on the way."""
+    outside = copy_context()
+    with working_tables(spark):
+        return outside.run(stored, build())
 
 
 @contextmanager
@@ -46,6 +53,14 @@ def unwrapped(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select([column.alias(name) for name, column in {**own, **results}.items()])
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add an array that later steps index into, by way of a generator.
+
+    The optimizer would copy a plain column's formula into filters, and so into their loops.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def fits_broadcast(table: DataFrame, row_bytes: Column | int = 64) -> bool:
     """Whether a stored table's rows add up to no more than a broadcast may hold."""
     limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
@@ -62,15 +77,11 @@ def join_group_facts(
 ) -> DataFrame:
     """Left-join rows to a stored table with one row per key and that key's ``group_size``.
 
-    A small table is broadcast. Otherwise the groups that are larger than an even share of a
-    shuffle are split by ``spread_by``. There are fewer of them than the shuffle has tasks.
+    A small table is broadcast. Otherwise the hot groups are split over tasks by ``spread_by``.
     """
     if fits_broadcast(facts, row_bytes):
         return rows.join(F.broadcast(facts), key, "left")
-    share = facts.agg(F.sum("group_size")).first()[0] or 0
-    share = share // shuffle_partitions(rows) + 1
-    large = facts.where(F.col("group_size") > share)
-    salts = dict(large.select(key, F.ceil(F.col("group_size") / share)).collect())
+    salts = hot_key_salts(facts.select(key, "group_size"))
     return salted_join(rows, facts.hint("merge"), key, salts, spread_by)
 
 

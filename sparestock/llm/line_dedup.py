@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from sparestock.llm import prefix_filter
 from sparestock.llm.components import identity_of
-from sparestock.llm.frames import block_pairs, broadcast_if_small, stored, unwrapped, wrapped
+from sparestock.llm.frames import (
+    block_pairs,
+    broadcast_if_small,
+    computed_once,
+    stored,
+    stored_result,
+    unwrapped,
+    wrapped,
+)
 from sparestock.llm.tasks import Batches, chunks, map_batches, map_groups, summed
 from sparestock.llm.words import WORD, ascii_lower, lines_of, words_of
 from sparestock.parallel import shuffle_partitions
@@ -35,11 +43,15 @@ def remove_repeated_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     that repeat both id and text are one document and get the same result. No rows give no rows.
     """
     rows = wrapped(docs, identity=identity_of(docs["doc_id"], docs["text"]))
+    kept = stored_result(docs.sparkSession, lambda: _kept_lines(rows, min_percent))
+    return _rebuilt(rows.join(kept, "identity", "left"))
+
+
+def _kept_lines(rows: DataFrame, percent: int) -> DataFrame:
+    """Per document, the numbers of the lines with a word that match no earlier line."""
     lines = stored(_first_occurrences(rows))
-    kept = lines.join(_later_matches(lines, min_percent), "id", "left_anti")
-    kept = stored(kept.groupBy("identity").agg(F.collect_list("line_no").alias("kept")))
-    rows = rows.join(broadcast_if_small(kept, 96 + 4 * F.size("kept")), "identity", "left")
-    return _rebuilt(rows)
+    kept = lines.join(_later_matches(lines, percent), "id", "left_anti")
+    return kept.groupBy("identity").agg(F.collect_list("line_no").alias("kept"))
 
 
 def _first_occurrences(rows: DataFrame) -> DataFrame:
@@ -116,7 +128,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 def _rebuilt(rows: DataFrame) -> DataFrame:
     """The documents with only their ``kept`` lines and those without a word."""
     text, lines = F.col("row.text"), F.col("lines")
-    rows = rows.withColumn("lines", F.when(text.isNull(), F.array()).otherwise(lines_of(text)))
+    rows = computed_once(rows, "lines", F.when(text.isNull(), F.array()).otherwise(lines_of(text)))
     numbers = F.transform(lines, lambda _, number: number)
     with_words = F.filter(numbers, lambda number: lines[number].rlike(WORD))
     rows = rows.withColumn("removed", F.array_except(with_words, F.coalesce("kept", F.array())))

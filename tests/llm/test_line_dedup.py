@@ -68,6 +68,12 @@ def test_null_ids_come_last_and_repeated_rows_are_one_document(documents):
     )
 
 
+def test_a_document_of_very_many_lines_under_a_filter(documents):
+    text = "\n".join(f"line{n % 30_000}" for n in range(60_000))
+    (row,) = remove_repeated_lines(documents([(1, text)])).where("length(text) > 0").collect()
+    assert row.removed_lines == list(range(30_000, 60_000))
+
+
 def test_no_rows(documents):
     assert remove_repeated_lines(documents([])).collect() == []
 
