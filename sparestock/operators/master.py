@@ -7,8 +7,7 @@ from sparestock.config import NO_SUPPLIER, VAT_FACTOR
 from sparestock.functions.numbers import cents, or_zero
 from sparestock.functions.text import id_stem, non_empty, or_empty, stripped
 from sparestock.operators.keys import last_rows, with_sku_key
-from sparestock.operators.skew import hot_key_salts, lookup, salted_join
-from sparestock.sources.scratch import materialize
+from sparestock.operators.skew import lookup, salted_join, sketched_salts
 
 
 def current_products(products: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 def lines_with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``with_category`` for single sales lines, with each best seller split over tasks."""
-    salts = hot_key_salts(materialize(lines.groupBy("sku_key").count()))
+    salts = sketched_salts(lines, "sku_key")
     categories = current_products(products).select("sku_key", "category")
     joined = salted_join(lines, categories, "sku_key", salts, F.struct("voucher_id", "sale_date"))
     return joined.withColumn("category", or_empty("category"))

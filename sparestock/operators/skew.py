@@ -1,5 +1,7 @@
 """Joins, positions and running totals that stay spread out when one key holds most rows."""
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,29 +35,43 @@ def lookup(
 def hot_key_salts(counts: DataFrame) -> dict[object, int]:
     """From a stored table of keys and their row counts, how many tasks each hot key needs.
 
-    A key is hot if it has more rows than an even share of a shuffle, so there are fewer of them
-    than the shuffle has tasks.
+    A key is hot if it has more rows than an even share of a shuffle, and is among the commonest.
     """
     counts = counts.toDF("key", "rows")
     share = counts.agg(or_zero(F.sum("rows"))).first()[0] // shuffle_partitions(counts) + 1
-    hot = counts.where(F.col("rows") > share)
-    return dict(hot.select("key", F.ceil(F.col("rows") / share)).collect())
+    hot = counts.where(F.col("rows") > share).orderBy(F.desc("rows")).head(MAX_HOT_KEYS)
+    return {key: math.ceil(rows / share) for key, rows in hot}
+
+
+def sketched_salts(rows: DataFrame, key: str) -> dict[object, int]:
+    """``hot_key_salts`` estimated in one scan of the rows themselves, which shuffles none."""
+    commonest = F.expr(f"approx_top_k({key}, {MAX_HOT_KEYS})")
+    count, found = rows.agg(F.count("*"), commonest).first()
+    share = count // shuffle_partitions(rows) + 1
+    return {item: math.ceil(times / share) for item, times in found if times > share}
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, salts: Mapping[object, int], spread_by: Column
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    salts: Mapping[object, int],
+    spread_by: Column | str,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join rows to a table, with each hot key spread over as many tasks as ``salts`` says.
+    """Join rows to a table, with each hot key spread over as many tasks as ``salts`` says.
 
     The table's rows of a hot key are repeated for each of these tasks, and ``spread_by`` decides
     which one a row goes to. Rows with a null key match nothing and are spread in any case.
     """
-    pairs = [F.lit(part) for pair in salts.items() if pair[0] is not None for part in pair]
-    tasks = F.coalesce(F.create_map(pairs)[F.col(key)], F.lit(1)) if pairs else F.lit(1)
+    tasks, kind = F.lit(1), rows.schema[key].dataType.simpleString()
+    if entries := [{"key": hot, "tasks": n} for hot, n in salts.items() if hot is not None]:
+        parsed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<key: {kind}, tasks: int>>")
+        tasks = F.coalesce(F.map_from_entries(parsed)[F.col(key)], tasks)
     chosen = F.xxhash64(spread_by)
     salt = F.when(F.col(key).isNull(), chosen).otherwise(F.pmod(chosen, tasks))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1)))
-    return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], "left").drop("_salt")
+    return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def is_hot_key(counts: DataFrame, key: str) -> Column:

@@ -98,11 +98,12 @@ def open_vouchers(store: Store, responses: DataFrame | None) -> DataFrame:
         return store.read(WAITING)
     if responses is None:
         responses = empty_table(store.spark, SOURCE_SCHEMAS["erp_responses"])
-    waiting = [store.read(WAITING)] if store.has(WAITING) else []
-    batch = materialize(vouchers.assemble(stack([vouchers.voucher_pieces(responses), *waiting])))
+    batch = materialize(vouchers.assemble(vouchers.voucher_pieces(responses)))
+    if not store.has(WAITING):
+        return batch
     if store.has(SETTLED):
-        return materialize(vouchers.not_yet_in(batch, store.read(SETTLED)))
-    return batch
+        batch = vouchers.not_yet_in(batch, store.read(SETTLED))
+    return materialize(vouchers.assemble(stack([batch, store.read(WAITING)])))
 
 
 def load_vouchers(

@@ -14,7 +14,7 @@ from sparestock.sources.tables import stream_table
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is cut into batches, which never changes its result.
+    """How a stream is cut into batches, which does not change its result.
 
     ``files_per_batch`` limits the size of a batch. With an ``interval`` such as '5 minutes' the
     stream keeps watching its folder; without one it stops when it has caught up.

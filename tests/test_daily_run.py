@@ -182,7 +182,7 @@ def test_the_erp_stream_equals_loading_and_detecting_day_by_day(spark, sample):
     assert_same_rows(rows_of(stream_erp_to_orders(spark, data_dir)), expected)
 
 
-def test_the_erp_stream_resumes_and_knows_only_whcellhad_come(
+def test_the_erp_stream_resumes_and_knows_only_what_had_come(
     spark, tables, store_dir, stop_before_writing
 ):
     def returned(voucher_id: int, on: date, loaded_on: date) -> list[dict]:

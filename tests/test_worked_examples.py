@@ -133,7 +133,8 @@ def test_the_audits_name_each_broken_rule(expect):
         stock_snapshots=[stock("y", 1), stock("A", 1)],
         **book,
     )
-    broken = [("a", "closed_but_short", RECEIVED, 10, 10, 9), ("b", "unknown_state", "?", *[None] * 3)]
+    broken = [("a", "closed_but_short", RECEIVED, 10, 10, 9)]
+    broken += [("b", "unknown_state", "?", None, None, None)]
     expect(quality.order_book_audit, broken, **book)
 
 
@@ -233,7 +234,8 @@ def test_the_scarcest_component_limits_a_bundle(expect):
 
 def test_suppliers_are_scored_on_due_orders_and_recorded_deliveries(expect):
     placed = [order("a", eta=day(-3)), order("b", RECEIVED, eta=day(-20)), order("c", eta=day())]
-    lines = [line("a", "A", 10, 4, net_cost=2), line("b", "A", 10, 15), line("c", "A", 5, net_cost=1)]
+    lines = [line("a", "A", 10, 4, net_cost=2), line("b", "A", 10, 15)]
+    lines += [line("c", "A", 5, net_cost=1)]
     book = {"purchase_orders": placed, "po_lines": lines}
     expect(suppliers.supplier_scorecard, [("ACME", 3, 2, 1, 3, 0.7, 17)], **book)
     notes = [("b", -20), ("a, b", 0), ("ab, c", -31)]
@@ -254,14 +256,15 @@ def test_every_row_of_a_load_is_accounted_for(expect):
     steps = {"responses": (6, 5), "listings": (4, 3), "sale_vouchers": (2, 1), "sale_items": (3, 1)}
     steps |= {"return_vouchers": (1, 1), "return_items": (2, 2), "stock_items": (3, 1)}
     expected = [(step, a, b, a - b) for step, (a, b) in (steps | {"invoices": (2, 1)}).items()]
-    expect(quality.batch_counts, expected, erp_responses=responses, invoice_exports=[invoice("1")] * 2)
+    exports = [invoice("1")] * 2
+    expect(quality.batch_counts, expected, erp_responses=responses, invoice_exports=exports)
 
 
 def test_an_alert_comes_at_the_reorder_point_and_again_after_a_recovery(expect):
     levels = [stock("A", units, day(age)) for age, units in enumerate([46, 45, 3, 50])]
     expected = [("A", day(1), 46, 45, 45), ("A", day(4), 50, 0, 45)]
-    given = {"raw_sales": [sale("A", day(), 1)], "stock_snapshots": [*levels, stock("B", 1, day(4))]}
-    expect(stream_stock_alerts, expected, **given)
+    levels += [stock("B", 1, day(4))]
+    expect(stream_stock_alerts, expected, raw_sales=[sale("A", day(), 1)], stock_snapshots=levels)
 
 
 def test_the_last_known_stock_outlives_zero_items(expect):
@@ -275,9 +278,10 @@ def test_the_last_known_stock_outlives_zero_items(expect):
 
 def test_counts_are_compared_with_the_sheets_of_the_chosen_orders(spark, tables, store_dir):
     counted = [("a", "a", 3), ("a", "A", 3), ("a", "B", 1), ("a", "X", 0), ("b", "A", 9)]
+    six_outstanding = [line("a", sku, 10, 4) for sku in "ABC"]
     data_dir = tables(
         purchase_orders=[order("a"), order("b")],
-        po_lines=[*(line("a", sku, 10, 4) for sku in "ABC"), line("a", "D", 1, 2), line("b", "A", 1)],
+        po_lines=[*six_outstanding, line("a", "D", 1, 2), line("b", "A", 1)],
         order_commands=[command("receive", *count) for count in counted] * 2,
     )
     found = orders.receiving_variances(spark, data_dir, store_dir, ["a"])
