@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.llm.frames import join_group_facts, stored
-from sparestock.operators.skew import lookup
+from sparestock.operators.skew import lookup, salted_join, sketched_salts
 
 
 def identity_of(row_id: Column, content: Column) -> Column:
@@ -40,7 +40,9 @@ def label_rows(rows: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame
     groups = members.groupBy("root").agg(
         F.min("first").alias("keeper"), F.sum("group_size").alias("rows")
     )
-    facts = stored(lookup(members, groups.where("rows > 1"), "root", "inner").drop("first", "rows"))
+    salts = sketched_salts(roots, "root")
+    facts = salted_join(members, groups.where("rows > 1"), "root", salts, "id", "inner")
+    facts = stored(facts.drop("first", "rows"))
     labelled = join_group_facts(rows, facts, "fingerprint", F.col("identity"), 160)
     keeper = F.coalesce("keeper", "identity")
     return labelled.withColumns({"component_id": keeper["id"], "kept": keeper == F.col("identity")})
@@ -61,7 +63,8 @@ def connected_roots(links: DataFrame) -> DataFrame:
     edges = stored(_downward(links.toDF("a", "b").withColumn("moved", F.lit(True))))
     while not edges.where("moved").isEmpty():
         hooks = edges.groupBy("id").agg(F.min("root").alias("hook"))
-        both = lookup(lookup(edges, hooks, "id"), hooks.toDF("root", "above"), "root")
+        above, salts = hooks.toDF("root", "above"), sketched_salts(edges, "root")
+        both = salted_join(lookup(edges, hooks, "id"), above, "root", salts, "id")
         shorter = both.selectExpr(
             "if(root = hook, id, hook) as a",
             "ifnull(above, root) as b",

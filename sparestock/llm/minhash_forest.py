@@ -25,10 +25,17 @@ from sparestock.llm.components import (
     merged_roots,
     with_roots,
 )
-from sparestock.llm.frames import block_pairs, broadcast_if_small, stored, unwrapped, wrapped
+from sparestock.llm.frames import (
+    block_pairs,
+    broadcast_if_small,
+    stored,
+    stored_result,
+    unwrapped,
+    wrapped,
+)
 from sparestock.llm.shingles import fingerprints, minhash_labels, overlaps, shingle_sets
 from sparestock.llm.tasks import Batches, map_batches, map_groups, row_function
-from sparestock.operators.skew import lookup
+from sparestock.operators.skew import hot_key_salts, salted_join, sketched_salts
 
 MIN_DEPTH, MAX_DEPTH = 4, 8
 LABEL_BYTES = 2
@@ -72,6 +79,11 @@ def drop_near_duplicates(
 
 
 def _labelled(docs: DataFrame, width: int, percent: int, trees: int) -> DataFrame:
+    columns = ["identity", "n_shingles", "component_id", "kept", "group_size"]
+    return stored_result(docs.sparkSession, lambda: _search(docs, width, percent, trees)[columns])
+
+
+def _search(docs: DataFrame, width: int, percent: int, trees: int) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(identity_of(docs["doc_id"], docs["text"]).alias("identity"), "text")
     returns = "struct<n_shingles: long, digest: binary, labels: binary>"
@@ -86,8 +98,10 @@ def _labelled(docs: DataFrame, width: int, percent: int, trees: int) -> DataFram
     candidates = _sparse_pairs(members).union(_deepest_neighbours(crowded))
     roots = connected_roots(_confirmed(candidates, sets, percent))
     further = connected_roots(_remaining_links(with_roots(crowded, roots), sets, percent))
-    roots = with_roots(roots.toDF("member", "id"), further).select("member", "root")
-    return label_rows(signed, nodes.drop("labels"), further.union(roots))
+    salts = sketched_salts(roots, "root")
+    roots = salted_join(roots, further.toDF("root", "above"), "root", salts, "id")
+    roots = further.union(roots.selectExpr("id", "ifnull(above, root)"))
+    return label_rows(signed, nodes.drop("labels"), stored(roots))
 
 
 def _signatures(texts: pa.Array, width: int, trees: int) -> pa.StructArray:
@@ -110,7 +124,13 @@ def _region_members(nodes: DataFrame, trees: int) -> DataFrame:
         f"substring(labels, tree * {whole} + {shallow + 1}, {whole - shallow}) as deeper",
     )
     regions = leaves.groupBy("region").agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
-    return lookup(leaves, regions.where("size > 1"), "region", "inner")
+    return _in_groups(leaves, regions.where("size > 1"), "region")
+
+
+def _in_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join rows to their groups, of which those with a large ``size`` are split over tasks."""
+    groups = stored(groups)
+    return salted_join(rows, groups, key, hot_key_salts(groups.select(key, "size")), "id", "inner")
 
 
 def _sparse_pairs(members: DataFrame) -> DataFrame:
@@ -163,8 +183,9 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = candidates.selectExpr("greatest(id, other) as id", "least(id, other) as other")
-    pairs = pairs.where("id != other").distinct()
-    both = pairs.join(sets, "id").join(sets.toDF("other", "others"), "other")
+    pairs = stored(pairs.where("id != other").distinct())
+    others, pivots = sets.toDF("other", "others"), sketched_salts(pairs, "other")
+    both = salted_join(pairs.join(sets, "id"), others, "other", pivots, "id")
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("others")
     return both.where((100 + percent) * shared >= percent * sizes).select("id", "other")
@@ -178,9 +199,11 @@ def _remaining_links(crowded: DataFrame, sets: DataFrame, percent: int) -> DataF
     """
     parts = crowded.groupBy("region", "root").count()
     divided = parts.groupBy("region").agg(
-        F.count("*").alias("parts"), F.max(F.struct("count", "root"))["root"].alias("anchor")
+        F.count("*").alias("parts"),
+        F.sum("count").alias("size"),
+        F.max(F.struct("count", "root"))["root"].alias("anchor"),
     )
-    unsettled = lookup(crowded, divided.where("parts > 1"), "region", "inner")
+    unsettled = _in_groups(crowded, divided.where("parts > 1"), "region")
     unsettled = stored(unsettled.select("anchor", "id", "root").distinct())
     able = _able_to_link(unsettled.select("id", "root").distinct().join(sets, "id"), percent)
     sides = stored(unsettled.join(able, "id", "left_semi").join(sets, "id"))
@@ -200,11 +223,12 @@ def _able_to_link(nodes: DataFrame, percent: int) -> DataFrame:
 
     This removes a crowd that has only a passage in common, without comparing its members.
     """
-    held = nodes.selectExpr("id", "root", "size(shingles) as size", "explode(shingles) as shingle")
-    holders = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("several"))
-    shared = lookup(held, holders.where("several"), "shingle", "left_semi")
-    enough = 100 * F.col("count") >= percent * F.col("size").cast("long")
-    return shared.groupBy("id", "size").count().where(enough)
+    held = nodes.selectExpr("id", "root", "size(shingles) as own", "explode(shingles) as shingle")
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("size"), (F.min("root") != F.max("root")).alias("several")
+    )
+    shared = _in_groups(held, holders.where("several"), "shingle").groupBy("id", "own").count()
+    return shared.where(100 * F.col("count") >= percent * F.col("own").cast("long"))
 
 
 def _compare(blocks: pa.Table, percent: int) -> pa.Table:
