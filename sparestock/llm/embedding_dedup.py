@@ -3,6 +3,9 @@
 Every vector lives in its nearest cell and visits the next nearest ones. Neighbouring cells form
 tiles, so a vector is shuffled once per tile and not per cell. A task compares the visitors and
 residents of one tile, and hands on link counts and a spanning forest, never the pairs.
+
+The core of a large crowd of near copies is linked by the triangle inequality alone, so its members
+are compared with all other vectors but not with each other.
 """
 
 import math
@@ -21,9 +24,11 @@ from sparestock.llm.components import (
     label_rows,
     merged_roots,
 )
-from sparestock.llm.frames import block_pairs, stored
+from sparestock.llm.frames import block_pairs, stored, stored_result
 from sparestock.llm.multi_index import ROWS_AT_ONCE, MultiIndex, unit_rows
 from sparestock.llm.tasks import map_groups, row_function
+from sparestock.operators.keys import stack
+from sparestock.operators.skew import salted_join, sketched_salts
 
 VECTORS_PER_CELL = 32
 CELLS_PER_TILE = 32
@@ -54,9 +59,14 @@ def embedding_duplicates(
         _fingerprint(vector).alias("fingerprint"),
         vector.alias("vector"),
     )
+    return stored_result(rows.sparkSession, partial(_search, rows, min_cosine, recall, sample_rows))
+
+
+def _search(rows: DataFrame, min_cosine: float, recall: float, sample_rows: int) -> DataFrame:
     nodes = distinct_contents(rows, "vector")
     index = _fit_index(nodes, min_cosine, recall, sample_rows)
-    found = stored(_verified_links(nodes, index, min_cosine))
+    located = stored(_located(nodes, index, min_cosine))
+    found = stored(_verified_links(located, min_cosine).union(_core_links(located)))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     nodes = nodes.drop("vector").join(links, "id", "left")
     return label_rows(rows, nodes, connected_roots(found.select("id", "root"))).select(
@@ -83,7 +93,7 @@ def _fit_index(nodes: DataFrame, min_cosine: float, recall: float, sample_rows:
     widths = nodes.groupBy(F.size("vector").alias("width")).count()
     commonest = widths.orderBy(F.desc("count"), "width").first()
     if commonest is None:
-        return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))))
+        return MultiIndex.fit(np.eye(2), 1, min_cosine, recall)
     width, total = commonest
     drawn = (F.size("vector") == width) & (F.pmod(F.xxhash64("fingerprint"), total) < sample_rows)
     sample = nodes.where(drawn).orderBy("fingerprint").limit(sample_rows).select("vector").toArrow()
@@ -91,35 +101,56 @@ def _fit_index(nodes: DataFrame, min_cosine: float, recall: float, sample_rows:
     return MultiIndex.fit(unit_rows(_matrix(sample["vector"])), codes, min_cosine, recall)
 
 
-def _cells(index: MultiIndex, vectors: pa.Array) -> pa.ListArray:
-    """Each vector's own cell, followed by the others within reach."""
-    widths = np.diff(ragged.from_lists(vectors)[1])
-    lists = []
-    for width in np.unique(widths):
-        visitors, cells = index.nearest_cells(_matrix(vectors.filter(widths == width)))
-        lists.append(ragged.to_lists(cells, ragged.offsets_of(np.bincount(visitors))))
-    return pa.concat_arrays(lists).take(np.argsort(np.argsort(widths, kind="stable")))
+def _located(nodes: DataFrame, index: MultiIndex, min_cosine: float) -> DataFrame:
+    """Add each vector's ``core``, its ``home`` cell, and the ``cells`` that it visits.
 
+    Only the vector with the lower cell visits, so no pair is met, and counted, twice.
+    """
+    shared = nodes.sparkSession.sparkContext.broadcast(index)
 
-def _verified_links(nodes: DataFrame, index: MultiIndex, min_cosine: float) -> DataFrame:
-    """Per tile block, each linked ``id`` with its ``links`` and its ``root`` there.
+    def locate_alike(vectors: np.ndarray) -> pa.StructArray:
+        visitors, cells = shared.value.nearest_cells(vectors)
+        home = cells[np.searchsorted(visitors, np.arange(len(vectors)))]
+        upward = cells >= home[visitors]
+        visited = ragged.to_lists(cells[upward], ragged.offsets_of(np.bincount(visitors[upward])))
+        places = {"core": shared.value.cores(vectors, min_cosine), "home": home, "cells": visited}
+        return pa.record_batch(places).to_struct_array()
 
-    Only the vector with the lower cell visits, so no pair is met, and counted, twice.
+    def locate(vectors: pa.Array) -> pa.StructArray:
+        widths = np.diff(ragged.from_lists(vectors)[1])
+        found = [locate_alike(_matrix(vectors.filter(widths == n))) for n in np.unique(widths)]
+        return pa.concat_arrays(found).take(np.argsort(np.argsort(widths, kind="stable")))
+
+    place = row_function(nodes.sparkSession, locate, "core long, home long, cells array<long>")
+    return nodes.withColumn("at", place("vector")).select("id", "group_size", "vector", "at.*")
+
+
+def _core_links(located: DataFrame) -> DataFrame:
+    """Each member of a core with that core's first as its ``root``, and its ``links`` there."""
+    members = located.where("core >= 0")
+    cores = members.groupBy("core").agg(F.min("id").alias("root"), F.sum("group_size").alias("n"))
+    # There are no more cores than the index has tried seeds.
+    return members.join(F.broadcast(cores), "core").selectExpr("id", "root", "n - group_size")
+
+
+def _verified_links(located: DataFrame, min_cosine: float) -> DataFrame:
+    """Per block of a tile, each linked ``id`` with its ``root`` and its ``links`` there.
+
+    The visitors from one core, or from none, meet the tile's residents that are not of that core.
     """
-    spark = nodes.sparkSession
-    shared = spark.sparkContext.broadcast(index)
-    locate = row_function(spark, lambda vectors: _cells(shared.value, vectors), "array<long>")
-    located = stored(nodes.select("id", "group_size", "vector", locate("vector").alias("cells")))
-    located = located.withColumns(
-        {"home": F.expr("cells[0]"), "cells": F.expr("filter(cells, cell -> cell >= cells[0])")}
+    tile = f"shiftleft(bigint(size(vector)), 32) + {{}} div {CELLS_PER_TILE}".format
+    tiles = F.expr(f"array_distinct(transform(cells, cell -> {tile('cell')}))")
+    visitors = located.withColumns({"tile": F.explode(tiles), "guests": F.col("core")})
+    parties = visitors.groupBy("tile").agg(F.collect_set("guests").alias("parties"))
+    residents = located.withColumn("tile", F.expr(tile("home"))).drop("cells")
+    residents = salted_join(residents, parties, "tile", sketched_salts(residents, "tile"), "id")
+    residents = residents.withColumn("guests", F.explode("parties")).drop("parties")
+    sides = stack([visitors, residents.where("guests < 0 or guests != core")]).withColumns(
+        {"meeting": F.struct("tile", "guests"), "is_left": F.isnotnull("cells")}
     )
-    sides = located.withColumn("is_left", F.explode(F.lit([True, False])))
-    sides = sides.withColumn("cells", F.expr("if(is_left, cells, array(home))"))
-    tile = f"cell -> shiftleft(bigint(size(vector)), 32) + cell div {CELLS_PER_TILE}"
-    sides = sides.withColumn("tile", F.expr(f"explode(array_distinct(transform(cells, {tile})))"))
     return map_groups(
-        block_pairs(sides, "tile", F.lit(1), VECTORS_PER_BLOCK),
-        ["tile", "left_block", "right_block"],
+        block_pairs(sides, "meeting", F.lit(1), VECTORS_PER_BLOCK),
+        ["tile", "guests", "left_block", "right_block"],
         partial(_compare, min_cosine=min_cosine),
         "id long, root long, links long",
     )
@@ -134,7 +165,7 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for cell in np.unique(home[~visiting]):
         residents = np.flatnonzero(~visiting & (home == cell))
-        all_visitors = owner[(cells == cell) & visiting[owner]]
+        all_visitors = owner[cells == cell]
         for start in range(0, len(all_visitors), ROWS_AT_ONCE):
             visitors = all_visitors[start : start + ROWS_AT_ONCE]
             linked = units[visitors] @ units[residents].T >= min_cosine

@@ -10,6 +10,9 @@ KMEANS_PASSES = 10
 CALIBRATION_PAIRS = 8192
 ROWS_AT_ONCE = 512
 
+# Crowds are looked for around so many sampled vectors, and must have so many sampled members.
+CROWD_SEEDS, MIN_CROWD = 512, 32
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1 in double precision, without overflow. Zero rows stay zero."""
@@ -24,9 +27,11 @@ class MultiIndex:
     """Cell ``i * codes + j`` has centre i of the first codebook and centre j of the second.
 
     ``reach`` is how much further than its own cell, in squared distance, a vector searches.
+    ``crowds`` are the centres of the groups of near copies that stand out in the sample.
     """
 
     codebooks: tuple[np.ndarray, np.ndarray]
+    crowds: np.ndarray
     reach: float = 0.0
 
     @classmethod
@@ -37,7 +42,8 @@ class MultiIndex:
         in a direction in which the sample varies.
         """
         rng = np.random.default_rng(0)
-        index = cls(tuple(_kmeans(half, codes, rng) for half in np.array_split(sample, 2, axis=1)))
+        codebooks = tuple(_kmeans(half, codes, rng) for half in np.array_split(sample, 2, axis=1))
+        index = cls(codebooks, _crowd_centres(sample, min_cosine))
         origin, one, other = sample[rng.integers(len(sample), size=(3, CALIBRATION_PAIRS))]
         turn = one - other + 1e-6 * rng.normal(size=origin.shape)
         turn = unit_rows(turn - origin * (turn * origin).sum(axis=1, keepdims=True))
@@ -61,6 +67,17 @@ class MultiIndex:
         order = np.argsort(visitors, kind="stable")
         return visitors[order], cells[order]
 
+    def cores(self, vectors: np.ndarray, min_cosine: float) -> np.ndarray:
+        """The crowd whose centre is within half the greatest angle of each vector, or else -1.
+
+        Any two vectors of one core are within that whole angle of each other.
+        """
+        if not len(self.crowds) or vectors.shape[1] != self.crowds.shape[1]:
+            return np.full(len(vectors), -1)
+        cosines = unit_rows(vectors) @ self.crowds.T
+        inside = cosines.max(axis=1) > np.sqrt((1 + min_cosine) / 2) + 1e-9
+        return np.where(inside, cosines.argmax(axis=1), -1)
+
     def _traverse(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The multi-sequence algorithm, one step for all vectors at a time.
 
@@ -98,6 +115,16 @@ def _beyond_nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return distances - distances.min(axis=1, keepdims=True)
 
 
+def _crowd_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    centres, free = [], np.ones(len(sample), bool)
+    for seed in sample[:CROWD_SEEDS]:
+        near = free & (sample @ seed >= min_cosine)
+        if np.count_nonzero(near) >= MIN_CROWD:
+            centres.append(sample[near].mean(axis=0))
+            free &= ~near
+    return unit_rows(np.reshape(centres, (-1, sample.shape[1])))
+
+
 def _kmeans(points: np.ndarray, codes: int, rng: np.random.Generator) -> np.ndarray:
     """Lloyd's algorithm from k-means++ seeds, which spend few centres on a crowd of copies."""
     centres, gaps = np.empty((codes, points.shape[1])), np.full(len(points), 4.0)

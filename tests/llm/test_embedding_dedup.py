@@ -36,6 +36,17 @@ def test_cells_are_visited_nearest_first_as_far_as_the_reach():
         assert cells[visitors == row].tolist() == np.argsort(distances)[:within].tolist()
 
 
+def test_the_members_of_a_core_all_link_with_each_other():
+    rng = np.random.default_rng(4)
+    others = unit_rows(rng.normal(size=(300, 3)))
+    crowd = [turned(rng, others[:1], cosine) for cosine in rng.uniform(0.97, 1, 300)]
+    units = np.vstack([*crowd, others])
+    cores = MultiIndex.fit(units, codes=4, min_cosine=0.95, recall=0.99).cores(units, 0.95)
+    assert np.count_nonzero(cores >= 0) > 80
+    for core in range(cores.max() + 1):
+        assert (units[cores == core] @ units[cores == core].T >= 0.95).all()
+
+
 def test_recall_just_above_the_limit_and_no_link_just_below(table):
     rng = np.random.default_rng(2)
     above, below = unit_rows(rng.normal(size=(6000, 64))).reshape(2, 3000, 64)
@@ -48,7 +59,7 @@ def test_a_crowd_in_many_blocks_copies_and_a_chain_match_brute_force(table, monk
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_BLOCK", 60)
     rng = np.random.default_rng(3)
     others = unit_rows(rng.normal(size=(400, 32)))
-    crowd = turned(rng, np.tile(others[0], (250, 1)), 0.99)
+    crowd = np.vstack([turned(rng, np.tile(others[0], (125, 1)), near) for near in (0.995, 0.982)])
     chain = [others[1:2]]
     for _ in range(30):
         chain.append(turned(rng, chain[-1], 0.97))
