@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.llm.frames import join_group_facts, stored, unwrapped, wrapped
+from sparestock.llm.frames import computed_once, join_group_facts, stored, unwrapped, wrapped
 from sparestock.llm.words import WORD, lines_of, words_of
 
 SYMBOL = "[#*$%&|<>]"
@@ -44,20 +44,15 @@ def text_signals(docs: DataFrame) -> DataFrame:
     with a word; ``n_dup_lines``, those among them that equal an earlier one; ``n_repeat_words``,
     the words inside any run of three words that occurs more than once.
     """
-    text = F.coalesce(docs["text"], F.lit(""))
-    parts = wrapped(
-        docs,
-        words=words_of(text),
-        lines=F.filter(lines_of(text), lambda line: line.rlike(WORD)),
-        symbols=F.regexp_count(text, F.lit(SYMBOL)),
-    )
-    words, lines = F.col("words"), F.col("lines")
-    parts = parts.withColumn("runs", _sorted_runs(words))
-    parts = parts.withColumn("repeats", _repeated_starts(F.col("runs")))
+    text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
+    parts = computed_once(wrapped(docs, text=docs["text"]), "words", words_of(text))
+    parts = computed_once(parts, "runs", _sorted_runs(words))
+    parts = computed_once(parts, "repeats", _repeated_starts(F.col("runs")))
+    parts = parts.withColumn("lines", F.filter(lines_of(text), lambda line: line.rlike(WORD)))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.col("symbols"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _covered_words(F.col("repeats")),
