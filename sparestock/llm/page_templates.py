@@ -166,13 +166,20 @@ def _container(element: Element) -> Element:
 
 
 def _fullest_container(tokens: list[Token]) -> Element | None:
-    """The container with most text, or its parent if it is one of several like sections."""
+    """The container with most text, or its parent if it is one of several like sections.
+
+    Nameless boxes are alike by accident, unless each is just a paragraph inside another box.
+    """
     totals = Counter()
     for token, weight in zip(tokens, text_weights(tokens)):
         if token.text:
             totals[_container(token.element)] += weight
     best = max(totals, key=totals.get, default=None)
-    if best is None or best.label in ("div", "td") or best.name == "article":
+    if best is None or best.name == "article":
         return best
+    if best.label in ("div", "td"):
+        is_paragraph = all(token.element is best for token in tokens[best.start : best.end])
+        if not is_paragraph or best.parent.name in ("", "body", "html", "tr"):
+            return best
     alike = [other for other in totals if other.parent is best.parent and other.path == best.path]
     return best.parent if len(alike) > 1 else best

@@ -46,7 +46,7 @@ def alone(html):
 def test_each_host_loses_its_own_template(table, either_join):
     rng = random.Random(1)
     hosts = [("a", NAMELESS)] * 60 + [("b", BARE)] * 5 + [("c", TABLE)] * 4
-    made = [(f"https://{host}.example/{n}", *page(rng, form)) for n, (host, form) in enumerate(hosts)]
+    made = [(f"//{host}.example/{n}", *page(rng, form)) for n, (host, form) in enumerate(hosts)]
     pages = table([(n, url, html) for n, (url, html, _) in enumerate(made)], SCHEMA)
     found = {row.url: row.text for row in extract_articles(pages).collect()}
     assert found == {url: text for url, _, text in made}
@@ -74,12 +74,13 @@ def test_classes_that_cross_or_change_their_order_are_invalid():
     "html, text",
     [
         ("plain &amp;lt; 1 < 2 &#233;&eacute;", "plain &lt; 1 < 2 éé"),
-        ("<p>one\n  <b>t</b>wo<br>three<p><i>four<ul><li>5<li>6</ul>", "one two\nthree\nfour\n5\n6"),
+        ("<p>one\n  <b>t</b>wo<br>3<p><i>4<ul><li>5<li>6</ul>", "one two\n3\n4\n5\n6"),
         ('<script>"</p>"</script><!-- <p>no --><P title="a>b">yes</P><style>p{}', "yes"),
         ("<article><header><h1>T</h1>by A</header><p>x<form>f</form></article>", "T\nx"),
         ("<main><p>x</p><div class='ad-box'>a</div><div id=comments><p>long reply</div>", "x"),
         ("<body class=has-sidebar><aside>s</aside><p hidden>h<p><a href=/>link</a></p>", "link"),
         ("<div><section><p>a</section><section><p>b c</section></div>", "a\nb c"),
+        ("<div>Menu</div><div><div>one</div><div>the other</div></div>", "one\nthe other"),
         ("<nav>only a menu</nav><p></p></b></div><a href='", ""),
     ],
 )
