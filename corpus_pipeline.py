@@ -4,11 +4,15 @@ A stage takes the session, the documents that the stage before kept, and the dat
 the last return the columns that they were given, whatever their names. No rows give no rows.
 """
 
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparestock.cli import main
 from sparestock.llm import jobs
-from sparestock.llm.frames import stored, unwrapped, wrapped
+from sparestock.llm.frames import stored_result, unwrapped, wrapped
 from sparestock.llm.host_rules import judge_by_host, text_signals
 from sparestock.llm.line_dedup import remove_repeated_lines
 from sparestock.llm.minhash_forest import drop_near_duplicates
@@ -78,5 +82,9 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of the data folder."""
     docs = jobs.read_corpus(spark, data_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
+        docs = stored_result(spark, partial(stage, spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

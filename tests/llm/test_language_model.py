@@ -57,7 +57,8 @@ def test_odd_rows_with_most_words_joined_instead_of_broadcast(documents):
     texts = [*training, "never seen W1", prose(rng, 50_000)]
     model = train_language_model(documents((None, text) for text in training), 3, 2, 20)
     assert len(model.vocabulary.keys) <= 20
-    rows = score_documents(documents([*enumerate(texts), (4, "one"), (None, None)]), model).collect()
+    docs = documents([*enumerate(texts), (4, "one"), (None, None)])
+    rows = score_documents(docs, model).collect()
     assert Counter(row.doc_id for row in rows) == Counter([*range(len(texts)), 4, None])
 
     counts = Counter(token for text in training for token in tokens(text))

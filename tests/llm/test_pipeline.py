@@ -34,7 +34,8 @@ def test_every_stage_removes_its_own_case(spark, sample, table):
         assert {row.doc_id for row in result.collect()} == staying
         docs = result
     assert sorted(docs.select("doc_id", "text", "n_chars").collect())[2] == (2, c, len(c))
-    assert {row.doc_id for row in corpus_pipeline.packing(spark, docs, data_dir).collect()} == staying
+    pieces = corpus_pipeline.packing(spark, docs, data_dir).collect()
+    assert {piece.doc_id for piece in pieces} == staying
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

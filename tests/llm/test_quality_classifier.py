@@ -48,6 +48,7 @@ def test_without_examples_every_score_is_one_half(documents, table):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_held_out_accuracy_on_the_sample(spark, sample, size):
     labels = jobs.read_corpus(spark, sample(size), "labels")
-    rows = jobs.quality_scores(spark, sample(size)).join(labels, "doc_id").where("held_out").collect()
+    scores = jobs.quality_scores(spark, sample(size))
+    rows = scores.join(labels, "doc_id").where("held_out").collect()
     for label, least in ((0, 0.9), (1, 0.98)):
         assert np.mean([row.predicted == label for row in rows if row.quality == label]) > least

@@ -70,7 +70,7 @@ def test_the_manifest_describes_every_document(spark, sample):
     manifest = jobs.rendezvous_shards(spark, sample("sf0.001"))
     rows = manifest.collect()
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
-        doc_id: (len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        n: (len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in texts.items()
     }
     assert all(row.grown_shard in (row.shard, 8) for row in rows)
     assert_gapless(rows)
