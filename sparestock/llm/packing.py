@@ -23,7 +23,7 @@ from sparestock.sources.tables import small_table
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 # Large chunks repeat more of their words, which are looked up once per chunk.
-ENCODING_CHUNK_BYTES = 4 << 20
+ENCODING_CHUNK_BYTES = 8 << 20
 
 
 class Slots(NamedTuple):

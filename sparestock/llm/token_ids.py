@@ -1,7 +1,8 @@
 """Token ids from a ``tokenizers`` file, asking the library about each distinct word only once."""
 
 import json
-import re
+from array import array
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,8 @@ from tokenizers import Tokenizer
 from sparestock.llm import ragged
 
 # A word of Latin letters and the punctuation after it, which such tokenizers encode apart.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+PUNCTUATION = "!#$%&*,.:;?"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{PUNCTUATION}]*$"
 WORDS_PER_CALL = 200
 MAX_REMEMBERED_WORDS = 600_000
 
@@ -44,38 +46,51 @@ class TextEncoder:
         """The ids of each whole text, without special tokens added. A null text has none."""
         if self._tokenizer is None:
             self._load()
-        texts = texts.fill_null("")
+        texts = texts.cast(pa.string()).fill_null("")
         if not self._by_word:
             return pa.array(map(self._whole, texts.to_pylist()), pa.binary())
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = pa.array(self._of_words(words.dictionary.to_pylist()), pa.binary())
-        return ragged.concatenated(ids.take(words.indices), split.offsets.to_numpy())
+        ids = self._of_words(words.dictionary).take(words.indices)
+        return ragged.concatenated(ids, split.offsets.to_numpy())
 
     def _whole(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, "<u4").tobytes()
 
-    def _of_words(self, words: list[str]) -> list[bytes]:
+    def _of_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Cut each word in two, so that plain words share their stems whatever follows them."""
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        words = pc.if_else(plain, pc.ascii_lower(words), words)
+        stems = pc.if_else(plain, pc.ascii_rtrim(words, PUNCTUATION), words)
+        data, offsets = ragged.from_binary(words)
+        cuts = np.repeat(offsets, 2)[:-1]
+        cuts[1::2] += pc.binary_length(stems).to_numpy()
+        halves = ragged.to_binary(data, cuts).view(pa.string()).dictionary_encode()
+
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             self._remembered = {}
-        known = self._remembered
-        known[""] = b""
-        parts = []
+        known, distinct = self._remembered, halves.dictionary.to_numpy(zero_copy_only=False)
+        self._learn([half for half in distinct if half not in known])
+        ids = pa.array([known[half] for half in distinct], pa.binary()).take(halves.indices)
+        return ragged.concatenated(ids, np.arange(len(offsets)) * 2)
+
+    def _learn(self, words: list[str]) -> None:
+        """Ask the library in the cheapest way that is exact for each word.
+
+        Small ASCII letters go straight to its model. Other Latin stems are encoded many at a time
+        and cut apart at the word ends, and anything else is encoded on its own.
+        """
+        tokenize, stems = self._tokenizer.model.tokenize, []
         for word in words:
-            if plain := PLAIN_WORD.fullmatch(word):
-                parts.append((plain[1].lower(), plain[2]))
+            if word.isascii() and word.isalpha() and word.islower():
+                ids = array("I", [token.id for token in tokenize(word)])
+                self._remembered[word] = ids.tobytes()
+            elif word.isalpha() and max(word) <= "ÿ":
+                stems.append(word)
             else:
-                parts.append((word, ""))
-                if word not in known:
-                    known[word] = self._whole(word)
-        self._learn(list({part for pair in parts for part in pair if part not in known}))
-        return [known[stem] + known[rest] for stem, rest in parts]
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode many runs of letters or punctuation at once, and cut the ids at the word ends."""
-        for start in range(0, len(parts), WORDS_PER_CALL):
-            some = parts[start : start + WORDS_PER_CALL]
+                self._remembered[word] = self._whole(word)
+        for some in batched(stems, WORDS_PER_CALL):
             ids = np.frombuffer(self._whole(" ".join(some)), "<u4")
             offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
             each = ragged.to_binary(ids, offsets).to_pylist()
