@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified by cosine.
 
-Every vector lives in its nearest cell and visits the next nearest ones. Neighbouring cells form
-tiles, so a vector is shuffled once per tile and not per cell. A task compares the visitors and
+Every vector lives in its nearest cell and visits the next nearest ones. The cells of a grid row
+form tiles, so a vector is shuffled once per tile and not per cell. A task compares the visitors and
 residents of one tile, and hands on link counts and a spanning forest, never the pairs.
 
 The core of a large crowd of near copies is linked by the triangle inequality alone, so its members
@@ -25,14 +25,15 @@ from sparestock.llm.components import (
     merged_roots,
 )
 from sparestock.llm.frames import block_pairs, stored, stored_result
-from sparestock.llm.multi_index import ROWS_AT_ONCE, MultiIndex, unit_rows
+from sparestock.llm.multi_index import ROW_STRIDE, MultiIndex, unit_rows
 from sparestock.llm.tasks import map_groups, row_function
 from sparestock.operators.keys import stack
 from sparestock.operators.skew import salted_join, sketched_salts
 
 VECTORS_PER_CELL = 32
-CELLS_PER_TILE = 32
-VECTORS_PER_BLOCK = 4096
+CELLS_PER_TILE = 256
+VALUES_PER_BLOCK = 1 << 21
+COSINES_AT_ONCE = 1 << 21
 
 
 def embedding_duplicates(
@@ -97,7 +98,7 @@ def _fit_index(nodes: DataFrame, min_cosine: float, recall: float, sample_rows:
     width, total = commonest
     drawn = (F.size("vector") == width) & (F.pmod(F.xxhash64("fingerprint"), total) < sample_rows)
     sample = nodes.where(drawn).orderBy("fingerprint").limit(sample_rows).select("vector").toArrow()
-    codes = min(math.isqrt(total // VECTORS_PER_CELL), sample_rows // 8) + 1
+    codes = min(math.isqrt(total // VECTORS_PER_CELL), sample_rows // 8, ROW_STRIDE - 1) + 1
     return MultiIndex.fit(unit_rows(_matrix(sample["vector"])), codes, min_cosine, recall)
 
 
@@ -149,7 +150,7 @@ def _verified_links(located: DataFrame, min_cosine: float) -> DataFrame:
         {"meeting": F.struct("tile", "guests"), "is_left": F.isnotnull("cells")}
     )
     return map_groups(
-        block_pairs(sides, "meeting", F.lit(1), VECTORS_PER_BLOCK),
+        block_pairs(sides, "meeting", F.size("vector"), VALUES_PER_BLOCK),
         ["tile", "guests", "left_block", "right_block"],
         partial(_compare, min_cosine=min_cosine),
         "id long, root long, links long",
@@ -166,8 +167,8 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     for cell in np.unique(home[~visiting]):
         residents = np.flatnonzero(~visiting & (home == cell))
         all_visitors = owner[cells == cell]
-        for start in range(0, len(all_visitors), ROWS_AT_ONCE):
-            visitors = all_visitors[start : start + ROWS_AT_ONCE]
+        steps = len(all_visitors) * len(residents) // COSINES_AT_ONCE + 1
+        for visitors in np.array_split(all_visitors, steps):
             linked = units[visitors] @ units[residents].T >= min_cosine
             linked &= (home[visitors, None] != cell) | (node[visitors, None] < node[residents])
             links[node[visitors]] += linked @ copies[residents]

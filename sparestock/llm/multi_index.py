@@ -6,6 +6,7 @@ from itertools import count
 
 import numpy as np
 
+ROW_STRIDE = 1 << 16
 KMEANS_PASSES = 10
 CALIBRATION_PAIRS = 8192
 ROWS_AT_ONCE = 512
@@ -24,7 +25,7 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Cell ``i * codes + j`` has centre i of the first codebook and centre j of the second.
+    """Cell ``i * ROW_STRIDE + j`` has centre i of the first codebook and centre j of the second.
 
     ``reach`` is how much further than its own cell, in squared distance, a vector searches.
     ``crowds`` are the centres of the groups of near copies that stand out in the sample.
@@ -89,7 +90,7 @@ class MultiIndex:
         first = np.sort(first)
         second = np.pad(np.sort(second), ((0, 0), (0, 1)), constant_values=np.inf)
         frontier, visited = first.copy(), np.zeros(first.shape, np.int32)
-        active, codes = np.arange(len(units)), first.shape[1]
+        active = np.arange(len(units))
         for step in count(1):
             row = frontier[active, :step].argmin(axis=1)
             near = frontier[active, row] <= self.reach
@@ -97,7 +98,7 @@ class MultiIndex:
             if not len(active):
                 return
             column = visited[active, row]
-            yield active, first_codes[active, row] * codes + second_codes[active, column]
+            yield active, first_codes[active, row] * ROW_STRIDE + second_codes[active, column]
             visited[active, row] += 1
             frontier[active, row] = first[active, row] + second[active, column + 1]
 

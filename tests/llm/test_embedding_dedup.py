@@ -8,7 +8,7 @@ import pytest
 
 from sparestock.llm import embedding_dedup, jobs
 from sparestock.llm.embedding_dedup import embedding_duplicates
-from sparestock.llm.multi_index import MultiIndex, unit_rows
+from sparestock.llm.multi_index import ROW_STRIDE, MultiIndex, unit_rows
 from tests.llm.corpora import smallest_reachable
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -30,6 +30,7 @@ def test_cells_are_visited_nearest_first_as_far_as_the_reach():
     index = MultiIndex.fit(units, codes=9, min_cosine=0.9, recall=0.99)
     grid = np.array([[*a, *b] for a in index.codebooks[0] for b in index.codebooks[1]])
     visitors, cells = index.nearest_cells(units)
+    cells = cells // ROW_STRIDE * 9 + cells % ROW_STRIDE
     for row, unit in enumerate(units):
         distances = ((grid - unit) ** 2).sum(axis=1)
         within = np.count_nonzero(distances <= distances.min() + index.reach)
@@ -56,7 +57,7 @@ def test_recall_just_above_the_limit_and_no_link_just_below(table):
 
 
 def test_a_crowd_in_many_blocks_copies_and_a_chain_match_brute_force(table, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_BLOCK", 60)
+    monkeypatch.setattr(embedding_dedup, "VALUES_PER_BLOCK", 60 * 32)
     rng = np.random.default_rng(3)
     others = unit_rows(rng.normal(size=(400, 32)))
     crowd = np.vstack([turned(rng, np.tile(others[0], (125, 1)), near) for near in (0.995, 0.982)])
