@@ -205,7 +205,8 @@ def _require_supported(
     unchanged = library.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
     within_words = not any(" " in piece.lstrip(" ") for piece in pieces)
     ranked_by_merge = all(library.get_score(i).is_integer() for i in pieces.values())
-    if not (unchanged and within_words and ranked_by_merge and is_byte.sum() == 256):
+    spells_all = is_byte.sum() == 256 and pieces.keys() >= set("".join(pieces))
+    if not (unchanged and within_words and ranked_by_merge and spells_all):
         raise ValueError("only BPE models with byte fallback and no normalisation are supported")
 
 
