@@ -45,16 +45,17 @@ def daily_run(
     run_at: datetime | None = None,
     exports_dir: str | None = None,
     strict: bool = False,
+    warehouses: dict | None = None,
 ) -> DataFrame:
     """Run all daily stages for the day of the latest extraction, and return the new plan.
 
     The stages are: test, load, plan, test again and detect receipts. A failed data test gives an
-    empty result, or with ``strict`` an error.
+    empty result, or with ``strict`` an error. ``warehouses`` is as in ``sync_stock``.
     """
     store = Store(spark, data_dir, store_dir)
     no_plan = empty_table(spark, RESULT_SCHEMA)
     try:
-        _run_stages(store, run_at, exports_dir)
+        _run_stages(store, run_at, exports_dir, warehouses)
     except DataTestFailure as failure:
         if strict:
             raise
@@ -64,7 +65,9 @@ def daily_run(
     return with_on_order(store.read("purchase_plan"), on_order).select(no_plan.columns)
 
 
-def _run_stages(store: Store, run_at: datetime | None, exports_dir: str | None) -> None:
+def _run_stages(
+    store: Store, run_at: datetime | None, exports_dir: str | None, warehouses: dict | None
+) -> None:
     as_of, stage = _extraction_day(store, run_at), partial(_stage, store, "daily_run")
     with stage("test_sources"):
         require_no_nulls(Models(store, as_of))
@@ -73,7 +76,7 @@ def _run_stages(store: Store, run_at: datetime | None, exports_dir: str | None)
     with stage("ingest_returns"):
         returns = ingest.load_new_vouchers(store, RETURN)
     with stage("sync_stock"):
-        ingest.load_stock(store)
+        ingest.load_stock(store, warehouses)
     models = Models(store, as_of, run_at)
     with stage("build_models"):
         publish_models(models)

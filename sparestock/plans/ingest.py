@@ -37,6 +37,8 @@ WAITING, SETTLED, MERGED = "waiting_vouchers", "settled_vouchers", "merged_vouch
 # The mark of the days that the latest stock sync stored.
 SYNCED_DAYS = "sync_stock.days"
 
+MAX_DAYS_REPAIRED_APART = 90
+
 
 def voucher_headers(
     spark: SparkSession,
@@ -214,15 +216,21 @@ def repair_sales_history(
 
 
 def remove_copies(store: Store) -> DataFrame:
-    """Do what ``repair_sales_history`` describes in an open store."""
-    copies = sales_history.split_copies(store.read("raw_sales"))
-    # Back in date order, so that later scans can still skip what they do not need.
-    by_date = copies.single.sortWithinPartitions("sale_date")
+    """Rewrite the days that hold copies or, if those are very many, the whole history."""
+    sales = store.read("raw_sales")
+    copies = sales_history.split_copies(sales)
+    days = Parts.of(stack([copies.survivors, copies.removed]), "sale_date")
+
+    def rewrite() -> DataFrame:
+        if len(days.values) > MAX_DAYS_REPAIRED_APART:
+            # Back in date order, so that later scans can still skip what they do not need.
+            return change.replace("raw_sales", copies.single.sortWithinPartitions("sale_date"))
+        rewritten = change.replace_parts("raw_sales", copies.single.where(days.holds_row()), days)
+        return stack([sales.where(~days.holds_row()), rewritten])
+
     with store.change("repair_sales_history") as change:
         single, change.report["rows_removed"] = concurrently(
-            store.spark,
-            lambda: change.replace("raw_sales", by_date),
-            lambda: change.append("removed_sales", copies.removed).count(),
+            store.spark, rewrite, lambda: change.append("removed_sales", copies.removed).count()
         )
         change.append("raw_sales", copies.survivors.drop("copies"))
     repaired = stack([single.withColumn("copies", F.lit(1)), copies.survivors])

@@ -1,8 +1,8 @@
 """Jobs that list purchase orders and apply the buyers' commands to them.
 
 Handled commands are stored with the orders that they changed, and are passed over from then on.
-That makes every job here safe to run again. A job rewrites only the parts of the order book that
-its commands name.
+That makes every job here safe to run again. A small batch rewrites only the parts of the order book
+that its commands name.
 """
 
 from collections.abc import Callable
@@ -22,6 +22,7 @@ from sparestock.sources.scratch import materialize
 from sparestock.sources.store import Change, Parts, Store
 from sparestock.sources.tables import small_table
 
+BOOK_TABLES = ("purchase_orders", "po_lines")
 HANDLED_COMMANDS = "handled_commands"
 
 # The book is divided by the quarter in an order's id, as most changes concern recent orders.
@@ -31,6 +32,9 @@ ORDER_PART = (
     " concat('other', pmod(hash(order_id), 8)))"
 )
 
+# A batch that reaches into more parts than this rewrites the whole book, which needs no sorting.
+MAX_PARTS_REWRITTEN = 6
+
 # For replays: how each order was before its logged commands, those, and how they left it.
 REPLAY_INPUTS = ("replayed_orders", "replayed_lines", "command_log")
 REPLAYS, REPLAYS_SCHEMA = "order_replays", "order_id string, since int, checksum bigint"
@@ -38,17 +42,14 @@ REPLAYS, REPLAYS_SCHEMA = "order_replays", "order_id string, since int, checksum
 
 def read_order_book(store: Store, parts: Parts | None = None) -> OrderBook:
     """The headers and lines of all orders, or of those in some parts."""
-    return OrderBook(*(store.read(name, parts=parts) for name in ("purchase_orders", "po_lines")))
+    return OrderBook(*(store.read(name, parts=parts) for name in BOOK_TABLES))
 
 
-def write_order_book(change: Change, book: OrderBook, parts: Parts) -> OrderBook:
-    """Replace the headers and lines of some parts within one change."""
-    written = concurrently(
-        book.orders.sparkSession,
-        lambda: change.replace_parts("purchase_orders", book.orders, parts),
-        lambda: change.replace_parts("po_lines", book.lines, parts),
-    )
-    return OrderBook(*written)
+def write_order_book(change: Change, book: OrderBook, parts: Parts | None = None) -> OrderBook:
+    """Replace all headers and lines, or those of some parts, within one change."""
+    write = partial(change.replace_parts, parts=parts) if parts else change.replace
+    writes = (partial(write, name, rows) for name, rows in zip(BOOK_TABLES, book))
+    return OrderBook(*concurrently(book.orders.sparkSession, *writes))
 
 
 def change_orders(
@@ -59,7 +60,9 @@ def change_orders(
 ) -> None:
     """Apply an operator to the parts of the book that hold the instructions' ``order_id``."""
     parts = Parts.of(instructions, ORDER_PART)
-    if parts.values:
+    if len(parts.values) > MAX_PARTS_REWRITTEN:
+        write_order_book(change, operator(read_order_book(store), instructions))
+    elif parts.values:
         write_order_book(change, operator(read_order_book(store, parts), instructions), parts)
 
 

@@ -156,6 +156,16 @@ def test_a_repair_sets_every_removed_row_aside_and_is_final(spark, messy, store_
     assert ingest.repair_sales_history(spark, messy, store_dir).where("copies > 1").isEmpty()
 
 
+def test_a_repair_rewrites_only_the_days_with_copies(spark, tables, store_dir):
+    copies = [sale("A", on, 1, voucher_id=0) for on in (None, day(-1))]
+    data_dir = tables(raw_sales=[*copies, sale("B", day(-1), 1), sale("C", day(), 1)])
+    repaired = ingest.repair_sales_history(spark, data_dir, store_dir)
+    assert rows_of(repaired, "sku", "copies") == [("A", 2), ("B", 1), ("C", 1)]
+    store = Store(spark, data_dir, store_dir)
+    assert rows_of(store.written("raw_sales"), "sku") == [("A",), ("B",)]
+    assert rows_of(store.read("raw_sales"), "sku") == rows_of(repaired, "sku")
+
+
 def test_a_hot_line_shrinks_to_one_row_unless_it_has_no_key(spark, tables, as_on_a_cluster):
     copies = [sale("A", day(), quantity, voucher_id=1) for quantity in [None, 1, 2] * 30]
     keyless = [sale("A", day(), 5, voucher_id=None)] * 40
