@@ -136,7 +136,8 @@ class _Page:
             name, label, path, self.block, top.article, furniture, in_link, len(self.tokens)
         )
         if name == "article":
-            element.article = element
+            # Some frameworks wrap the whole page in one form.
+            element.article, element.furniture = element, furniture - {"form"}
         self.stack.append(element)
         self.open_names[name] += 1
         if name in BLOCKS:

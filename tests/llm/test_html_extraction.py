@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter
 from html import unescape
+from itertools import batched
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sparestock.llm import jobs
 from sparestock.llm.html_extraction import extract_articles
@@ -24,6 +27,9 @@ BARE = """<body><div>Start | About</div><div><h1>{title}</h1></div><div>{body}</
 TABLE = """<table><tr><td>Start<td><h1>{title}</h1>{body}<div class=x>{advert}</div>
 <tr><td>{small_print}</table>"""
 
+NAMES = "a article b body br div h1 header li main nav p section table td tr ul".split()
+SOUP = [*(f"<{slash}{name}>" for name in NAMES for slash in ("", "/")), "text ", "more", "<", "&"]
+
 
 def page(rng, layout):
     title, *blocks = (prose(rng, rng.randint(8, 60)) for _ in range(rng.randint(3, 7)))
@@ -81,6 +87,7 @@ def test_classes_that_cross_or_change_their_order_are_invalid():
         ("<body class=has-sidebar><aside>s</aside><p hidden>h<p><a href=/>link</a></p>", "link"),
         ("<div><section><p>a</section><section><p>b c</section></div>", "a\nb c"),
         ("<div>Menu</div><div><div>one</div><div>the other</div></div>", "one\nthe other"),
+        ("<form>Search<article><p>x</p></article><aside><article>teaser</aside></form>", "x"),
         ("<nav>only a menu</nav><p></p></b></div><a href='", ""),
     ],
 )
@@ -88,6 +95,18 @@ def test_markup_of_a_single_page(html, text):
     assert alone(html) == text
 
 
+@settings(deadline=None, max_examples=500, database=None)
+@given(parts=st.lists(st.sampled_from(SOUP)), data=st.data())
+def test_any_tag_soup_under_any_template_gives_clean_blocks(parts, data):
+    tokens = tokenize("".join(parts))
+    tags = data.draw(st.permutations(sorted({token.role for token in tokens if not token.text})))
+    classes = [TokenClass(n, n % 3, [*some], []) for n, some in enumerate(batched(tags, 3))]
+    template = Template([found for found in classes if len(found.tags) > 1])
+    slots = [place.slot for place in template.match([token.role for token in tokens])[0]]
+    text = article_text(tokens, template, data.draw(st.sampled_from([None, *slots])))
+    assert set(filter(None, text.split("\n"))) <= {token.text for token in tokens}
+
+
 def test_very_long_and_very_deep_pages_are_read_whole():
     blocks = [f"block {n}" for n in range(50_000)]
     assert alone("<p><b>".join(["<div>" * 20_000, *blocks])) == "\n".join(blocks)
