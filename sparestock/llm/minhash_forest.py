@@ -129,7 +129,7 @@ def _region_members(nodes: DataFrame, trees: int) -> DataFrame:
 
 def _in_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Join rows to their groups, of which those with a large ``size`` are split over tasks."""
-    groups = stored(groups)
+    groups = stored(groups).hint("merge")
     return salted_join(rows, groups, key, hot_key_salts(groups.select(key, "size")), "id", "inner")
 
 
