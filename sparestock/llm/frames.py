@@ -112,17 +112,19 @@ def block_pairs(rows: DataFrame, key: str, weight: Column, block_weight: int) ->
     the given weight, and a row is repeated for every block of the other side. The rows with the
     same key, ``left_block`` and ``right_block`` therefore fit one task, however large the key is.
     """
-    is_left = F.col("is_left")
-    blocks = rows.groupBy(key).agg(
+    keyed = wrapped(rows, key=F.xxhash64(key), weight=weight, is_left=F.col("is_left"))
+    is_left, weight = F.col("is_left"), F.col("weight")
+    blocks = keyed.groupBy("key").agg(
+        F.count("*").alias("group_size"),
         F.ceil(F.sum(F.when(is_left, weight)) / block_weight).alias("left_blocks"),
         F.ceil(F.sum(F.when(~is_left, weight)) / block_weight).alias("right_blocks"),
     )
     blocks = stored(blocks.where("left_blocks > 0 and right_blocks > 0"))
-    own = F.pmod(F.xxhash64("id"), F.expr("if(is_left, left_blocks, right_blocks)"))
+    own = F.pmod(F.xxhash64("row.id"), F.expr("if(is_left, left_blocks, right_blocks)"))
     other = F.explode(F.expr("sequence(0L, if(is_left, right_blocks, left_blocks) - 1)"))
-    dealt = rows.join(broadcast_if_small(blocks), key).withColumns({"own": own, "other": other})
-    return dealt.selectExpr(
-        *rows.columns,
+    dealt = join_group_facts(keyed, blocks, "key", F.col("row.id")).where("group_size > 0")
+    return dealt.withColumns({"own": own, "other": other}).selectExpr(
+        "row.*",
         "if(is_left, own, other) as left_block",
         "if(is_left, other, own) as right_block",
     )
