@@ -13,6 +13,7 @@ JOBS = [
     jobs.line_dedup,
     jobs.minhash_near_dedup,
     jobs.embedding_near_dedup,
+    jobs.embedding_index_recall,
     jobs.sentencepiece_round_trip,
     jobs.best_fit_packing,
     jobs.rendezvous_shards,

@@ -78,14 +78,20 @@ def _search(rows: DataFrame, min_cosine: float, recall: float, sample_rows: int)
     )
 
 
+def has_direction(vector: Column) -> Column:
+    """Whether a vector has only finite values, and one that is not zero."""
+    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
+    return finite & F.exists(vector, lambda value: value != 0)
+
+
 def _fingerprint(vector: Column) -> Column:
     """128 bits that stand for a vector, or null if it has no direction."""
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     halves = (F.hex(F.xxhash64(F.lit(seed), vector)) for seed in range(2))
-    return F.when(finite & F.exists(vector, lambda value: value != 0), F.concat_ws(" ", *halves))
+    return F.when(has_direction(vector), F.concat_ws(" ", *halves))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
     return ragged.from_lists(vectors)[0].reshape(len(vectors), -1)
 
 
@@ -99,7 +105,7 @@ def _fit_index(nodes: DataFrame, min_cosine: float, recall: float, sample_rows:
     drawn = (F.size("vector") == width) & (F.pmod(F.xxhash64("fingerprint"), total) < sample_rows)
     sample = nodes.where(drawn).orderBy("fingerprint").limit(sample_rows).select("vector").toArrow()
     codes = min(math.isqrt(total // VECTORS_PER_CELL), sample_rows // 8, ROW_STRIDE - 1) + 1
-    return MultiIndex.fit(unit_rows(_matrix(sample["vector"])), codes, min_cosine, recall)
+    return MultiIndex.fit(unit_rows(as_matrix(sample["vector"])), codes, min_cosine, recall)
 
 
 def _located(nodes: DataFrame, index: MultiIndex, min_cosine: float) -> DataFrame:
@@ -119,7 +125,7 @@ def _located(nodes: DataFrame, index: MultiIndex, min_cosine: float) -> DataFram
 
     def locate(vectors: pa.Array) -> pa.StructArray:
         widths = np.diff(ragged.from_lists(vectors)[1])
-        found = [locate_alike(_matrix(vectors.filter(widths == n))) for n in np.unique(widths)]
+        found = [locate_alike(as_matrix(vectors.filter(widths == n))) for n in np.unique(widths)]
         return pa.concat_arrays(found).take(np.argsort(np.argsort(widths, kind="stable")))
 
     place = row_function(nodes.sparkSession, locate, "core long, home long, cells array<long>")
@@ -158,7 +164,7 @@ def _verified_links(located: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
-    units = unit_rows(_matrix(tile["vector"]))
+    units = unit_rows(as_matrix(tile["vector"]))
     home, copies, visiting = (tile[name].to_numpy() for name in ("home", "group_size", "is_left"))
     ids, node = np.unique(tile["id"].to_numpy(), return_inverse=True)
     cells, offsets = ragged.from_lists(tile["cells"])

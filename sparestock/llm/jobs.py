@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparestock.llm.embedding_dedup import embedding_duplicates
+from sparestock.llm.embedding_recall import link_recall
 from sparestock.llm.host_rules import judge_by_host, text_signals
 from sparestock.llm.html_extraction import extract_articles
 from sparestock.llm.language_model import score_documents, train_language_model
@@ -57,6 +58,12 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(read_corpus(spark, data_dir, "embeddings"))
 
 
+def embedding_index_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the true links of every hundredth embedding that the index finds."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return link_recall(embeddings, embedding_duplicates(embeddings))
+
+
 def minhash_near_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
     """Each document's group of near duplicates."""
     return near_duplicates(read_corpus(spark, data_dir), shingle_words)

@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sparestock.llm import embedding_dedup, jobs
+from sparestock.llm import embedding_dedup, embedding_recall, jobs
 from sparestock.llm.embedding_dedup import embedding_duplicates
+from sparestock.llm.embedding_recall import link_recall
 from sparestock.llm.multi_index import ROW_STRIDE, MultiIndex, unit_rows
 from tests.llm.corpora import smallest_reachable
 
@@ -73,6 +74,25 @@ def test_a_crowd_in_many_blocks_copies_and_a_chain_match_brute_force(table, monk
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_measured_recall_shows_what_a_short_reach_loses(table, monkeypatch):
+    monkeypatch.setattr(embedding_recall, "VALUES_PER_BLOCK", 100 * 32)
+    rng = np.random.default_rng(5)
+    units = unit_rows(rng.normal(size=(600, 32)))
+    vectors = np.vstack([units, turned(rng, units, 0.951)]).tolist()
+    embeddings = table(list(enumerate(vectors)), SCHEMA)
+    hasty = embedding_duplicates(embeddings, recall=0.6)
+    found = sum(row.n_links for row in hasty.collect() if row.vec_id % 4 == 0)
+    (measured,) = link_recall(embeddings, hasty, every=4).collect()
+    assert 120 < found < 270 and measured == (300, found, 300, found / 300)
+
+
+def test_recall_of_odd_rows_and_of_none(table):
+    given = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (None, [2.0, 0.0]), (100, None), (200, [1.0])]
+    links, schema = [(0, 2), (0, 2), (None, 2), (100, 0), (200, 0)], "vec_id long, n_links long"
+    assert link_recall(table(given, SCHEMA), table(links, schema)).collect() == [(4, 4, 4, 1.0)]
+    assert link_recall(table([], SCHEMA), table([], schema)).collect() == [(0, 0, 0, None)]
+
+
 def test_odd_vectors_and_ids(table, either_join):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1e298]), (21, [1e-320, 0.0])]
