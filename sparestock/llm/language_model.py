@@ -5,7 +5,7 @@ common word is its own symbol, and any other belongs to a class by how it begins
 a class, words are as likely as their count plus one, and one share is kept for unknown words.
 
 The vocabulary grows with the corpus, so it stays a table. Only its commonest words are broadcast,
-and the rest are joined, which also keeps every hot word out of the shuffle.
+and the rest are joined. A word that is hot only in the scored texts is split over tasks.
 """
 
 import math
@@ -22,6 +22,7 @@ from sparestock.llm.frames import stored
 from sparestock.llm.markov import HiddenMarkovModel
 from sparestock.llm.tasks import Batches, chunk_slices, chunks, map_batches, row_function, summed
 from sparestock.llm.words import Words, mixed
+from sparestock.operators.skew import salted_join, sketched_salts
 
 SPELLING_CLASSES = 1024
 MAX_WORD_SYMBOLS = 30_000
@@ -162,9 +163,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     parts = docs.select("doc_id", score("text").alias("parts")).select("doc_id", "parts.*")
     parts = stored(parts.withColumn("row", F.monotonically_increasing_id()))
+    others = parts.select("row", F.explode("others").alias("key"))
     rare = (
-        parts.select("row", F.explode("others").alias("key"))
-        .join(model.rare_words, "key")
+        salted_join(others, model.rare_words, "key", sketched_salts(others, "key"), "row", "inner")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )

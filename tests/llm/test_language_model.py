@@ -54,7 +54,7 @@ def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
 def test_odd_rows_with_most_words_joined_instead_of_broadcast(documents):
     rng = random.Random(2)
     training = [*ODD_TEXTS, *(prose(rng, 80) for _ in range(50)), "Again", "again"]
-    texts = [*training, "never seen W1", prose(rng, 50_000)]
+    texts = [*training, "never seen W1", prose(rng, 50_000), "again " * 50_000]
     model = train_language_model(documents((None, text) for text in training), 3, 2, 20)
     assert len(model.vocabulary.keys) <= 20
     docs = documents([*enumerate(texts), (4, "one"), (None, None)])
