@@ -19,7 +19,6 @@ from sparestock.llm.host_rules import url_host
 from sparestock.llm.html_tokens import tokenize
 from sparestock.llm.page_templates import Template, article_text, slot_weights, text_weights
 from sparestock.llm.tasks import Batches, chunks, map_batches, row_function
-from sparestock.operators.skew import lookup
 
 SKELETON = pa.struct({name: pa.list_(pa.int64()) for name in ("roles", "weights", "counts")})
 
@@ -97,7 +96,8 @@ def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float)
             F.sum("pos").alias("position"),
         )
     )
-    frequent = lookup(vectors.where(F.col("support") >= min_pages), hosts, "host", "inner")
+    shared, host_bytes = vectors.where(F.col("support") >= min_pages), 64 + F.octet_length("host")
+    frequent = join_group_facts(shared, stored(hosts), "host", F.col("role"), host_bytes)
     classes = (
         frequent.where(F.col("support") >= min_share * F.col("pages"))
         .groupBy("host", "group_size", "vector", "times")
