@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparestock.llm.embedding_dedup import embedding_duplicates
 from sparestock.llm.embedding_recall import link_recall
+from sparestock.llm.frames import stored
 from sparestock.llm.host_rules import judge_by_host, text_signals
 from sparestock.llm.html_extraction import extract_articles
 from sparestock.llm.language_model import score_documents, train_language_model
@@ -118,7 +119,8 @@ def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS)
         F.lit("key").alias("law"),
     )
     grown = rendezvous_shard(F.col("doc_id"), [1] * (shards + 1))
-    return assign_shards(manifest, [1] * shards).withColumn("grown_shard", grown)
+    # Sorting reads its input twice, first to choose the ranges, so it must not start at the texts.
+    return assign_shards(stored(manifest), [1] * shards).withColumn("grown_shard", grown)
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
