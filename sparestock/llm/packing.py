@@ -110,9 +110,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
 
-    schema = ", ".join(f"{name} long" for name in Slots._fields)
-    plan = small_table(pieces.sparkSession, plan_slots(histogram, capacity), schema)
-    placed = ranked(table, "length", ["turn"]).join(F.broadcast(plan), "length")
+    placed = nearby_slots(ranked(table, "length", ["turn"]), plan_slots(histogram, capacity))
     placed = placed.where("rank >= first_rank and rank < end_rank")
     slot = {
         "sequence_id": F.expr("first_sequence + (rank - first_rank) div per_sequence"),
@@ -121,6 +119,25 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return unwrapped(placed, slot)
 
 
+def nearby_slots(pieces: DataFrame, plan: list[Slots]) -> DataFrame:
+    """Join each piece to the slots of its ``length`` that reach into its stretch of ranks.
+
+    A common short length fills the gaps of thousands of runs, and its pieces must not try them
+    all. With stretches as long as the average entry of the plan, a piece meets two on average.
+    """
+    stride = sum(slots.end_rank - slots.first_rank for slots in plan) // max(len(plan), 1) + 1
+    entries = [
+        (*slots, stretch)
+        for slots in plan
+        for stretch in range(slots.first_rank // stride, (slots.end_rank - 1) // stride + 1)
+    ]
+    schema = ", ".join(f"{name} long" for name in (*Slots._fields, "stretch"))
+    # There are at most twice as many entries as in the plan, whose size the capacity bounds.
+    index = F.broadcast(small_table(pieces.sparkSession, entries, schema))
+    stretch = F.expr(f"rank div {stride}")
+    return pieces.withColumn("stretch", stretch).join(index, ["length", "stretch"])
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
 

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sparestock.llm import jobs
-from sparestock.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_slots
+from sparestock.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    nearby_slots,
+    pack_pieces,
+    plan_slots,
+)
 from sparestock.llm.token_ids import TextEncoder
 from tests.llm.corpora import ODD_TEXTS, assert_extra_columns_kept
 
@@ -93,6 +99,14 @@ def test_a_hot_length_and_repeated_rows_are_placed_without_gaps(table, setting):
     assert_extra_columns_kept(rows)
 
 
+def test_a_short_hot_length_does_not_try_all_the_gaps_that_it_fills(spark):
+    plan = plan_slots({1: 60_000} | dict.fromkeys(range(700, 1000), 1), 1000)
+    assert sum(slots.length == 1 for slots in plan) > 300
+    met = nearby_slots(spark.range(60_000).selectExpr("1L as length", "id as rank"), plan)
+    assert met.where("rank >= first_rank and rank < end_rank").count() == 60_000
+    assert met.count() < 2 * 60_000
+
+
 def test_sequences_hold_every_id_of_odd_documents(documents, encoder, ids_of):
     texts = dict(enumerate([*ODD_TEXTS, "a " * 15, "a " * 16]))
     placed = pack_pieces(cut_pieces(documents(texts.items()), encoder, 16, 1), 16)
