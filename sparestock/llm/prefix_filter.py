@@ -53,10 +53,11 @@ PRECEDENCE = ["doc", "line_no", "low", "id"]
 
 def count_words(batches: Batches) -> np.ndarray:
     """How often words occur, in a fixed number of counters that they share by hash."""
-    counts = np.zeros(1 << COUNTER_BITS, np.float32)
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
     for chunk in chunks(batches, "line"):
-        np.add.at(counts, _counter(Words.of(chunk["line"]).hashes()), np.float32(1))
-    return counts
+        np.add.at(counts, _counter(Words.of(chunk["line"]).hashes()), 1)
+    # Single precision is enough to pass totals on, but would stop counting at 2 ** 24.
+    return counts.astype(np.float32)
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:

@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from sparestock.llm import jobs, line_dedup
 from sparestock.llm.line_dedup import remove_repeated_lines
-from sparestock.llm.prefix_filter import MAX_BUCKET
+from sparestock.llm.prefix_filter import MAX_BUCKET, count_words
 from tests.llm.corpora import ODD_TEXTS, assert_extra_columns_kept, edited, prose, words
 
 
@@ -51,6 +52,11 @@ def test_words_so_frequent_that_they_are_split_over_tasks(documents):
     assert results_of(rows) == by_brute_force(texts)
 
 
+def test_one_task_counts_a_word_beyond_single_precision():
+    batch = pa.record_batch({"line": ["a " * (1 << 20)]})
+    assert count_words(iter([batch] * 17)).max() == 17 << 20
+
+
 def test_odd_texts_and_the_exact_limit(documents, either_join):
     limits = "a b c d\n\nD c b a e\nf g h\n \nf g h i\n"
     texts = dict(enumerate([*ODD_TEXTS, limits, *ODD_TEXTS]))
