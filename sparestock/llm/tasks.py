@@ -110,7 +110,8 @@ def summed(rows: DataFrame, count: Callable[[Batches], np.ndarray]) -> np.ndarra
                 sums[number] = sums.get(number, 0) + np.frombuffer(cells.as_buffer(), dtype)
         yield as_batch(sums)
 
-    parts = map_batches(rows.coalesce(shuffle_partitions(rows)), count_partition, schema)
+    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    parts = map_batches(rows.coalesce(tasks), count_partition, schema)
     blocks = np.array_split(total.reshape(-1), SUM_BLOCKS)
     for number, cells in map_batches(parts.repartition("block"), add_blocks, schema).collect():
         blocks[number] += np.frombuffer(cells, dtype)
