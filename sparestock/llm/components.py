@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.llm.frames import join_group_facts, stored
+from sparestock.llm.frames import join_group_facts, stored, with_origin
 from sparestock.operators.skew import lookup, salted_join, sketched_salts
 
 
@@ -17,6 +17,20 @@ def identity_of(row_id: Column, content: Column) -> Column:
     )
 
 
+def join_by_identity(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Join on ``identity``, with the copies of a very often repeated row split over tasks.
+
+    Only rows with a hot id can be such copies, so no other text is read to find them. As they are
+    equal in every column, they are dealt out by the partition that they come from.
+    """
+    key, row_id = F.col("identity").cast("string"), F.xxhash64("identity.id")
+    keyed, salts = rows.withColumn("_key", key), {}
+    if hot_ids := sketched_salts(rows.select(row_id.alias("id")), "id"):
+        salts = sketched_salts(keyed.where(row_id.isin(*hot_ids)), "_key")
+    table = table.withColumn("_key", key).drop("identity")
+    return salted_join(keyed, table, "_key", salts, F.spark_partition_id(), how).drop("_key")
+
+
 def distinct_contents(rows: DataFrame, payload: str) -> DataFrame:
     """One node per non-null ``fingerprint``: a new ``id``, its ``first`` row and ``group_size``."""
     nodes = (
@@ -43,7 +57,7 @@ def label_rows(rows: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame
     salts = sketched_salts(roots, "root")
     facts = salted_join(members, groups.where("rows > 1"), "root", salts, "id", "inner")
     facts = stored(facts.drop("first", "rows"))
-    labelled = join_group_facts(rows, facts, "fingerprint", F.col("identity"), 160)
+    labelled = join_group_facts(rows, facts, "fingerprint", with_origin("identity"), 160)
     keeper = F.coalesce("keeper", "identity")
     return labelled.withColumns({"component_id": keeper["id"], "kept": keeper == F.col("identity")})
 

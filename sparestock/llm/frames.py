@@ -85,6 +85,11 @@ def join_group_facts(
     return salted_join(rows, facts.hint("merge"), key, salts, spread_by)
 
 
+def with_origin(*columns: str) -> Column:
+    """Columns to spread rows by, with their partition, so that repeated rows are spread too."""
+    return F.struct(*columns, F.spark_partition_id())
+
+
 def ranked(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Add ``rank``, each row's gapless position from 0 in its group. Groups must be few.
 

@@ -10,7 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.llm.frames import computed_once, join_group_facts, stored, unwrapped, wrapped
+from sparestock.llm.frames import (
+    computed_once,
+    join_group_facts,
+    stored,
+    unwrapped,
+    with_origin,
+    wrapped,
+)
 from sparestock.llm.words import WORD, lines_of, words_of
 
 SYMBOL = "[#*$%&|<>]"
@@ -104,9 +111,8 @@ def judge_by_host(signals: DataFrame, host: Column, rules: Rules = Rules()) -> D
         | (100 * F.col("n_dup_lines") > rules.max_dup_line_percent * F.col("n_lines"))
     )
     docs = stored(wrapped(signals, host=host, base_failed=base_failed, failed=failed))
-    judged = join_group_facts(
-        docs, host_failure_rates(docs), "host", F.col("row.doc_id"), 64 + F.octet_length("host")
-    )
+    rates, host_bytes = host_failure_rates(docs), 64 + F.octet_length("host")
+    judged = join_group_facts(docs, rates, "host", with_origin("row.doc_id"), host_bytes)
     host_failed = F.coalesce(F.col("rate") > rules.max_host_failure_rate, F.lit(False))
     verdicts = {
         "base_failed": F.col("base_failed"),

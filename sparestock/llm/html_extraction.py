@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparestock.llm.frames import join_group_facts, stored
+from sparestock.llm.frames import join_group_facts, stored, with_origin
 from sparestock.llm.host_rules import url_host
 from sparestock.llm.html_tokens import tokenize
 from sparestock.llm.page_templates import Template, article_text, slot_weights, text_weights
@@ -38,7 +38,7 @@ def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     """
     pages = pages.select("page_id", "url", "html", url_host(pages["url"]).alias("host"))
     templates = deduce_templates(pages.where("host is not null"), min_pages, min_share)
-    matched = _with_template(pages, templates, F.struct("page_id", "url"))
+    matched = _with_template(pages, templates, with_origin("page_id", "url"))
     matched = matched.select("page_id", "url", "html", "template", "main_slot")
     page_id = pages.schema["page_id"].dataType.simpleString()
     return map_batches(matched, _extract, f"page_id {page_id}, url string, text string")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.llm import prefix_filter
-from sparestock.llm.components import identity_of
+from sparestock.llm.components import identity_of, join_by_identity
 from sparestock.llm.frames import (
     block_pairs,
     broadcast_if_small,
@@ -23,6 +23,7 @@ from sparestock.llm.frames import (
 )
 from sparestock.llm.tasks import Batches, chunks, map_batches, map_groups, summed
 from sparestock.llm.words import WORD, ascii_lower, lines_of, words_of
+from sparestock.operators.skew import salted_join, sketched_salts
 from sparestock.parallel import shuffle_partitions
 
 POSTINGS_PER_GROUP = 500_000
@@ -44,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """
     rows = wrapped(docs, identity=identity_of(docs["doc_id"], docs["text"]))
     kept = stored_result(docs.sparkSession, lambda: _kept_lines(rows, min_percent))
-    return _rebuilt(rows.join(kept, "identity", "left"))
+    return _rebuilt(join_by_identity(rows, kept, "left"))
 
 
 def _kept_lines(rows: DataFrame, percent: int) -> DataFrame:
@@ -118,7 +119,9 @@ def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     words = F.array_distinct(words_of(ascii_lower(F.col("line"))))
     sets = lines.join(broadcast_if_small(needed, 32), "id", "left_semi")
     sets = stored(sets.select("id", F.array_join(words, " ").alias("words")))
-    both = pairs.join(sets, "id").join(sets.toDF("other", "others"), "other")
+    both = salted_join(pairs, sets, "id", sketched_salts(pairs, "id"), "other", "inner")
+    partners = sets.toDF("other", "others")
+    both = salted_join(both, partners, "other", sketched_salts(pairs, "other"), "id", "inner")
     own, others = F.split("words", " "), F.split("others", " ")
     shared = F.size(F.array_intersect(own, others)).cast("long")
     similar = (100 + percent) * shared >= percent * (F.size(own).cast("long") + F.size(others))

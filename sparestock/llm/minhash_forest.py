@@ -21,6 +21,7 @@ from sparestock.llm.components import (
     connected_roots,
     distinct_contents,
     identity_of,
+    join_by_identity,
     label_rows,
     merged_roots,
     with_roots,
@@ -73,9 +74,9 @@ def drop_near_duplicates(
     surplus = stored(grouped.groupBy("identity", "kept").count().where("not kept or count > 1"))
     surplus = broadcast_if_small(surplus.drop("count"), 96)
     rows = wrapped(docs, identity=identity_of(docs["doc_id"], docs["text"]))
-    repeated = rows.join(surplus.where("kept"), "identity", "left_semi")
-    unique = rows.join(surplus, "identity", "left_anti")
-    return unwrapped(unique.unionByName(repeated.dropDuplicates(["identity"])), {})
+    marked = join_by_identity(rows, surplus, "left")
+    one_of_each = marked.where("kept").dropDuplicates(["identity"])
+    return unwrapped(marked.where("kept is null").unionByName(one_of_each), {})
 
 
 def _labelled(docs: DataFrame, width: int, percent: int, trees: int) -> DataFrame:
@@ -177,7 +178,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
     wanted = broadcast_if_small(stored(nodes.selectExpr("first as identity", "id")), 96)
     shingles = row_function(texts.sparkSession, as_lists, "array<long>")
-    chosen = texts.join(wanted, "identity").select("id", "text").distinct()
+    chosen = join_by_identity(texts, wanted, "inner").select("id", "text").distinct()
     return chosen.select("id", shingles("text").alias("shingles"))
 
 

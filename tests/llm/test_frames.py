@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sparestock.llm.components import connected_roots
+from sparestock.llm.components import connected_roots, identity_of, join_by_identity
 from sparestock.llm.frames import BROADCAST_SETTING, block_pairs, join_group_facts
 from sparestock.llm.words import Words
 from sparestock.sources.tables import small_table
@@ -48,6 +48,20 @@ def test_a_hot_group_is_split_where_facts_cannot_be_broadcast(spark, setting):
     assert max(Counter(row.task for row in found).values()) < 1000
 
 
+def test_the_copies_of_a_repeated_row_are_split_over_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "32")
+    doc_id, text = F.expr("if(id % 3 = 0, id, null)"), F.expr("if(id % 3 = 1, 'copy', string(id))")
+    rows = spark.range(6000, numPartitions=40).select(
+        identity_of(doc_id, text).alias("identity"), text.alias("text")
+    )
+    joined = join_by_identity(rows, rows.distinct().toDF("identity", "found"), "left")
+    found = joined.select("text", "found", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 6000 and all(row.text == row.found for row in found)
+    assert max(Counter(row.task for row in found).values()) < 1000
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("aAbé\x00 \t\x1c", max_size=40), min_size=1))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
