@@ -3,19 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparestock.functions.numbers import checksum, total
+from sparestock.operators import vouchers
 from sparestock.operators.keys import stack, with_sku_key
+from sparestock.operators.sales_history import revised_keys
 from sparestock.operators.staging import clean_sales
-from sparestock.operators.vouchers import SALE
-from sparestock.plans.ingest import JOURNALS
+from sparestock.operators.vouchers import BY_VOUCHER, SALE, VOUCHER_KEY
+from sparestock.plans.ingest import JOURNALS, MERGED
+from sparestock.sources.scratch import materialize
 from sparestock.sources.store import Change, Parts, Store, Table
+from sparestock.sources.tables import empty_table
 from sparestock.streaming.runner import CATCH_UP, Pace, landing, run_in_two_steps
 
 WEEKLY, COUNTED = "weekly_demand", "counted_sales"
 WEEKLY_SCHEMA = "sku string, week_start date, lines bigint, units double, quoted_units double"
+COUNTED_SCHEMA = """
+    sale_date date, account string, voucher_id bigint, sku_key string, quantity double,
+    is_quote boolean, checksum bigint"""
 WEEK_OF_LINE = "trunc(sale_date, 'week')"
 
-# The mark of how many folders of loaded sales have been counted.
-LOADS_COUNTED = "stream_weekly_demand.loads"
+# The marks of how many folders of loaded sales and of merged vouchers have been counted.
+LOADS_COUNTED, MERGES_COUNTED = "stream_weekly_demand.loads", "stream_weekly_demand.merges"
 
 
 def stream_weekly_demand(
@@ -27,10 +34,13 @@ def stream_weekly_demand(
     time later, so every line has to be remembered for good. Such a history would outgrow the
     executors' state stores. It is kept as a table instead. Like the totals it is stored by week,
     and a batch reads and rewrites only its own weeks.
+
+    Once a merge of the same store has voided or edited a voucher, only that version of it counts,
+    even if its old lines land again.
     """
     store = Store(spark, data_dir, store_dir)
     sales = landing(store, "raw_sales", pace)
-    run_in_two_steps(store, "stream_weekly_demand", sales, _count_landed, _count_loaded, pace)
+    run_in_two_steps(store, "stream_weekly_demand", sales, _count_landed, _count_stored, pace)
     return store.written(WEEKLY, WEEKLY_SCHEMA)
 
 
@@ -40,22 +50,29 @@ def _count_landed(store: Store, sales: DataFrame) -> None:
             _count_new_lines(store, change, sales)
 
 
-def _count_loaded(store: Store, _run_ends: bool) -> None:
-    journal = store.version.tables.get(JOURNALS[SALE], Table(""))
-    if folders := journal.folders[store.version.marks.get(LOADS_COUNTED, 0) :]:
-        with store.change("stream_weekly_demand") as change:
-            _count_new_lines(store, change, store.scan(Table(journal.schema, folders)))
-            change.marks[LOADS_COUNTED] = len(journal.folders)
+def _count_stored(store: Store, _run_ends: bool) -> None:
+    for table, mark, count in (
+        (JOURNALS[SALE], LOADS_COUNTED, _count_new_lines),
+        (MERGED, MERGES_COUNTED, _count_revisions),
+    ):
+        journal = store.version.tables.get(table, Table(""))
+        if folders := journal.folders[store.version.marks.get(mark, 0) :]:
+            with store.change("stream_weekly_demand") as change:
+                count(store, change, store.scan(Table(journal.schema, folders)))
+                change.marks[mark] = len(journal.folders)
 
 
 def _compact(lines: DataFrame) -> DataFrame:
     """What is summed of each line, and a checksum that tells it from its voucher's other lines."""
-    kept = ["sale_date", "voucher_id", "sku_key", "quantity", "is_quote"]
+    kept = ["sale_date", *VOUCHER_KEY, "sku_key", "quantity", "is_quote"]
     return with_sku_key(lines).select(*kept, checksum(*lines.columns).alias("checksum"))
 
 
 def _count_new_lines(store: Store, change: Change, sales: DataFrame) -> None:
     lines = _compact(clean_sales(sales))
+    if store.has(MERGED):
+        revised = revised_keys(store.read(MERGED))
+        lines = vouchers.not_yet_in(materialize(lines), revised).select(lines.columns)
     new_lines, weeks = lines.distinct(), Parts("week_start")
     if store.has(COUNTED):
         touched = Parts.of(lines, WEEK_OF_LINE)
@@ -67,6 +84,18 @@ def _count_new_lines(store: Store, change: Change, sales: DataFrame) -> None:
     change.replace_parts(WEEKLY, totals, weeks)
 
 
+def _count_revisions(store: Store, change: Change, merged: DataFrame) -> None:
+    """Swap the lines of revised vouchers, and add up again the weeks that lose or gain any."""
+    keys, latest = revised_keys(merged), vouchers.assemble(merged, latest=True)
+    revised = materialize(_compact(clean_sales(vouchers.sales_lines(latest))))
+    recent = vouchers.recent_rows(store.written(COUNTED, COUNTED_SCHEMA), keys)
+    touched = Parts.of(stack([revised, recent.join(keys, BY_VOUCHER, "left_semi")]), WEEK_OF_LINE)
+    others = store.written(COUNTED, COUNTED_SCHEMA, touched).join(keys, BY_VOUCHER, "left_anti")
+    lines = change.replace_parts(COUNTED, stack([revised, others]), touched)
+    totals = _add_to_weeks(empty_table(store.spark, WEEKLY_SCHEMA), lines)
+    change.replace_parts(WEEKLY, totals, Parts("week_start", touched.values))
+
+
 def _add_to_weeks(weeks: DataFrame, lines: DataFrame) -> DataFrame:
     additions = lines.selectExpr(
         "sku_key as sku",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparestock.config import IN_TRANSIT, PARTLY_RECEIVED, RECEIVED
-from sparestock.plans.ingest import WAITING, ingest_sales, sync_stock
+from sparestock.plans.ingest import WAITING, ingest_sales, merge_voucher_revisions, sync_stock
 from sparestock.plans.orders import create_orders
 from sparestock.plans.receipts import CREDITS, reconcile_receipts
 from sparestock.sources.store import Store
@@ -219,6 +219,36 @@ def test_what_the_loads_store_reaches_the_streams(spark, steady_stock, store_dir
         assert rows_of(stock.stream_stock_alerts(spark, steady_stock, store_dir), "sku") == [("C",)]
 
 
+def test_weekly_demand_follows_voided_and_edited_vouchers(spark, tables, store_dir, tmp_path):
+    sales = [
+        sale("VOIDED", day(-14), 1, voucher_id=1),
+        sale("EDITED", day(-7), 2, voucher_id=2),
+        sale("KEPT", day(-7), 3, voucher_id=2, account="other"),
+        sale("OLD", day(-70), 4, voucher_id=None),
+    ]
+    page = voucher_page(listing(1, Estado="ANULADO"), listing(2))
+    data_dir = tables(raw_sales=sales, erp_responses=[page, voucher_detail(2, ("EDITED", 5))])
+    expected = [("EDITED", day(-2), 5), ("KEPT", day(-9), 3), ("OLD", day(-72), 4)]
+
+    def weeks(folder):
+        found = demand.stream_weekly_demand(spark, data_dir, folder)
+        return rows_of(found, "sku", "week_start", "units")
+
+    def week_folders():
+        return set(Store(spark, data_dir, store_dir).version.tables[demand.WEEKLY].folders)
+
+    assert len(weeks(store_dir)) == 4
+    before = week_folders()
+    merge_voucher_revisions(spark, data_dir, store_dir)
+    assert weeks(store_dir) == expected and len(before & week_folders()) == 1
+    land(data_dir, "raw_sales", sales)
+    assert weeks(store_dir) == expected
+
+    merged_first = str(tmp_path / "merged-first")
+    merge_voucher_revisions(spark, data_dir, merged_first)
+    assert weeks(merged_first) == expected
+
+
 @contextmanager
 def watching(spark, job, data_dir, store_dir):
     """Keep a stream running, and give a function that waits until the store meets a condition."""
