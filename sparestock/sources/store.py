@@ -23,6 +23,7 @@ from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -164,9 +165,13 @@ class Store:
 
     @contextmanager
     def change(self, job: str) -> Iterator[Change]:
-        """Collect a job's writes, and publish them together if the block ends without an error."""
+        """Collect a job's writes and publish them together, or discard them if the block fails."""
         change = Change(self)
-        yield change
+        try:
+            yield change
+        except Exception:
+            change.discard()
+            raise
         version = Version(self.version.number + 1, job, change.tables, change.marks, change.report)
         text = json.dumps(asdict(version), indent=1)
         files.create_text(self.spark, f"{self.root}/versions", _file_name(version.number), text)
@@ -203,6 +208,15 @@ class Change:
         self.tables = dict(store.version.tables)
         self.marks = dict(store.version.marks)
         self.report: dict[str, object] = {}
+        self._own_folders: list[str] = []
+
+    def discard(self) -> None:
+        """Remove the folders that this change has made, as no version will ever list them."""
+        for folder in self._own_folders:
+            try:
+                files.remove_own_folder(self._store.spark, f"{self._root}/{folder}")
+            except (OSError, Py4JError):
+                log.warning("the unused folder %s is left in the store", folder)
 
     def append(
         self, name: str, rows: DataFrame, part_by: str | None = None, journal: str | None = None
@@ -267,6 +281,7 @@ class Change:
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}/{uuid4().hex}"
+        self._own_folders.append(folder)
         rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{folder}")
         return folder
 

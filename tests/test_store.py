@@ -39,6 +39,18 @@ def test_rows_of_another_schema_are_refused(store):
     assert store.version.number == 0
 
 
+def test_a_failed_job_removes_what_it_wrote_and_nothing_else(store, store_dir):
+    with store.change("double") as change:
+        change.append("raw_sales", store.read("raw_sales"))
+    before = sorted(Path(store_dir).rglob("*"))
+    with pytest.raises(SchemaMismatch), store.change("load") as change:
+        change.replace("raw_sales", store.read("raw_sales"))
+        assert sorted(Path(store_dir).rglob("*")) != before
+        change.append("raw_sales", store.read("products"))
+    assert sorted(Path(store_dir).rglob("*")) == before
+    assert store.read("raw_sales").count() == 2
+
+
 def test_of_two_jobs_at_once_the_later_one_fails(spark, store, store_dir):
     rival = Store(spark, store.data_dir, store_dir)
     with store.change("first"):
