@@ -1,11 +1,12 @@
-"""Main-text extraction by deducing each host's page template from equivalence classes.
+"""Main-text extraction by deducing the template of each page layout from equivalence classes.
 
-A token's occurrence vector says how often it occurs on each page of a host. Tokens with the same
-vector come from the same part of the template and form a class. The classes nest, the gaps between
-their tags are the slots that pages fill, and the slot that gets most varying text is the article.
+A host's pages are grouped by layout. A token's occurrence vector says how often it occurs on each
+page of a layout. Tokens with the same vector come from the same part of the template and form a
+class. The classes nest, the gaps between their tags are the slots that pages fill, and the slot
+that gets most varying text is the article.
 
-Vectors are compared by a digest that can be summed in any order, so a host's pages never have to
-meet in one task, however many there are.
+Vectors are compared by a digest that can be summed in any order, so a layout's pages never have to
+meet in one task, however many there are. A page is given only the classes that occur on it.
 """
 
 from collections import Counter
@@ -14,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparestock.llm import page_layouts
 from sparestock.llm.frames import join_group_facts, stored, with_origin
 from sparestock.llm.host_rules import url_host
 from sparestock.llm.html_tokens import tokenize
 from sparestock.llm.page_templates import Template, article_text, slot_weights, text_weights
 from sparestock.llm.tasks import Batches, chunks, map_batches, row_function
 
-SKELETON = pa.struct({name: pa.list_(pa.int64()) for name in ("roles", "weights", "counts")})
+LISTS, DIGESTS = ("roles", "weights", "counts", "layouts"), ("outline", "story")
+SKELETON = pa.struct(
+    dict.fromkeys(LISTS, pa.list_(pa.int64())) | dict.fromkeys(DIGESTS, pa.int64())
+)
 
 
 def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.25) -> DataFrame:
@@ -28,42 +33,66 @@ def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
 
     Blocks are joined by line feeds, with character references decoded and white space collapsed.
     The template's fixed texts go, and so do slots outside the article and whatever the markup
-    calls a menu, header, footer, sidebar, notice, advert, form or comment. A class must occur on
-    ``min_pages`` different pages and on ``min_share`` of those of its host.
-
-    Pages of smaller hosts, of another layout or with a null URL are each read on their own. A null
-    or empty page gives an empty text, and broken markup is closed as a browser would. Repeated
-    pages count once for the template and give a row each. Ids may be null or repeated, and other
-    columns are ignored. No rows give no rows.
+    calls a menu, header, footer, sidebar, notice, advert, form or comment. A layout or a class must
+    occur on ``min_pages`` different pages, however large the host is. A class on under
+    ``min_share`` of its layout's pages, such as an occasional table, is part of the slot around it.
+
+    A page of a rarer layout goes with those that share its outer boxes. If their template does not
+    fit it, or its host is smaller or its URL null, it is read on its own. A null or empty page
+    gives an empty text, and broken markup is closed as a browser would. Repeated pages count once
+    for the template and give a row each. Ids may be null or repeated, and other columns are
+    ignored. No rows give no rows.
     """
     pages = pages.select("page_id", "url", "html", url_host(pages["url"]).alias("host"))
     templates = deduce_templates(pages.where("host is not null"), min_pages, min_share)
-    matched = _with_template(pages, templates, with_origin("page_id", "url"))
+    outline = row_function(pages.sparkSession, _outlines, "long")
+    pages = pages.withColumn("outline", F.xxhash64("host", outline("html")))
+    matched = _with_template(pages, templates, "outline", with_origin("page_id", "url"))
     matched = matched.select("page_id", "url", "html", "template", "main_slot")
     page_id = pages.schema["page_id"].dataType.simpleString()
     return map_batches(matched, _extract, f"page_id {page_id}, url string, text string")
 
 
 def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per ``host`` that has one, its ``template`` as JSON, ``main_slot`` and ``group_size``."""
-    returns = ", ".join(f"{field.name} array<long>" for field in SKELETON)
-    outline = row_function(pages.sparkSession, _skeletons, returns)
-    skeletons = pages.select("host", outline("html").alias("page")).select("host", "page.*")
-    skeletons = skeletons.groupBy(*skeletons.columns).agg(F.count("*").alias("copies"))
-    skeletons = stored(skeletons.withColumn("page", F.xxhash64("roles", "weights")))
-    templates = stored(_equivalence_classes(skeletons, min_pages, min_share))
-
-    matched = _with_template(skeletons, templates, F.col("page")).where("template is not null")
-    matched = matched.select("host", "roles", "weights", "template")
-    filled = map_batches(matched, _fill_slots, "host string, slot string, weight long")
-    filled = filled.groupBy("host", "slot").agg(F.sum("weight").alias("weight"))
-    main = filled.groupBy("host").agg(F.max(F.struct("weight", "slot"))["slot"].alias("main_slot"))
-    return stored(templates.join(main, "host"))
-
-
-def _with_template(pages: DataFrame, templates: DataFrame, page: Column) -> DataFrame:
-    size = 96 + F.octet_length("host") + F.octet_length("template")
-    return join_group_facts(pages, templates, "host", page, size)
+    """Per ``outline`` of a host, its ``template`` as JSON, ``main_slot`` and ``group_size``."""
+    skeletons = stored(_distinct_skeletons(pages))
+    tags = F.expr("filter(roles, (role, n) -> weights[n] < 0 and counts[n] > 0)")
+    outlines = skeletons.groupBy("outline", "layouts", F.sort_array(tags).alias("own_tags"))
+    outlines = stored(outlines.agg(F.sum("copies").alias("copies")))
+    chosen = stored(_chosen_layouts(skeletons, outlines, min_pages))
+    layouts = stored(chosen.select("layout", "group_size").distinct())
+    members = _in_layouts(skeletons, layouts, "page")
+    classes = stored(_equivalence_classes(members, min_pages, min_share))
+    templates = stored(_templates(_in_layouts(outlines, layouts, "outline"), classes))
+
+    matched = members.select("variant", "page", "roles", "weights")
+    matched = _with_template(matched, templates, "variant", F.col("page"))
+    matched = matched.where("template is not null").select("layout", "roles", "weights", "template")
+    filled = map_batches(matched, _fill_slots, "layout long, slot string, weight long")
+    filled = filled.groupBy("layout", "slot").agg(F.sum("weight").alias("weight"))
+    main = filled.groupBy("layout").agg(F.expr("max(struct(weight, slot)).slot main_slot"))
+    main = stored(main.join(layouts, "layout"))
+    slots = join_group_facts(chosen.drop("group_size"), main, "layout", F.col("outline"), 96)
+    templates = templates.join(slots.drop("group_size").dropna(), ["layout", "outline"])
+    return stored(templates.select("outline", "group_size", "template", "main_slot"))
+
+
+def _with_template(pages: DataFrame, templates: DataFrame, key: str, page: Column) -> DataFrame:
+    return join_group_facts(pages, templates, key, page, 128 + F.octet_length("template"))
+
+
+def _distinct_skeletons(pages: DataFrame) -> DataFrame:
+    """Each different ``page`` with its ``copies``. No two hosts share an outline or a layout."""
+    fields = [*(f"{name} array<long>" for name in LISTS), *(f"{name} long" for name in DIGESTS)]
+    skeleton = row_function(pages.sparkSession, _skeletons, ", ".join(fields))
+    skeletons = pages.select("host", skeleton("html").alias("page")).select("host", "page.*")
+    keys = {
+        "page": F.xxhash64("roles", "weights"),
+        "outline": F.xxhash64("host", "outline"),
+        "layouts": F.transform("layouts", lambda layout: F.xxhash64("host", layout)),
+    }
+    distinct = skeletons.groupBy(*skeletons.drop("story").columns)
+    return distinct.agg(F.expr("count(*) copies"), F.expr("min(story) story")).withColumns(keys)
 
 
 def _skeletons(pages: pa.Array) -> pa.StructArray:
@@ -73,51 +102,100 @@ def _skeletons(pages: pa.Array) -> pa.StructArray:
         tokens = tokenize(html)
         roles = [token.role for token in tokens]
         totals = Counter(roles)
-        skeletons.append((roles, text_weights(tokens), [totals.pop(role, 0) for role in roles]))
+        counts = [totals.pop(role, 0) for role in roles]
+        lists = roles, text_weights(tokens), counts, page_layouts.layouts(tokens)
+        skeletons.append((*lists, page_layouts.outline(tokens), page_layouts.story(html, tokens)))
     return pa.array(skeletons, SKELETON)
 
 
-def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Each host's frequent classes with at least two tags.
+def _outlines(pages: pa.Array) -> pa.Array:
+    outlines = [page_layouts.outline(tokenize(html)) for html in pages.to_pylist()]
+    return pa.array(outlines, pa.int64())
 
-    A host has no more frequent tokens than its average page has tokens, over ``min_share``.
+
+def _chosen_layouts(skeletons: DataFrame, outlines: DataFrame, min_pages: int) -> DataFrame:
+    """Each outline's deepest ``layout`` with enough pages, which its ``group_size`` counts.
+
+    Layouts with as many different stories come first, or a copied story would pass for a template.
     """
-    hosts = skeletons.groupBy("host").agg(
-        F.count("*").alias("pages"), F.sum("copies").alias("group_size")
+    support = (
+        skeletons.select(F.explode("layouts").alias("layout"), "story")
+        .groupBy("layout")
+        .agg(F.expr("count(*) group_size"), F.expr("count(distinct story) stories"))
+        .where(F.col("group_size") >= min_pages)
     )
-    tokens = skeletons.select("host", "page", F.posexplode(F.arrays_zip(*SKELETON.names)))
+    options = outlines.select("outline", F.posexplode("layouts").alias("depth", "layout"))
+    options = join_group_facts(options, stored(support), "layout", F.col("outline")).dropna()
+    best = F.max(F.struct(F.col("stories") >= min_pages, "depth", "layout", "group_size"))
+    chosen = options.groupBy("outline").agg(best.alias("best"))
+    return chosen.select("outline", "best.layout", "best.group_size")
+
+
+def _in_layouts(rows: DataFrame, layouts: DataFrame, spread_by: str) -> DataFrame:
+    """A row for each of its layouts that is in use. A ``variant`` is one outline in one layout."""
+    rows = rows.withColumn("layout", F.explode("layouts"))
+    rows = join_group_facts(rows, layouts, "layout", F.col(spread_by)).where("group_size > 0")
+    rows = rows.withColumnRenamed("group_size", "pages")
+    return rows.withColumn("variant", F.xxhash64("layout", "outline"))
+
+
+def _equivalence_classes(members: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Each layout's classes with at least two tags, by a ``key`` of the layout and the first tag.
+
+    What only the copies of one story share is that story, and not a class.
+    """
+    zipped = F.posexplode(F.arrays_zip("roles", "weights", "counts"))
     vectors = (
-        tokens.where("col.counts > 0")
-        .groupBy("host", F.col("col.roles").alias("role"), F.expr("col.weights < 0").alias("tag"))
+        members.select("layout", "pages", "page", "story", zipped)
+        .where("col.counts > 0")
+        .groupBy("layout", "pages", F.expr("col.roles role"), F.expr("col.weights < 0 tag"))
         .agg(
             F.count("*").alias("support"),
             F.bit_xor(F.xxhash64("page", "col.counts")).alias("vector"),
             F.expr("if(min(col.counts) = max(col.counts), min(col.counts), 0)").alias("times"),
             F.sum("pos").alias("position"),
+            F.expr("min(story) < max(story)").alias("in_several_stories"),
         )
     )
-    shared, host_bytes = vectors.where(F.col("support") >= min_pages), 64 + F.octet_length("host")
-    frequent = join_group_facts(shared, stored(hosts), "host", F.col("role"), host_bytes)
     classes = (
-        frequent.where(F.col("support") >= min_share * F.col("pages"))
-        .groupBy("host", "group_size", "vector", "times")
+        vectors.where(F.col("support") >= min_pages)
+        .where("in_several_stories or support = pages")
+        .groupBy("layout", "pages", "support", "vector", "times")
         .agg(
             F.expr("sort_array(collect_list(struct(position, role)) filter (where tag)).role tags"),
             F.expr("sort_array(collect_list(role) filter (where not tag)) texts"),
         )
         .where("size(tags) >= 2")
     )
-    template = F.sort_array(F.collect_list(F.struct("vector", "times", "tags", "texts")))
-    return classes.groupBy("host", "group_size").agg(F.to_json(template).alias("template"))
+    times = F.when(F.col("support") >= min_share * F.col("pages"), F.col("times")).otherwise(0)
+    return classes.select(
+        F.xxhash64("layout", F.get("tags", 0)).alias("key"),
+        F.col("support").alias("group_size"),
+        F.struct("vector", times.alias("times"), "tags", "texts").alias("found"),
+    )
+
+
+def _templates(variants: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes on each variant's pages, so no ``template`` has more tokens than one page."""
+    tags = variants.select("variant", "layout", "outline", "copies", F.explode("own_tags"))
+    tags = tags.withColumn("key", F.xxhash64("layout", "col"))
+    size = 128 + 8 * (F.size("found.tags") + F.size("found.texts"))
+    return (
+        join_group_facts(tags, classes, "key", F.col("outline"), size)
+        .where("group_size > 0")
+        .groupBy("variant", "layout", "outline", "copies")
+        .agg(F.to_json(F.sort_array(F.collect_list("found"))).alias("template"))
+        .withColumnRenamed("copies", "group_size")
+    )
 
 
 def _fill_slots(batches: Batches) -> Batches:
-    schema = pa.schema({"host": pa.string(), "slot": pa.string(), "weight": pa.int64()})
+    schema = pa.schema({"layout": pa.int64(), "slot": pa.string(), "weight": pa.int64()})
     for chunk in chunks(batches, "roles"):
         totals = Counter()
-        for host, roles, weights, template in chunk.to_pandas().itertuples(index=False):
+        for layout, roles, weights, template in chunk.to_pandas().itertuples(index=False):
             filled = slot_weights(Template.parse(template), roles.tolist(), weights.tolist())
-            totals.update({(host, slot): weight for slot, weight in filled.items()})
+            totals.update({(layout, slot): weight for slot, weight in filled.items()})
         rows = [dict(zip(schema.names, (*key, weight))) for key, weight in totals.items()]
         yield pa.RecordBatch.from_pylist(rows, schema)
 

@@ -1,4 +1,4 @@
-"""Laying a host's template over one page, and reading the article out of its slots."""
+"""Laying a layout's template over one page, and reading the article out of its slots."""
 
 import json
 from collections import Counter
@@ -43,7 +43,7 @@ class _Occurrence:
 
 
 class Template:
-    """The equivalence classes of a host, each with its tags in their usual order."""
+    """The equivalence classes of a layout, each with its tags in their usual order."""
 
     def __init__(self, classes: list[TokenClass]):
         self.classes = classes

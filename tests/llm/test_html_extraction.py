@@ -26,6 +26,8 @@ BARE = """<body><div>Start | About</div><div><h1>{title}</h1></div><div>{body}</
 <div>{advert}</div><div>{small_print}</div></body>"""
 TABLE = """<table><tr><td>Start<td><h1>{title}</h1>{body}<div class=x>{advert}</div>
 <tr><td>{small_print}</table>"""
+SHIFTED = """<body><div>Start | About</div><div>{advert}</div><div><h1>{title}</h1></div>
+<div>{body}</div><div>{small_print}</div></body>"""
 
 NAMES = "a article b body br div h1 header li main nav p section table td tr ul".split()
 SOUP = [*(f"<{slash}{name}>" for name in NAMES for slash in ("", "/")), "text ", "more", "<", "&"]
@@ -49,6 +51,12 @@ def alone(html):
     return article_text(tokenize(html), Template([]), None)
 
 
+def wrong_on_one_host(table, made):
+    pages = table([(n, f"//a.example/{n}", html) for n, (html, _) in enumerate(made)], SCHEMA)
+    rows = sorted(extract_articles(pages).collect())
+    return sum(row.text != text for row, (_, text) in zip(rows, made, strict=True))
+
+
 def test_each_host_loses_its_own_template(table, either_join):
     rng = random.Random(1)
     hosts = [("a", NAMELESS)] * 60 + [("b", BARE)] * 5 + [("c", TABLE)] * 4
@@ -59,6 +67,24 @@ def test_each_host_loses_its_own_template(table, either_join):
     assert not any(alone(html) == text for _, html, text in made)
 
 
+def test_every_layout_of_a_large_host_has_its_own_template(table, either_join):
+    rng = random.Random(3)
+    layouts = [NAMELESS] * 800 + [BARE] * 200 + [SHIFTED] * 5 + [TABLE] * 3
+    layouts.append(BARE.replace("{advert}", "<div class=once>{advert}</div>"))
+    assert wrong_on_one_host(table, [page(rng, layout) for layout in layouts]) == 0
+
+
+def test_occasional_tables_and_copied_stories_are_not_taken_for_layouts(table):
+    rng = random.Random(4)
+    made = [page(rng, NAMELESS) for _ in range(40)]
+    for n in range(4):
+        html, text = page(rng, NAMELESS.replace("{body}", f"{{body}}<table><tr><td>{n}</table>"))
+        made.append((html, f"{text}\n{n}"))
+    html, text = page(rng, NAMELESS.replace("{advert}", "<div class=once>OFFER</div>"))
+    made += [(html.replace("OFFER", prose(rng, 12)), text) for _ in range(4)]
+    assert wrong_on_one_host(table, made) == 0
+
+
 def test_text_that_only_some_pages_share_stays_and_so_does_a_copied_story(table):
     rng = random.Random(2)
     layout = "<nav>Menu</nav><article><h1>{}</h1><p>{}</p><p>{}</p></article>"
