@@ -22,7 +22,7 @@ from sparestock.llm.html_tokens import tokenize
 from sparestock.llm.page_templates import Template, article_text, slot_weights, text_weights
 from sparestock.llm.tasks import Batches, chunks, map_batches, row_function
 
-LISTS, DIGESTS = ("roles", "weights", "counts", "layouts"), ("outline", "story")
+LISTS, DIGESTS = ("roles", "weights", "counts", "layouts"), ("outline", "story", "content")
 SKELETON = pa.struct(
     dict.fromkeys(LISTS, pa.list_(pa.int64())) | dict.fromkeys(DIGESTS, pa.int64())
 )
@@ -33,8 +33,8 @@ def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
 
     Blocks are joined by line feeds, with character references decoded and white space collapsed.
     The template's fixed texts go, and so do slots outside the article and whatever the markup
-    calls a menu, header, footer, sidebar, notice, advert, form or comment. A layout or a class must
-    occur on ``min_pages`` different pages, however large the host is. A class on under
+    inside it calls a menu, header, footer, sidebar, notice, advert, form or comment. A layout or a
+    class must occur on ``min_pages`` different pages, however large the host is. A class on under
     ``min_share`` of its layout's pages, such as an occasional table, is part of the slot around it.
 
     A page of a rarer layout goes with those that share its outer boxes. If their template does not
@@ -104,7 +104,8 @@ def _skeletons(pages: pa.Array) -> pa.StructArray:
         totals = Counter(roles)
         counts = [totals.pop(role, 0) for role in roles]
         lists = roles, text_weights(tokens), counts, page_layouts.layouts(tokens)
-        skeletons.append((*lists, page_layouts.outline(tokens), page_layouts.story(html, tokens)))
+        texts = page_layouts.story(html, tokens), page_layouts.content(tokens)
+        skeletons.append((*lists, page_layouts.outline(tokens), *texts))
     return pa.array(skeletons, SKELETON)
 
 
@@ -117,12 +118,15 @@ def _chosen_layouts(skeletons: DataFrame, outlines: DataFrame, min_pages: int) -
     """Each outline's deepest ``layout`` with enough pages, which its ``group_size`` counts.
 
     Layouts with as many different stories come first, or a copied story would pass for a template.
+    Pages that differ only in marked furniture support a layout once.
     """
     support = (
-        skeletons.select(F.explode("layouts").alias("layout"), "story")
+        skeletons.select(F.explode("layouts").alias("layout"), "story", "content")
+        .groupBy("layout", "story")
+        .agg(F.expr("count(*) pages"), F.expr("count(distinct content) texts"))
         .groupBy("layout")
-        .agg(F.expr("count(*) group_size"), F.expr("count(distinct story) stories"))
-        .where(F.col("group_size") >= min_pages)
+        .agg(*map(F.expr, ("sum(pages) group_size", "count(*) stories", "sum(texts) texts")))
+        .where(F.col("texts") >= min_pages)
     )
     options = outlines.select("outline", F.posexplode("layouts").alias("depth", "layout"))
     options = join_group_facts(options, stored(support), "layout", F.col("outline")).dropna()

@@ -47,7 +47,10 @@ DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``start`` and ``end`` are token positions, and ``furniture`` the marks on or above it."""
+    """``start`` and ``end`` are token positions, and ``furniture`` the marks on or above it.
+
+    ``marker`` is the innermost element that bears one of those marks.
+    """
 
     name: str
     label: str
@@ -58,6 +61,7 @@ class Element:
     in_link: bool
     start: int
     end: int = 0
+    marker: "Element | None" = None
 
 
 class Token(NamedTuple):
@@ -70,7 +74,10 @@ class Token(NamedTuple):
 
 
 def tokenize(html: str | None) -> list[Token]:
-    """The tokens of a page, however broken. Text that is marked as furniture is left out."""
+    """The tokens of a page, however broken. Blocks that are marked as furniture are among them.
+
+    Hidden text is left out, and so are marked pieces within a block, such as a button's label.
+    """
     page = _Page()
     parts = MARKUP.split(html or "")
     page.add_text(parts[0])
@@ -112,9 +119,11 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         top = self.stack[-1]
-        if top.furniture:
+        if "hidden" in top.furniture:
+            return
+        if top.marker is not self.block.marker:
             is_headline = top.article and self.block.name in HEADINGS
-            if not (is_headline and top.furniture == {"header"}):
+            if not (is_headline and "header" in top.marker.label.split()):
                 return
         self.pieces.append(unescape(text))
         if top.in_link:
@@ -138,6 +147,8 @@ class _Page:
         if name == "article":
             # Some frameworks wrap the whole page in one form.
             element.article, element.furniture = element, furniture - {"form"}
+        if element.furniture:
+            element.marker = element if marks else top.marker
         self.stack.append(element)
         self.open_names[name] += 1
         if name in BLOCKS:
@@ -170,6 +181,8 @@ class _Page:
             self._end_text()
             element.end, self.block = len(self.tokens), element.parent
             self.tokens.append(Token(element.path ^ 1, self.block))
+        else:
+            element.end = len(self.tokens)
         return element
 
     def _end_text(self) -> None:

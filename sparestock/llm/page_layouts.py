@@ -7,6 +7,7 @@ from collections import Counter
 from xxhash import xxh3_64_intdigest
 
 from sparestock.llm.html_tokens import HEADINGS, PROSE, Element, Token
+from sparestock.llm.page_templates import plain_blocks
 
 # The levels of boxes that a layout describes: from none, which all pages share, to all of them.
 DEPTHS = (0, 1, 2, 4, 8, math.inf)
@@ -31,7 +32,12 @@ def story(html: str | None, tokens: list[Token]) -> int:
     signs = [t.text for t in texts if t.element.name in (("h1",) if title else HEADINGS)]
     paragraphs = (t.text for t in texts if t.element.name == "p" and t.element.parent is column)
     signs += [max(paragraphs, key=len, default=""), title[1] if title else ""]
-    return digest(signs if any(signs) else [token.role for token in texts])
+    return digest(signs if any(signs) else [token.role for token in plain_blocks(tokens) or texts])
+
+
+def content(tokens: list[Token]) -> int:
+    """Equal for pages whose texts differ only in marked furniture, such as a changing advert."""
+    return digest([token.role for token in plain_blocks(tokens)])
 
 
 def digest(*values: object) -> int:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
-from sparestock.llm.html_tokens import PROSE, Element, Token
+from sparestock.llm.html_tokens import FURNITURE_ELEMENTS, HEADINGS, PROSE, Element, Token
 
 # A repeated class with so many tags is a record, such as a comment, and not a mere paragraph.
 RECORD_TAGS = 4
@@ -15,6 +15,12 @@ RECORD_TAGS = 4
 # Text counts so many times less in a record, or outside the article element of a page with one.
 RECORD_DISCOUNT, OUTSIDE_DISCOUNT = 4, 10
 
+# Text that is marked as furniture counts so many times less, but its slot can still be the article.
+FURNITURE_DISCOUNT = 10
+
+# Marks that only a template can overrule. Forms and class words also stand on whole-page wrappers.
+FIRM_MARKS = FURNITURE_ELEMENTS - {"form"}
+
 
 class TokenClass(NamedTuple):
     """Tokens with the same occurrence vector. ``times`` is their count a page, 0 if it varies."""
@@ -107,13 +113,42 @@ def _gap(found: TokenClass, occurrence: int, index: int, around: Place) -> Place
 
 def text_weights(tokens: list[Token]) -> list[int]:
     """How much each token looks like the article: its characters outside links. Tags have -1."""
-    marked = any(token.text and token.element.article for token in tokens)
-    return [
-        (len(text) - link_chars) // (OUTSIDE_DISCOUNT if marked and not element.article else 1)
-        if text
-        else -1
-        for _, element, text, link_chars in tokens
-    ]
+    home = _headline_box(tokens)
+    plain = {token.element for token in plain_blocks(tokens)}
+    has_article = any(element.article for element in plain)
+
+    def weight(token: Token) -> int:
+        element, chars = token.element, len(token.text) - token.link_chars
+        if element not in plain:
+            # No length of comments outweighs an article element that holds the headline.
+            chars = 0 if home and home.article else chars // FURNITURE_DISCOUNT
+        return chars // (OUTSIDE_DISCOUNT if has_article and not element.article else 1)
+
+    return [weight(token) if token.text else -1 for token in tokens]
+
+
+def plain_blocks(tokens: list[Token]) -> list[Token]:
+    """The texts with no mark of furniture, apart from the marks around the headline's box."""
+    home = _headline_box(tokens)
+    return [token for token in tokens if token.text and not _is_furniture(token.element, home)]
+
+
+def _headline_box(tokens: list[Token]) -> Element | None:
+    """The least marked article or container that holds a headline."""
+    headlines = (token.element for token in tokens if token.text and token.element.name == "h1")
+    boxes = (headline.article or _container(headline) for headline in headlines)
+    boxes = (box for box in boxes if not box.furniture & FIRM_MARKS)
+    return min(boxes, key=lambda box: len(box.furniture), default=None)
+
+
+def _is_furniture(element: Element, body: Element | None) -> bool:
+    """Whether a mark sets an element apart from the body. One around them both does not."""
+    marker = element.marker
+    if marker is None or (body and marker.start <= body.start and body.end <= marker.end):
+        return False
+    around = body.furniture - {"header"} if body else frozenset()
+    is_headline = element.article and element.name in HEADINGS
+    return not (is_headline and element.furniture - around == {"header"})
 
 
 def slot_weights(template: Template, roles: list[int], weights: list[int]) -> Counter:
@@ -129,7 +164,8 @@ def slot_weights(template: Template, roles: list[int], weights: list[int]) -> Co
 def article_text(tokens: list[Token], template: Template, main_slot: str | None) -> str:
     """The blocks of the element around the main slot, less the template, with their headline.
 
-    A page without that slot is read on its own, around the element that holds most text.
+    A page without that slot is read on its own, around the element that holds most text. Marks of
+    furniture remove blocks inside that element, but not the element itself.
     """
     places, fixed = template.match([token.role for token in tokens])
     opening = next((t for t, place in zip(tokens, places) if place.slot == main_slot), None)
@@ -137,9 +173,13 @@ def article_text(tokens: list[Token], template: Template, main_slot: str | None)
     if body is None:
         return ""
     scope = body.article or body
+    # A long headline does not make the byline beside it a part of the article.
+    home = scope if "header" in body.furniture - scope.furniture else body
 
     def belongs(token: Token, place: Place) -> bool:
         element = token.element
+        if _is_furniture(element, home):
+            return False
         if not body.article and element.name != "p" and 2 * token.link_chars > len(token.text):
             return element.name == "h1"
         if not opening or place.slot == main_slot or _container(element) is body:
@@ -155,6 +195,7 @@ def article_text(tokens: list[Token], template: Template, main_slot: str | None)
         own = blocks
     if not headlines:
         before = (t for t in tokens[: scope.start] if t.text and t.element.name == "h1")
+        before = (token for token in before if not _is_furniture(token.element, home))
         own = [token for token in before if token.role not in fixed][-1:] + own
     return "\n".join(block.text for block in own)
 
@@ -169,10 +210,13 @@ def _fullest_container(tokens: list[Token]) -> Element | None:
     """The container with most text, or its parent if it is one of several like sections.
 
     Nameless boxes are alike by accident, unless each is just a paragraph inside another box.
+    Marked text is considered only on a page that has no other.
     """
+    eligible = {token.element for token in plain_blocks(tokens)}
+    eligible = eligible or {t.element for t in tokens if not t.element.furniture & FIRM_MARKS}
     totals = Counter()
     for token, weight in zip(tokens, text_weights(tokens)):
-        if token.text:
+        if token.text and token.element in eligible:
             totals[_container(token.element)] += weight
     best = max(totals, key=totals.get, default=None)
     if best is None or best.name == "article":

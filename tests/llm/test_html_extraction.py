@@ -85,6 +85,24 @@ def test_occasional_tables_and_copied_stories_are_not_taken_for_layouts(table):
     assert wrong_on_one_host(table, made) == 0
 
 
+def test_marks_around_the_article_do_not_remove_it_but_those_inside_apply(table):
+    rng = random.Random(5)
+    post = "<h1>{title}</h1>{body}<div class=share><p>{advert}</p></div>"
+    layouts = [
+        f'<div class="content-sidebar-wrap">{NAMELESS}</div>',
+        f'<div class="widget Blog">{post.replace("h1", "h3")}</div><div>{{small_print}}</div>',
+        f"<form><div>{post}</div><div id=comments>{{replies}}</div></form>",
+    ]
+    assert wrong_on_one_host(table, [page(rng, layout) for layout in layouts * 20]) == 0
+
+
+def test_copies_that_differ_only_in_a_marked_advert_keep_their_story(table):
+    rng = random.Random(6)
+    html, text = page(rng, "<div class=ad>OFFER</div><div><h1>{title}</h1>{body}</div>")
+    copies = [(html.replace("OFFER", prose(rng, 12)), text) for _ in range(5)]
+    assert wrong_on_one_host(table, copies) == 0
+
+
 def test_text_that_only_some_pages_share_stays_and_so_does_a_copied_story(table):
     rng = random.Random(2)
     layout = "<nav>Menu</nav><article><h1>{}</h1><p>{}</p><p>{}</p></article>"
@@ -114,6 +132,8 @@ def test_classes_that_cross_or_change_their_order_are_invalid():
         ("<div><section><p>a</section><section><p>b c</section></div>", "a\nb c"),
         ("<div>Menu</div><div><div>one</div><div>the other</div></div>", "one\nthe other"),
         ("<form>Search<article><p>x</p></article><aside><article>teaser</aside></form>", "x"),
+        ("<div class='widget Blog'><p>x</p><div class=widget>w</div></div>", "x"),
+        ("Hi<div class=content-sidebar-wrap><h1>Top</h1><p>x<div class=sidebar>s", "Top\nx"),
         ("<nav>only a menu</nav><p></p></b></div><a href='", ""),
     ],
 )
