@@ -17,7 +17,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute rows into a table in the shared folder, and free the shuffle files that led to it."""
-    with _shuffle_cleanup(rows.sparkSession):
+    with shuffle_cleanup(rows.sparkSession):
         return materialize(rows, compression="zstd")
 
 
@@ -29,7 +29,8 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each query in the block as soon as it ends."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:

@@ -1,10 +1,11 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus itself.
 
 Tokens are the words, with A to Z in lower case, and one end per text. The states emit symbols: a
-common word is its own symbol, and any other belongs to a class by how it begins and ends. Within
-a class, words are as likely as their count plus one, and one share is kept for unknown words.
+word seen ``MIN_SYMBOL_COUNT`` times is its own symbol, however many such words there are, and any
+other belongs to a class by how it begins and ends. Within a class, words are as likely as their
+count plus one, and one share is kept for unknown words. Every task holds all symbols' emissions.
 
-The vocabulary grows with the corpus, so it stays a table. Only its commonest words are broadcast,
+The word counts grow faster, so they stay a table. Only those of the commonest words are broadcast,
 and the rest are joined. A word that is hot only in the scored texts is split over tasks.
 """
 
@@ -18,37 +19,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.llm import ragged
-from sparestock.llm.frames import stored
+from sparestock.llm.frames import shuffle_cleanup, stored
 from sparestock.llm.markov import HiddenMarkovModel
 from sparestock.llm.tasks import Batches, chunk_slices, chunks, map_batches, row_function, summed
 from sparestock.llm.words import Words, mixed
 from sparestock.operators.skew import salted_join, sketched_salts
 
 SPELLING_CLASSES = 1024
-MAX_WORD_SYMBOLS = 30_000
 MIN_SYMBOL_COUNT = 5
 END_KEY = 0
 
 # A step of the recursion serves all texts of a chunk, so these are larger than usual.
-TEXT_CHUNK_BYTES, SYMBOL_CHUNK_BYTES = 6 << 20, 1 << 20
+TEXT_CHUNK_BYTES, SYMBOL_CHUNK_BYTES = 6 << 20, 2 << 20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest tokens, with a last entry in ``counts`` that stands for all others."""
+    """The commonest tokens, with a last entry in ``counts`` that stands for all others.
+
+    ``symbol_keys`` are all tokens with a symbol of their own, among the commonest or not.
+    """
 
     keys: pd.Index
     counts: np.ndarray
+    symbol_keys: pd.Index
     symbol_weights: np.ndarray
     tokens: int
     distinct: int
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its count if it is among the commonest, else 0."""
-        rank = self.keys.get_indexer(keys)
-        own = rank + SPELLING_CLASSES
-        has_own = (rank >= 0) & (own < len(self.symbol_weights))
-        return np.where(has_own, own, keys & SPELLING_CLASSES - 1), self.counts[rank]
+        return self.symbols(keys), self.counts[self.keys.get_indexer(keys)]
+
+    def symbols(self, keys: np.ndarray) -> np.ndarray:
+        """Each token's own symbol, or else its spelling class."""
+        rank = self.symbol_keys.get_indexer(keys)
+        return np.where(rank >= 0, rank + SPELLING_CLASSES, keys & SPELLING_CLASSES - 1)
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,7 @@ def train_language_model(
 
     def encode(some: pa.Array) -> pa.BinaryArray:
         keys, offsets = token_keys(some)
-        return ragged.to_binary(shared.value.look_up(keys)[0].astype(np.uint16), offsets)
+        return ragged.to_binary(shared.value.symbols(keys).astype(np.uint32), offsets)
 
     symbols = row_function(docs.sparkSession, encode, "binary")("text").alias("symbols")
     # Texts of similar length share a chunk, or each chunk would take as many steps as the longest.
@@ -109,24 +115,25 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _split_vocabulary(counts: DataFrame, limit: int) -> tuple[Vocabulary, DataFrame]:
-    """Collect at most ``limit`` tokens: all those above the count that a histogram gives."""
+    """Collect all symbols, and the counts of at most ``limit`` tokens, cut by a histogram."""
     # N tokens have fewer than the square root of 2N different counts.
     histogram = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
     so_far = np.cumsum([words for _, words in histogram], dtype=np.int64)
     cut = max((count for (count, _), words in zip(histogram, so_far) if words > limit), default=0)
-    common = counts.where(F.col("count") > cut).toArrow()
+    common = counts.where(F.col("count") >= min(cut + 1, MIN_SYMBOL_COUNT)).toArrow()
     common = common.sort_by([("count", "descending"), ("key", "ascending")])
     keys, common_counts = common["key"].to_numpy(), common["count"].to_numpy()
 
-    own = min(MAX_WORD_SYMBOLS, np.count_nonzero(common_counts >= MIN_SYMBOL_COUNT))
+    own = np.count_nonzero(common_counts >= MIN_SYMBOL_COUNT)
     weights = np.append(np.ones(SPELLING_CLASSES, np.int64), common_counts[:own] + 1)
     classes = counts.groupBy(F.pmod("key", SPELLING_CLASSES)).agg(F.sum(F.col("count") + 1))
     for spelling, weight in classes.collect():
         weights[spelling] += weight
     np.subtract.at(weights, keys[:own] % SPELLING_CLASSES, common_counts[:own] + 1)
     vocabulary = Vocabulary(
-        keys=pd.Index(keys),
-        counts=np.append(common_counts, 0),
+        keys=pd.Index(keys[common_counts > cut]),
+        counts=np.append(common_counts[common_counts > cut], 0),
+        symbol_keys=pd.Index(keys[:own]),
         symbol_weights=weights,
         tokens=sum(count * words for count, words in histogram),
         distinct=sum(words for _, words in histogram),
@@ -140,11 +147,12 @@ def _expected_counts(sequences: DataFrame, markov: HiddenMarkovModel) -> np.ndar
     def count(batches: Batches) -> np.ndarray:
         counts = shared.value.no_counts()
         for chunk in chunks(batches, "symbols", SYMBOL_CHUNK_BYTES):
-            shared.value.add_counts(counts, *ragged.from_binary(chunk["symbols"], "u2"))
-        return counts
+            shared.value.add_counts(counts, *ragged.from_binary(chunk["symbols"], "u4"))
+        return counts.astype(np.float32)
 
-    counts = summed(sequences, count)
-    shared.unpersist()
+    with shuffle_cleanup(sequences.sparkSession):
+        counts = summed(sequences, count)
+    shared.destroy()
     return counts
 
 

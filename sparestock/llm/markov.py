@@ -19,7 +19,8 @@ PRIOR_TRANSITIONS, PRIOR_EMISSIONS = 0.1, 1.0
 class HiddenMarkovModel:
     """``transitions[i, j]`` is P(state j after i), ``emissions[s, i]`` P(symbol s in state i).
 
-    Sequences are given as one flat array and its offsets, and none is empty.
+    Sequences are given as one flat array and its offsets, and none is empty. Emissions grow with
+    the vocabulary, so they are kept in single precision and widened where they are used.
     """
 
     start: np.ndarray
@@ -32,17 +33,17 @@ class HiddenMarkovModel:
         distortion = np.random.default_rng(0).lognormal(size=(len(weights), states))
         emissions = weights[:, None] * distortion
         transitions = INITIAL_STAY * np.eye(states) + (1 - INITIAL_STAY) / states
-        return cls(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
+        return cls(np.full(states, 1 / states), transitions, _column_shares(emissions))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, weights: np.ndarray) -> "HiddenMarkovModel":
         """The M step of Baum-Welch. Each symbol's weight is shared out among the states."""
         states = counts.shape[1]
-        moves, emitted = counts[: states + 1] + PRIOR_TRANSITIONS, counts[states + 1 :]
-        emitted = emitted + PRIOR_EMISSIONS * moves.sum(axis=0) / moves.sum()
+        moves = counts[: states + 1].astype(float) + PRIOR_TRANSITIONS
+        emitted = counts[states + 1 :] + PRIOR_EMISSIONS * moves.sum(axis=0) / moves.sum()
         emitted *= (weights / emitted.sum(axis=1))[:, None]
         moves /= moves.sum(axis=1, keepdims=True)
-        return cls(moves[0], moves[1:], emitted / emitted.sum(axis=0))
+        return cls(moves[0], moves[1:], _column_shares(emitted))
 
     def no_counts(self) -> np.ndarray:
         """One row for first states, one per state for the next ones, and one per symbol."""
@@ -86,7 +87,7 @@ class HiddenMarkovModel:
         """Each step's state probabilities, scaled to sum to 1 so that no length underflows."""
         predicted, ones = self.start[None], np.ones(len(self.start))
         for step in steps:
-            belief = self.emissions.take(symbols[step], axis=0)
+            belief = self.emissions.take(symbols[step], axis=0).astype(float)
             belief *= predicted[: len(belief)]
             scale = belief @ ones
             belief /= scale[:, None]
@@ -94,6 +95,10 @@ class HiddenMarkovModel:
             predicted = belief @ self.transitions
 
 
+def _column_shares(values: np.ndarray) -> np.ndarray:
+    return np.divide(values, values.sum(axis=0), out=np.empty(values.shape, np.float32))
+
+
 def _side_by_side(
     symbols: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, list[slice], np.ndarray]:

@@ -72,6 +72,15 @@ def test_odd_rows_with_most_words_joined_instead_of_broadcast(documents):
         assert shares.max() <= 1 and row.score == pytest.approx(of_symbols + np.log10(shares).sum())
 
 
+def test_every_frequent_word_of_a_large_vocabulary_learns_its_own_emissions(documents):
+    texts = [" ".join(f"w{n}" for n in range(at, at + 100)) for at in range(0, 70_000, 100)]
+    model = train_language_model(documents(enumerate(texts * 5)), 3, 1, broadcast_words=20)
+    symbols, _ = model.vocabulary.look_up(token_keys(pa.array(texts))[0])
+    assert len(set(symbols)) == 70_001
+    emissions = model.markov.emissions[symbols]
+    assert len(set(emissions[:, 0] / emissions[:, 1])) == 70_001
+
+
 def test_no_rows_to_learn_from_or_to_score(documents):
     model = train_language_model(documents([]), passes=1)
     (row,) = score_documents(documents([(1, "a b")]), model).collect()
