@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparestock.llm import jobs
 from sparestock.llm.network import Network
 from sparestock.llm.quality_classifier import score_quality, train_quality_model
+from sparestock.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, assert_extra_columns_kept, prose
 
 LABELS = "doc_id long, quality int"
@@ -39,6 +41,16 @@ def test_it_tells_vocabularies_apart_and_scores_odd_rows(documents, table):
     assert_extra_columns_kept(rows)
 
 
+def test_frequent_words_whose_hashes_end_alike_are_told_apart(documents, table):
+    spellings = [f"w{n}" for n in range(10_000, 12_000)]
+    endings = (Words.of(pa.array(spellings)).hashes() % (1 << 15)).tolist()
+    clash = next(ending for ending in endings if endings.count(ending) > 1)
+    pair = [word for word, ending in zip(spellings, endings) if ending == clash]
+    docs = documents((n, f"{pair[n % 2]} " * 20) for n in range(200))
+    model = train_quality_model(docs, table([(n, n % 2) for n in range(150)], LABELS))
+    assert all((row.score > 0.5) == row.doc_id % 2 for row in score_quality(docs, model).collect())
+
+
 def test_without_examples_every_score_is_one_half(documents, table):
     model = train_quality_model(documents([]), table([], LABELS))
     assert score_quality(documents([(1, "a b")]), model).first().score == pytest.approx(0.5)
