@@ -77,7 +77,7 @@ def test_every_frequent_word_of_a_large_vocabulary_learns_its_own_emissions(docu
     model = train_language_model(documents(enumerate(texts * 5)), 3, 1, broadcast_words=20)
     symbols, _ = model.vocabulary.look_up(token_keys(pa.array(texts))[0])
     assert len(set(symbols)) == 70_001
-    emissions = model.markov.emissions[symbols]
+    emissions = model.markov.emissions[symbols].astype(float)
     assert len(set(emissions[:, 0] / emissions[:, 1])) == 70_001
 
 
