@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from sparestock.operators.keys import stack
 from sparestock.operators.skew import is_hot_key
 from sparestock.operators.vouchers import BY_VOUCHER, SALE, VOUCHER_KEY, recent_rows
+from sparestock.parallel import task_count
 from sparestock.sources.scratch import materialize
 from sparestock.sources.store import Parts
 
 LINE_KEY = [*VOUCHER_KEY, "sku"]
+LACKS_KEY = "voucher_id is null or sku is null"
 
 # So many voucher keys make a broadcast table of about 50 MB.
 MAX_BROADCAST_VOUCHERS = 500_000
 
+# A Bloom filter of so many 64-bit words makes a broadcast table of about the same size.
+FILTER_WORDS = 1 << 20
+
+# So many lines take about 400 MB to sort.
+LINES_PER_SORT = 1_500_000
+
 
 class Copies(NamedTuple):
     """A history split by how often each line was loaded.
@@ -52,19 +60,49 @@ def _split_by_key_hash(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that cannot have a copy, and those whose key has the same hash as another's.
 
     Counting hashes keeps that shuffle narrow, and a collision only makes a line a suspect. Lines
-    without a key have hash 0. The rows of a hot hash are picked by a filter and bypass the joins.
+    without a key have hash 0. Only the lines that a Bloom filter cannot clear go through the joins,
+    and the rows of a hot hash bypass them too.
     """
     keyed_hash = f"xxhash64({', '.join(LINE_KEY)}) | 1"
-    line_hash = F.expr(f"if(voucher_id is null or sku is null, 0, {keyed_hash})")
+    line_hash = F.expr(f"if({LACKS_KEY}, 0, {keyed_hash})")
     hashed, has_key = sales.withColumn("line_hash", line_hash), F.col("line_hash") != 0
     counts = materialize(hashed.groupBy("line_hash").count().where("count > 1"))
     repeated, is_hot = counts.where(has_key), is_hot_key(counts, "line_hash")
-    ordinary, hot = hashed.where(~is_hot), hashed.where(is_hot)
-    single = stack([ordinary.join(repeated, "line_hash", "left_anti"), hot.where(~has_key)])
-    suspects = stack([ordinary.join(repeated, "line_hash", "left_semi"), hot.where(has_key)])
+    cleared, candidates = _split_by_bloom_filter(hashed, repeated)
+    ordinary, hot = candidates.where(~is_hot), candidates.where(is_hot)
+    single = stack([cleared, ordinary.join(repeated, "line_hash", "left_anti")])
+    suspects = stack([ordinary.join(repeated, "line_hash", "left_semi"), hot])
     return single.select(sales.columns), suspects.select(sales.columns)
 
 
+def _split_by_bloom_filter(hashed: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that have no key or surely no repeated hash, and all others, without a shuffle.
+
+    Each repeated hash sets four bits of one word. The filter never outgrows ``FILTER_WORDS``:
+    with more hashes it only clears fewer lines.
+    """
+    word = F.pmod(F.shiftright("line_hash", 32), F.lit(FILTER_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"(1L << int((line_hash >> {n}) & 63))" for n in (1, 7, 13, 19)))
+    words = materialize(repeated.groupBy(word).agg(F.bit_or(bits).alias("set_bits")))
+    probed = hashed.select("*", word).join(F.broadcast(words), "word", "left")
+    may_repeat = (F.col("line_hash") != 0) & bits.eqNullSafe(bits.bitwiseAND(F.col("set_bits")))
+    candidates = materialize(probed.where(may_repeat).select(hashed.columns))
+    return probed.where(~may_repeat).select(hashed.columns), candidates
+
+
+def in_date_order(single: DataFrame, max_rows: int) -> DataFrame:
+    """Sort the ``single`` lines of a history of ``max_rows`` by date, in tasks of bounded size.
+
+    A scan's own tasks are sized in compressed bytes, and their rows take many times that to sort.
+    A large day is cut by the line key. Lines without one are cut by their place in the scan, which
+    is the same when a task is retried, as they have been through no shuffle.
+    """
+    placed = single.withColumn("place", F.when(F.expr(LACKS_KEY), F.monotonically_increasing_id()))
+    tasks = task_count(max_rows, LINES_PER_SORT)
+    ranged = placed.repartitionByRange(tasks, "sale_date", *BY_VOUCHER, "sku", "place")
+    return ranged.drop("place").sortWithinPartitions("sale_date")
+
+
 def revised_keys(vouchers: DataFrame) -> DataFrame:
     """The keys of the vouchers whose version either voids their stored lines or replaces them."""
     kind = F.col("header.kind")

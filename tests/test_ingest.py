@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparestock.operators import vouchers
+from sparestock.operators import sales_history, vouchers
 from sparestock.operators.sales_history import revised_keys, with_revised
 from sparestock.plans import ingest, quality
 from sparestock.sources.store import Store
@@ -173,6 +173,45 @@ def test_a_hot_line_shrinks_to_one_row_unless_it_has_no_key(spark, tables, as_on
     assert rows_of(repaired, "quantity", "copies") == [(2, 90)] + [(5, 1)] * 40
 
 
+def test_a_whole_rewrite_sorts_few_lines_in_each_task(spark, tables, store_dir, monkeypatch):
+    monkeypatch.setattr(sales_history, "LINES_PER_SORT", 200, raising=False)
+    twice = [sale("TWICE", day(-n), 1) for n in range(ingest.MAX_DAYS_REPAIRED_APART + 1)]
+    scattered = [sale("A", day(-(n % 100)), 1) for n in range(600)]
+    one_voucher = [sale(str(n), day(-7), 1, voucher_id=0) for n in range(600)]
+    keyless = [sale(None, None, 1, voucher_id=None)] * 600
+    kept = twice + scattered + one_voucher + keyless
+    data_dir = tables(raw_sales=kept + twice)
+    ingest.repair_sales_history(spark, data_dir, store_dir)
+
+    history = Store(spark, data_dir, store_dir).read("raw_sales")
+    assert rows_of(history) == rows_of(Store(spark, tables(raw_sales=kept)).read("raw_sales"))
+    files = {}
+    for row in history.selectExpr("*", "input_file_name() as file").collect():
+        if row.sku != "TWICE":
+            files.setdefault(row.file, []).append(row.sale_date or day(-1000))
+    assert max(map(len, files.values())) < 400
+    dates = [on for file in sorted(files) for on in files[file]]
+    assert dates == sorted(dates)
+
+
+def test_lines_without_a_copy_are_not_shuffled_to_find_that_out(spark, tables, as_on_a_cluster):
+    lines = [sale("A", day(), 1, voucher_id=n) for n in range(200)]
+    sales = Store(spark, tables(raw_sales=lines + lines[:20])).read("raw_sales")
+    single = sales_history.split_copies(sales).single
+    assert [row.voucher_id for row in single.collect()] == list(range(20, 200))
+
+
+def test_a_full_bloom_filter_takes_no_line_for_a_copy(spark, tables, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(sales_history, "FILTER_WORDS", 1)
+    lines = [sale("A", day(), 1, voucher_id=n) for n in range(300)]
+    keyless = [sale(None, day(), 1, voucher_id=300)] * 20
+    sales = Store(spark, tables(raw_sales=lines + lines[:200] + keyless)).read("raw_sales")
+    single, survivors, removed = sales_history.split_copies(sales)
+    assert rows_of(single, "voucher_id") == [(n,) for n in range(200, 300)] + [(300,)] * 20
+    assert rows_of(survivors, "voucher_id", "copies") == [(n, 2) for n in range(200)]
+    assert rows_of(removed, "voucher_id", "copies") == [(n, 1) for n in range(200)]
+
+
 @pytest.mark.parametrize("job", [ingest.repair_sales_history, ingest.merge_voucher_revisions])
 def test_a_stopped_rewrite_keeps_the_old_history(spark, messy, store_dir, stop_before_writing, job):
     stop_before_writing("raw_sales", after=1)
