@@ -1,17 +1,8 @@
-"""A quality classifier on random-indexing word vectors, which one pass over the corpus builds.
-
-Every word has a fixed, sparse random index vector, and its context vector is the sum of the index
-vectors of the words beside it, so words that keep the same company end up alike. A word is indexed
-twice, by its spelling and by its shape, which gives rare words a useful vector too. Every
-spelling seen ``MIN_WORD_COUNT`` times has a row of its own, so the table, which every task holds,
-grows with the vocabulary. Rarer spellings share other rows by hash.
-"""
+"""A quality classifier: a small network on the pooled random-indexing word vectors of a text."""
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,155 +10,62 @@ from pyspark.sql import functions as F
 from sparestock.llm import ragged
 from sparestock.llm.frames import stored
 from sparestock.llm.network import Network
-from sparestock.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, row_function, summed
-from sparestock.llm.words import Words, mixed
-
-RARE_ROWS, SHAPE_ROWS = 1 << 15, 1 << 12
-SHARED_ROWS = RARE_ROWS + SHAPE_ROWS
-DIMENSIONS = 32
-
-# A vector summed from fewer sightings than it has dimensions is mostly noise.
-MIN_WORD_COUNT = DIMENSIONS
-
-# For spelling and shape each, the mean vector, its length and the variety; then the word count.
-FEATURES = 2 * (DIMENSIONS + 2) + 1
+from sparestock.llm.pooling import FEATURES, with_pooled
+from sparestock.llm.word_vectors import WordVectors, build_word_vectors
+from sparestock.sources.scratch import working_tables
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The hashes of the frequent words, all vectors, and the network that judges them pooled."""
+    """The vectors of all words, and the network that judges them pooled."""
 
-    frequent: pd.Index
-    vectors: np.ndarray
+    vectors: WordVectors
     network: Network
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 50_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labelled_rows: int = 50_000,
+    broadcast_words: int = 65_536,
 ) -> QualityModel:
     """Build word vectors from all texts, and fit the network to ``labels`` (doc_id, quality).
 
     At most ``max_labelled_rows`` labelled documents are used, chosen by a hash of their ids. Null
     labels and ids, and labels without a document, are left out. Repeated labels are averaged, and
     a repeated document is one example. Without any example, every score is one half.
+
+    The vectors of the ``broadcast_words`` commonest words go to every task. All others stay in a
+    table and are joined, which gives the same features up to rounding.
     """
-    spark = docs.sparkSession
-    frequent = _frequent_words(docs.select("text"))
-    index = spark.sparkContext.broadcast(frequent)
-    vectors = _word_vectors(
-        summed(docs.select("text"), lambda batches: _count_contexts(batches, index.value))
-    )
-    shared = spark.sparkContext.broadcast((frequent, vectors))
-
-    def pool(texts: pa.Array) -> pa.ListArray:
-        offsets = np.arange(len(texts) + 1) * FEATURES
-        return ragged.to_lists(pooled(texts, *shared.value).ravel(), offsets)
-
-    known = labels.select("doc_id", labels["quality"].cast("double")).dropna()
-    known = stored(known.groupBy("doc_id").agg(F.avg("quality").alias("label")))
-    draw = F.pmod(F.xxhash64("doc_id"), max(known.count(), 1))
-    sample = known.where(draw < max_labelled_rows).orderBy(draw, "doc_id").limit(max_labelled_rows)
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = examples.withColumn("features", row_function(spark, pool, "array<float>")("text"))
-    examples = examples.groupBy("doc_id", "label").agg(F.max("features").alias("features"))
-    examples = examples.toArrow().sort_by("doc_id")
+    vectors = build_word_vectors(docs, broadcast_words)
+
+    def as_lists(features: np.ndarray) -> pa.ListArray:
+        return ragged.to_lists(features.ravel(), np.arange(len(features) + 1) * FEATURES)
+
+    with working_tables(docs.sparkSession):
+        known = labels.select("doc_id", labels["quality"].cast("double")).dropna()
+        known = stored(known.groupBy("doc_id").agg(F.avg("quality").alias("label")))
+        draw = F.pmod(F.xxhash64("doc_id"), max(known.count(), 1))
+        sample = known.where(draw < max_labelled_rows).orderBy(draw, "doc_id")
+        sample = F.broadcast(sample.limit(max_labelled_rows))
+        examples = docs.select("doc_id", "text").join(sample, "doc_id")
+        examples = with_pooled(examples, vectors, "features", as_lists, "array<float>")
+        examples = examples.groupBy("doc_id", "label").agg(F.max("features").alias("features"))
+        examples = examples.toArrow().sort_by("doc_id")
     features = ragged.from_lists(examples["features"])[0].reshape(-1, FEATURES)
-    return QualityModel(frequent, vectors, Network.fit(features, examples["label"].to_numpy()))
+    return QualityModel(vectors, Network.fit(features, examples["label"].to_numpy()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is of good quality.
 
     It depends on the text alone, so equal texts tie. A null text is scored as an empty one, from
-    features that are all 0. No rows give no rows.
+    features that are all 0. No rows give no rows. Where vectors are joined, ``docs`` is read twice.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array) -> pa.Array:
-        features = pooled(texts, shared.value.frequent, shared.value.vectors)
-        return pa.array(shared.value.network.probabilities(features))
-
-    return docs.withColumn("score", row_function(docs.sparkSession, score, "double")("text"))
-
-
-def pooled(texts: pa.Array, frequent: pd.Index, vectors: np.ndarray) -> np.ndarray:
-    """One row of features per text. A row of the table is read once per text, however long."""
-    words = Words.of(texts, lower=False)
-    lengths = np.diff(words.offsets)
-    text, divisor = np.repeat(np.arange(len(texts)), lengths), np.maximum(lengths, 1)
-    features, height = [], len(vectors)
-    for rows in _table_rows(words, frequent):
-        used, counts = np.unique(text * height + rows, return_counts=True)
-        offsets = np.searchsorted(used, np.arange(len(texts) + 1) * height)
-        weighted = vectors.take(used % height, axis=0) * counts.astype(np.float32)[:, None]
-        mean = ragged.sums(weighted, offsets) / divisor[:, None]
-        variety = np.log1p(np.diff(offsets)) / np.log1p(divisor)
-        features += [mean, np.linalg.norm(mean, axis=1), variety]
-    size = np.sqrt(lengths) / (np.sqrt(lengths) + 10)
-    return np.column_stack([*features, size]).astype(np.float32)
-
-
-@cache
-def _byte_kinds() -> np.ndarray:
-    """One code each for capitals, small letters with all non-ASCII bytes, and digits."""
-    kinds = np.arange(256, dtype=np.uint64)
-    for first, last, kind in (b"AZA", b"aza", b"\x80\xffa", b"090"):
-        kinds[first : last + 1] = kind
-    return kinds
-
-
-def _frequent_words(texts: DataFrame) -> pd.Index:
-    """The hashes of all spellings that get a row of their own, in the order of those rows."""
-    counts = map_batches(texts, _count_words, "key long, count long")
-    counts = counts.groupBy("key").agg(F.sum("count").alias("count"))
-    frequent = stored(counts.where(F.col("count") >= MIN_WORD_COUNT).select("key"))
-    return pd.Index(np.sort(frequent.toArrow()["key"].to_numpy()).view(np.uint64))
-
-
-def _count_words(batches: Batches) -> Batches:
-    for chunk in chunks(batches, "text", 16 * CHUNK_BYTES):
-        hashes = [Words.of(part["text"], lower=False).hashes() for part in chunks([chunk], "text")]
-        keys, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
-
-
-def _table_rows(words: Words, frequent: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's row by spelling, and by its length and kinds of first, middle and last byte."""
-    shape = np.minimum(words.lengths, 8).view(np.uint64) // 2
-    for place in (0, words.lengths // 2, words.lengths - 1):
-        shape = shape << 8 | _byte_kinds()[words.data[words.starts + place]]
-    by_shape = RARE_ROWS + mixed(shape) % SHAPE_ROWS
-    hashes = words.hashes()
-    rank, by_hash = frequent.get_indexer(hashes), (hashes % RARE_ROWS).view(np.int64)
-    return np.where(rank >= 0, SHARED_ROWS + rank, by_hash), by_shape.view(np.int64)
-
-
-def _index_places(height: int) -> np.ndarray:
-    """Where each row's index vector is +1 and -1: as a left neighbour, a right one, and itself."""
-    places = mixed(np.arange(1, 6 * height + 1, dtype=np.uint64)) % DIMENSIONS
-    return places.astype(np.int8).reshape(3, 2, height)
-
-
-def _count_contexts(batches: Batches, frequent: pd.Index) -> np.ndarray:
-    height = SHARED_ROWS + len(frequent)
-    contexts = np.zeros(height * DIMENSIONS)
-    as_left, as_right, _ = _index_places(height)
-    for chunk in chunks(batches, "text"):
-        words = Words.of(chunk["text"], lower=False)
-        follows = np.ones(len(words.starts) + 1, bool)
-        follows[words.offsets] = False
-        second = np.flatnonzero(follows)
-        for rows in _table_rows(words, frequent):
-            left, right = rows[second - 1], rows[second]
-            for own, other, (plus, minus) in ((right, left, as_left), (left, right, as_right)):
-                np.add.at(contexts, own * DIMENSIONS + plus[other], 1.0)
-                np.add.at(contexts, own * DIMENSIONS + minus[other], -1.0)
-    return contexts.reshape(height, DIMENSIONS)
-
-
-def _word_vectors(contexts: np.ndarray) -> np.ndarray:
-    """Unit context vectors, with a little of each word's own index vector to tell words apart."""
-    vectors = contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
-    for places, sign in zip(_index_places(len(vectors))[2], (1, -1)):
-        vectors[np.arange(len(vectors)), places] += sign / 4
-    return vectors.astype(np.float32)
+    network = model.network
+
+    def score(features: np.ndarray) -> pa.Array:
+        return pa.array(network.probabilities(features))
+
+    return with_pooled(docs, model.vectors, "score", score, "double")

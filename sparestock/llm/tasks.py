@@ -58,7 +58,13 @@ def chunks(batches: Batches, column: str, chunk_bytes: int = CHUNK_BYTES) -> Bat
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Transform each partition as a stream of Arrow batches."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from compute(batches)
+        # Workers outlive their tasks, and an idle one would keep all that Arrow has freed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(

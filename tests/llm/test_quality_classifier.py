@@ -1,14 +1,16 @@
 """The network's calibration, and the classifier's accuracy on documents it did not learn from."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparestock.llm import jobs
+from sparestock.llm import jobs, pooling
 from sparestock.llm.network import Network
 from sparestock.llm.quality_classifier import score_quality, train_quality_model
+from sparestock.llm.word_vectors import MIN_WORD_COUNT, SHARED_ROWS, build_word_vectors
 from sparestock.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, assert_extra_columns_kept, prose
 
@@ -51,6 +53,50 @@ def test_frequent_words_whose_hashes_end_alike_are_told_apart(documents, table):
     assert all((row.score > 0.5) == row.doc_id % 2 for row in score_quality(docs, model).collect())
 
 
+def test_memory_of_the_calling_process_stays_small_with_a_large_vocabulary(spark):
+    frequent_words = 600_000
+    texts = frequent_words // 1000
+    text = f"array_join(transform(sequence(1, 1000), n -> string(id % {texts} * 1000 + n)), ' ')"
+    docs = spark.range(texts * MIN_WORD_COUNT).selectExpr("id as doc_id", f"{text} as text")
+    labels = spark.range(200).selectExpr("id as doc_id", "id % 2 as quality")
+    tracemalloc.start()
+    try:
+        model = train_quality_model(docs, labels)
+        rows = score_quality(docs.where("doc_id < 10"), model).collect()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(rows) == 10 and all(0 <= row.score <= 1 for row in rows)
+    assert peak < 60 << 20
+    joined_rows = model.vectors.others.selectExpr("explode(rows)").distinct().count()
+    assert len(model.vectors.common) + joined_rows == SHARED_ROWS + frequent_words
+
+
+@pytest.mark.parametrize("broadcast_words, shard_bytes", [(0, 1 << 20), (20, 256)])
+def test_joined_vectors_pool_like_broadcast_ones(
+    documents, monkeypatch, broadcast_words, shard_bytes
+):
+    monkeypatch.setattr(pooling, "SHARD_BYTES", shard_bytes)
+    rng = random.Random(3)
+    texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 600), 200) for _ in range(30))]
+    docs = documents([*enumerate(texts), *[(None, texts[-1])] * 40, (0, texts[-2])])
+
+    def pooled(rows, vectors):
+        found = pooling.with_pooled(
+            rows, vectors, "pooled", lambda features: pa.array(list(features)), "array<float>"
+        )
+        return sorted(found.collect(), key=lambda row: repr(row[:2]))
+
+    whole, split = (build_word_vectors(docs, words) for words in (1000, broadcast_words))
+    assert whole.others is None and len(split.common) == SHARED_ROWS + broadcast_words
+    expected, rows = pooled(docs, whole), pooled(docs, split)
+    assert [row[:-1] for row in rows] == [row[:-1] for row in expected]
+    for row, other in zip(rows, expected):
+        assert row.pooled == pytest.approx(other.pooled, abs=1e-6)
+    assert_extra_columns_kept(rows)
+    assert pooled(documents([]), split) == []
+
+
 def test_without_examples_every_score_is_one_half(documents, table):
     model = train_quality_model(documents([]), table([], LABELS))
     assert score_quality(documents([(1, "a b")]), model).first().score == pytest.approx(0.5)
