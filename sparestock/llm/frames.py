@@ -1,7 +1,7 @@
 """DataFrame steps that stay spread out when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,11 +13,17 @@ from sparestock.sources.scratch import materialize, working_tables
 BROADCAST_SETTING = "spark.sparestock.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LISTING_CACHE_SETTING = "spark.sql.hive.filesourcePartitionFileCacheSize"
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute rows into a table in the shared folder, and free the shuffle files that led to it."""
-    with shuffle_cleanup(rows.sparkSession):
+    """Compute rows into a table in the shared folder, and free the shuffle files that led to it.
+
+    Only the returned scan holds the list of the table's files. Spark's cache of such lists would
+    keep it in memory for the rest of the application, even after the table is removed.
+    """
+    spark = rows.sparkSession
+    with shuffle_cleanup(spark), _setting(spark, LISTING_CACHE_SETTING, "0"):
         return materialize(rows, compression="zstd")
 
 
@@ -28,15 +34,19 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
         return outside.run(stored, build())
 
 
-@contextmanager
-def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark free the shuffle files of each query in the block as soon as it ends."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    return _setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(name, before)
 
 
 def wrapped(rows: DataFrame, **columns: Column) -> DataFrame:

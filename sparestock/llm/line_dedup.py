@@ -21,7 +21,7 @@ from sparestock.llm.frames import (
     unwrapped,
     wrapped,
 )
-from sparestock.llm.tasks import Batches, chunks, map_batches, map_groups, summed
+from sparestock.llm.tasks import Batches, chunks, map_batches, map_groups, memory_released, summed
 from sparestock.llm.words import WORD, ascii_lower, lines_of, words_of
 from sparestock.operators.skew import salted_join, sketched_salts
 from sparestock.parallel import shuffle_partitions
@@ -78,6 +78,7 @@ def _later_matches(lines: DataFrame, percent: int) -> DataFrame:
     return matched.union(_verified(_all_partners(undecided, found, percent), lines, percent))
 
 
+@memory_released()
 def _scanned(lines: DataFrame, percent: int) -> DataFrame:
     counts = summed(lines.select("line"), prefix_filter.count_words)
     levels = lines.sparkSession.sparkContext.broadcast(prefix_filter.frequency_levels(counts))

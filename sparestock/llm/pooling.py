@@ -42,8 +42,7 @@ def with_pooled(
 
     A null text counts as empty, and its features are all 0.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((vectors.index, vectors.common))
+    spark, shared = docs.sparkSession, vectors.shared
     shards = vectors.index.height * VECTOR_BYTES // SHARD_BYTES + 1
 
     def from_texts(texts: pa.Array) -> pa.Array:

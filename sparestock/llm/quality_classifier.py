@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from sparestock.llm import ragged
 from sparestock.llm.frames import stored
 from sparestock.llm.network import Network
 from sparestock.llm.pooling import FEATURES, with_pooled
+from sparestock.llm.tasks import memory_released
 from sparestock.llm.word_vectors import WordVectors, build_word_vectors
 from sparestock.sources.scratch import working_tables
 
@@ -23,6 +25,7 @@ class QualityModel:
     network: Network
 
 
+@memory_released()
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -52,9 +55,19 @@ def train_quality_model(
         examples = docs.select("doc_id", "text").join(sample, "doc_id")
         examples = with_pooled(examples, vectors, "features", as_lists, "array<float>")
         examples = examples.groupBy("doc_id", "label").agg(F.max("features").alias("features"))
-        examples = examples.toArrow().sort_by("doc_id")
-    features = ragged.from_lists(examples["features"])[0].reshape(-1, FEATURES)
-    return QualityModel(vectors, Network.fit(features, examples["label"].to_numpy()))
+        features, targets = _in_id_order(examples.toArrow())
+    return QualityModel(vectors, Network.fit(features, targets))
+
+
+def _in_id_order(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels. Each batch is copied straight to its rows, and so just once."""
+    order = pc.sort_indices(examples["doc_id"]).to_numpy()
+    batches = examples["features"].chunks
+    places = np.split(np.argsort(order), np.cumsum([len(batch) for batch in batches]))
+    features = np.empty((len(order), FEATURES), np.float32)
+    for batch, rows in zip(batches, places):
+        features[rows] = ragged.from_lists(batch)[0].reshape(-1, FEATURES)
+    return features, examples["label"].to_numpy()[order]
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from zipfile import ZipFile
@@ -38,6 +39,20 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(f"{folder}/{ARCHIVE}")
 
 
+@contextmanager
+def memory_released() -> Iterator[None]:
+    """Afterwards, give the memory that Arrow and numpy have freed back to the system.
+
+    Their allocators keep it for reuse, so one step's peak would weigh on all the steps after it.
+    """
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        # This pool is the C library's allocator, which numpy and Python's bytes use as well.
+        pa.system_memory_pool().release_unused()
+
+
 def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Runs of whole texts or lists, each of about so many bytes."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)

@@ -16,12 +16,13 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.llm import ragged
 from sparestock.llm.frames import stored
-from sparestock.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches
+from sparestock.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, memory_released
 from sparestock.llm.words import Words, mixed
 from sparestock.parallel import shuffle_partitions
 
@@ -69,13 +70,18 @@ class WordIndex:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """The vectors of the common rows, and a table (block, rows, vectors) of any others."""
+    """The vectors of the common rows, and a table (block, rows, vectors) of any others.
+
+    ``shared`` is the index with the common vectors, broadcast once for all their uses.
+    """
 
     index: WordIndex
     common: np.ndarray
     others: DataFrame | None
+    shared: Broadcast
 
 
+@memory_released()
 def build_word_vectors(docs: DataFrame, broadcast_words: int) -> WordVectors:
     """Sum the contexts of all words of every ``text``. A null text has none.
 
@@ -84,10 +90,18 @@ def build_word_vectors(docs: DataFrame, broadcast_words: int) -> WordVectors:
     texts = docs.select("text")
     index = _word_index(texts, broadcast_words)
     table = stored(_vector_table(texts, index))
-    packed = table.where("common").toArrow().sort_by("block")["vectors"].combine_chunks()
-    common = ragged.from_binary(packed, "f4")[0].reshape(-1, DIMENSIONS)
+    common = _common_vectors(table)
     others = table.where("not common").drop("common") if len(common) < index.height else None
-    return WordVectors(index, common, others)
+    shared = docs.sparkSession.sparkContext.broadcast((index, common))
+    return WordVectors(index, common, others, shared)
+
+
+def _common_vectors(table: DataFrame) -> np.ndarray:
+    """The common vectors in row order, copied just once from the batches that they arrive in."""
+    blocks = table.where("common").select("block", "vectors").toArrow()
+    order, vectors = np.argsort(blocks["block"].to_numpy()), blocks["vectors"]
+    packed = b"".join(vectors[place].as_buffer() for place in order)
+    return np.frombuffer(packed, "f4").reshape(-1, DIMENSIONS)
 
 
 @cache

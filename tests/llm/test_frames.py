@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sparestock.llm.components import connected_roots, identity_of, join_by_identity
-from sparestock.llm.frames import BROADCAST_SETTING, block_pairs, join_group_facts
+from sparestock.llm.frames import BROADCAST_SETTING, block_pairs, join_group_facts, stored
 from sparestock.llm.words import Words
+from sparestock.sources.scratch import working_tables
 from sparestock.sources.tables import small_table
 from tests.llm.corpora import smallest_reachable, words
 
@@ -62,6 +63,17 @@ def test_the_copies_of_a_repeated_row_are_split_over_tasks(spark, setting):
     assert max(Counter(row.task for row in found).values()) < 1000
 
 
+def test_a_removed_table_leaves_no_list_of_its_files_in_memory(spark):
+    java = spark._jvm.org.apache.spark
+    listings = java.sql.execution.datasources.FileStatusCache.getOrCreate(spark._jsparkSession)
+    before = java.util.SizeEstimator.estimate(listings)
+    cache_size = spark.conf.get("spark.sql.hive.filesourcePartitionFileCacheSize")
+    with working_tables(spark):
+        assert len(stored(spark.range(40, numPartitions=40)).inputFiles()) == 40
+    assert java.util.SizeEstimator.estimate(listings) - before < 1000
+    assert spark.conf.get("spark.sql.hive.filesourcePartitionFileCacheSize") == cache_size
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("aAbé\x00 \t\x1c", max_size=40), min_size=1))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
