restate_sales_and_plan: stop computing the same rows again

Symptom: A restatement read 66.7 million rows for a history of 4.1 million sales lines.
Evidence: Range partitioning ran the repair's scans and joins twice more just to sample them (8.9 million rows), the removed copies were aggregated for each of two readers, and three model builds each searched all snapshots for the newest date.
Fix: Cut the sort tasks by the lines per day, in place of the row count and the sampling; store the removed copies once; look the snapshot up once for both plans. repair_sales_history shares the first two.
Effect: at 1 GB of input CPU 2844 -> 2463 s, shuffle 6.62 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 5.69 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 374 -> 374 MB; at 6 GB of input CPU 10871 -> 4888 s, shuffle 40.50 -> 39.53 GB, spill 0.95 -> 0.95 GB, read 40.70 -> 35.60 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 1326 -> 1326 MB; with hot keys, at 1 GB of input CPU 3173 -> 1363 s, shuffle 7.55 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 6.56 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -1,5 +1,6 @@
 """Corrections to the loaded sales history."""
 
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from sparestock.operators.vouchers import BY_VOUCHER, SALE, VOUCHER_KEY, recent_
 from sparestock.parallel import task_count
 from sparestock.sources.scratch import materialize
 from sparestock.sources.store import Parts
+from sparestock.sources.tables import small_table
 
 LINE_KEY = [*VOUCHER_KEY, "sku"]
 LACKS_KEY = "voucher_id is null or sku is null"
@@ -24,6 +26,9 @@ FILTER_WORDS = 1 << 20
 # So many lines take about 400 MB to sort.
 LINES_PER_SORT = 1_500_000
 
+# The day number of lines without a date, which is below that of any date.
+UNDATED = -(1 << 32)
+
 
 class Copies(NamedTuple):
     """A history split by how often each line was loaded.
@@ -53,7 +58,7 @@ def split_copies(sales: DataFrame) -> Copies:
     survivors = materialize(elected.select("*", "best.*").select(variants.columns))
     balance = stack([variants, survivors.withColumn("copies", F.lit(-1))]).groupBy(sales.columns)
     removed = balance.agg(F.sum("copies").alias("copies")).where("copies > 0")
-    return Copies(single, survivors, removed)
+    return Copies(single, survivors, materialize(removed))
 
 
 def _split_by_key_hash(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,17 +95,28 @@ def _split_by_bloom_filter(hashed: DataFrame, repeated: DataFrame) -> tuple[Data
     return probed.where(~may_repeat).select(hashed.columns), candidates
 
 
-def in_date_order(single: DataFrame, max_rows: int) -> DataFrame:
-    """Sort the ``single`` lines of a history of ``max_rows`` by date, in tasks of bounded size.
+def in_date_order(single: DataFrame, history: DataFrame) -> DataFrame:
+    """Sort the ``single`` lines of a history by date, in tasks of bounded size.
 
     A scan's own tasks are sized in compressed bytes, and their rows take many times that to sort.
-    A large day is cut by the line key. Lines without one are cut by their place in the scan, which
-    is the same when a task is retried, as they have been through no shuffle.
+    The tasks are cut by the history's lines per day, as Spark would compute ``single`` up to twice
+    more just to sample it. A large day is cut by a hash of the line key. Lines without one are cut
+    by their place in the scan, which is the same when a task is retried, as they have been through
+    no shuffle.
     """
-    placed = single.withColumn("place", F.when(F.expr(LACKS_KEY), F.monotonically_increasing_id()))
-    tasks = task_count(max_rows, LINES_PER_SORT)
-    ranged = placed.repartitionByRange(tasks, "sale_date", *BY_VOUCHER, "sku", "place")
-    return ranged.drop("place").sortWithinPartitions("sale_date")
+    day = F.ifnull(F.unix_date("sale_date"), F.lit(UNDATED)).alias("day")
+    lines = dict(sorted(history.groupBy(day).count().collect()))
+    *earlier, total = accumulate(lines.values(), initial=0)
+    days = zip(lines, lines.values(), earlier)
+    calendar = small_table(history.sparkSession, days, "day bigint, lines bigint, earlier bigint")
+
+    tasks = task_count(total, LINES_PER_SORT)
+    place = F.when(F.expr(LACKS_KEY), F.monotonically_increasing_id())
+    position = F.col("earlier") + F.pmod(F.xxhash64(*LINE_KEY, place), "lines")
+    task = (position / (total // tasks + 1)).cast("int").alias("task")
+    dated = single.select("*", day).join(F.broadcast(calendar), "day", "left")
+    ranged = dated.select(*single.columns, task).repartitionById(tasks, "task")
+    return ranged.drop("task").sortWithinPartitions("sale_date")
 
 
 def revised_keys(vouchers: DataFrame) -> DataFrame:

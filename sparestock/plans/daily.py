@@ -141,13 +141,15 @@ def restate_sales_and_plan(
     with stage("sync_stock"):
         ingest.load_stock(store)
     with stage("purchase_plan"):
-        before = materialize(Models(store, as_of).plan.select("sku", figures.alias("before")))
+        snapshot = Models(store, as_of).located_snapshot()
+        plan = Models(store, as_of).on_snapshot(snapshot).plan
+        before = materialize(plan.select("sku", figures.alias("before")))
     with stage("merge_voucher_revisions"):
         ingest.merge_revisions(store)
     with stage("repair_sales_history"):
         ingest.remove_copies(store)
     with stage("build_models"):
-        publish_models(Models(store, as_of, run_at))
+        publish_models(Models(store, as_of, run_at).on_snapshot(snapshot))
 
     plans = store.read("purchase_plan").withColumn("after", figures).join(before, "sku")
     old, new = (F.col(p).withField("units_90d", settled(f"{p}.units_90d")) for p in PLANS)

@@ -224,7 +224,7 @@ def remove_copies(store: Store) -> DataFrame:
     def rewrite() -> DataFrame:
         if len(days.values) > MAX_DAYS_REPAIRED_APART:
             # Back in date order, so that later scans can still skip what they do not need.
-            ordered = sales_history.in_date_order(copies.single, sales.count())
+            ordered = sales_history.in_date_order(copies.single, sales)
             return change.replace("raw_sales", ordered)
         rewritten = change.replace_parts("raw_sales", copies.single.where(days.holds_row()), days)
         return stack([sales.where(~days.holds_row()), rewritten])

@@ -9,7 +9,7 @@ from sparestock.config import DAILY_RUN_TIME, DEFAULT_AS_OF
 from sparestock.operators import demand, master, replenishment, seasonality, staging, stock
 from sparestock.operators.keys import with_sku_key, without_sku_key
 from sparestock.operators.skew import rows_to_slice
-from sparestock.sources.store import Store
+from sparestock.sources.store import Parts, Store
 
 # The published models by layer, each after the models that it reads.
 STAGING = ["clean_sales", "clean_stock", "clean_returns"]
@@ -57,6 +57,16 @@ class Models:
         """The models over the tables in these folders."""
         return cls(Store(spark, data_dir, store_dir), as_of, run_at)
 
+    def located_snapshot(self) -> DataFrame:
+        """``snapshot`` with its date looked up now, so that no reader searches for it again."""
+        return self.store.read("stock_snapshots", parts=Parts.of(self.snapshot, "snapshot_date"))
+
+    def on_snapshot(self, snapshot: DataFrame) -> "Models":
+        """The same models with these rows as their ``snapshot``, which several builds can share."""
+        models = Models(self.store, self.as_of, self.run_at, self._totals)
+        models.snapshot = snapshot
+        return models
+
     def published(self, name: str) -> DataFrame:
         """A model of ``LAYERS`` with the columns that its readers see."""
         return without_sku_key(getattr(self, name))

@@ -76,7 +76,7 @@ def publish_models(models: Models) -> None:
     store = models.store
     with store.change("build_models") as change:
         totals = change.replace("sales_totals", models.sales_totals)
-        models = Models(store, models.as_of, models.run_at, totals)
+        models = Models(store, models.as_of, models.run_at, totals).on_snapshot(models.snapshot)
         built = {name: models.published(name) for name in [*STAGING, *INTERMEDIATE]}
         writes = [partial(_write_mart, change, models, name) for name in MARTS]
         built.update(zip(MARTS, concurrently(store.spark, *writes)))

@@ -128,6 +128,21 @@ def test_a_restatement_lists_what_the_corrections_change(spark, sample, store_di
     assert ingest_sales(spark, data_dir, store_dir).isEmpty()
 
 
+@pytest.mark.parametrize("past", [[], [day(-2), day(-1), day(-1)]])
+def test_a_restatement_searches_for_the_current_snapshot_once(spark, tables, past):
+    data_dir = tables(
+        products=[product("A")],
+        raw_sales=[sale("A", day(-3), 9)] * 2,
+        stock_snapshots=[stock("A", 2**n, on) for n, on in enumerate([*past, day(1)])]
+        + [stock("A", 100, snapshot_date=None)],
+    )
+    changes = restate_sales_and_plan(spark, data_dir)
+    assert rows_of(changes, "units_90d_before", "units_90d_after") == [(18, 9)]
+    current = spark.table("clean_stock")
+    assert rows_of(current, "available") == ([(2,), (4,)] if past else [])
+    assert "subquery" not in current._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_purchasing_day_survives_a_stop_and_a_rerun(
     spark, sample, store_dir, stop_before_writing
 ):

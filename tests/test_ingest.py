@@ -1,6 +1,7 @@
 """Loading sales, returns and stock. The ERP responses, also the corrupted ones, are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparestock.operators import sales_history, vouchers
 from sparestock.operators.sales_history import revised_keys, with_revised
@@ -194,6 +195,40 @@ def test_a_whole_rewrite_sorts_few_lines_in_each_task(spark, tables, store_dir,
     assert dates == sorted(dates)
 
 
+def test_a_whole_rewrite_computes_the_remaining_lines_once(spark, tables, monkeypatch):
+    seen, split_copies = spark.sparkContext.accumulator(0), sales_history.split_copies
+    counted = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+
+    def counting_split(sales):
+        copies = split_copies(sales)
+        return copies._replace(single=copies.single.where(counted()))
+
+    monkeypatch.setattr(sales_history, "LINES_PER_SORT", 200)
+    monkeypatch.setattr(sales_history, "split_copies", counting_split)
+    twice = [sale("TWICE", day(-n), 1) for n in range(ingest.MAX_DAYS_REPAIRED_APART + 1)]
+    once = [sale("A", day(-n), 1) for n in range(300)]
+    ingest.repair_sales_history(spark, tables(raw_sales=once + twice * 2))
+    assert seen.value == len(once)
+
+
+def test_sorting_by_date_keeps_undated_keyless_and_repeated_lines(spark, tables, monkeypatch):
+    monkeypatch.setattr(sales_history, "LINES_PER_SORT", 4)
+    dates = [None, day(-30_000), day(), day(2_000_000)]
+    lines = [sale(sku, on, None, account=None) for on in dates for sku in (None, "", "A")]
+    sales = Store(spark, tables(raw_sales=lines[::-1] * 2)).read("raw_sales")
+    ordered = sales_history.in_date_order(sales, sales)
+    assert [row.sale_date for row in ordered.collect()] == [on for on in dates for _ in range(6)]
+    assert rows_of(ordered) == rows_of(sales)
+    assert sales_history.in_date_order(sales.limit(0), sales.limit(0)).isEmpty()
+
+
+def test_the_removed_copies_are_worked_out_once_for_all_readers(spark, tables):
+    sales = Store(spark, tables(raw_sales=[sale("A", None, 1)] * 3)).read("raw_sales")
+    removed = sales_history.split_copies(sales).removed
+    assert rows_of(removed, "sku", "copies") == [("A", 2)]
+    assert "Aggregate" not in removed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lines_without_a_copy_are_not_shuffled_to_find_that_out(spark, tables, as_on_a_cluster):
     lines = [sale("A", day(), 1, voucher_id=n) for n in range(200)]
     sales = Store(spark, tables(raw_sales=lines + lines[:20])).read("raw_sales")
