html_main_text: parse a page once to find its template and read it

Symptom: Extracting articles took 1391 CPU seconds a GB, two thirds of them in Python.
Evidence: Every page was tokenized three times, once only to make the key of the template join. Tokenizing was over half of each pass, and the first pass built the page's frame twice.
Fix: Where the templates fit the existing broadcast limit, tasks look the template up from the tokens they already have; larger sets keep the salted join. Each remaining parse repeats less: one frame a page, no hash for inline tags, no splitting of text that is already collapsed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 695 -> 526 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3286 -> 2130 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.90 GB, longest task 107 -> 62 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 481 -> 340 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,13 +10,14 @@ meet in one task, however many there are. A page is given only the classes that
 """
 
 from collections import Counter
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparestock.llm import page_layouts
-from sparestock.llm.frames import join_group_facts, stored, with_origin
+from sparestock.llm.frames import fits_broadcast, join_group_facts, stored, with_origin
 from sparestock.llm.host_rules import url_host
 from sparestock.llm.html_tokens import tokenize
 from sparestock.llm.page_templates import Template, article_text, slot_weights, text_weights
@@ -45,12 +46,36 @@ def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     """
     pages = pages.select("page_id", "url", "html", url_host(pages["url"]).alias("host"))
     templates = deduce_templates(pages.where("host is not null"), min_pages, min_share)
+    if fits_broadcast(templates, _template_bytes()):
+        return _extract_by_lookup(pages, templates)
+    return _extract_by_join(pages, templates)
+
+
+def _extract_by_lookup(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Tasks hold the templates, so one parse of a page finds its template and reads its text."""
+    shared = pages.sparkSession.sparkContext.broadcast(
+        {row.outline: (row.template, row.main_slot) for row in templates.collect()}
+    )
+
+    def read(html: str | None, host_key: int) -> str:
+        tokens = tokenize(html)
+        outline = page_layouts.outline(tokens, page_layouts.frame_of(tokens))
+        template, main_slot = shared.value.get(outline ^ host_key, (None, None))
+        return article_text(tokens, Template.parse(template), main_slot)
+
+    return _extract(pages.withColumn("host_key", _host_key()), read, "host_key")
+
+
+def _extract_by_join(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """For templates too large to broadcast. The key of the join takes a parse of its own."""
+
+    def read(html: str | None, template: str | None, main_slot: str | None) -> str:
+        return article_text(tokenize(html), Template.parse(template), main_slot)
+
     outline = row_function(pages.sparkSession, _outlines, "long")
-    pages = pages.withColumn("outline", F.xxhash64("host", outline("html")))
+    pages = pages.withColumn("outline", outline("html").bitwiseXOR(_host_key()))
     matched = _with_template(pages, templates, "outline", with_origin("page_id", "url"))
-    matched = matched.select("page_id", "url", "html", "template", "main_slot")
-    page_id = pages.schema["page_id"].dataType.simpleString()
-    return map_batches(matched, _extract, f"page_id {page_id}, url string, text string")
+    return _extract(matched, read, "template", "main_slot")
 
 
 def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
@@ -78,7 +103,16 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
 
 
 def _with_template(pages: DataFrame, templates: DataFrame, key: str, page: Column) -> DataFrame:
-    return join_group_facts(pages, templates, key, page, 128 + F.octet_length("template"))
+    return join_group_facts(pages, templates, key, page, _template_bytes())
+
+
+def _template_bytes() -> Column:
+    return 128 + F.octet_length("template")
+
+
+def _host_key() -> Column:
+    """What an outline is combined with by XOR, in Spark or in Python, to make it its host's own."""
+    return F.xxhash64("host")
 
 
 def _distinct_skeletons(pages: DataFrame) -> DataFrame:
@@ -88,7 +122,7 @@ def _distinct_skeletons(pages: DataFrame) -> DataFrame:
     skeletons = pages.select("host", skeleton("html").alias("page")).select("host", "page.*")
     keys = {
         "page": F.xxhash64("roles", "weights"),
-        "outline": F.xxhash64("host", "outline"),
+        "outline": F.col("outline").bitwiseXOR(_host_key()),
         "layouts": F.transform("layouts", lambda layout: F.xxhash64("host", layout)),
     }
     distinct = skeletons.groupBy(*skeletons.drop("story").columns)
@@ -103,14 +137,16 @@ def _skeletons(pages: pa.Array) -> pa.StructArray:
         roles = [token.role for token in tokens]
         totals = Counter(roles)
         counts = [totals.pop(role, 0) for role in roles]
-        lists = roles, text_weights(tokens), counts, page_layouts.layouts(tokens)
+        frame = page_layouts.frame_of(tokens)
+        lists = roles, text_weights(tokens), counts, page_layouts.layouts(frame)
         texts = page_layouts.story(html, tokens), page_layouts.content(tokens)
-        skeletons.append((*lists, page_layouts.outline(tokens), *texts))
+        skeletons.append((*lists, page_layouts.outline(tokens, frame), *texts))
     return pa.array(skeletons, SKELETON)
 
 
 def _outlines(pages: pa.Array) -> pa.Array:
-    outlines = [page_layouts.outline(tokenize(html)) for html in pages.to_pylist()]
+    parsed = map(tokenize, pages.to_pylist())
+    outlines = [page_layouts.outline(tokens, page_layouts.frame_of(tokens)) for tokens in parsed]
     return pa.array(outlines, pa.int64())
 
 
@@ -204,11 +240,15 @@ def _fill_slots(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _extract(batches: Batches) -> Batches:
-    for chunk in chunks(batches, "html"):
-        columns = (chunk[name].to_pylist() for name in ("html", "template", "main_slot"))
-        texts = [
-            article_text(tokenize(html), Template.parse(template), main_slot)
-            for html, template, main_slot in zip(*columns)
-        ]
-        yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+def _extract(pages: DataFrame, read: Callable[..., str], *columns: str) -> DataFrame:
+    """The ``text`` that ``read`` makes of each page's HTML and these further columns."""
+
+    def read_all(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "html"):
+            values = (chunk[name].to_pylist() for name in ("html", *columns))
+            texts = pa.array(list(map(read, *values)), pa.string())
+            yield chunk.select(["page_id", "url"]).append_column("text", texts)
+
+    page_id = pages.schema["page_id"].dataType.simpleString()
+    pages = pages.select("page_id", "url", "html", *columns)
+    return map_batches(pages, read_all, f"page_id {page_id}, url string, text string")

@@ -5,11 +5,10 @@ different roles in a menu and in an article.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -49,7 +48,8 @@ DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
 class Element:
     """``start`` and ``end`` are token positions, and ``furniture`` the marks on or above it.
 
-    ``marker`` is the innermost element that bears one of those marks.
+    ``marker`` is the innermost element that bears one of those marks. An inline element makes no
+    token, and has the ``path`` of its block.
     """
 
     name: str
@@ -64,7 +64,8 @@ class Element:
     marker: "Element | None" = None
 
 
-class Token(NamedTuple):
+@dataclass(slots=True)
+class Token:
     """A tag, or a block of ``text``, with the block element that is open after it."""
 
     role: int
@@ -109,12 +110,19 @@ def _role(label: str, path: int) -> int:
     return xxh3_64_intdigest(label.encode(), path) >> 1
 
 
+def _collapsed(text: str) -> str:
+    """The words of a text with one space between them."""
+    text = text.strip()
+    # No white space but the plain space is printable, so most prose need not be split into words.
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 class _Page:
     """The open elements and the unfinished block of text while a page is read."""
 
     def __init__(self):
         self.block = Element("", "", 0, None, None, frozenset(), False, 0)
-        self.stack, self.open_names = [self.block], Counter()
+        self.stack, self.open_names = [self.block], defaultdict(int)
         self.tokens, self.pieces, self.link_chars = [], [], 0
 
     def add_text(self, text: str) -> None:
@@ -130,17 +138,20 @@ class _Page:
             self.link_chars += len(self.pieces[-1])
 
     def open(self, name: str, attributes: str) -> None:
-        if name in ("br", "hr"):
-            self._end_text()
-        if name in EMPTY or (attributes.endswith("/") and name not in BLOCKS and name != "a"):
-            return
-        if name in BLOCKS:
+        is_block = name in BLOCKS
+        if is_block:
             self._end_text()
             while self._ended_by(name):
                 self._pop()
+        elif name in EMPTY or (name != "a" and attributes.endswith("/")):
+            if name in ("br", "hr"):
+                self._end_text()
+            return
         top, (label, marks) = self.stack[-1], _describe(name, attributes)
-        furniture = marks if name == "main" else top.furniture | marks
-        path, in_link = _role(label, self.block.path), top.in_link or name == "a"
+        around = marks if name == "main" else top.furniture
+        furniture = around | marks if marks else around
+        path = _role(label, self.block.path) if is_block else self.block.path
+        in_link = top.in_link or name == "a"
         element = Element(
             name, label, path, self.block, top.article, furniture, in_link, len(self.tokens)
         )
@@ -151,7 +162,7 @@ class _Page:
             element.marker = element if marks else top.marker
         self.stack.append(element)
         self.open_names[name] += 1
-        if name in BLOCKS:
+        if is_block:
             self.block = element
             self.tokens.append(Token(path, element))
 
@@ -187,7 +198,7 @@ class _Page:
 
     def _end_text(self) -> None:
         if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
+            if text := _collapsed("".join(self.pieces)):
                 role = _role(f"={text}", self.block.path)
                 self.tokens.append(Token(role, self.block, text, min(self.link_chars, len(text))))
             self.pieces, self.link_chars = [], 0

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from xxhash import xxh3_64_intdigest
 
@@ -13,16 +13,17 @@ from sparestock.llm.page_templates import plain_blocks
 DEPTHS = (0, 1, 2, 4, 8, math.inf)
 TITLE = re.compile(r"<title[^<>]*+>([^<]*+)", re.IGNORECASE)
 
+Frame = list[tuple[int, int, str, int]]
 
-def layouts(tokens: list[Token]) -> list[int]:
+
+def layouts(frame: Frame) -> list[int]:
     """The page's layout at each of the ``DEPTHS``."""
-    frame = _frame(tokens)
     return [digest(depth, [part for part in frame if part[0] <= depth]) for depth in DEPTHS]
 
 
-def outline(tokens: list[Token]) -> int:
+def outline(tokens: list[Token], frame: Frame) -> int:
     """Equal for pages with the same layouts and kinds of tags, to which the same classes apply."""
-    return digest(_frame(tokens), sorted({token.role for token in tokens if not token.text}))
+    return digest(frame, sorted({token.role for token in tokens if not token.text}))
 
 
 def story(html: str | None, tokens: list[Token]) -> int:
@@ -51,14 +52,14 @@ def _text_column(tokens: list[Token]) -> Element | None:
     return max(counts, key=counts.get, default=None)
 
 
-def _frame(tokens: list[Token]) -> list[tuple[int, int, str, int]]:
+def frame_of(tokens: list[Token]) -> Frame:
     """Each kind of box, headline and prose, and in which of its like parents it first stands.
 
     What an author decides is left out: how often something repeats, which tags the prose uses, and
     the boxes, such as tables, that are set into the running text.
     """
     column, in_text = _text_column(tokens), False
-    depths, seen, first = {}, Counter(), {}
+    depths, seen, first = {}, defaultdict(int), {}
     position = 0
     while position < len(tokens):
         element = tokens[position].element

@@ -1,7 +1,7 @@
 """Laying a layout's template over one page, and reading the article out of its slots."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -82,7 +82,7 @@ class Template:
             invalid |= broken
 
     def _nest(self, roles: Sequence[int], invalid: set[int]) -> tuple[list[Place], set[int]]:
-        stack, begun, seen = [_Occurrence(-1)], {}, Counter()
+        stack, begun, seen = [_Occurrence(-1)], {}, defaultdict(int)
         places, broken = [], set()
         for role in roles:
             number, index = self._members.get(role, (None, 0))
@@ -108,7 +108,7 @@ def _gap(found: TokenClass, occurrence: int, index: int, around: Place) -> Place
     """A class of fixed count has its own slots. A list of any length is in the slot around it."""
     if found.times:
         return Place(f"{found.tags[index]}/{occurrence}", around.in_record)
-    return Place(around.slot, around.in_record or len(found.tags) >= RECORD_TAGS)
+    return Place(around.slot, True) if len(found.tags) >= RECORD_TAGS else around
 
 
 def text_weights(tokens: list[Token]) -> list[int]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import sys
 from collections import Counter
 from html import unescape
 from itertools import batched
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparestock.llm import jobs
+from sparestock.llm.frames import BROADCAST_SETTING
 from sparestock.llm.html_extraction import extract_articles
 from sparestock.llm.html_tokens import tokenize
 from sparestock.llm.page_templates import Template, TokenClass, article_text
@@ -74,6 +76,29 @@ def test_every_layout_of_a_large_host_has_its_own_template(table, either_join):
     assert wrong_on_one_host(table, [page(rng, layout) for layout in layouts]) == 0
 
 
+def test_small_templates_need_no_parse_for_a_join_and_give_the_same_rows(table, setting):
+    rng = random.Random(7)
+    made = [(n, f"//h{n % 4}.example/{n}", *page(rng, BARE)) for n in range(20)]
+    html = made[0][2]
+    made += [made[0], (None, None, html, alone(html)), (0, "//other.example", html, alone(html))]
+    made += [(1, "//h1.example/1", None, ""), (None, "//h2.example", "", "")]
+    pages = table([row[:3] for row in made], SCHEMA)
+    expected = Counter((page_id, url, text) for page_id, url, _, text in made)
+
+    articles = extract_articles(pages)
+    plan = articles._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+    assert Counter(map(tuple, articles.collect())) == expected
+    setting(BROADCAST_SETTING, "-1")
+    assert Counter(map(tuple, extract_articles(pages).collect())) == expected
+
+
+def test_every_kind_of_white_space_is_collapsed():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        tokens = tokenize(f"<p>{space}a{space}b{space}<p>c{space}<b>{space}d<p>{space}")
+        assert [token.text for token in tokens if token.text] == ["a b", "c d"]
+
+
 def test_occasional_tables_and_copied_stories_are_not_taken_for_layouts(table):
     rng = random.Random(4)
     made = [page(rng, NAMELESS) for _ in range(40)]
