@@ -5,8 +5,8 @@ word seen ``MIN_SYMBOL_COUNT`` times is its own symbol, however many such words
 other belongs to a class by how it begins and ends. Within a class, words are as likely as their
 count plus one, and one share is kept for unknown words. Every task holds all symbols' emissions.
 
-The word counts grow faster, so they stay a table. Only those of the commonest words are broadcast,
-and the rest are joined. A word that is hot only in the scored texts is split over tasks.
+The word counts grow faster, so they stay a table. Tasks know those of the symbols and the commonest
+words, and the rest are joined. A word that is hot only in the scored texts is split over tasks.
 """
 
 import math
@@ -21,9 +21,18 @@ from pyspark.sql import functions as F
 from sparestock.llm import ragged
 from sparestock.llm.frames import shuffle_cleanup, stored
 from sparestock.llm.markov import HiddenMarkovModel
-from sparestock.llm.tasks import Batches, chunk_slices, chunks, map_batches, row_function, summed
+from sparestock.llm.tasks import (
+    Batches,
+    chunk_slices,
+    chunks,
+    map_batches,
+    memory_released,
+    row_function,
+    summed,
+)
 from sparestock.llm.words import Words, mixed
 from sparestock.operators.skew import salted_join, sketched_salts
+from sparestock.parallel import task_count
 
 SPELLING_CLASSES = 1024
 MIN_SYMBOL_COUNT = 5
@@ -32,6 +41,10 @@ END_KEY = 0
 # A step of the recursion serves all texts of a chunk, so these are larger than usual.
 TEXT_CHUNK_BYTES, SYMBOL_CHUNK_BYTES = 6 << 20, 2 << 20
 
+# A training task shuffles four bytes per emission, however little it has read. With so many tokens
+# to read per emission, that is about one byte a token.
+TOKENS_PER_EMISSION = 4
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -48,8 +61,11 @@ class Vocabulary:
     distinct: int
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and its count if it is among the commonest, else 0."""
-        return self.symbols(keys), self.counts[self.keys.get_indexer(keys)]
+        """Each token's symbol, and its count if it has its own or is among the commonest, or 0."""
+        symbols = self.symbols(keys)
+        counts, in_class = self.symbol_weights[symbols] - 1, symbols < SPELLING_CLASSES
+        counts[in_class] = self.counts[self.keys.get_indexer(keys[in_class])]
+        return symbols, counts
 
     def symbols(self, keys: np.ndarray) -> np.ndarray:
         """Each token's own symbol, or else its spelling class."""
@@ -101,10 +117,12 @@ def train_language_model(
     symbols = row_function(docs.sparkSession, encode, "binary")("text").alias("symbols")
     # Texts of similar length share a chunk, or each chunk would take as many steps as the longest.
     sequences = stored(texts.select(symbols).sortWithinPartitions(F.length("symbols")))
-    markov = HiddenMarkovModel.random(vocabulary.symbol_weights, states)
+    weights = vocabulary.symbol_weights
+    markov = HiddenMarkovModel.random(weights, states)
+    tasks = task_count(vocabulary.tokens, TOKENS_PER_EMISSION * markov.emissions.size)
     for _ in range(passes):
-        expected = _expected_counts(sequences, markov)
-        markov = HiddenMarkovModel.from_counts(expected, vocabulary.symbol_weights)
+        with memory_released():
+            markov = markov.from_counts(_expected_counts(sequences, markov, tasks), weights)
     return LanguageModel(vocabulary, rare_words, markov)
 
 
@@ -120,7 +138,8 @@ def _split_vocabulary(counts: DataFrame, limit: int) -> tuple[Vocabulary, DataFr
     histogram = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
     so_far = np.cumsum([words for _, words in histogram], dtype=np.int64)
     cut = max((count for (count, _), words in zip(histogram, so_far) if words > limit), default=0)
-    common = counts.where(F.col("count") >= min(cut + 1, MIN_SYMBOL_COUNT)).toArrow()
+    is_broadcast = F.col("count") >= min(cut + 1, MIN_SYMBOL_COUNT)
+    common = counts.where(is_broadcast).toArrow()
     common = common.sort_by([("count", "descending"), ("key", "ascending")])
     keys, common_counts = common["key"].to_numpy(), common["count"].to_numpy()
 
@@ -138,10 +157,10 @@ def _split_vocabulary(counts: DataFrame, limit: int) -> tuple[Vocabulary, DataFr
         tokens=sum(count * words for count, words in histogram),
         distinct=sum(words for _, words in histogram),
     )
-    return vocabulary, counts.where(F.col("count") <= cut)
+    return vocabulary, counts.where(~is_broadcast)
 
 
-def _expected_counts(sequences: DataFrame, markov: HiddenMarkovModel) -> np.ndarray:
+def _expected_counts(sequences: DataFrame, markov: HiddenMarkovModel, tasks: int) -> np.ndarray:
     shared = sequences.sparkSession.sparkContext.broadcast(markov)
 
     def count(batches: Batches) -> np.ndarray:
@@ -151,7 +170,7 @@ def _expected_counts(sequences: DataFrame, markov: HiddenMarkovModel) -> np.ndar
         return counts.astype(np.float32)
 
     with shuffle_cleanup(sequences.sparkSession):
-        counts = summed(sequences, count)
+        counts = summed(sequences, count, tasks)
     shared.destroy()
     return counts
 

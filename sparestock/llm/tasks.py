@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparestock.parallel import shuffle_partitions
+from sparestock.parallel import MAX_TASKS, shuffle_partitions
 from sparestock.sources import files
 from sparestock.sources.scratch import new_folder
 
@@ -107,11 +107,14 @@ def row_function(
     return F.arrow_udf(apply, returns)
 
 
-def summed(rows: DataFrame, count: Callable[[Batches], np.ndarray]) -> np.ndarray:
+def summed(
+    rows: DataFrame, count: Callable[[Batches], np.ndarray], max_tasks: int = MAX_TASKS
+) -> np.ndarray:
     """Add up the array of fixed shape that ``count`` makes of each partition.
 
     The arrays are cut into blocks that are summed by different tasks, so only the total is
-    collected, however many partitions there are.
+    collected, however many partitions there are. Every task shuffles a whole array, so partitions
+    are merged down to ``max_tasks``, but never to fewer than there are cores.
     """
     total = count(iter(()))
     dtype, schema = total.dtype, "block int, cells binary"
@@ -131,7 +134,8 @@ def summed(rows: DataFrame, count: Callable[[Batches], np.ndarray]) -> np.ndarra
                 sums[number] = sums.get(number, 0) + np.frombuffer(cells.as_buffer(), dtype)
         yield as_batch(sums)
 
-    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(shuffle_partitions(rows), max_tasks), cores)
     parts = map_batches(rows.coalesce(tasks), count_partition, schema)
     blocks = np.array_split(total.reshape(-1), SUM_BLOCKS)
     for number, cells in map_batches(parts.repartition("block"), add_blocks, schema).collect():

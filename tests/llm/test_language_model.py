@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparestock.llm import jobs, ragged
+from sparestock.llm import jobs, ragged, tasks
 from sparestock.llm.language_model import score_documents, token_keys, train_language_model
 from sparestock.llm.markov import HiddenMarkovModel
 from tests.llm.corpora import ODD_TEXTS, prose, words
@@ -81,6 +81,42 @@ def test_every_frequent_word_of_a_large_vocabulary_learns_its_own_emissions(docu
     assert len(set(emissions[:, 0] / emissions[:, 1])) == 70_001
 
 
+def test_words_with_a_symbol_of_their_own_are_not_joined(documents):
+    texts = [None, "", *(f"w{n} " * n for n in range(1, 9))]
+    model = train_language_model(documents((None, text) for text in texts), 2, 1, broadcast_words=1)
+    assert sorted(row["count"] for row in model.rare_words.collect()) == [1, 2, 3, 4]
+
+    counts = Counter(token for text in texts for token in tokens(text))
+    texts.append("w8 w5 w4 unseen")
+    rows = score_documents(documents([*enumerate(texts)] * 2), model).collect()
+    assert len(rows) == 2 * len(texts)
+    for row in rows:
+        assert row[1:4] == pytest.approx(unigram_scores(texts[row.doc_id], counts))
+
+
+def test_a_pass_shuffles_as_many_count_tables_as_its_tokens_are_worth(
+    spark, documents, setting, monkeypatch
+):
+    cores, map_batches, tables = spark.sparkContext.defaultParallelism, tasks.map_batches, []
+
+    def recording(rows, *arguments):
+        if rows.columns == ["symbols"]:
+            tables.append(rows.rdd.getNumPartitions())
+        return map_batches(rows, *arguments)
+
+    def emissions(texts, partitions):
+        docs = documents(enumerate(texts)).repartition(partitions)
+        return train_language_model(docs, 2, 1).markov.emissions
+
+    monkeypatch.setattr(tasks, "map_batches", recording)
+    setting("spark.sql.shuffle.partitions", str(2 * cores))
+    setting("spark.sql.files.maxPartitionBytes", "1m")
+    texts = [None, "", *(f"w{n % 7} w{n} " for n in range(20 * cores))]
+    assert emissions(texts, 2 * cores) == pytest.approx(emissions(texts, 1), rel=1e-5)
+    emissions([text * 500 for text in texts[1:]], 2 * cores)
+    assert tables == [cores, 1, 2 * cores]
+
+
 def test_no_rows_to_learn_from_or_to_score(documents):
     model = train_language_model(documents([]), passes=1)
     (row,) = score_documents(documents([(1, "a b")]), model).collect()
